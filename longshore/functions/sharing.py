@@ -1,0 +1,16 @@
+"""Sharing one evaluation of a costly expression."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body uses it.
+
+    Spark shares repeated subexpressions by itself, but not inside branches or lambdas.
+    """
+    return F.get(F.transform(F.array(value), body), 0)

@@ -1,0 +1,24 @@
+"""Loading history piece by piece, so that a stopped backfill can simply be run again."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+
+from longshore.names import Table, column
+from longshore.sinks.warehouse import StagedLoad, Warehouse
+
+
+def stage_extracts(
+    source: DataFrame, warehouse: Warehouse, table: Table, by: str
+) -> Iterator[StagedLoad]:
+    """Stage one load per value of a column, in ascending order, for the caller to commit in turn.
+
+    The value is the load's id. Extracts that the table has are skipped, and staging that a stopped
+    run left behind is replaced.
+    """
+    for (extract,) in source.select(column(by)).distinct().orderBy(column(by)).toLocalIterator():
+        load_id = f"{by}={extract}"
+        if not warehouse.is_committed(table, load_id):
+            yield warehouse.stage(source.where(column(by).eqNullSafe(extract)), table, load_id)

@@ -1,0 +1,154 @@
+"""Parquet tables in Spark's catalog, with one partition per load."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from longshore.errors import SchemaMismatchError
+from longshore.files import SharedPath
+from longshore.names import quote, string_literal
+from longshore.operators.conform import DEFAULT_METADATA_KEY
+from longshore.operators.segments import SEGMENT_ID
+from longshore.sinks.database_sql import checked_overrides, spark_type
+from longshore.sinks.layout import PARTITION_NAME, Layout
+
+LOAD = "_load"
+
+_ID_PROPERTY = "longshore.table_id"
+_LAYOUT_PROPERTY = "longshore.layout"
+
+
+@dataclass(frozen=True)
+class CatalogTable:
+    """A table's definition as the catalog holds it. ``name`` is quoted for SQL."""
+
+    spark: SparkSession
+    name: str
+    table_id: str
+    layout: Layout
+    folder: SharedPath
+
+    @classmethod
+    def lookup(cls, spark: SparkSession, name: str) -> CatalogTable:
+        """Read a definition from the catalog."""
+        described = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0])
+        properties = described.get("table_properties", {})
+        if _ID_PROPERTY not in properties:
+            raise SchemaMismatchError(f"{name} was not created as a load target")
+        layout = Layout.from_json(properties[_LAYOUT_PROPERTY])
+        folder = SharedPath(spark, described["location"])
+        return cls(spark, name, properties[_ID_PROPERTY], layout, folder)
+
+    @property
+    def schema(self) -> T.StructType:
+        """The declared columns, without the ones that only place the rows."""
+        hidden = {LOAD, *placement_columns(self.layout)}
+        stored = self.spark.table(self.name).schema
+        return T.StructType([field for field in stored if field.name not in hidden])
+
+    def rows(self, tokens: Iterable[str]) -> DataFrame:
+        """The rows of the given loads, with all stored columns. Other partitions are pruned."""
+        wanted = ", ".join(map(string_literal, tokens)) or "''"
+        return self.spark.table(self.name).where(f"{LOAD} IN ({wanted})")
+
+    def create_clone(self, name: str) -> None:
+        """Create an empty table with the same columns, defaults and layout, unless it exists."""
+        properties = _properties_sql(self.layout)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} LIKE {self.name} {properties}")
+
+    def add_columns(self, columns: T.StructType) -> None:
+        """Widen the table without touching its files."""
+        added = ", ".join(map(_column_sql, columns))
+        self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added})")
+
+    def insert(self, rows: DataFrame, token: str) -> None:
+        """Write rows, which have the declared and then the placement columns, as one load."""
+        partition = ", ".join([f"{LOAD} = {string_literal(token)}", *placement_columns(self.layout)])
+        target = f"{self.name} PARTITION ({partition})"
+        rows.sparkSession.sql(f"INSERT INTO {target} SELECT * FROM {{rows}}", rows=rows)
+
+    def register_load(self, token: str, places: Iterable[Mapping[str, object]]) -> None:
+        """Declare the partitions of a load whose files lie in the table's folder already."""
+        partitions = " ".join(_partition_sql({LOAD: token, **place}) for place in places)
+        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+
+    def stored_loads(self) -> set[str]:
+        """The tokens of all loads that have partitions, whether or not readers see them."""
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return {row.partition.partition("/")[0].removeprefix(f"{LOAD}=") for row in partitions}
+
+    def drop_load(self, token: str) -> None:
+        """Drop the partitions of a load."""
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {_partition_sql({LOAD: token})}")
+
+    def load_folder(self, token: str) -> SharedPath:
+        """Where the files of a load lie."""
+        return self.folder / f"{LOAD}={token}"
+
+
+def create_table_sql(
+    name: str, schema: T.StructType, layout: Layout, column_types: Mapping[str, str] | None
+) -> str:
+    """Spark's CREATE TABLE for a load target."""
+    layout.require_columns(schema)
+    if layout.distributed_by and not (layout.segments or layout.buckets):
+        raise ValueError("a distribution key needs a number of segments or buckets")
+    overrides = checked_overrides(schema, column_types)
+    partitions = {LOAD: "STRING", **placement_columns(layout)}
+    columns = [_column_sql(field, overrides.get(field.name)) for field in schema]
+    columns += [f"{column} {data_type}" for column, data_type in partitions.items()]
+    clauses = [
+        f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(columns)}) USING parquet",
+        f"PARTITIONED BY ({', '.join(partitions)})",
+        _properties_sql(layout),
+    ]
+    if layout.buckets:
+        keys = ", ".join(map(quote, layout.distributed_by))
+        clauses.append(f"CLUSTERED BY ({keys}) INTO {layout.buckets:d} BUCKETS")
+    return " ".join(clauses)
+
+
+def placement_columns(layout: Layout) -> dict[str, str]:
+    """The partition columns, with their types, that store ranges and segments apart."""
+    columns = {PARTITION_NAME: "STRING"} if layout.partition_by else {}
+    return columns | ({SEGMENT_ID: "INT"} if layout.segments else {})
+
+
+def _properties_sql(layout: Layout) -> str:
+    values = {_ID_PROPERTY: uuid.uuid4().hex, _LAYOUT_PROPERTY: layout.to_json()}
+    pairs = (f"'{key}' = {string_literal(value)}" for key, value in values.items())
+    return f"TBLPROPERTIES ({', '.join(pairs)})"
+
+
+def _partition_sql(values: Mapping[str, object]) -> str:
+    pairs = (f"{name} = {string_literal(str(value))}" for name, value in values.items())
+    return f"PARTITION ({', '.join(pairs)})"
+
+
+def _column_sql(field: T.StructField, override: str | None = None) -> str:
+    data_type = spark_type(override) if override else field.dataType
+    if data_type is None:
+        raise SchemaMismatchError(f"{field.name}: Spark has no type for {override}")
+    parts = [quote(field.name), _type_sql(data_type)]
+    if DEFAULT_METADATA_KEY in field.metadata:
+        parts.append(f"DEFAULT {field.metadata[DEFAULT_METADATA_KEY]}")
+    if "comment" in field.metadata:
+        parts.append(f"COMMENT {string_literal(field.metadata['comment'])}")
+    return " ".join(parts)
+
+
+def _type_sql(data_type: T.DataType) -> str:
+    if isinstance(data_type, T.StructType):
+        members = (f"{quote(field.name)}: {_type_sql(field.dataType)}" for field in data_type)
+        return f"STRUCT<{', '.join(members)}>"
+    if isinstance(data_type, T.ArrayType):
+        return f"ARRAY<{_type_sql(data_type.elementType)}>"
+    if isinstance(data_type, T.MapType):
+        return f"MAP<{_type_sql(data_type.keyType)}, {_type_sql(data_type.valueType)}>"
+    return "STRING" if isinstance(data_type, T.NullType) else data_type.simpleString()

@@ -1,0 +1,168 @@
+"""Statements for a PostgreSQL-style parallel warehouse. Every name and value is quoted."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import types as T
+
+from longshore.errors import SchemaMismatchError
+from longshore.functions.copy_text import DELIMITER, NULL_MARKER
+from longshore.functions.value_text import require_text_form
+from longshore.names import Table, TableName
+from longshore.operators.conform import DEFAULT_METADATA_KEY
+from longshore.sinks.layout import DEFAULT_PARTITION, Layout
+
+# Spark types and the warehouse's names for them.
+_TYPE_NAMES = {
+    T.StringType(): "TEXT",
+    T.BooleanType(): "BOOLEAN",
+    T.ByteType(): "SMALLINT",
+    T.ShortType(): "SMALLINT",
+    T.IntegerType(): "INTEGER",
+    T.LongType(): "BIGINT",
+    T.FloatType(): "FLOAT4",
+    T.DoubleType(): "FLOAT8",
+    T.DateType(): "DATE",
+    T.TimestampNTZType(): "TIMESTAMP",
+    T.TimestampType(): "TIMESTAMP WITH TIME ZONE",
+    T.BinaryType(): "BYTEA",
+}
+
+# The way back, with the other names under which the warehouse reports these types.
+_NAMED_TYPES = {name: data_type for data_type, name in _TYPE_NAMES.items()} | {
+    "BOOL": T.BooleanType(),
+    "INT2": T.ShortType(),
+    "INT": T.IntegerType(),
+    "INT4": T.IntegerType(),
+    "INT8": T.LongType(),
+    "REAL": T.FloatType(),
+    "DOUBLE PRECISION": T.DoubleType(),
+    "TIMESTAMP WITHOUT TIME ZONE": T.TimestampNTZType(),
+    "TIMESTAMPTZ": T.TimestampType(),
+}
+
+_COPY_DIALECT = f"WITH DELIMITER '{DELIMITER}' NULL '{NULL_MARKER}'"
+_COLUMNAR = "WITH (appendonly=true, orientation=column)"
+
+
+def identifier(name: str) -> str:
+    """A quoted name."""
+    return '"' + name.replace('"', '""') + '"'
+
+
+def literal(text: str) -> str:
+    """A quoted value."""
+    return "'" + text.replace("'", "''") + "'"
+
+
+def qualified(table: Table) -> str:
+    """A table's quoted name with its namespace, ``public`` by default."""
+    return ".".join(map(identifier, TableName.of(table)))
+
+
+def column_list(names: Iterable[str]) -> str:
+    """Quoted names between commas."""
+    return ", ".join(map(identifier, names))
+
+
+def warehouse_type(data_type: T.DataType) -> str:
+    """The warehouse type that holds a Spark type. Maps and structs are stored as JSON text."""
+    require_text_form(data_type)
+    if isinstance(data_type, T.DecimalType):
+        return f"NUMERIC({data_type.precision},{data_type.scale})"
+    if isinstance(data_type, (T.CharType, T.VarcharType)):
+        return data_type.simpleString().upper()
+    if isinstance(data_type, T.ArrayType):
+        return warehouse_type(data_type.elementType) + "[]"
+    return _TYPE_NAMES.get(data_type, "TEXT")
+
+
+def spark_type(type_name: str) -> T.DataType | None:
+    """The Spark type of a warehouse type, or None if Spark has none."""
+    name = " ".join(type_name.upper().split())
+    if name.endswith("[]"):
+        element = spark_type(name[:-2])
+        return element and T.ArrayType(element)
+    if decimal := re.fullmatch(r"(?:NUMERIC|DECIMAL) ?\((\d+)(?:, ?(\d+))?\)", name):
+        precision, scale = int(decimal[1]), int(decimal[2] or 0)
+        return T.DecimalType(precision, scale) if precision <= 38 else None
+    if varchar := re.fullmatch(r"(?:VARCHAR|CHARACTER VARYING) ?\((\d+)\)", name):
+        return T.VarcharType(int(varchar[1]))
+    return _NAMED_TYPES.get(name)
+
+
+def checked_overrides(schema: T.StructType, column_types: Mapping[str, str] | None) -> dict:
+    """The type overrides, after making sure that each names a column."""
+    overrides = dict(column_types or {})
+    if unknown := sorted(overrides.keys() - set(schema.names)):
+        raise SchemaMismatchError(f"type overrides for unknown columns: {', '.join(unknown)}")
+    return overrides
+
+
+def create_table_sql(
+    table: Table,
+    schema: T.StructType,
+    layout: Layout = Layout(),
+    column_types: Mapping[str, str] | None = None,
+) -> str:
+    """CREATE TABLE for a frame's schema. Without layout options, plain PostgreSQL takes it too."""
+    layout.require_columns(schema)
+    overrides = checked_overrides(schema, column_types)
+    columns = ", ".join(_column_sql(field, overrides.get(field.name)) for field in schema)
+    clauses = [f"CREATE TABLE {qualified(table)} ({columns})"]
+    if layout.append_only:
+        clauses.append(_COLUMNAR)
+    if layout.distributed_by:
+        clauses.append(f"DISTRIBUTED BY ({column_list(layout.distributed_by)})")
+    if layout.partition_by:
+        partitions = [
+            f"PARTITION {identifier(name)} "
+            f"START ({literal(start)}) INCLUSIVE END ({literal(end)}) EXCLUSIVE"
+            for name, start, end in layout.ranges
+        ]
+        partitions.append(f"DEFAULT PARTITION {identifier(DEFAULT_PARTITION)}")
+        key = identifier(layout.partition_by)
+        clauses.append(f"PARTITION BY RANGE ({key}) ({', '.join(partitions)})")
+    return " ".join(clauses)
+
+
+def create_like_sql(table: Table, original: Table, append_only: bool = False) -> str:
+    """CREATE TABLE for an empty copy of a table, with its defaults, constraints and indexes."""
+    kept = " ".join(f"INCLUDING {part}" for part in ("DEFAULTS", "CONSTRAINTS", "INDEXES"))
+    statement = f"CREATE TABLE {qualified(table)} (LIKE {qualified(original)} {kept})"
+    return f"{statement} {_COLUMNAR}" if append_only else statement
+
+
+def add_column_sql(table: Table, field: T.StructField) -> str:
+    """ALTER TABLE for one new column. Append-only tables insist on an explicit default."""
+    default = "" if DEFAULT_METADATA_KEY in field.metadata else " DEFAULT NULL"
+    return f"ALTER TABLE {qualified(table)} ADD COLUMN {_column_sql(field)}{default}"
+
+
+def drop_table_sql(table: Table) -> str:
+    """DROP TABLE, which is no error for an absent table."""
+    return f"DROP TABLE IF EXISTS {qualified(table)}"
+
+
+def copy_in_sql(table: Table, columns: Iterable[str]) -> str:
+    """COPY for lines sent over the connection, bound to the named columns."""
+    return f"COPY {qualified(table)} ({column_list(columns)}) FROM STDIN {_COPY_DIALECT}"
+
+
+def copy_out_sql(query: str) -> str:
+    """COPY that returns a query's rows as lines over the connection."""
+    return f"COPY ({query}) TO STDOUT {_COPY_DIALECT}"
+
+
+def copy_on_segment_sql(table: Table, columns: Iterable[str], path_mask: str) -> str:
+    """COPY in which each segment reads its own file: the mask with its number for ``<SEGID>``."""
+    target = f"{qualified(table)} ({column_list(columns)})"
+    return f"COPY {target} FROM {literal(path_mask)} {_COPY_DIALECT} ON SEGMENT"
+
+
+def _column_sql(field: T.StructField, override: str | None = None) -> str:
+    definition = f"{identifier(field.name)} {override or warehouse_type(field.dataType)}"
+    default = field.metadata.get(DEFAULT_METADATA_KEY)
+    return f"{definition} DEFAULT {default}" if default else definition

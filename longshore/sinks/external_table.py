@@ -1,0 +1,60 @@
+"""Loading through an external table: land text files, expose them in SQL, ingest in parallel."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from longshore.files import SharedPath
+from longshore.functions.copy_text import LINE_END
+from longshore.names import Table, TableName, string_literal
+from longshore.operators.copy_lines import LINE, screen_lines
+from longshore.sinks.parquet_warehouse import ParquetWarehouse
+from longshore.sinks.quarantine import ScreenedResult, load_screened
+from longshore.sinks.warehouse import new_load_id
+
+_BYTE_ORDER_MARK = "﻿"
+
+
+def land_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """Write each ``line`` into text files in a new folder, and return those that cannot be.
+
+    A line with an LF in it would come back as two, and readers drop a byte order mark at the start
+    of a file. Such lines must reach the load beside the files.
+    """
+    unsafe = F.col(LINE).contains(LINE_END) | F.col(LINE).startswith(_BYTE_ORDER_MARK)
+    lines.select(LINE).where(~unsafe).write.text(folder)
+    return lines.select(LINE).where(unsafe)
+
+
+@contextmanager
+def external_table(warehouse: ParquetWarehouse, folder: str) -> Iterator[DataFrame]:
+    """A catalog table over a folder's lines, for the length of a block. The files stay."""
+    spark = warehouse.spark
+    name = warehouse.catalog_name(TableName(warehouse.namespace, f"external_{new_load_id()}"))
+    warehouse.create_namespace(warehouse.namespace)
+    spark.sql(
+        f"CREATE TABLE {name} ({LINE} STRING) USING text "
+        f"OPTIONS (lineSep {string_literal(LINE_END)}) "
+        f"LOCATION {string_literal(SharedPath(spark, folder).uri)}"
+    )
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def load_external(
+    folder: str, warehouse: ParquetWarehouse, table: Table, other_lines: DataFrame | None = None
+) -> ScreenedResult:
+    """Decode a folder of COPY text against a table's schema and append it, in no set order.
+
+    Unreadable lines go to the table's reject table in the same commit. ``other_lines`` are loaded
+    along with the folder's.
+    """
+    with external_table(warehouse, folder) as landed:
+        lines = landed if other_lines is None else landed.unionByName(other_lines)
+        return load_screened(screen_lines(lines, warehouse.schema(table)), warehouse, table)

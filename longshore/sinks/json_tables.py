@@ -1,0 +1,86 @@
+"""Tables whose columns come from the JSON messages that are loaded into them."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from typing import Literal
+
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+from longshore.errors import SchemaMismatchError
+from longshore.names import Table
+from longshore.operators.json_rows import json_key, screen_json
+from longshore.operators.json_schema import infer_schema
+from longshore.sinks.quarantine import ScreenedResult, load_screened
+from longshore.sinks.warehouse import Warehouse
+
+NewKeys = Literal["error", "add", "drop"]
+Infer = Callable[[DataFrame], T.StructType]
+
+# A table needs a column even while all of its messages are empty objects.
+_NO_KEYS_YET = T.StructType().add("no_keys__", "string")
+
+
+def load_json(
+    records: DataFrame,
+    warehouse: Warehouse,
+    table: Table,
+    *,
+    new_keys: NewKeys = "error",
+    load_id: str | None = None,
+) -> ScreenedResult:
+    """Infer a batch's schema, create the table from it if it is absent, stage and commit."""
+    schema = fit_table(warehouse, table, infer_schema(records), new_keys)
+    return load_screened(screen_json(records, schema), warehouse, table, load_id)
+
+
+def fit_table(
+    warehouse: Warehouse, table: Table, found: T.StructType, new_keys: NewKeys
+) -> T.StructType:
+    """Prepare the table for messages with the schema found, and return the one to parse them by.
+
+    The first messages define the table, and its types stay as they are. Keys that it lacks raise
+    ``SchemaMismatchError``, become new columns or are dropped, as ``new_keys`` says. Only top-level
+    keys can be added.
+    """
+    if new_keys not in ("error", "add", "drop"):
+        raise ValueError(f"new_keys must be error, add or drop, not {new_keys!r}")
+    warehouse.create_table(table, found or _NO_KEYS_YET)
+    target = warehouse.schema(table)
+    added = T.StructType([field for field in found if field.name not in target.names])
+    if added and new_keys == "add":
+        warehouse.add_columns(table, added)
+        target = warehouse.schema(table)
+    if new_keys != "drop" and (unknown := list(_unknown_keys(found, target))):
+        raise SchemaMismatchError(f"{table} has no column for the keys {', '.join(unknown)}")
+    return _with_found_keys(target, found)
+
+
+def _unknown_keys(found: T.DataType, target: T.DataType) -> Iterator[str]:
+    if isinstance(found, T.ArrayType) and isinstance(target, T.ArrayType):
+        yield from _unknown_keys(found.elementType, target.elementType)
+    elif isinstance(found, T.StructType) and isinstance(target, T.StructType):
+        for field in found:
+            if field.name in target.names:
+                inner = _unknown_keys(field.dataType, target[field.name].dataType)
+                yield from (f"{json_key(field)}.{key}" for key in inner)
+            else:
+                yield json_key(field)
+
+
+def _with_found_keys(target: T.DataType, found: T.DataType) -> T.DataType:
+    """The target's types with the messages' notes on keys, which not every catalog keeps."""
+    if isinstance(target, T.ArrayType) and isinstance(found, T.ArrayType):
+        return T.ArrayType(_with_found_keys(target.elementType, found.elementType))
+    if not (isinstance(target, T.StructType) and isinstance(found, T.StructType)):
+        return target
+
+    def keyed(field: T.StructField) -> T.StructField:
+        if field.name not in found.names:
+            return field
+        match = found[field.name]
+        data_type = _with_found_keys(field.dataType, match.dataType)
+        return T.StructField(field.name, data_type, metadata=match.metadata)
+
+    return T.StructType([keyed(field) for field in target])

@@ -1,0 +1,104 @@
+"""How a table's rows are distributed, stored and partitioned."""
+
+from __future__ import annotations
+
+import dataclasses
+import itertools
+import json
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from longshore.errors import SchemaMismatchError
+from longshore.names import Names, column, name_list
+
+PARTITION_NAME = "partition_name"
+DEFAULT_PARTITION = "default"
+
+
+class Range(NamedTuple):
+    """A named partition from ``start`` up to but excluding ``end``.
+
+    The bounds are kept as text and read as the partitioning column's type.
+    """
+
+    name: str
+    start: object
+    end: object
+
+
+def calendar_ranges(bounds: Sequence[date], name_format: str) -> list[Range]:
+    """The ranges between consecutive dates, each named after its first day by ``strftime``."""
+    return [Range(a.strftime(name_format), a, b) for a, b in itertools.pairwise(bounds)]
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The layout options of a table.
+
+    Attributes:
+        distributed_by: The distribution key, as names or one comma-separated string.
+        segments: Keep one folder per warehouse segment, chosen by the warehouse's own hash.
+        buckets: Keep Spark buckets instead, which Spark joins and groups without a shuffle.
+            A database has its own segments and ignores both counts.
+        null_segment: The segment of rows with a null in their key.
+        append_only: Column-oriented storage that takes no merges.
+        partition_by: The column whose ranges are stored apart.
+        ranges: The partitions. Nulls and all other values go to the one named ``default``.
+    """
+
+    distributed_by: Names = ()
+    segments: int | None = None
+    buckets: int | None = None
+    null_segment: int = 0
+    append_only: bool = False
+    partition_by: str | None = None
+    ranges: Sequence[Range] = ()
+
+    def __post_init__(self) -> None:
+        ranges = tuple(Range(name, str(start), str(end)) for name, start, end in self.ranges)
+        object.__setattr__(self, "ranges", ranges)
+        object.__setattr__(self, "distributed_by", name_list(self.distributed_by))
+        if self.segments and self.buckets:
+            raise ValueError("give a number of segments or of buckets, not both")
+        if (self.segments or self.buckets) and not self.distributed_by:
+            raise ValueError("segments and buckets need a distribution key")
+        if ranges and not self.partition_by:
+            raise ValueError("ranges need a column to partition by")
+        names = [DEFAULT_PARTITION, *(each.name for each in ranges)]
+        if len(set(names)) < len(names) or not all(re.fullmatch(r"\w+", n, re.A) for n in names):
+            raise ValueError("ranges need distinct names of letters, digits and underscores")
+
+    def require_columns(self, schema: StructType) -> None:
+        """Raise unless the schema has every column that the layout names."""
+        named = [*self.distributed_by, *filter(None, [self.partition_by])]
+        if missing := [name for name in named if name not in schema.names]:
+            raise SchemaMismatchError(f"the layout names unknown columns: {', '.join(missing)}")
+
+    def range_name(self, frame: DataFrame) -> Column:
+        """The partition that each row of the frame belongs to."""
+        value, data_type = column(self.partition_by), frame.schema[self.partition_by].dataType
+
+        def bound(text: str) -> Column:
+            return F.lit(text).cast(data_type)
+
+        names = (
+            F.when((value >= bound(start)) & (value < bound(end)), name)
+            for name, start, end in self.ranges
+        )
+        return F.coalesce(*names, F.lit(DEFAULT_PARTITION))
+
+    def to_json(self) -> str:
+        """The form in which a table's definition keeps its layout."""
+        return json.dumps(dataclasses.asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> Layout:
+        """Read what ``to_json`` wrote."""
+        return cls(**json.loads(text))

@@ -1,0 +1,111 @@
+"""Jobs that change a loaded table as a whole. Readers see it before or after, never in between."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from longshore.errors import CountMismatchError, LoadError
+from longshore.names import Names, Table, all_present, name_list
+from longshore.operators.merge import latest_per_key, merge_changes
+from longshore.operators.reconcile import REMOVED_COPIES, collapse_copies, missing_rows
+from longshore.operators.screening import REASON
+from longshore.operators.segments import SEGMENT_ID, with_segment
+from longshore.sinks.parquet_warehouse import ParquetLoad, ParquetWarehouse
+from longshore.sinks.quarantine import reject_table
+from longshore.sinks.results import LoadResult
+from longshore.sinks.warehouse import Warehouse, new_load_id
+
+MOVED_FROM = "moved_from"
+
+
+def backfill_missing(
+    source: DataFrame, warehouse: Warehouse, table: Table, keys: Names
+) -> LoadResult:
+    """Append one source row for each key that the table lacks. A second run appends nothing."""
+    return warehouse.load(missing_rows(source, warehouse.read(table), name_list(keys)), table)
+
+
+def stage_upsert(
+    changes: DataFrame,
+    warehouse: ParquetWarehouse,
+    table: Table,
+    keys: Names,
+    order_by: Names,
+    load_id: str | None = None,
+) -> list[ParquetLoad]:
+    """Stage the merge of each key's latest change into a keyed table, as a chain to commit.
+
+    The chain also keeps the feed in ``<table>_changes``, and its rows without a key in the reject
+    table. A table with a ``change_kind`` column is told what became of each row.
+    """
+    if warehouse.layout(table).append_only:
+        raise LoadError(f"{table} is append-only and takes no merges")
+    load_id = load_id or new_load_id()
+    if warehouse.is_committed(table, load_id):
+        return []
+    keyed = all_present(name_list(keys))
+    feed = {
+        warehouse.resolve(table).with_suffix("_changes"): changes.where(keyed),
+        reject_table(warehouse, table): changes.where(~keyed).withColumn(REASON, F.lit("null_key")),
+    }
+    for name, rows in feed.items():
+        warehouse.create_table(name, rows.schema)
+    with warehouse.staged(feed, load_id) as loads:
+        winners = latest_per_key(warehouse.read_staged(loads[0]), keys, order_by)
+        merged = warehouse.stage_rewrite(table, lambda old: merge_changes(old, winners, keys), load_id)
+    return [merged, *loads]
+
+
+def remove_copies(
+    warehouse: ParquetWarehouse, table: Table, columns: Sequence[str], keep_least: str
+) -> LoadResult:
+    """Rebuild a table with one row per distinct value of ``columns``, and drop the old rows.
+
+    The table must consist of those columns and ``keep_least``. It gains ``removed_copies``, which
+    with the rows kept must add up to the old count before anything is replaced.
+    """
+    names = warehouse.schema(table).names
+    if uncovered := [name for name in names if name not in (*columns, keep_least, REMOVED_COPIES)]:
+        raise LoadError(f"rebuilding {table} would lose its columns {', '.join(uncovered)}")
+    if REMOVED_COPIES not in names:
+        warehouse.add_columns(table, StructType().add(REMOVED_COPIES, "long"))
+    old_rows = warehouse.read(table).count()
+    rebuilt = warehouse.stage_rewrite(table, lambda old: collapse_copies(old, columns, keep_least))
+    removed = warehouse.read_staged(rebuilt).agg(F.sum(REMOVED_COPIES)).first()[0] or 0
+    result = _commit_if_whole(rebuilt, old_rows, rebuilt.rows_sent + removed)
+    warehouse.drop_replaced(table)
+    return result
+
+
+def repair_placement(warehouse: ParquetWarehouse, table: Table) -> LoadResult:
+    """Move every row of a table stored by segment to the one its key selects; drop the old rows.
+
+    The table gains ``moved_from``, the former segment of each row that this repair moved.
+    """
+    layout = warehouse.layout(table)
+    if not layout.segments:
+        raise LoadError(f"{table} is not stored by segment")
+    if MOVED_FROM not in warehouse.schema(table).names:
+        warehouse.add_columns(table, StructType().add(MOVED_FROM, "integer"))
+
+    def reroute(old: DataFrame) -> DataFrame:
+        noted = old.withColumn(MOVED_FROM, F.col(SEGMENT_ID))
+        routed = with_segment(noted, layout.distributed_by, layout.segments, layout.null_segment)
+        return routed.withColumn(MOVED_FROM, F.nullif(F.col(MOVED_FROM), F.col(SEGMENT_ID)))
+
+    old_rows = warehouse.read(table).count()
+    repaired = warehouse.stage_rewrite(table, reroute, routed=True)
+    result = _commit_if_whole(repaired, old_rows, repaired.rows_sent)
+    warehouse.drop_replaced(table)
+    return result
+
+
+def _commit_if_whole(rewrite: ParquetLoad, old_rows: int, accounted_rows: int) -> LoadResult:
+    if accounted_rows != old_rows:
+        rewrite.abort()
+        raise CountMismatchError(str(rewrite.table), old_rows, accounted_rows)
+    return rewrite.commit()

@@ -1,0 +1,70 @@
+"""Rows and seconds per task for Spark's native writers, without passing rows through Python."""
+
+from __future__ import annotations
+
+import functools
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from longshore.sinks.results import LoadResult, PartitionResult
+
+# The sketch that counts rows per task is exact up to this many tasks. Totals are always exact.
+_TRACKED_TASKS = 1_000_000
+
+# The low 33 bits of this id number the rows within a task.
+_FIRST_ROW = f"monotonically_increasing_id() & {2**33 - 1} = 0"
+_CLOCK = "CAST(java_method('java.lang.System', 'currentTimeMillis') AS BIGINT)"
+
+
+class WriteMeter:
+    """Counts what each task sends during one write of ``rows``, and notes when it starts.
+
+    The meter sits in the writing stage, where Spark keeps one attempt's figures per task, so
+    retries and lost executors count nothing twice.
+    """
+
+    def __init__(self, frame: DataFrame):
+        self._observation = Observation()
+        self.rows = (
+            frame.selectExpr(
+                "*", "spark_partition_id() AS _task", f"if({_FIRST_ROW}, {_CLOCK}, NULL) AS _start"
+            )
+            .observe(
+                self._observation,
+                F.expr("count(*) AS rows"),
+                F.expr(f"approx_top_k(_task, {_TRACKED_TASKS}, {_TRACKED_TASKS}) AS task_rows"),
+                F.expr("collect_list(if(_start IS NULL, NULL, (_task, _start))) AS task_starts"),
+            )
+            .drop("_task", "_start")
+        )
+
+    @functools.cached_property
+    def _metrics(self) -> dict:
+        return self._observation.get
+
+    @property
+    def rows_sent(self) -> int:
+        """The rows given to the writer. Only to be asked after the write."""
+        return self._metrics["rows"]
+
+    def result(self, written: dict[int, tuple[int, int]]) -> LoadResult:
+        """Set what was sent against each task's stored rows and the time of its last file."""
+        sent, started = dict(self._metrics["task_rows"]), dict(self._metrics["task_starts"])
+        partitions = []
+        for task in sorted(started.keys() | written.keys()):
+            loaded, finished = written.get(task, (0, 0))
+            seconds = max(finished - started.get(task, finished), 0) / 1000
+            partitions.append(PartitionResult(task, sent.get(task, 0), loaded, seconds))
+        totals = LoadResult.of(partitions)
+        return LoadResult(self.rows_sent, totals.rows_loaded, totals.task_seconds, totals.partitions)
+
+
+def writing_task() -> Column:
+    """For a row read from Spark's files, the number of the task that wrote it."""
+    return F.expr("CAST(substring_index(substr(_metadata.file_name, 6, 12), '-', 1) AS INT)")
+
+
+def written_at() -> Column:
+    """For a row read from files, when its file was finished, in epoch milliseconds."""
+    return F.expr("unix_millis(_metadata.file_modification_time)")

@@ -1,0 +1,382 @@
+"""Write, audit, publish on Spark's own tables.
+
+A load is written to a staging table like its target and counted there. Its folder then moves into
+the target as a new partition, so no row is copied, and one ledger record makes it visible together
+with the other loads of its commit. That record is what Spark lacks for changing several tables at
+once, and what lets a repeated load be recognised.
+"""
+
+from __future__ import annotations
+
+import functools
+import hashlib
+import json
+import logging
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from longshore.errors import CommitConflictError, CountMismatchError, NotStagedError
+from longshore.files import SharedPath
+from longshore.names import DEFAULT_NAMESPACE, Table, TableName, column, quote, string_literal
+from longshore.operators.conform import bind_columns
+from longshore.operators.segments import SEGMENT_ID, with_segment
+from longshore.sinks import metering
+from longshore.sinks.catalog import LOAD, CatalogTable, create_table_sql, placement_columns
+from longshore.sinks.layout import PARTITION_NAME, Layout
+from longshore.sinks.ledger import Ledger, PublishedLoad
+from longshore.sinks.results import LoadResult
+from longshore.sinks.warehouse import (
+    STAGING_PREFIX,
+    StagedLoad,
+    Warehouse,
+    new_load_id,
+    staging_name,
+)
+
+BUCKET_NO = "bucket_no"
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class _Written:
+    """The partition ``token`` of ``table``, and the meter that watched its write."""
+
+    table: CatalogTable
+    token: str
+    meter: metering.WriteMeter
+
+
+@dataclass(frozen=True)
+class _Audit:
+    """What a written load really holds, and the ranges and segments that it has rows in."""
+
+    result: LoadResult
+    places: list[dict]
+
+
+@dataclass(eq=False)
+class ParquetLoad(StagedLoad):
+    """A staged load, with what its commit needs to know."""
+
+    target: CatalogTable = field(repr=False)
+    written: _Written = field(repr=False)
+    replaces: Sequence[str] = field(default=(), repr=False)
+    result: LoadResult | None = None
+
+
+class ParquetWarehouse(Warehouse):
+    """Parquet tables under ``root``, defined in the session's catalog.
+
+    Each namespace is a database whose name starts with ``database_prefix``. By default the prefix
+    is derived from the root, so warehouses never share tables. The file system must rename folders
+    atomically, and tables outlive the process only if the catalog does, as a metastore's will.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        namespace: str = DEFAULT_NAMESPACE,
+        database_prefix: str | None = None,
+    ):
+        super().__init__(namespace)
+        self.spark = spark
+        self.root = SharedPath(spark, SharedPath(spark, root).uri)
+        self.ledger = Ledger(self.root / "ledger")
+        digest = hashlib.sha256(str(self.root).encode()).hexdigest()
+        self._prefix = f"w{digest[:12]}_" if database_prefix is None else database_prefix
+
+    def catalog_name(self, table: Table) -> str:
+        """The table's quoted name in Spark SQL."""
+        namespace, name = self.resolve(table)
+        return f"{self._database(namespace)}.{quote(name)}"
+
+    def create_namespace(self, namespace: str) -> None:
+        """Create the namespace's database, unless it exists."""
+        folder = string_literal(str(self.root / f"{namespace}.db"))
+        database = self._database(namespace)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {folder}")
+
+    def table_exists(self, table: Table) -> bool:
+        return self.spark.catalog.tableExists(self.catalog_name(table))
+
+    def schema(self, table: Table) -> StructType:
+        return self._lookup(table).schema
+
+    def layout(self, table: Table) -> Layout:
+        """The layout that the table was created with."""
+        return self._lookup(table).layout
+
+    def create_table(
+        self,
+        table: Table,
+        schema: StructType,
+        layout: Layout = Layout(),
+        column_types: Mapping[str, str] | None = None,
+    ) -> None:
+        statement = create_table_sql(self.catalog_name(table), schema, layout, column_types)
+        if not self.table_exists(table):
+            self.create_namespace(self.resolve(table).namespace)
+            self.spark.sql(statement)
+
+    def create_table_like(self, table: Table, original: Table) -> None:
+        self.create_namespace(self.resolve(table).namespace)
+        self._lookup(original).create_clone(self.catalog_name(table))
+
+    def add_columns(self, table: Table, columns: StructType) -> None:
+        self._lookup(table).add_columns(columns)
+
+    def drop_table(self, table: Table) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name(table)}")
+
+    def read(self, table: Table) -> DataFrame:
+        return self.snapshot(table)[0]
+
+    def snapshot(self, *tables: Table) -> list[DataFrame]:
+        """The committed rows of several tables as of one commit, so that they agree."""
+        found = [self._lookup(table) for table in tables]
+        live = self.ledger.live_loads(*(table.table_id for table in found))
+        return [_declared(table, _tokens(loads)) for table, loads in zip(found, live)]
+
+    def read_placed(self, table: Table) -> DataFrame:
+        """The committed rows with where each is stored, as far as the layout has such places.
+
+        Those are ``partition_name``, ``segment_id`` and ``bucket_no``. A filter on one of the
+        first two reads only the matching folders.
+        """
+        found = self._lookup(table)
+        rows = found.rows(_tokens(self.ledger.live_loads(found.table_id)[0]))
+        if found.layout.buckets:
+            suffix = F.substring_index(F.substring_index("_metadata.file_name", ".", 1), "_", -1)
+            rows = rows.withColumn(BUCKET_NO, suffix.cast("int"))
+        return rows.drop(LOAD)
+
+    def live_loads(self, table: Table) -> list[PublishedLoad]:
+        """The loads that make up the table now, oldest first."""
+        return self.ledger.live_loads(self._lookup(table).table_id)[0]
+
+    def is_committed(self, table: Table, load_id: str) -> bool:
+        return self.ledger.find(self._lookup(table).table_id, load_id) is not None
+
+    def append(self, frame: DataFrame, table: Table, *, routed: bool = False) -> LoadResult:
+        """Write straight into the table. Writers that share a table must stage instead.
+
+        With ``routed``, each row goes to the ``segment_id`` that it carries, unchecked, just as
+        segments that are loaded directly take whatever they are given.
+        """
+        target, name = self._lookup(table), self.resolve(table)
+        written = _write(frame, target, routed)
+        result = _audit([written])[0].result.audited(name)
+        if result.rows_loaded:
+            self.ledger.record([_entry(name, target, written.token, written.token, result)])
+        log.info("appended to %s: %s", name, result)
+        return result
+
+    def stage(
+        self, frame: DataFrame, table: Table, load_id: str | None = None, *, routed: bool = False
+    ) -> ParquetLoad:
+        target, name = self._lookup(table), self.resolve(table)
+        load_id = load_id or new_load_id()
+        staging = staging_name(name, load_id)
+        self.drop_table(staging)
+        target.create_clone(self.catalog_name(staging))
+        try:
+            written = _write(frame, self._lookup(staging), routed)
+        except Exception:
+            self.drop_table(staging)
+            raise
+        return ParquetLoad(self, name, load_id, staging, written.meter.rows_sent, target, written)
+
+    def stage_rewrite(
+        self,
+        table: Table,
+        rewrite: Callable[[DataFrame], DataFrame],
+        load_id: str | None = None,
+        *,
+        routed: bool = False,
+    ) -> ParquetLoad:
+        """Stage ``rewrite(current rows)``. Its commit swaps the old rows for these in one step.
+
+        The current rows come with their ``partition_name`` and ``segment_id``, if any. Loads that
+        are appended in the meantime are kept; a competing rewrite is a conflict.
+        """
+        target = self._lookup(table)
+        tokens = _tokens(self.ledger.live_loads(target.table_id)[0])
+        columns = [*target.schema.names, SEGMENT_ID] if routed else target.schema.names
+        rows = rewrite(target.rows(tokens).drop(LOAD)).select(*map(column, columns))
+        load = self.stage(rows, table, load_id, routed=routed)
+        load.replaces = tokens
+        return load
+
+    def drop_replaced(self, table: Table) -> None:
+        """Drop the rows that rewrites have superseded, once nobody is reading them any more."""
+        found = self._lookup(table)
+        for token in found.stored_loads() & self.ledger.replaced_tokens(found.table_id):
+            found.drop_load(token)
+
+    def read_staged(self, load: ParquetLoad) -> DataFrame:
+        """The rows of a staged load, for checks before its commit."""
+        return _declared(load.written.table, [load.written.token])
+
+    def count_staged(self, load: ParquetLoad) -> int:
+        return self.read_staged(load).count() if self.table_exists(load.staging) else 0
+
+    def staging_tables(self, namespace: str | None = None) -> list[TableName]:
+        """The staging tables of a namespace, of running loads and of stopped ones alike."""
+        namespace = namespace or self.namespace
+        self.create_namespace(namespace)
+        listing = f"SHOW TABLES IN {self._database(namespace)} LIKE '{STAGING_PREFIX}*'"
+        return [TableName(namespace, row.tableName) for row in self.spark.sql(listing).collect()]
+
+    def commit(self, *loads: ParquetLoad, notes: Mapping | None = None) -> list[LoadResult]:
+        pending = [load for load in dict.fromkeys(loads) if not self._already_committed(load)]
+        for load in pending:
+            self._require_committable(load)
+        audits = dict(zip(pending, _audit([load.written for load in pending])))
+        for load, audit in audits.items():
+            if audit.result.rows_loaded != load.rows_sent:
+                raise CountMismatchError(str(load.table), load.rows_sent, audit.result.rows_loaded)
+        changes = {load: audit for load, audit in audits.items() if audit.places or load.replaces}
+        if changes:
+            self._publish(changes, notes)
+        for load, audit in audits.items():
+            load.result = audit.result
+            log.info("committed load %s to %s: %s", load.load_id, load.table, load.result)
+        for load in loads:
+            self.drop_table(load.staging)
+        return [load.result for load in loads]
+
+    def _already_committed(self, load: ParquetLoad) -> bool:
+        if load.result is None:
+            published = self.ledger.find(load.target.table_id, load.load_id)
+            load.result = published and published.result
+        return load.result is not None
+
+    def _require_committable(self, load: ParquetLoad) -> None:
+        if not self._is_current(load.staging, load.written.table):
+            raise NotStagedError(f"the load {load.load_id} of {load.table} is no longer staged")
+        if not self._is_current(load.table, load.target):
+            raise CommitConflictError(f"{load.table} was dropped after the load was staged")
+
+    def _is_current(self, table: TableName, known: CatalogTable) -> bool:
+        return self.table_exists(table) and self._lookup(table).table_id == known.table_id
+
+    def _publish(self, audits: dict[ParquetLoad, _Audit], notes: Mapping | None) -> None:
+        entries = [
+            _entry(load.table, load.target, load.load_id, load.written.token, a.result, load.replaces)
+            for load, a in audits.items()
+        ]
+        try:
+            for load, audit in audits.items():
+                self._attach(load, audit.places)
+            self.ledger.record(entries, notes)
+        except Exception:
+            # The record may have been written even though its writer reported an error.
+            recorded = self.ledger.find(entries[0].table_id, entries[0].load_id)
+            if not (recorded and recorded.token == entries[0].token):
+                for load in audits:
+                    self._detach(load)
+            raise
+
+    def _attach(self, load: ParquetLoad, places: list[dict]) -> None:
+        """Move staged files into their target, where only the ledger still hides them."""
+        token = load.written.token
+        if places:
+            load.written.table.load_folder(token).move_to(load.target.load_folder(token))
+            load.target.register_load(token, places)
+
+    def _detach(self, load: ParquetLoad) -> None:
+        """Move attached files back, so that the load is staged as before."""
+        token = load.written.token
+        if load.target.load_folder(token).exists():
+            load.target.load_folder(token).move_to(load.written.table.load_folder(token))
+            load.target.drop_load(token)
+
+    def _database(self, namespace: str) -> str:
+        return quote(self._prefix + namespace)
+
+    def _lookup(self, table: Table) -> CatalogTable:
+        return CatalogTable.lookup(self.spark, self.catalog_name(table))
+
+
+def _tokens(loads: list[PublishedLoad]) -> list[str]:
+    return [load.token for load in loads]
+
+
+def _declared(table: CatalogTable, tokens: list[str]) -> DataFrame:
+    return table.rows(tokens).drop(LOAD, *placement_columns(table.layout))
+
+
+def _entry(
+    name: TableName,
+    target: CatalogTable,
+    load_id: str,
+    token: str,
+    result: LoadResult,
+    replaces: Sequence[str] = (),
+) -> PublishedLoad:
+    totals = (result.rows_sent, result.rows_loaded, result.task_seconds)
+    return PublishedLoad(str(name), target.table_id, load_id, token, *totals, replaces)
+
+
+def _write(frame: DataFrame, table: CatalogTable, routed: bool) -> _Written:
+    columns = table.schema.add(SEGMENT_ID, "integer") if routed else table.schema
+    meter = metering.WriteMeter(_arrange(bind_columns(frame, columns), table.layout))
+    token = new_load_id()
+    table.insert(meter.rows, token)
+    return _Written(table, token, meter)
+
+
+def _arrange(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Add the placement columns, last, and gather the rows of each place.
+
+    Without the shuffle every task would write a small file to every place. Rebalancing splits a
+    hot place over several tasks. A table without a layout is written without any shuffle.
+    """
+    if layout.partition_by:
+        rows = rows.withColumn(PARTITION_NAME, layout.range_name(rows))
+    if layout.segments and SEGMENT_ID not in rows.columns:
+        rows = with_segment(rows, layout.distributed_by, layout.segments, layout.null_segment)
+    places = list(placement_columns(layout))
+    stored = [name for name in rows.columns if name not in places] + places
+    if layout.buckets:
+        keys = map(column, layout.distributed_by)
+        rows = rows.withColumn("_bucket", F.pmod(F.hash(*keys), F.lit(layout.buckets)))
+        places.append("_bucket")
+    return rows.hint("rebalance", *places).select(*map(column, stored)) if places else rows
+
+
+def _audit(loads: list[_Written]) -> list[_Audit]:
+    """Count, in one job that reads no column, what the files of the loads hold."""
+    if not loads:
+        return []
+    scans = (
+        load.table.rows([load.token]).select(
+            F.lit(index).alias("load"),
+            F.struct(*placement_columns(load.table.layout)).alias("place"),
+            metering.writing_task().alias("task"),
+            metering.written_at().alias("written_at"),
+        )
+        for index, load in enumerate(loads)
+    )
+    counts = (
+        scan.groupBy("load", "place", "task")
+        .agg(F.count("*"), F.max("written_at"))
+        .withColumn("place", F.to_json("place"))
+        for scan in scans
+    )
+    tasks, places = defaultdict(dict), defaultdict(set)
+    for index, place, task, rows, written_at in functools.reduce(DataFrame.union, counts).collect():
+        earlier_rows, earlier_time = tasks[index].get(task, (0, 0))
+        tasks[index][task] = (earlier_rows + rows, max(earlier_time, written_at))
+        places[index].add(place)
+    return [
+        _Audit(load.meter.result(tasks[index]), [json.loads(place) for place in places[index]])
+        for index, load in enumerate(loads)
+    ]

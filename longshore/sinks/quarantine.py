@@ -1,0 +1,59 @@
+"""Publishing good rows and their rejects in one commit, so that no row is ever dropped."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from longshore.frames import cached
+from longshore.names import Table, TableName
+from longshore.operators.screening import Screened
+from longshore.sinks.layout import Layout
+from longshore.sinks.results import LoadResult
+from longshore.sinks.warehouse import Warehouse
+
+
+class ScreenedResult(NamedTuple):
+    """The results of the two loads that together account for every input row."""
+
+    loaded: LoadResult
+    rejected: LoadResult
+
+
+def reject_table(warehouse: Warehouse, table: Table) -> TableName:
+    """Where the rows go that a table cannot take: ``<table>_rejects``."""
+    return warehouse.resolve(table).with_suffix("_rejects")
+
+
+def read_rejects(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The committed rejects of a table."""
+    return warehouse.read(reject_table(warehouse, table))
+
+
+def create_screened_tables(
+    screened: Screened, warehouse: Warehouse, table: Table, layout: Layout = Layout()
+) -> None:
+    """Create the table and its reject table from the rows' schemas, where they are absent."""
+    warehouse.create_table(table, screened.accepted.schema, layout)
+    warehouse.create_table(reject_table(warehouse, table), screened.rejected.schema)
+
+
+@contextmanager
+def screened_frames(
+    screened: Screened, warehouse: Warehouse, table: Table
+) -> Iterator[dict[Table, DataFrame]]:
+    """The rows for the table and for its reject table, which share one pass over their input."""
+    create_screened_tables(screened, warehouse, table)
+    with cached(screened.rows):
+        yield {table: screened.accepted, reject_table(warehouse, table): screened.rejected}
+
+
+def load_screened(
+    screened: Screened, warehouse: Warehouse, table: Table, load_id: str | None = None
+) -> ScreenedResult:
+    """Stage the accepted rows for the table and the others for its reject table; commit both."""
+    with screened_frames(screened, warehouse, table) as frames:
+        return ScreenedResult(*warehouse.load_together(frames, load_id).values())

@@ -1,0 +1,49 @@
+"""What a load reports."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+from typing import NamedTuple
+
+from longshore.errors import CountMismatchError
+
+
+class PartitionResult(NamedTuple):
+    """The accepted attempt at one non-empty partition."""
+
+    partition_no: int
+    rows_sent: int
+    rows_loaded: int
+    task_seconds: float
+    attempt_id: int | None = None
+
+
+@dataclass(frozen=True)
+class LoadResult:
+    """A load's totals. ``task_seconds`` is summed over the tasks, so it is not wall time."""
+
+    rows_sent: int = 0
+    rows_loaded: int = 0
+    task_seconds: float = 0.0
+    partitions: tuple[PartitionResult, ...] = field(default=(), repr=False, compare=False)
+
+    @classmethod
+    def of(cls, partitions: list[PartitionResult]) -> LoadResult:
+        """Fold partition results into totals; no partitions give zeros."""
+        return cls(
+            sum(each.rows_sent for each in partitions),
+            sum(each.rows_loaded for each in partitions),
+            sum((each.task_seconds for each in partitions), 0.0),
+            tuple(sorted(partitions)),
+        )
+
+    def audited(self, target: object) -> LoadResult:
+        """This result, or ``CountMismatchError`` if rows were lost or gained on the way."""
+        if self.rows_sent != self.rows_loaded:
+            raise CountMismatchError(str(target), self.rows_sent, self.rows_loaded)
+        return self
+
+    def every_partition(self, partition_count: int) -> list[PartitionResult]:
+        """One result for each partition, with zeros for the empty ones."""
+        reported = {each.partition_no: each for each in self.partitions}
+        return [reported.get(no, PartitionResult(no, 0, 0, 0.0)) for no in range(partition_count)]

@@ -1,0 +1,189 @@
+"""What every load target offers: tables, direct appends, and staged all-or-none commits."""
+
+from __future__ import annotations
+
+import hashlib
+import uuid
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from longshore.names import DEFAULT_NAMESPACE, Table, TableName
+from longshore.sinks.layout import Layout
+from longshore.sinks.results import LoadResult
+
+STAGING_PREFIX = "longshore_staging_"
+
+
+@dataclass(eq=False)
+class StagedLoad:
+    """Rows that lie in a staging table of their own, unseen by readers of their target."""
+
+    warehouse: Warehouse = field(repr=False)
+    table: TableName
+    load_id: str
+    staging: TableName
+    rows_sent: int
+
+    @property
+    def rows_loaded(self) -> int:
+        """The rows that staging holds now, counted anew on each use."""
+        return self.warehouse.count_staged(self)
+
+    def commit(self) -> LoadResult:
+        """Publish this load alone. ``Warehouse.commit`` publishes several as one."""
+        return self.warehouse.commit(self)[0]
+
+    def abort(self) -> None:
+        """Drop the staged rows, after which the load cannot be committed."""
+        self.warehouse.abort(self)
+
+
+class Warehouse(ABC):
+    """A set of tables in namespaces. A table named without one is in ``namespace``.
+
+    Rows bind to a table's columns by name. Columns that they lack take their default or null, and
+    columns that the table lacks are an error.
+    """
+
+    def __init__(self, namespace: str = DEFAULT_NAMESPACE):
+        self.namespace = namespace
+
+    def resolve(self, table: Table) -> TableName:
+        """The table's name with its namespace."""
+        return TableName.of(table, self.namespace)
+
+    @abstractmethod
+    def table_exists(self, table: Table) -> bool:
+        """Whether the table exists."""
+
+    @abstractmethod
+    def schema(self, table: Table) -> StructType:
+        """The table's columns."""
+
+    @abstractmethod
+    def create_table(
+        self,
+        table: Table,
+        schema: StructType,
+        layout: Layout = Layout(),
+        column_types: Mapping[str, str] | None = None,
+    ) -> None:
+        """Create an empty table, unless one of this name exists.
+
+        ``column_types`` overrides columns with warehouse types, such as ``NUMERIC(18,4)``.
+        """
+
+    @abstractmethod
+    def create_table_like(self, table: Table, original: Table) -> None:
+        """Create an empty table with another's columns and defaults, unless it exists."""
+
+    @abstractmethod
+    def add_columns(self, table: Table, columns: StructType) -> None:
+        """Add nullable columns, which are null in the rows loaded so far."""
+
+    @abstractmethod
+    def drop_table(self, table: Table) -> None:
+        """Drop the table and its rows, if it exists. Its load ids become free again."""
+
+    @abstractmethod
+    def append(self, frame: DataFrame, table: Table) -> LoadResult:
+        """Write all partitions straight into the table, in parallel and without staging."""
+
+    @abstractmethod
+    def stage(self, frame: DataFrame, table: Table, load_id: str | None = None) -> StagedLoad:
+        """Load a new staging table shaped like the target, which stays untouched.
+
+        A table takes each ``load_id`` once, which makes a job safe to run again. Staging that an
+        earlier run left under the same id is replaced.
+        """
+
+    @abstractmethod
+    def count_staged(self, load: StagedLoad) -> int:
+        """The rows that the load's staging table holds."""
+
+    @abstractmethod
+    def commit(self, *loads: StagedLoad, notes: Mapping | None = None) -> list[LoadResult]:
+        """Publish a chain of staged loads in order, all or none, and drop their staging.
+
+        Each load must hold as many rows as were sent to it. After a failure the loads are still
+        staged. Loads that are committed already, and loads without rows, change nothing.
+        ``notes`` are kept with the record of the commit.
+        """
+
+    @abstractmethod
+    def is_committed(self, table: Table, load_id: str) -> bool:
+        """Whether the table has taken a load with this id."""
+
+    @abstractmethod
+    def read(self, table: Table) -> DataFrame:
+        """The table's committed rows."""
+
+    def abort(self, load: StagedLoad) -> None:
+        """Drop the load's staging table. Aborting a committed load does nothing."""
+        self.drop_table(load.staging)
+
+    @contextmanager
+    def staged(
+        self, frames: Mapping[Table, DataFrame], load_id: str | None = None
+    ) -> Iterator[list[StagedLoad]]:
+        """Stage one frame per table for the length of a block, and abort them all on an error.
+
+        Tables that have taken ``load_id`` already are left out.
+        """
+        load_id = load_id or new_load_id()
+        loads: list[StagedLoad] = []
+        try:
+            for table, frame in frames.items():
+                if not self.is_committed(table, load_id):
+                    loads.append(self.stage(frame, table, load_id))
+            yield loads
+        except Exception:
+            for load in loads:
+                load.abort()
+            raise
+
+    def load_together(
+        self,
+        frames: Mapping[Table, DataFrame],
+        load_id: str | None = None,
+        notes: Mapping | None = None,
+    ) -> dict[Table, LoadResult]:
+        """Stage one frame per table and commit them as one. A repeated load reports zeros."""
+        with self.staged(frames, load_id) as loads:
+            results = dict(zip((load.table for load in loads), self.commit(*loads, notes=notes)))
+        return {table: results.get(self.resolve(table), LoadResult()) for table in frames}
+
+    def load(
+        self,
+        frame: DataFrame,
+        table: Table,
+        load_id: str | None = None,
+        notes: Mapping | None = None,
+    ) -> LoadResult:
+        """Stage a frame and commit it."""
+        return self.load_together({table: frame}, load_id, notes)[table]
+
+
+def bulk_append(
+    frame: DataFrame, warehouse: Warehouse, table: str, namespace: str | None = None
+) -> LoadResult:
+    """Create the table from the frame's schema if it is absent, and append the frame directly."""
+    name = TableName.of(table, namespace or warehouse.namespace)
+    warehouse.create_table(name, frame.schema)
+    return warehouse.append(frame, name)
+
+
+def new_load_id() -> str:
+    """An id for a load that will not be submitted again."""
+    return uuid.uuid4().hex
+
+
+def staging_name(table: TableName, load_id: str) -> TableName:
+    """The same name on every try of one load, and short enough for any database."""
+    digest = hashlib.sha256(f"{table}\0{load_id}".encode()).hexdigest()
+    return TableName(table.namespace, STAGING_PREFIX + digest[:32])
