@@ -29,6 +29,11 @@ class SharedPath:
         """The last component of the path."""
         return self.location.rpartition("/")[2]
 
+    @property
+    def parent(self) -> SharedPath:
+        """The folder that holds this path."""
+        return SharedPath(self.spark, self.location.rpartition("/")[0])
+
     @property
     def uri(self) -> str:
         """The absolute path with its scheme, which means the same on every machine."""
@@ -84,7 +89,8 @@ class SharedPath:
         return self._fs.hasPathCapability(self._path, "fs.capability.paths.concat")
 
     def splice(self, others: list[SharedPath]) -> None:
-        """Move the content of other files in the same folder to the end of this one."""
+        """Create this file from the content of others in the same folder, which may vanish."""
+        self.write_text("")
         path_class = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
         paths = self.spark.sparkContext._gateway.new_array(path_class, len(others))
         for index, other in enumerate(others):

@@ -24,17 +24,14 @@ JSON_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-# Significant digits: as many as always survive a trip through the type, and as many as it may need.
-_FLOAT_DIGITS = {T.FloatType(): (6, 9), T.DoubleType(): (15, 17)}
-
 
 def value_text(value: Column, data_type: T.DataType) -> Column:
     """The text of a value, null for null. Raises ``TypeError`` for a type without one."""
     require_text_form(data_type)
     if isinstance(data_type, TEXT_TYPES):
         return value.cast("string")
-    if data_type in _FLOAT_DIGITS:
-        return _float_text(value, data_type)
+    if isinstance(data_type, (T.FloatType, T.DoubleType)):
+        return _float_text(value)
     if isinstance(data_type, PLAIN_TYPES):
         # Unlike a cast outside ANSI mode, this never gives a tiny decimal an exponent.
         return value.try_cast("string")
@@ -86,18 +83,14 @@ def _wall_time_text(value: Column) -> Column:
     return F.when(text.contains("."), text).otherwise(F.concat(text, F.lit(".0")))
 
 
-def _float_text(value: Column, data_type: T.DataType) -> Column:
+def _float_text(value: Column) -> Column:
     """The fewest digits that read back equal.
 
-    Java before 19 prints surplus digits for some values with an exponent, such as
-    1.9999999999999998E23 for 2.0E23. Only long texts with an exponent are looked at again.
+    A cast on Java before 19 prints surplus digits, such as 1.9999999999999998E23 for 2.0E23. The
+    JSON library that Spark ships has the printer of the later versions.
     """
-    fewest, most = _FLOAT_DIGITS[data_type]
-    text = value.cast("string")
-    candidates = (F.format_string(f"%.{digits - 1}e", value) for digits in range(fewest, most + 1))
-    shortest = F.coalesce(*(F.when(c.try_cast(data_type) == value, c) for c in candidates), text)
-    tidied = F.regexp_replace(shortest, r"(?<=\d)0*e\+?(-?)0*", "E$1")
-    return F.when((F.octet_length(text) > fewest + 3) & text.contains("E"), tidied).otherwise(text)
+    printer = F.lit("com.fasterxml.jackson.core.io.NumberOutput"), F.lit("toString")
+    return F.when(value.isNotNull(), F.java_method(*printer, value, F.lit(True)))
 
 
 def _element_text(element: Column, data_type: T.DataType) -> Column:

@@ -85,8 +85,9 @@ def _join_parts(files: dict[SharedPath, list[SharedPath]], draft: SharedPath) ->
         elif len(parts) == 1:
             parts[0].move_to(file)
         elif can_splice:
-            parts[0].splice(parts[1:])
-            parts[0].move_to(file)
+            joined = parts[0].parent / "joined"
+            joined.splice(parts)
+            joined.move_to(file)
         else:
             to_copy.append((file.uri, [part.uri for part in parts]))
     if to_copy:
