@@ -41,6 +41,16 @@ def counted(frame: DataFrame) -> tuple[DataFrame, Observation]:
     return frame.observe(observation, F.count("*").alias("rows")), observation
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size that Spark plans with, which it derives from the input files without any job."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the frame is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def aggregate_to_rows(frame: DataFrame, structs: Iterable[Column]) -> DataFrame:
     """One row for each struct of aggregates, all computed in a single scan."""
     return frame.agg(F.array(*structs).alias("rows")).select(F.inline("rows"))

@@ -6,19 +6,28 @@ It resembles CSV but has no quoting, so Spark's CSV reader and writer cannot han
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The dialect that every COPY statement of this library declares.
+# The format that every load of this library declares in its COPY statement.
 DELIMITER = ";"
 NULL_MARKER = "NULL"
 LINE_END = "\n"
 
-# Letters that stand for a control character after a backslash: the two that this library writes,
-# and the full set that a database writes in the output of COPY TO.
-LINE_BREAK_LETTERS = {"n": "\n", "r": "\r"}
-DATABASE_LETTERS = {"b": "\b", "f": "\f", "n": "\n", "r": "\r", "t": "\t", "v": "\v"}
+
+class Dialect(NamedTuple):
+    """How a writer spells null, and the letters that it escapes control characters with."""
+
+    null_marker: str
+    letters: Mapping[str, str]
+
+
+# What this library writes, and what it asks a database to write. A database does not escape the
+# text NULL, so on the way out only its own marker keeps that text apart from null.
+LOAD_DIALECT = Dialect(NULL_MARKER, {"n": "\n", "r": "\r"})
+UNLOAD_DIALECT = Dialect("\\N", {"b": "\b", "f": "\f", "n": "\n", "r": "\r", "t": "\t", "v": "\v"})
 
 _FIELD = rf"(?s)\G((?:[^{DELIMITER}\\]++|\\.)*+){DELIMITER}"
 _ESCAPING_BACKSLASH = r"(?<!\\)((?:\\\\)*+)\\"
@@ -28,7 +37,7 @@ def escape(text: Column) -> Column:
     """Protect backslashes, delimiters and line breaks within a field."""
     for character in ("\\", DELIMITER):
         text = F.replace(text, F.lit(character), F.lit("\\" + character))
-    for letter, character in LINE_BREAK_LETTERS.items():
+    for letter, character in LOAD_DIALECT.letters.items():
         text = F.replace(text, F.lit(character), F.lit("\\" + letter))
     return text
 
@@ -49,10 +58,10 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains("\\"), by_pattern).otherwise(F.split(line, DELIMITER))
 
 
-def unescape(field: Column, letters: Mapping[str, str] = LINE_BREAK_LETTERS) -> Column:
+def unescape(field: Column, dialect: Dialect = LOAD_DIALECT) -> Column:
     r"""The text of a field, read from left to right, so ``\\n`` is a backslash and an n."""
     text = field
-    for letter, character in letters.items():
+    for letter, character in dialect.letters.items():
         text = F.regexp_replace(text, _ESCAPING_BACKSLASH + letter, "$1" + character)
     text = F.regexp_replace(text, r"(?s)\\(.)", "$1")
     return F.when(field.contains("\\"), text).otherwise(field)

@@ -63,6 +63,8 @@ def screen_conformed(
 
 def bind_columns(frame: DataFrame, target: StructType, *, drop_unknown: bool = False) -> DataFrame:
     """Exactly the target's columns. Unlike in ``conform``, a bad value fails the job."""
+    if frame.columns == target.names and frame.schema.simpleString() == target.simpleString():
+        return frame
 
     def checked(each: _Conversion) -> Column:
         if each.failed is None:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from longshore.errors import SchemaMismatchError
 from longshore.functions import copy_text
+from longshore.functions.copy_text import LOAD_DIALECT, Dialect
 from longshore.functions.value_parsing import parse_value
 from longshore.functions.value_text import PLAIN_TYPES, TEXT_TYPES, TIME_TYPES, value_text
 from longshore.names import column
@@ -49,7 +50,7 @@ def decode_lines(
     *,
     line_column: str = LINE,
     keep: Sequence[str | Column] = (),
-    letters: Mapping[str, str] = copy_text.LINE_BREAK_LETTERS,
+    dialect: Dialect = LOAD_DIALECT,
 ) -> DataFrame:
     """Decode lines into ``keep``, a ``_status`` and the schema's columns. No line stops the read.
 
@@ -67,7 +68,7 @@ def decode_lines(
     values = [F.col(f"_value_{index}") for index in range(len(schema))]
     parsed = split.withColumns(
         {
-            f"_value_{index}": _decode(texts[index], field, letters)
+            f"_value_{index}": _decode(texts[index], field, dialect)
             for index, field in enumerate(schema)
         }
     )
@@ -75,7 +76,7 @@ def decode_lines(
     status = F.when(F.col("_bad_escape"), "bad_escape")
     status = status.when(F.size(fields) != len(schema), "field_count")
     for text, value, field in zip(texts, values, schema):
-        status = status.when(value.isNull() & (text != copy_text.NULL_MARKER), f"bad_{field.name}")
+        status = status.when(value.isNull() & (text != dialect.null_marker), f"bad_{field.name}")
     return parsed.withColumn(STATUS, status.otherwise(OK)).select(
         *map(column, split.columns[: len(kept)]),
         STATUS,
@@ -97,11 +98,11 @@ def screen_lines(
 
 
 def decode_lines_strictly(
-    lines: DataFrame, schema: StructType, letters: Mapping[str, str] = copy_text.LINE_BREAK_LETTERS
+    lines: DataFrame, schema: StructType, dialect: Dialect = LOAD_DIALECT
 ) -> DataFrame:
     """Decode lines that must all be readable: a bad one fails the job that meets it."""
     failure = F.raise_error(F.concat(F.lit("unreadable COPY line: "), F.col(STATUS)))
-    return decode_lines(lines, schema, letters=letters).select(
+    return decode_lines(lines, schema, dialect=dialect).select(
         *(
             F.when(F.col(STATUS) == OK, column(name)).otherwise(failure).alias(name)
             for name in schema.names
@@ -121,8 +122,8 @@ def _encode(field: StructField, converter: Callable[[Column], Column] | None) ->
     return copy_text.escape(text)
 
 
-def _decode(text: Column, field: StructField, letters: Mapping[str, str]) -> Column:
+def _decode(text: Column, field: StructField, dialect: Dialect) -> Column:
     if isinstance(field.dataType, _NEVER_ESCAPED):
         return parse_value(text, field.dataType)
-    value = parse_value(copy_text.unescape(text, letters), field.dataType)
-    return F.when(text != copy_text.NULL_MARKER, value)
+    value = parse_value(copy_text.unescape(text, dialect), field.dataType)
+    return F.when(text != dialect.null_marker, value)

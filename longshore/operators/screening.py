@@ -28,15 +28,16 @@ class Screened:
         evidence: Sequence[str | Column],
     ) -> Screened:
         """Rows with a null ``reason`` give the ``load`` columns; the others their ``evidence``."""
-        reject = F.when(F.col("_reason").isNotNull(), F.struct(*evidence, F.col("_reason").alias(REASON)))
-        return cls(frame.withColumn("_reason", reason).select(*load, reject.alias(_REJECT)))
+        reject = F.struct(*evidence, F.col("_reason").alias(REASON))
+        marked = frame.withColumn("_reason", reason)
+        return cls(marked.select(*load, F.when(F.isnotnull("_reason"), reject).alias(_REJECT)))
 
     @property
     def accepted(self) -> DataFrame:
         """The rows to load."""
-        return self.rows.where(F.col(_REJECT).isNull()).drop(_REJECT)
+        return self.rows.where(f"{_REJECT} IS NULL").drop(_REJECT)
 
     @property
     def rejected(self) -> DataFrame:
         """The evidence and the ``reason`` of all other rows."""
-        return self.rows.where(F.col(_REJECT).isNotNull()).select(f"{_REJECT}.*")
+        return self.rows.where(f"{_REJECT} IS NOT NULL").selectExpr(f"{_REJECT}.*")

@@ -8,6 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from longshore.frames import fits_broadcast
+
 # A key is hot from this share of the rows, so at most 1,000 are, and from this number of rows.
 HOT_SHARE = 0.001
 HOT_ROWS = 20_000
@@ -24,11 +26,14 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows to a table with one row per key, spreading hot keys over many tasks.
 
-    A sketch of the key columns finds the hot keys first, and only their lookup rows are copied.
-    Adaptive execution cannot be relied on here: it leaves a skewed join alone when the lookup is
-    an aggregate, or when a later step reuses the join's partitioning.
+    A lookup that is small enough is broadcast by Spark, and no row moves. Beyond that, a sketch of
+    the key columns finds the hot keys first, and only their lookup rows are copied. Adaptive
+    execution cannot be relied on here: it leaves a skewed join alone when the lookup is an
+    aggregate, or when a later step reuses the join's partitioning.
     """
     keys = list(keys)
+    if fits_broadcast(lookup):
+        return rows.join(lookup, keys, how)
     fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     hot = _hot_fingerprints(rows, fingerprint)
     if not hot:

@@ -15,7 +15,7 @@ from longshore.operators.screening import Screened
 from longshore.plans.common import new_warehouse
 from longshore.sinks.json_tables import load_json
 from longshore.sinks.quarantine import load_screened
-from longshore.sources.tables import read_table
+from longshore.sources.tables import read_spread, read_table
 from longshore.sources.topics import subscribe
 
 _DEVICE_MESSAGE = """
@@ -25,7 +25,7 @@ _DEVICE_MESSAGE = """
 
 def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of every topic with its type, as the basis for the topic's table."""
-    return infer_fields(read_table(spark, data_dir, "topic_records"), by=["topic"])
+    return infer_fields(read_spread(spark, data_dir, "topic_records"), by=["topic"])
 
 
 def json_inferred_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def json_inferred_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_nested_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load device messages with the nested device flattened and the tags kept as an array."""
-    devices = subscribe(read_table(spark, data_dir, "topic_records"), "devices")
+    devices = subscribe(read_spread(spark, data_dir, "topic_records"), "devices")
     nested = screen_json(devices, StructType.fromDDL(_DEVICE_MESSAGE)).rows
     flat = nested.withColumns({f"device_{key}": F.col("device")[key] for key in ("os", "build")})
     warehouse = new_warehouse(spark)
@@ -48,7 +48,7 @@ def json_nested_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key sets that each topic has had; any change would shift a load bound by position."""
-    return shape_history(read_table(spark, data_dir, "topic_records"))
+    return shape_history(read_spread(spark, data_dir, "topic_records"))
 
 
 def minute_batch_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

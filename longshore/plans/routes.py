@@ -31,7 +31,7 @@ from longshore.sinks.pipe import pipe_to_loader
 from longshore.sinks.segment_files import write_segment_files
 from longshore.sinks.warehouse import bulk_append, new_load_id
 from longshore.sources.copy_files import read_copy_files, read_segment_files
-from longshore.sources.tables import read_table
+from longshore.sources.tables import read_spread, read_table
 
 _SENT_COLUMNS = ["posting_id", "account_id", "amount", "memo"]
 
@@ -100,7 +100,7 @@ def load_route_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     All routes but JDBC end in a Parquet table, so their times include decoding the text, as a
     database would have to. Where no database is at hand, the JDBC route is listed without figures.
     """
-    lineitem = read_table(spark, data_dir, "lineitem")
+    lineitem = read_spread(spark, data_dir, "lineitem")
     routes: dict[str, Callable[[DataFrame], int]] = {
         "external_table": _by_external_table,
         "segment_files": _by_segment_files,

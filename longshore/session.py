@@ -12,12 +12,18 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression takes longer than planning does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every batch repeats the same few plans. These two let it reuse their compiled code, which a
+    # stream with a class loader of its own would generate again after each start.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session without the web UI. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("longshore").config(map={**_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("longshore").config(map=_SETTINGS | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     spark.sparkContext.setLogLevel("WARN")
     return spark

@@ -57,6 +57,22 @@ class CatalogTable:
         wanted = ", ".join(map(string_literal, tokens)) or "''"
         return self.spark.table(self.name).where(f"{LOAD} IN ({wanted})")
 
+    def files(self, token: str) -> DataFrame:
+        """Each file of a load with its rows, its ``place`` as JSON and when it was finished.
+
+        The scan reads no column, so it costs little more than opening the files.
+        """
+        place = ", ".join(placement_columns(self.layout))
+        file = ["_metadata.file_name", "_metadata.file_modification_time"]
+        counts = self.rows([token]).groupBy(*file, *placement_columns(self.layout)).count()
+        return counts.selectExpr(
+            f"{string_literal(token)} AS token",
+            f"to_json(struct({place})) AS place",
+            "file_name",
+            "unix_millis(file_modification_time) AS finished_at",
+            "count AS rows",
+        )
+
     def create_clone(self, name: str) -> None:
         """Create an empty table with the same columns, defaults and layout, unless it exists."""
         properties = _properties_sql(self.layout)

@@ -152,8 +152,8 @@ def copy_in_sql(table: Table, columns: Iterable[str]) -> str:
 
 
 def copy_out_sql(query: str) -> str:
-    """COPY that returns a query's rows as lines over the connection."""
-    return f"COPY ({query}) TO STDOUT {_COPY_DIALECT}"
+    """COPY that returns a query's rows as lines, with the database's own null marker."""
+    return f"COPY ({query}) TO STDOUT WITH DELIMITER '{DELIMITER}'"
 
 
 def copy_on_segment_sql(table: Table, columns: Iterable[str], path_mask: str) -> str:

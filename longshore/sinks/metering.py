@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import dataclasses
 import functools
+import re
+from collections import defaultdict
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from longshore.sinks.results import LoadResult, PartitionResult
@@ -15,6 +19,7 @@ _TRACKED_TASKS = 1_000_000
 # The low 33 bits of this id number the rows within a task.
 _FIRST_ROW = f"monotonically_increasing_id() & {2**33 - 1} = 0"
 _CLOCK = "CAST(java_method('java.lang.System', 'currentTimeMillis') AS BIGINT)"
+_TASK_IN_NAME = re.compile(r"part-(\d+)-")
 
 
 class WriteMeter:
@@ -48,23 +53,16 @@ class WriteMeter:
         """The rows given to the writer. Only to be asked after the write."""
         return self._metrics["rows"]
 
-    def result(self, written: dict[int, tuple[int, int]]) -> LoadResult:
-        """Set what was sent against each task's stored rows and the time of its last file."""
+    def result(self, files: Iterable[Row]) -> LoadResult:
+        """Set what each task sent against the ``rows`` and ``finished_at`` of its files."""
         sent, started = dict(self._metrics["task_rows"]), dict(self._metrics["task_starts"])
+        written = defaultdict(list)
+        for file in files:
+            written[int(_TASK_IN_NAME.match(file.file_name)[1])].append(file)
         partitions = []
-        for task in sorted(started.keys() | written.keys()):
-            loaded, finished = written.get(task, (0, 0))
+        for task in started.keys() | written.keys():
+            loaded = sum(file.rows for file in written[task])
+            finished = max((file.finished_at for file in written[task]), default=0)
             seconds = max(finished - started.get(task, finished), 0) / 1000
             partitions.append(PartitionResult(task, sent.get(task, 0), loaded, seconds))
-        totals = LoadResult.of(partitions)
-        return LoadResult(self.rows_sent, totals.rows_loaded, totals.task_seconds, totals.partitions)
-
-
-def writing_task() -> Column:
-    """For a row read from Spark's files, the number of the task that wrote it."""
-    return F.expr("CAST(substring_index(substr(_metadata.file_name, 6, 12), '-', 1) AS INT)")
-
-
-def written_at() -> Column:
-    """For a row read from files, when its file was finished, in epoch milliseconds."""
-    return F.expr("unix_millis(_metadata.file_modification_time)")
+        return dataclasses.replace(LoadResult.of(partitions), rows_sent=self.rows_sent)

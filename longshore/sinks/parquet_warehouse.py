@@ -353,30 +353,15 @@ def _arrange(rows: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _audit(loads: list[_Written]) -> list[_Audit]:
-    """Count, in one job that reads no column, what the files of the loads hold."""
-    if not loads:
-        return []
-    scans = (
-        load.table.rows([load.token]).select(
-            F.lit(index).alias("load"),
-            F.struct(*placement_columns(load.table.layout)).alias("place"),
-            metering.writing_task().alias("task"),
-            metering.written_at().alias("written_at"),
-        )
-        for index, load in enumerate(loads)
-    )
-    counts = (
-        scan.groupBy("load", "place", "task")
-        .agg(F.count("*"), F.max("written_at"))
-        .withColumn("place", F.to_json("place"))
-        for scan in scans
-    )
-    tasks, places = defaultdict(dict), defaultdict(set)
-    for index, place, task, rows, written_at in functools.reduce(DataFrame.union, counts).collect():
-        earlier_rows, earlier_time = tasks[index].get(task, (0, 0))
-        tasks[index][task] = (earlier_rows + rows, max(earlier_time, written_at))
-        places[index].add(place)
-    return [
-        _Audit(load.meter.result(tasks[index]), [json.loads(place) for place in places[index]])
-        for index, load in enumerate(loads)
-    ]
+    """Count what the files of the loads really hold, all in one query."""
+    files = defaultdict(list)
+    if loads:
+        listings = (load.table.files(load.token) for load in loads)
+        for file in functools.reduce(DataFrame.union, listings).collect():
+            files[file.token].append(file)
+
+    def audit(load: _Written) -> _Audit:
+        places = {file.place for file in files[load.token]}
+        return _Audit(load.meter.result(files[load.token]), [*map(json.loads, places)])
+
+    return [audit(load) for load in loads]

@@ -135,11 +135,10 @@ class Warehouse(ABC):
 
         Tables that have taken ``load_id`` already are left out.
         """
-        load_id = load_id or new_load_id()
         loads: list[StagedLoad] = []
         try:
             for table, frame in frames.items():
-                if not self.is_committed(table, load_id):
+                if not (load_id and self.is_committed(table, load_id)):
                     loads.append(self.stage(frame, table, load_id))
             yield loads
         except Exception:

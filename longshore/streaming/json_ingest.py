@@ -19,7 +19,7 @@ from longshore.operators.json_schema import infer_schema
 from longshore.operators.screening import Screened
 from longshore.sinks.json_tables import Infer, NewKeys, fit_table
 from longshore.sinks.layout import Layout, Range
-from longshore.sinks.quarantine import screened_frames
+from longshore.sinks.quarantine import create_screened_tables, screened_frames
 from longshore.sinks.warehouse import Warehouse
 from longshore.sources.topics import subscribe
 from longshore.streaming.batches import Batch, Schedule, commit_batch, run_batches
@@ -60,8 +60,9 @@ def ingest_inferred_json(
 
     def load(batch: Batch) -> None:
         with cached(batch.rows) as records:
-            schema = fit_table(warehouse, table, infer(records), new_keys)
-            with screened_frames(screen_json(records, schema), warehouse, table) as frames:
+            screened = screen_json(records, fit_table(warehouse, table, infer(records), new_keys))
+            create_screened_tables(screened, warehouse, table)
+            with screened_frames(screened, warehouse, table) as frames:
                 commit_batch(batch, warehouse, frames)
 
     return run_batches(subscribe(source, topics), load, schedule)

@@ -9,6 +9,7 @@ import fcntl
 import re
 import sys
 from contextlib import contextmanager
+from functools import partial
 
 import duckdb
 from pyspark import cloudpickle
@@ -49,7 +50,9 @@ class FakeConnection:
     def copy(self, statement: str):
         if query := re.match(r"COPY \((.*)\) TO STDOUT", statement):
             rows = self._database.sql(f"SELECT COLUMNS(*)::VARCHAR FROM ({query[1]})").fetchall()
-            yield [(";".join(map(_escape, row)) + "\n").encode() for row in rows]
+            declared = re.search(r"TO STDOUT .*NULL '(.*)'", statement)
+            escape = partial(_escape, declared[1] if declared else "\\N")
+            yield [(";".join(map(escape, row)) + "\n").encode() for row in rows]
             return
         self._received = b""
         yield self
@@ -76,9 +79,9 @@ def _fields(line: str) -> list[str | None]:
     ]
 
 
-def _escape(text: str | None) -> str:
+def _escape(null_marker: str, text: str | None) -> str:
     if text is None:
-        return "NULL"
+        return null_marker
     text = re.sub(r"[;\\]", r"\\\g<0>", text)
     for letter, character in _CONTROLS.items():
         text = text.replace(character, "\\" + letter)

@@ -132,9 +132,9 @@ def test_late_rows_join_their_own_day(feed, warehouse):
     ]
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 10])
-def test_a_takeover_starts_at_the_stored_offsets(spark, feed, warehouse, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(record_ingest, "BROADCAST_POSITIONS", broadcast_limit)
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_a_takeover_starts_at_the_stored_offsets(spark, feed, warehouse, setting, broadcast_limit):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     schema = "group_name string, topic string, partition_no int, until_offset long"
     commits = frame_of(spark, schema, ("us", "t", 0, 2), ("us", "t", 0, 1), ("them", "u", 0, 9))
     feed.send("a", "b", "c")
