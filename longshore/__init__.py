@@ -12,13 +12,13 @@ from longshore.errors import (
     NotStagedError,
     SchemaMismatchError,
 )
+from longshore.layout import Layout, Range
 from longshore.names import TableName
-from longshore.sinks.database_warehouse import DatabaseWarehouse
-from longshore.sinks.layout import Layout, Range
-from longshore.sinks.parquet_warehouse import ParquetWarehouse
-from longshore.sinks.results import LoadResult
-from longshore.sinks.warehouse import StagedLoad, Warehouse, bulk_append
+from longshore.results import LoadResult
 from longshore.streaming.batches import Schedule
+from longshore.warehouses.base import StagedLoad, Warehouse, bulk_append
+from longshore.warehouses.database import DatabaseWarehouse
+from longshore.warehouses.parquet import ParquetWarehouse
 
 # The few helpers that run inside tasks travel with the task, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

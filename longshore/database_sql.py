@@ -10,9 +10,9 @@ from pyspark.sql import types as T
 from longshore.errors import SchemaMismatchError
 from longshore.functions.copy_text import DELIMITER, NULL_MARKER
 from longshore.functions.value_text import require_text_form
+from longshore.layout import DEFAULT_PARTITION, Layout
 from longshore.names import Table, TableName
 from longshore.operators.conform import DEFAULT_METADATA_KEY
-from longshore.sinks.layout import DEFAULT_PARTITION, Layout
 
 # Spark types and the warehouse's names for them.
 _TYPE_NAMES = {

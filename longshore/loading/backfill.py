@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 
 from longshore.names import Table, column
-from longshore.sinks.warehouse import StagedLoad, Warehouse
+from longshore.warehouses.base import StagedLoad, Warehouse
 
 
 def stage_extracts(

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from longshore.files import SharedPath
 from longshore.functions.copy_text import LINE_END
+from longshore.loading.quarantine import ScreenedResult, load_screened
 from longshore.names import Table, TableName, string_literal
 from longshore.operators.copy_lines import LINE, screen_lines
-from longshore.sinks.parquet_warehouse import ParquetWarehouse
-from longshore.sinks.quarantine import ScreenedResult, load_screened
-from longshore.sinks.warehouse import new_load_id
+from longshore.warehouses.base import new_load_id
+from longshore.warehouses.parquet import ParquetWarehouse
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def land_lines(lines: DataFrame, folder: str) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from longshore.errors import SchemaMismatchError
+from longshore.loading.quarantine import ScreenedResult, load_screened
 from longshore.names import Table
 from longshore.operators.json_rows import json_key, screen_json
 from longshore.operators.json_schema import infer_schema
-from longshore.sinks.quarantine import ScreenedResult, load_screened
-from longshore.sinks.warehouse import Warehouse
+from longshore.warehouses.base import Warehouse
 
 NewKeys = Literal["error", "add", "drop"]
 Infer = Callable[[DataFrame], T.StructType]

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from longshore.errors import CountMismatchError, LoadError
+from longshore.loading.quarantine import reject_table
 from longshore.names import Names, Table, all_present, name_list
 from longshore.operators.merge import latest_per_key, merge_changes
 from longshore.operators.reconcile import REMOVED_COPIES, collapse_copies, missing_rows
 from longshore.operators.screening import REASON
 from longshore.operators.segments import SEGMENT_ID, with_segment
-from longshore.sinks.parquet_warehouse import ParquetLoad, ParquetWarehouse
-from longshore.sinks.quarantine import reject_table
-from longshore.sinks.results import LoadResult
-from longshore.sinks.warehouse import Warehouse, new_load_id
+from longshore.results import LoadResult
+from longshore.warehouses.base import Warehouse, new_load_id
+from longshore.warehouses.parquet import ParquetLoad, ParquetWarehouse
 
 MOVED_FROM = "moved_from"
 

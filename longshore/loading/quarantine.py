@@ -9,11 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from longshore.frames import cached
+from longshore.layout import Layout
 from longshore.names import Table, TableName
 from longshore.operators.screening import Screened
-from longshore.sinks.layout import Layout
-from longshore.sinks.results import LoadResult
-from longshore.sinks.warehouse import Warehouse
+from longshore.results import LoadResult
+from longshore.warehouses.base import Warehouse
 
 
 class ScreenedResult(NamedTuple):

@@ -18,7 +18,7 @@ from longshore.functions.value_parsing import parse_value
 from longshore.functions.value_text import TEXT_TYPES
 from longshore.names import column
 from longshore.operators.screening import Screened
-from longshore.sources.topics import PAYLOAD
+from longshore.records import PAYLOAD
 
 _PLAIN_NAME = re.compile(r"(?!.*__)[a-z][a-z0-9_]{0,62}")
 _KEY_COMMENT = re.compile(r'JSON (\w+) (".*")')

@@ -18,7 +18,7 @@ from longshore.functions import json_nodes
 from longshore.functions.wall_time import epoch_minute
 from longshore.operators.json_rows import json_field
 from longshore.operators.skew import lookup_join, sum_of, with_preceding
-from longshore.sources.topics import PAYLOAD
+from longshore.records import PAYLOAD
 
 # Messages with more distinct fields than this use data as keys, and fit no table.
 MAX_FIELDS = 10_000

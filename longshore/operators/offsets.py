@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from longshore.frames import materialize
 from longshore.operators.skew import lookup_join, max_of, position_block, sum_of, with_preceding
-from longshore.sources.topics import PAYLOAD, POSITION, TOPIC_PARTITION
+from longshore.records import PAYLOAD, POSITION, TOPIC_PARTITION
 
 READER_PARTITION = ["group_name", *TOPIC_PARTITION]
 

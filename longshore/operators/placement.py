@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from longshore.functions import copy_text
+from longshore.functions.file_masks import segment_in_name
 from longshore.functions.fnv import FNV1_SIGNED, FNV1_UNSIGNED, FNV1A_SIGNED, HashRule
 from longshore.functions.value_parsing import matches
 from longshore.names import Names, all_present, name_list
 from longshore.operators.segments import SEGMENT_ID, key_hash, segment_of_hash, with_segment
-from longshore.sources.copy_files import segment_in_name
 
 CANDIDATE_RULES = (FNV1_SIGNED, FNV1_UNSIGNED, FNV1A_SIGNED)
 

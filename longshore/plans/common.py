@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from longshore.files import work_folder
-from longshore.sinks.layout import Layout
-from longshore.sinks.parquet_warehouse import ParquetWarehouse
+from longshore.layout import Layout
+from longshore.warehouses.parquet import ParquetWarehouse
 
 # The warehouse that holds the stored tables, the larger one that new loads are routed for, and the
 # segment on which both keep rows with a null key.

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from longshore.errors import LoadError, LoadTimeoutError, NotStagedError
 from longshore.files import work_folder
 from longshore.frames import report_frame
+from longshore.loading.backfill import stage_extracts
+from longshore.loading.connections import stage_over_connections
 from longshore.plans.common import (
     amount_total,
     control_totals,
@@ -22,15 +24,14 @@ from longshore.plans.common import (
     warehouse_for,
     warehouse_with,
 )
-from longshore.sinks.backfill import stage_extracts
 from longshore.sinks.copy_attempt import ATTEMPT_PROPERTY
-from longshore.sinks.landing import LandingConnection, stage_over_connections
-from longshore.sinks.parquet_warehouse import ParquetLoad, ParquetWarehouse
-from longshore.sinks.warehouse import bulk_append
+from longshore.sinks.landing import LandingConnection
 from longshore.sources.replay import Replay
 from longshore.sources.tables import read_table
 from longshore.streaming.batches import Batch, Schedule, commit_batch, run_batches
 from longshore.streaming.record_ingest import ingest_rows
+from longshore.warehouses.base import bulk_append
+from longshore.warehouses.parquet import ParquetLoad, ParquetWarehouse
 
 _LEAST_PARTITIONS = 4
 _SHORT_TIMEOUT = timedelta(seconds=2)

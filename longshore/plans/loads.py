@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from longshore.frames import report_frame
+from longshore.loading.quarantine import load_screened, read_rejects
 from longshore.operators.conform import (
     FAILED_COLUMN,
     ORIGINAL,
@@ -26,9 +27,8 @@ from longshore.plans.common import (
     warehouse_for,
     warehouse_with,
 )
-from longshore.sinks.quarantine import load_screened, read_rejects
-from longshore.sinks.warehouse import bulk_append
 from longshore.sources.tables import read_table
+from longshore.warehouses.base import bulk_append
 
 
 def events_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:

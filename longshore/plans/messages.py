@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from longshore.loading.json_tables import load_json
+from longshore.loading.quarantine import load_screened
 from longshore.operators import offsets
 from longshore.operators.json_rows import describe_json_table, screen_json
 from longshore.operators.json_schema import infer_fields, shape_history
 from longshore.operators.screening import Screened
 from longshore.plans.common import new_warehouse
-from longshore.sinks.json_tables import load_json
-from longshore.sinks.quarantine import load_screened
 from longshore.sources.tables import read_spread, read_table
 from longshore.sources.topics import subscribe
 

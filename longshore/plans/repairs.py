@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from longshore.layout import Layout
+from longshore.loading import maintenance
 from longshore.operators.offsets import skipped_records
 from longshore.operators.placement import segment_traffic
 from longshore.operators.reconcile import reconcile
 from longshore.operators.segments import SEGMENT_ID
 from longshore.plans.common import STORED_SEGMENTS, warehouse_for, warehouse_with
-from longshore.sinks import maintenance
-from longshore.sinks.layout import Layout
+from longshore.records import POSITION
 from longshore.sources.tables import read_table
-from longshore.sources.topics import POSITION
 
 EXPANDED_SEGMENTS = 36
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from longshore.files import work_folder
 from longshore.frames import report_frame
+from longshore.loading.connections import stage_over_connections
+from longshore.loading.external_table import land_lines, load_external
 from longshore.operators.copy_lines import LINE, decode_lines_strictly
 from longshore.plans.common import (
     DELIVERED_POSTING,
@@ -24,14 +26,13 @@ from longshore.plans.common import (
 from longshore.sinks.copy_connection import copy_to_connections
 from longshore.sinks.copy_files import write_copy_files
 from longshore.sinks.exports import current_export
-from longshore.sinks.external_table import land_lines, load_external
 from longshore.sinks.jdbc import JdbcDatabase, NoDatabaseError
-from longshore.sinks.landing import LandingConnection, landed_lines, stage_over_connections
+from longshore.sinks.landing import LandingConnection, landed_lines
 from longshore.sinks.pipe import pipe_to_loader
 from longshore.sinks.segment_files import write_segment_files
-from longshore.sinks.warehouse import bulk_append, new_load_id
 from longshore.sources.copy_files import read_copy_files, read_segment_files
 from longshore.sources.tables import read_spread, read_table
+from longshore.warehouses.base import bulk_append, new_load_id
 
 _SENT_COLUMNS = ["posting_id", "account_id", "amount", "memo"]
 

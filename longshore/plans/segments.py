@@ -22,8 +22,8 @@ from longshore.plans.common import (
     amount_total,
     row_count,
 )
+from longshore.records import POSITION
 from longshore.sources.tables import read_table
-from longshore.sources.topics import POSITION
 
 WRITERS = 16
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from longshore.files import work_folder
+from longshore.layout import PARTITION_NAME, calendar_ranges
+from longshore.loading.quarantine import read_rejects
 from longshore.operators.json_rows import describe_json_table
 from longshore.operators.json_schema import text_schema
 from longshore.operators.screening import REASON
@@ -25,17 +27,16 @@ from longshore.plans.common import (
     labelled,
     new_warehouse,
 )
-from longshore.sinks.layout import PARTITION_NAME, calendar_ranges
-from longshore.sinks.parquet_warehouse import ParquetWarehouse
-from longshore.sinks.quarantine import read_rejects
+from longshore.records import POSITION, TOPIC_PARTITION
 from longshore.sources.copy_files import read_segment_files
 from longshore.sources.replay import Replay
 from longshore.sources.tables import read_table, stream_table
-from longshore.sources.topics import POSITION, TOPIC_PARTITION, subscribe
+from longshore.sources.topics import subscribe
 from longshore.streaming import json_ingest, record_ingest
 from longshore.streaming.batches import Schedule
 from longshore.streaming.latest import ingest_latest, read_latest
 from longshore.streaming.segment_export import export_segment_batches
+from longshore.warehouses.parquet import ParquetWarehouse
 
 _PAYMENT = StructType().add("id", "long").add("amount", "double")
 _NAMED_PAYMENT = StructType([*_PAYMENT]).add("name", "string")

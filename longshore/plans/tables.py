@@ -7,7 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from longshore.database_sql import create_table_sql, warehouse_type
 from longshore.frames import aggregate_to_rows, report_frame
+from longshore.layout import PARTITION_NAME, Layout, calendar_ranges
 from longshore.names import TableName
 from longshore.operators.conform import with_defaults
 from longshore.operators.segments import SEGMENT_ID
@@ -23,11 +25,9 @@ from longshore.plans.common import (
     warehouse_for,
     warehouse_with,
 )
-from longshore.sinks.database_sql import create_table_sql, warehouse_type
-from longshore.sinks.layout import PARTITION_NAME, Layout, calendar_ranges
-from longshore.sinks.parquet_warehouse import BUCKET_NO
-from longshore.sinks.warehouse import bulk_append
 from longshore.sources.tables import read_table
+from longshore.warehouses.base import bulk_append
+from longshore.warehouses.parquet import BUCKET_NO
 
 
 def create_table_from_schema(spark: SparkSession, data_dir: str) -> DataFrame:

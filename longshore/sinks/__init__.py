@@ -1 +1 @@
-"""Load targets and the routes that carry rows to them."""
+"""The routes by which rows leave Spark: COPY connections, files and external programs."""

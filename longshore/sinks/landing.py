@@ -5,22 +5,16 @@ It shows exactly what a database would receive, and lets Parquet tables take the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import timedelta
-from functools import partial
 
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from longshore.files import SharedPath, work_folder
-from longshore.names import Table
-from longshore.operators.copy_lines import decode_lines_strictly
-from longshore.sinks.copy_connection import DEFAULT_TIMEOUT, copy_to_connections
-from longshore.sinks.results import LoadResult
-from longshore.task_io import open_file_system
-from longshore.sinks.warehouse import StagedLoad, Warehouse
+from longshore.files import SharedPath
+from longshore.results import LoadResult
 from longshore.sources.copy_files import read_lines
+from longshore.task_io import open_file_system
 
 
 class LandingConnection:
@@ -69,23 +63,3 @@ def landed_lines(folder: SharedPath, result: LoadResult) -> DataFrame:
     """The lines of a load's accepted attempts, one per partition."""
     files = [str(folder / f"attempt-{each.attempt_id}.txt") for each in result.partitions]
     return read_lines(folder.spark, files)
-
-
-def stage_over_connections(
-    frame: DataFrame,
-    warehouse: Warehouse,
-    table: Table,
-    timeout: timedelta = DEFAULT_TIMEOUT,
-    receiver: Callable[[str], LandingConnection] = LandingConnection,
-) -> StagedLoad:
-    """Stage a frame by way of COPY connections, with their time limit and second attempt.
-
-    ``receiver`` opens a connection, given the URI of the landing folder. That folder is gone when
-    this returns or raises. The commit checks the staged rows against what the connections sent.
-    """
-    with work_folder(frame.sparkSession, "landing") as folder:
-        connect = partial(receiver, folder.uri)
-        sent = copy_to_connections(frame, warehouse.resolve(table), connect, timeout)
-        load = warehouse.stage(decode_lines_strictly(landed_lines(folder, sent), frame.schema), table)
-    load.rows_sent = sent.rows_sent
-    return load

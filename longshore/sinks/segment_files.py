@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from longshore.errors import CountMismatchError
 from longshore.files import ScratchFolder, SharedPath
 from longshore.frames import counted
+from longshore.functions.file_masks import SEGMENT_PLACEHOLDER, split_mask
 from longshore.names import Names
 from longshore.operators.copy_lines import LINE, Converters, copy_line
 from longshore.operators.segments import SEGMENT_ID, key_hash, segment_of_hash
 from longshore.sinks.exports import Export, new_draft, publish_export
+from longshore.sources.copy_files import read_lines
 from longshore.task_io import open_file_system
-from longshore.sources.copy_files import SEGMENT_PLACEHOLDER, read_lines, split_mask
 
 _COPY_BUFFER_BYTES = 8 << 20
 

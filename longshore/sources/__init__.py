@@ -1 +1 @@
-"""Readers for Parquet tables, COPY text, external tables and message topics."""
+"""Readers for Parquet tables, COPY text and message topics."""

@@ -8,13 +8,11 @@ from pyspark.sql.types import StructType
 
 from longshore.frames import materialize, report_frame
 from longshore.functions.copy_text import LINE_END
+from longshore.functions.file_masks import segment_in_name
 from longshore.operators.copy_lines import LINE, decode_lines_strictly
 from longshore.operators.segments import SEGMENT_ID
 from longshore.sources.topics import batch_limit
 
-# What a file mask holds in place of the segment's number, as in COPY ... ON SEGMENT.
-SEGMENT_PLACEHOLDER = "<SEGID>"
-
 
 def read_lines(spark: SparkSession, paths: str | list[str], **options: str) -> DataFrame:
     """Every ``line`` of the files, without its LF."""
@@ -39,19 +37,6 @@ def read_segment_files(spark: SparkSession, path: str, mask: str) -> DataFrame:
     return lines.select(segment_in_name(_file_name(), mask).alias(SEGMENT_ID), LINE)
 
 
-def segment_in_name(file_name: Column, mask: str) -> Column:
-    """The segment in a name that ends as the mask says, with up to four digits; else null."""
-    before, after = split_mask(mask)
-    return F.regexp_extract(file_name, rf"\Q{before}\E(\d{{1,4}})\Q{after}\E\z", 1).try_cast("int")
-
-
-def split_mask(mask: str) -> list[str]:
-    """The text before and after a file mask's placeholder."""
-    if mask.count(SEGMENT_PLACEHOLDER) != 1 or "/" in mask:
-        raise ValueError(f"a file mask is a file name with one {SEGMENT_PLACEHOLDER} in it")
-    return mask.split(SEGMENT_PLACEHOLDER)
-
-
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """A folder's lines with ``file_name``, ``line_no`` and ``line_rank``, both from 1.
 

@@ -10,14 +10,7 @@ from pyspark.sql.types import StructType
 
 from longshore.functions.wall_time import utc_wall_time
 from longshore.names import Names, name_list
-
-RECORD_SCHEMA = """
-    topic string, partition_no int, msg_offset bigint, appended_at timestamp_ntz,
-    msg_key string, msg_value string
-"""
-TOPIC_PARTITION = ["topic", "partition_no"]
-POSITION = [*TOPIC_PARTITION, "msg_offset"]
-PAYLOAD = "msg_value"
+from longshore.records import PAYLOAD, RECORD_SCHEMA
 
 # A backlog of files is worked off in batches of this many bytes for each core of the cluster.
 BATCH_BYTES_PER_CORE = 64 << 20

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from longshore.files import SharedPath
 from longshore.names import Table
-from longshore.sinks.warehouse import Warehouse
+from longshore.warehouses.base import Warehouse
 
 
 @dataclass(frozen=True)

@@ -13,17 +13,17 @@ from pyspark.sql.types import StringType, StructType
 
 from longshore.frames import cached
 from longshore.functions.value_parsing import parse_utc_second
+from longshore.layout import Layout, Range
+from longshore.loading.json_tables import Infer, NewKeys, fit_table
+from longshore.loading.quarantine import create_screened_tables, screened_frames
 from longshore.names import Names, Table, TableName
 from longshore.operators.json_rows import json_field, screen_json
 from longshore.operators.json_schema import infer_schema
 from longshore.operators.screening import Screened
-from longshore.sinks.json_tables import Infer, NewKeys, fit_table
-from longshore.sinks.layout import Layout, Range
-from longshore.sinks.quarantine import create_screened_tables, screened_frames
-from longshore.sinks.warehouse import Warehouse
 from longshore.sources.topics import subscribe
 from longshore.streaming.batches import Batch, Schedule, commit_batch, run_batches
 from longshore.streaming.record_ingest import ingest_screened
+from longshore.warehouses.base import Warehouse
 
 EVENT_TIME = "event_time"
 

@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from longshore.names import Names, Table
 from longshore.operators.merge import latest_per_key
-from longshore.sinks.parquet_warehouse import ParquetWarehouse
-from longshore.sources.topics import PAYLOAD, subscribe
+from longshore.records import PAYLOAD
+from longshore.sources.topics import subscribe
 from longshore.streaming.batches import Batch, Schedule, run_batches
+from longshore.warehouses.parquet import ParquetWarehouse
 
 _KEY = ["topic", "msg_key"]
 _RECENCY = ["appended_at", "partition_no", "msg_offset"]

@@ -8,17 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from longshore.frames import cached, materialize
+from longshore.layout import Layout
+from longshore.loading.quarantine import create_screened_tables, screened_frames
 from longshore.names import Names, Table
 from longshore.operators.copy_lines import screen_lines
 from longshore.operators.offsets import offset_ranges, resume_offsets
 from longshore.operators.screening import Screened
 from longshore.operators.skew import lookup_join
-from longshore.sinks.layout import Layout
-from longshore.sinks.parquet_warehouse import ParquetWarehouse
-from longshore.sinks.quarantine import create_screened_tables, screened_frames
-from longshore.sinks.warehouse import Warehouse
-from longshore.sources.topics import POSITION, TOPIC_PARTITION, subscribe
+from longshore.records import POSITION, TOPIC_PARTITION
+from longshore.sources.topics import subscribe
 from longshore.streaming.batches import Batch, Schedule, commit_batch, run_batches
+from longshore.warehouses.base import Warehouse
+from longshore.warehouses.parquet import ParquetWarehouse
 
 
 def ingest_rows(

@@ -12,9 +12,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from longshore.layout import Layout
 from longshore.names import DEFAULT_NAMESPACE, Table, TableName
-from longshore.sinks.layout import Layout
-from longshore.sinks.results import LoadResult
+from longshore.results import LoadResult
 
 STAGING_PREFIX = "longshore_staging_"
 

@@ -10,13 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from longshore.database_sql import checked_overrides, spark_type
 from longshore.errors import SchemaMismatchError
 from longshore.files import SharedPath
+from longshore.layout import PARTITION_NAME, Layout
 from longshore.names import quote, string_literal
 from longshore.operators.conform import DEFAULT_METADATA_KEY
 from longshore.operators.segments import SEGMENT_ID
-from longshore.sinks.database_sql import checked_overrides, spark_type
-from longshore.sinks.layout import PARTITION_NAME, Layout
 
 LOAD = "_load"
 

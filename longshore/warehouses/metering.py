@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
-from longshore.sinks.results import LoadResult, PartitionResult
+from longshore.results import LoadResult, PartitionResult
 
 # The sketch that counts rows per task is exact up to this many tasks. Totals are always exact.
 _TRACKED_TASKS = 1_000_000

@@ -22,21 +22,21 @@ from pyspark.sql.types import StructType
 
 from longshore.errors import CommitConflictError, CountMismatchError, NotStagedError
 from longshore.files import SharedPath
+from longshore.layout import PARTITION_NAME, Layout
 from longshore.names import DEFAULT_NAMESPACE, Table, TableName, column, quote, string_literal
 from longshore.operators.conform import bind_columns
 from longshore.operators.segments import SEGMENT_ID, with_segment
-from longshore.sinks import metering
-from longshore.sinks.catalog import LOAD, CatalogTable, create_table_sql, placement_columns
-from longshore.sinks.layout import PARTITION_NAME, Layout
-from longshore.sinks.ledger import Ledger, PublishedLoad
-from longshore.sinks.results import LoadResult
-from longshore.sinks.warehouse import (
+from longshore.results import LoadResult
+from longshore.warehouses import metering
+from longshore.warehouses.base import (
     STAGING_PREFIX,
     StagedLoad,
     Warehouse,
     new_load_id,
     staging_name,
 )
+from longshore.warehouses.catalog import LOAD, CatalogTable, create_table_sql, placement_columns
+from longshore.warehouses.ledger import Ledger, PublishedLoad
 
 BUCKET_NO = "bucket_no"
 

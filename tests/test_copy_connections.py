@@ -11,9 +11,10 @@ from pyspark import TaskContext
 
 from longshore import DatabaseWarehouse, LoadError, LoadTimeoutError, bulk_append
 from longshore.files import SharedPath
+from longshore.loading.connections import stage_over_connections
 from longshore.sinks.copy_attempt import ATTEMPT_PROPERTY, without_passwords
 from longshore.sinks.copy_connection import copy_to_connections
-from longshore.sinks.landing import LandingConnection, landed_lines, stage_over_connections
+from longshore.sinks.landing import LandingConnection, landed_lines
 from tests.building import AWKWARD_TEXT, frame_of
 from tests.comparison import rows_of
 from tests.fake_database import FakeConnection

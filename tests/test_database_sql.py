@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import types as T
 
 from longshore import Layout, Range, SchemaMismatchError, TableName
+from longshore import database_sql as sql
 from longshore.operators.conform import with_defaults
-from longshore.sinks import database_sql as sql
 
 SCHEMA = T.StructType().add("id", "long").add("day", "date").add('odd "name"', "string")
 

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from longshore.files import CHECKPOINT_SETTING, SharedPath, work_folder
+from longshore.loading.external_table import land_lines, load_external
+from longshore.loading.quarantine import read_rejects
 from longshore.operators.segments import with_segment
 from longshore.sinks.copy_files import write_copy_files
 from longshore.sinks.exports import current_export, list_exports
-from longshore.sinks.external_table import land_lines, load_external
 from longshore.sinks.jdbc import JdbcDatabase
 from longshore.sinks.pipe import pipe_to_loader
-from longshore.sinks.quarantine import read_rejects
 from longshore.sinks.segment_files import write_segment_files
 from longshore.sources.copy_files import read_copy_files, read_numbered_lines, read_segment_files
 from tests.building import AWKWARD_TEXT, frame_of

@@ -10,12 +10,12 @@ from pyspark.sql.types import StructType
 
 from longshore import SchemaMismatchError
 from longshore.functions import json_nodes
+from longshore.loading.json_tables import load_json
+from longshore.loading.quarantine import read_rejects
 from longshore.operators import json_schema
 from longshore.operators.json_rows import describe_json_table, json_key, screen_json
 from longshore.operators.json_schema import infer_fields, infer_schema, shape_history
-from longshore.sinks.json_tables import load_json
-from longshore.sinks.quarantine import read_rejects
-from longshore.sources.topics import RECORD_SCHEMA
+from longshore.records import RECORD_SCHEMA
 from tests.building import AWKWARD_TEXT, frame_of, plan_of
 from tests.comparison import rows_of
 

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from longshore.operators import offsets, skew
-from longshore.sources.topics import RECORD_SCHEMA
+from longshore.records import RECORD_SCHEMA
 from tests.building import frame_of
 from tests.comparison import rows_of
 

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from longshore import CommitConflictError, Layout, LoadError, ParquetWarehouse, Range, bulk_append
 from longshore.files import ScratchFolder, SharedPath
-from longshore.sinks import maintenance
-from longshore.sinks.backfill import stage_extracts
-from longshore.sinks.layout import calendar_ranges
-from longshore.sinks.ledger import Ledger
-from longshore.sinks.quarantine import read_rejects
+from longshore.layout import calendar_ranges
+from longshore.loading import maintenance
+from longshore.loading.backfill import stage_extracts
+from longshore.loading.quarantine import read_rejects
+from longshore.warehouses.ledger import Ledger
 from tests.building import frame_of, plan_of
 from tests.comparison import rows_of
 

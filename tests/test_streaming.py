@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from longshore import DatabaseWarehouse, Range, Schedule, SchemaMismatchError
-from longshore.sinks.quarantine import read_rejects
+from longshore.loading.quarantine import read_rejects
 from longshore.sources import topics
 from longshore.sources.copy_files import read_segment_files, stream_lines
 from longshore.sources.replay import Replay
