@@ -29,7 +29,9 @@ class Dialect(NamedTuple):
 LOAD_DIALECT = Dialect(NULL_MARKER, {"n": "\n", "r": "\r"})
 UNLOAD_DIALECT = Dialect("\\N", {"b": "\b", "f": "\f", "n": "\n", "r": "\r", "t": "\t", "v": "\v"})
 
-_FIELD = rf"(?s)\G((?:[^{DELIMITER}\\]++|\\.)*+){DELIMITER}"
+ANY_FIELD = rf"(?:[^{DELIMITER}\\]+|\\.)*+"
+
+_NEXT_FIELD = rf"(?s)\G({ANY_FIELD}){DELIMITER}"
 _ESCAPING_BACKSLASH = r"(?<!\\)((?:\\\\)*+)\\"
 
 
@@ -54,7 +56,7 @@ def join_fields(fields: Iterable[Column]) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The fields of a line, still escaped. One that ends in a dangling backslash is left out."""
-    by_pattern = F.regexp_extract_all(F.concat(line, F.lit(DELIMITER)), F.lit(_FIELD), 1)
+    by_pattern = F.regexp_extract_all(F.concat(line, F.lit(DELIMITER)), F.lit(_NEXT_FIELD), 1)
     return F.when(line.contains("\\"), by_pattern).otherwise(F.split(line, DELIMITER))
 
 

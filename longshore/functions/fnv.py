@@ -2,6 +2,9 @@
 
 The input is the low byte of each UTF-16 unit of the key's text. The state runs on from one key
 column into the next, so a composite key hashes like its columns' joined text.
+
+A fold over the characters handles any key, but Spark interprets its lambda. The usual keys, which
+are integers and short ASCII text, take the same steps written out as arithmetic, which it compiles.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ PRIME = 16777619
 
 _LOW_32_BITS = 2**32 - 1
 _SIGN_BIT = 2**31
+_SHORT_TEXT_BYTES = 16
 _DECIMAL_DIGITS = {T.ByteType(): 3, T.ShortType(): 5, T.IntegerType(): 10, T.LongType(): 19}
 
 
@@ -45,20 +49,12 @@ def fnv_hash(keys: Sequence[T.StructField], rule: HashRule = FNV1_SIGNED) -> Col
     """
     if not keys:
         raise ValueError("a distribution key needs at least one column")
-    basis = f"{OFFSET_BASIS}L"
-    state = _absorb_text(basis, f"concat({', '.join(map(_key_text, keys))})", rule)
-    integers = [key for key in keys if key.dataType in _DECIMAL_DIGITS]
-    if integers:
-        by_digits = basis
-        for key in keys:
-            if key in integers:
-                by_digits = _absorb_digits(by_digits, key, rule)
-            else:
-                by_digits = _absorb_text(by_digits, _key_text(key), rule)
-        # Negative keys take the text route. That branch also makes Spark compile the digit steps
-        # into small methods; fused into one stage, two hashes outgrow what the JIT accepts.
-        unsigned = " AND ".join(f"{quote(key.name)} >= 0" for key in integers)
-        state = f"if({unsigned}, {by_digits}, {state})"
+    text = f"concat({', '.join(map(_key_text, keys))})"
+    if all(key.dataType in _DECIMAL_DIGITS for key in keys):
+        usual = _hash_digits(keys, rule)
+    else:
+        usual = _hash_short_ascii(text, rule)
+    state = f"coalesce({usual}, {_hash_any_text(text, rule)})"
     if rule.signed:
         state = f"CAST(({state} ^ {_SIGN_BIT}L) - {_SIGN_BIT}L AS INT)"
     return F.expr(state)
@@ -75,30 +71,46 @@ def _key_text(key: T.StructField) -> str:
     return f"CAST({quote(key.name)} AS STRING)"
 
 
-def _step(state: str, byte: str, rule: HashRule, factor: str = f"{PRIME}L") -> str:
-    """Absorb one byte. The state is a masked bigint, so ANSI mode sees no overflow."""
+def _step(state: str, byte: str, rule: HashRule, present: str = "true") -> str:
+    """Absorb one byte. The state is a masked bigint, so ANSI mode sees no overflow.
+
+    A byte that is not ``present`` must be zero, and then leaves the state as it is.
+    """
+    factor = f"if({present}, {PRIME}L, 1L)"
     if rule.xor_first:
         return f"((({state} ^ {byte}) * {factor}) & {_LOW_32_BITS}L)"
     return f"((({state} * {factor}) & {_LOW_32_BITS}L) ^ {byte})"
 
 
-def _absorb_text(state: str, text: str, rule: HashRule) -> str:
+def _hash_any_text(text: str, rule: HashRule) -> str:
     """Fold over code points. One above U+FFFF is a surrogate pair and gives two bytes."""
     high_surrogate = "(shiftright(ascii(c) - 65536, 10) & 255)"
     leading = f"if(octet_length(c) = 4, {_step('h', high_surrogate, rule)}, h)"
-    characters = f"split({text}, '')"
     step = _step(leading, "(ascii(c) & 255)", rule)
-    return f"aggregate({characters}, {state}, (h, c) -> if(c = '', h, {step}))"
-
-
-def _absorb_digits(state: str, key: T.StructField, rule: HashRule) -> str:
-    """Absorb a non-negative integer by arithmetic, several times faster than through its text.
-
-    Places beyond the number's length multiply by one and add nothing.
-    """
-    number = quote(key.name)
-    for power in range(_DECIMAL_DIGITS[key.dataType] - 1, 0, -1):
-        present = f"{number} >= {10**power}L"
-        digit = f"if({present}, 48 + {number} DIV {10**power}L % 10, 0L)"
-        state = _step(state, digit, rule, factor=f"if({present}, {PRIME}L, 1L)")
-    return _step(state, f"(48L + {number} % 10)", rule)
+    return f"aggregate(split({text}, ''), {OFFSET_BASIS}L, (h, c) -> if(c = '', h, {step}))"
+
+
+def _hash_short_ascii(text: str, rule: HashRule) -> str:
+    """Read the text as bigints of eight bytes each, and shift the bytes out. Null for other text."""
+    size = f"octet_length({text})"
+    is_short_ascii = f"{size} <= {_SHORT_TEXT_BYTES} AND {size} = length({text})"
+    padded = f"rpad(CAST(if({is_short_ascii}, {text}, NULL) AS BINARY), {_SHORT_TEXT_BYTES})"
+    state = f"{OFFSET_BASIS}L"
+    for place in range(_SHORT_TEXT_BYTES):
+        word = f"CAST(conv(hex(substr({padded}, {place // 8 * 8 + 1}, 8)), 16, 10) AS BIGINT)"
+        byte = f"(shiftright({word}, {56 - place % 8 * 8}) & 255)"
+        state = _step(state, byte, rule, present=f"{size} > {place}")
+    return state
+
+
+def _hash_digits(keys: Sequence[T.StructField], rule: HashRule) -> str:
+    """Take the digits of integers by division, without making any text. Null for negative ones."""
+    state = f"{OFFSET_BASIS}L"
+    for key in keys:
+        number = quote(key.name)
+        for power in range(_DECIMAL_DIGITS[key.dataType] - 1, 0, -1):
+            present = f"{number} >= {10**power}L"
+            digit = f"if({present}, 48 + {number} DIV {10**power}L % 10, 0L)"
+            state = _step(state, digit, rule, present)
+        state = _step(state, f"if({number} >= 0, 48L + {number} % 10, NULL)", rule)
+    return state

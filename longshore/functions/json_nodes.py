@@ -1,12 +1,12 @@
 """Strict JSON reading with Spark's own parser.
 
 On its own, ``from_json`` ignores whatever follows the first value and cannot tell ``"5"`` from
-``5`` once a member is read as text. Two cheap rewrites before parsing close both gaps:
+``5`` once a member is read as text. Two rewrites before parsing close both gaps:
 
-* Every string, key or value, gets a leading space. A member read as text, called a *node* here,
-  then shows its JSON type in its first character.
-* The message is put into an array before a closing element whose key has no such space. No message
-  can forge that element, so it is the second of two only after exactly one well-formed value.
+* The message is put into an array before a closing element with a key that no message can guess.
+  That element is the second of two only after exactly one well-formed value.
+* Where members are read as text, every string first gets a leading space. Such a member, called a
+  *node* here, then shows its JSON type in its first character.
 
 A node is null for JSON null and for a missing key. Keys are case-sensitive, and of a repeated key
 the last value counts.
@@ -14,18 +14,19 @@ the last value counts.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from longshore.functions.sharing import let
+from longshore.functions.evaluation import let
 from longshore.functions.value_parsing import matches
 
 _MARK = " "
-_CLOSING_KEY = "end"
-_CLOSING_ELEMENT = '{"end":""}'
+_CLOSING_KEY = uuid.uuid4().hex[:16]
+_CLOSING_ELEMENT = f'{{"{_CLOSING_KEY}":""}}'
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -33,43 +34,67 @@ _STRICT = {
 }
 _NODE_MAP = T.MapType(T.StringType(), T.StringType())
 
+_STRING = r'"(?:[^"\\\x00-\x1f]+|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+# Digits that decide nothing: those of a fraction, or a whole number that surely fits 64 bits.
+_ORDINARY_DIGITS = r"(?<=\.)|(?:0|[1-8]\d{0,18}|9\d{0,17})(?!\d)"
+_UP_TO_STRING_VALUE = rf'\G((?:[^"]+|{_STRING}(?=\s*+:))*+){_STRING}'
+_UP_TO_ORDINARY_DIGITS = rf'\G((?:[^"\d]+|{_STRING}|(?!{_ORDINARY_DIGITS})\d+)*+)\d+'
+
+
+def parse_typed(message: Column, members: T.StructType) -> Column:
+    """The members of a message in the given types, for ``member``; null after any fault at all.
+
+    This is the quick way for good messages. ``parse_object`` tells what is wrong with the others.
+    """
+    element = T.StructType([*members]).add(_CLOSING_KEY, "string")
+    value = _parse_enclosed(message, element, lambda last: last[_CLOSING_KEY].isNotNull())
+    return _by_position(value, element)
+
 
 def parse_object(message: Column, keys: Sequence[str]) -> Column:
-    """The given members of a message, for ``member``; null unless it is one JSON object."""
-    element = _members_type(keys).add(_CLOSING_KEY, "string")
-    values = _parse_enclosed(message, element, lambda last: last[_CLOSING_KEY].isNotNull())
-    return _by_position(F.get(values, 0), len(element))
+    """The nodes of the given keys, for ``member``; null unless the message is one JSON object."""
+    return parse_typed(_marked(message), _members_type(keys))
 
 
 def parse_entries(message: Column) -> Column:
     """All members of a message as ``(key, node)`` pairs; null unless it is one JSON object."""
-    return _entries(_parse_map(message))
+    return _entries(_parse_map(_marked(message)))
 
 
 def parse_keys(message: Column) -> Column:
     """The distinct keys of a message in code point order; null unless it is one JSON object."""
-    return F.transform(F.sort_array(F.array_distinct(F.map_keys(_parse_map(message)))), _unmark)
+    return F.sort_array(F.array_distinct(F.map_keys(_parse_map(message))))
+
+
+def outline(message: Column) -> Column:
+    """The message with its string values emptied and its numbers zeroed.
+
+    Keys, nesting, types and faults all stay. A topic has few outlines however many messages it has,
+    so grouping by outline leaves little to parse when only the schema is wanted.
+    """
+    without_text = F.regexp_replace(message, _UP_TO_STRING_VALUE, '$1""')
+    return F.regexp_replace(without_text, _UP_TO_ORDINARY_DIGITS, r"$1\0")
 
 
 def non_object_reason(message: Column) -> Column:
     """Why a message that is no JSON object is none: ``empty``, ``malformed`` or ``not_object``."""
-    values = _parse_enclosed(message, T.StringType(), lambda last: last == _CLOSING_ELEMENT)
+    value = _parse_enclosed(message, T.StringType(), lambda last: last == _CLOSING_ELEMENT)
     return (
         F.when(message.isNull() | matches(message, r"[ \t\n\r]*"), "empty")
-        .when(values.isNotNull(), "not_object")
+        .when(value.isNotNull() | matches(message, r"[ \t\n\r]*null[ \t\n\r]*"), "not_object")
         .otherwise("malformed")
     )
 
 
 def member(members: Column, index: int) -> Column:
-    """The node of the key at this index in ``parse_object`` or ``object_members``."""
+    """The member at this index of ``parse_typed``, ``parse_object`` or ``object_members``."""
     return members.getField(f"_{index}")
 
 
 def object_members(node: Column, keys: Sequence[str]) -> Column:
     """The given members of a node, for ``member``; null unless it is an object."""
     members = F.from_json(F.when(is_object(node), node), _members_type(keys), _STRICT)
-    return _by_position(members, len(keys))
+    return _by_position(members, _members_type(keys))
 
 
 def object_entries(node: Column) -> Column:
@@ -110,9 +135,9 @@ def is_number(node: Column) -> Column:
 def is_integer(node: Column) -> Column:
     """Whether the node is a number without fraction or exponent.
 
-    The parser prints every other number with a point, or in quotes if it overflows a double.
+    The parser prints every other number with a point, or as infinity if it overflows a double.
     """
-    return is_number(node) & ~node.contains(".") & ~node.startswith('"')
+    return is_number(node) & ~node.contains(".") & ~node.contains("Infinity")
 
 
 def as_double(node: Column) -> Column:
@@ -122,44 +147,49 @@ def as_double(node: Column) -> Column:
 
 def as_text(node: Column) -> Column:
     """A string as it is, and any other value as compact JSON text."""
-    nested = F.regexp_replace(node, '(?s)"' + _MARK + r'((?:[^"\\]++|\\.)*+")', '"$1')
+    nested = F.regexp_replace(node, '(?s)"' + _MARK + r'((?:[^"\\]+|\\.)*+")', '"$1')
     return (
         F.when(is_string(node), _unmark(node))
         .when(is_object(node) | is_array(node), nested)
+        .when(node.endswith("Infinity"), F.concat(F.lit('"'), node, F.lit('"')))
         .otherwise(node)
     )
 
 
+def _marked(message: Column) -> Column:
+    """With these two escapes spelled as code points, each other quote opens or closes a string."""
+    for old, new in (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', '"' + _MARK)):
+        message = F.replace(message, F.lit(old), F.lit(new))
+    return message
+
+
 def _parse_enclosed(
     message: Column, element: T.DataType, is_closing: Callable[[Column], Column]
 ) -> Column:
-    """The message and the closing element, or null if there is an error or any other element."""
-    # With these two escapes spelled as code points, each remaining quote opens or closes a string.
-    for old, new in (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', '"' + _MARK)):
-        message = F.replace(message, F.lit(old), F.lit(new))
+    """The message's value, or null if there is an error or anything but one value."""
     enclosed = F.concat(F.lit('{"values":['), message, F.lit("," + _CLOSING_ELEMENT + "]}"))
     envelope = T.StructType().add("values", T.ArrayType(element)).add("error", "string")
 
     def checked(parsed: Column) -> Column:
         values = parsed["values"]
         whole = parsed["error"].isNull() & (F.size(values) == 2) & is_closing(F.get(values, 1))
-        return F.when(whole, values)
+        return F.when(whole, F.get(values, 0))
 
     return let(F.from_json(enclosed, envelope, _STRICT), checked)
 
 
 def _parse_map(message: Column) -> Column:
-    values = _parse_enclosed(message, _NODE_MAP, lambda last: F.map_contains_key(last, _CLOSING_KEY))
-    return F.get(values, 0)
+    return _parse_enclosed(message, _NODE_MAP, lambda last: F.map_contains_key(last, _CLOSING_KEY))
 
 
 def _members_type(keys: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(_MARK + key, T.StringType()) for key in keys])
 
 
-def _by_position(members: Column, count: int) -> Column:
+def _by_position(members: Column, named: T.StructType) -> Column:
     """The parser tells keys apart by case, but Spark's lookup of struct fields by name does not."""
-    return members.cast(T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(count)]))
+    fields = [T.StructField(f"_{index}", field.dataType) for index, field in enumerate(named)]
+    return members.cast(T.StructType(fields))
 
 
 def _entries(parsed: Column) -> Column:

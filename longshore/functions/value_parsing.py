@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from longshore.functions.sharing import let
+from longshore.functions.evaluation import let
 from longshore.functions.value_text import (
     JSON_OPTIONS,
     TEXT_TYPES,
@@ -23,7 +23,7 @@ _WALL_TIME = _DATE + r"[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?"
 _ZONE = r"(?:Z|[+-]\d{2}(?::\d{2}){0,2})"
 _FLOAT = r"[+-]?(?:\d+(?:\.\d+)?(?:[Ee][+-]?\d+)?|Infinity)|NaN"
 _BOOLEAN = r"(?i:true|t|1|false|f|0)"
-_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
+_QUOTED = r'"(?:[^"\\]+|\\.)*+"'
 
 
 def parse_value(text: Column, data_type: T.DataType, *, lenient: bool = False) -> Column:
@@ -45,7 +45,7 @@ def parse_value(text: Column, data_type: T.DataType, *, lenient: bool = False) -
         return _parse_array(text, data_type)
     if isinstance(data_type, (T.MapType, T.StructType)):
         return _parse_object(text, data_type)
-    return F.when(matches(text, _scalar_pattern(data_type, lenient)), text.try_cast(data_type))
+    return F.when(matches(text, scalar_pattern(data_type, lenient)), text.try_cast(data_type))
 
 
 def parse_utc_second(text: Column) -> Column:
@@ -59,7 +59,8 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"(?s)\A(?:{pattern})\z")
 
 
-def _scalar_pattern(data_type: T.DataType, lenient: bool) -> str:
+def scalar_pattern(data_type: T.DataType, lenient: bool = False) -> str:
+    """The regular expression for the text of a boolean, a number, a date or a time."""
     if isinstance(data_type, T.IntegralType):
         return r"[+-]?\d+" if lenient else r"-?\d+"
     if isinstance(data_type, T.DecimalType):
@@ -80,7 +81,7 @@ def _scalar_pattern(data_type: T.DataType, lenient: bool) -> str:
 def _element_pattern(data_type: T.DataType) -> str:
     if isinstance(data_type, T.ArrayType):
         return f"NULL|{_array_pattern(data_type)}"
-    return _QUOTED + r'|[^,{}"]++'
+    return _QUOTED + r'|[^,{}"]+'
 
 
 def _array_pattern(data_type: T.ArrayType) -> str:

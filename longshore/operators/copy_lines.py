@@ -6,12 +6,13 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from longshore.errors import SchemaMismatchError
 from longshore.functions import copy_text
 from longshore.functions.copy_text import LOAD_DIALECT, Dialect
-from longshore.functions.value_parsing import parse_value
+from longshore.functions.evaluation import unfused
+from longshore.functions.value_parsing import matches, parse_value, scalar_pattern
 from longshore.functions.value_text import PLAIN_TYPES, TEXT_TYPES, TIME_TYPES, value_text
 from longshore.names import column
 from longshore.operators.screening import Screened
@@ -23,6 +24,7 @@ OK = "ok"
 Converters = Mapping[str, Callable[[Column], Column]]
 
 _NEVER_ESCAPED = (*PLAIN_TYPES, *TIME_TYPES)
+_WELL_FORMED = "_well_formed"
 
 
 def copy_line(schema: StructType, converters: Converters | None = None) -> Column:
@@ -58,29 +60,29 @@ def decode_lines(
     ``ok``. Unless it is ``ok``, all decoded columns are null.
     """
     line, fields = column(line_column), F.col("_fields")
-    kept = [column(item) if isinstance(item, str) else item for item in keep]
     split = lines.select(
-        *kept,
+        *(column(item) if isinstance(item, str) else item for item in keep),
         copy_text.has_bad_escape(line).alias("_bad_escape"),
         copy_text.split_fields(line).alias("_fields"),
+        matches(line, _line_pattern(schema, dialect)).alias(_WELL_FORMED),
     )
     texts = [F.get(fields, index) for index in range(len(schema))]
-    values = [F.col(f"_value_{index}") for index in range(len(schema))]
-    parsed = split.withColumns(
-        {
-            f"_value_{index}": _decode(texts[index], field, dialect)
-            for index, field in enumerate(schema)
-        }
+    names = [f"_value_{index}" for index in range(len(schema))]
+    parsed = split.select(
+        "*",
+        unfused(F.size(fields)).alias("_field_count"),
+        *(_decode(text, f.dataType, dialect).alias(n) for text, f, n in zip(texts, schema, names)),
     )
 
     status = F.when(F.col("_bad_escape"), "bad_escape")
-    status = status.when(F.size(fields) != len(schema), "field_count")
-    for text, value, field in zip(texts, values, schema):
-        status = status.when(value.isNull() & (text != dialect.null_marker), f"bad_{field.name}")
+    status = status.when(F.col("_field_count") != len(schema), "field_count")
+    for text, field, name in zip(texts, schema, names):
+        status = status.when(F.isnull(name) & (text != dialect.null_marker), f"bad_{field.name}")
+    is_ok = F.col(STATUS) == OK
     return parsed.withColumn(STATUS, status.otherwise(OK)).select(
-        *map(column, split.columns[: len(kept)]),
+        *map(column, split.columns[: len(keep)]),
         STATUS,
-        *(F.when(F.col(STATUS) == OK, v).alias(name) for v, name in zip(values, schema.names)),
+        *(F.when(is_ok, F.col(name)).alias(field.name) for field, name in zip(schema, names)),
     )
 
 
@@ -122,8 +124,21 @@ def _encode(field: StructField, converter: Callable[[Column], Column] | None) ->
     return copy_text.escape(text)
 
 
-def _decode(text: Column, field: StructField, dialect: Dialect) -> Column:
-    if isinstance(field.dataType, _NEVER_ESCAPED):
-        return parse_value(text, field.dataType)
-    value = parse_value(copy_text.unescape(text, dialect), field.dataType)
+def _line_pattern(schema: StructType, dialect: Dialect) -> str:
+    """One match of a whole line vouches for all of its fields, at half the cost of one each."""
+
+    def field_pattern(field: StructField) -> str:
+        if isinstance(field.dataType, _NEVER_ESCAPED):
+            return rf"(?>{scalar_pattern(field.dataType)}|\Q{dialect.null_marker}\E)"
+        return copy_text.ANY_FIELD
+
+    return copy_text.DELIMITER.join(map(field_pattern, schema))
+
+
+def _decode(text: Column, data_type: DataType, dialect: Dialect) -> Column:
+    if isinstance(data_type, _NEVER_ESCAPED):
+        readable = F.col(_WELL_FORMED) | matches(text, scalar_pattern(data_type))
+        value = F.when(readable, text.try_cast(data_type))
+    else:
+        value = parse_value(copy_text.unescape(text, dialect), data_type)
     return F.when(text != dialect.null_marker, value)

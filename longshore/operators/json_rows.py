@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from longshore.frames import aggregate_to_rows
 from longshore.functions import json_nodes
-from longshore.functions.sharing import let
+from longshore.functions.evaluation import let
 from longshore.functions.value_parsing import parse_value
 from longshore.functions.value_text import TEXT_TYPES
 from longshore.names import column
@@ -21,6 +21,7 @@ from longshore.operators.screening import Screened
 from longshore.records import PAYLOAD
 
 _PLAIN_NAME = re.compile(r"(?!.*__)[a-z][a-z0-9_]{0,62}")
+_STRICTLY_PARSED = (T.StringType(), T.BooleanType(), T.IntegerType(), T.LongType(), T.DoubleType())
 _KEY_COMMENT = re.compile(r'JSON (\w+) (".*")')
 
 
@@ -58,18 +59,25 @@ def screen_json(
     as its JSON text. A record is rejected whole, as ``empty``, ``malformed``, ``not_object`` or
     ``bad_<column>`` for the first member of another type than its column.
     """
-    keys = list(dict.fromkeys(map(json_key, schema)))
-    members = json_nodes.parse_object(column(payload), keys)
-    nodes = [json_nodes.member(F.col("_members"), keys.index(json_key(field))) for field in schema]
-    values = [F.col(f"_value_{index}") for index in range(len(schema))]
-    parsed = records.withColumn("_members", members).withColumns(
-        {f"_value_{i}": _convert(nodes[i], field.dataType) for i, field in enumerate(schema)}
-    )
-    reason = F.when(F.col("_members").isNull(), json_nodes.non_object_reason(column(payload)))
-    for node, value, name in zip(nodes, values, schema.names):
-        reason = reason.when(_is_lost(node, value), f"bad_{name}")
-    load = [*map(column, keep), *(value.alias(name) for value, name in zip(values, schema.names))]
-    return Screened.of(parsed, reason, load, list(map(column, records.columns)))
+    message, typed, members = column(payload), F.col("_typed"), F.col("_members")
+    keys, doubtful = list(dict.fromkeys(map(json_key, schema))), typed.isNull()
+    as_sent = _as_sent(schema)
+    parsed = records.withColumn(
+        "_typed", json_nodes.parse_typed(message, as_sent) if as_sent else F.lit(None)
+    ).withColumn("_members", F.when(doubtful, json_nodes.parse_object(message, keys)))
+
+    reason = F.when(doubtful & members.isNull(), json_nodes.non_object_reason(message))
+    values = {}
+    for index, field in enumerate(schema):
+        node = json_nodes.member(members, keys.index(json_key(field)))
+        name, value = f"_value_{index}", _convert(node, field.dataType)
+        if as_sent:
+            plain = json_nodes.member(typed, index).cast(field.dataType)
+            value = F.when(doubtful, value).otherwise(plain)
+        values[name] = value
+        reason = reason.when(_is_lost(node, F.col(name)), f"bad_{field.name}")
+    load = [*map(column, keep), *(F.col(v).alias(name) for v, name in zip(values, schema.names))]
+    return Screened.of(parsed.withColumns(values), reason, load, [*map(column, records.columns)])
 
 
 def describe_json_table(table: DataFrame) -> DataFrame:
@@ -91,6 +99,22 @@ def describe_json_table(table: DataFrame) -> DataFrame:
     return aggregate_to_rows(table, fields).where(F.col("data_type").isNotNull())
 
 
+def _as_sent(data_type: T.DataType) -> T.DataType | None:
+    """The type with JSON keys for names, or None unless Spark's parser reads it strictly.
+
+    It takes quoted numbers as decimals, for example, and numbers as times.
+    """
+    if isinstance(data_type, T.ArrayType):
+        element = _as_sent(data_type.elementType)
+        return T.ArrayType(element) if element and data_type.containsNull else None
+    if isinstance(data_type, T.StructType):
+        members = {json_key(f): _as_sent(f.dataType) for f in data_type if f.nullable}
+        if len(members) < len(data_type) or not all(members.values()):
+            return None
+        return T.StructType([T.StructField(*member) for member in members.items()])
+    return data_type if data_type in _STRICTLY_PARSED else None
+
+
 def _convert(node: Column, data_type: T.DataType) -> Column:
     """The node's value, or null if the node or anything in it has another type."""
     if isinstance(data_type, TEXT_TYPES):

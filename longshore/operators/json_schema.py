@@ -129,12 +129,15 @@ def _fields(records: DataFrame, by: Sequence[str], folder: SharedPath) -> DataFr
     """Walk the messages one level of nesting per pass.
 
     A pass folds the scalars into one row per path, and writes each distinct object or array once,
-    with its count, for the next pass to open. The messages themselves are parsed only once.
+    with its count, for the next pass to open. Only the first pass reads the messages themselves.
     """
-    entries = F.inline_outer(json_nodes.parse_entries(F.col(PAYLOAD)))
-    values = records.select(*by, entries).where(F.col("key").isNotNull())
-    values = values.withColumns(
-        {"field_path": _escaped_key(), "parent_path": F.lit(None).cast("string"), "copies": F.lit(1)}
+    entries = F.inline_outer(json_nodes.parse_entries(F.col("outline")))
+    values = (
+        records.groupBy(*by, json_nodes.outline(F.col(PAYLOAD)).alias("outline"))
+        .agg(F.count("*").alias("copies"))
+        .select(*by, "copies", entries)
+        .where(F.col("key").isNotNull())
+        .withColumns({"field_path": _escaped_key(), "parent_path": F.lit(None).cast("string")})
     )
     levels = []
     while True:

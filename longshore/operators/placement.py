@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longshore.functions import copy_text
@@ -12,7 +12,7 @@ from longshore.functions.file_masks import segment_in_name
 from longshore.functions.fnv import FNV1_SIGNED, FNV1_UNSIGNED, FNV1A_SIGNED, HashRule
 from longshore.functions.value_parsing import matches
 from longshore.names import Names, all_present, name_list
-from longshore.operators.segments import SEGMENT_ID, key_hash, segment_of_hash, with_segment
+from longshore.operators.segments import SEGMENT_ID, key_hash, with_segment
 
 CANDIDATE_RULES = (FNV1_SIGNED, FNV1_UNSIGNED, FNV1A_SIGNED)
 
@@ -50,7 +50,7 @@ def diagnose_hash_rule(
     Ties go to the earlier rule; ``best_rule`` is null if no rule explains any row.
     """
 
-    def explained(rule: HashRule):
+    def explained(rule: HashRule) -> Column:
         segment = F.pmod(key_hash(stored, keys, rule), F.lit(segments))
         return (segment == F.col(stored_column)).alias(rule.name)
 
@@ -109,12 +109,13 @@ def preflight_segment_files(
     The key is the integer in field number ``key_field``, from 0, hashed as written. ``verdict`` is
     the first that applies of bad_name, misplaced, unreadable and ready.
     """
-    key = F.col("_key")
+    text = F.col("_text")
     keyed = lines.select(
-        "file_name", F.get(copy_text.split_fields(F.col("line_text")), key_field).alias("_key")
-    )
-    segment = F.when(key == copy_text.NULL_MARKER, null_segment).when(
-        matches(key, r"-?\d+"), segment_of_hash(key_hash(keyed, ["_key"]), segments)
+        "file_name", F.get(copy_text.split_fields(F.col("line_text")), key_field).alias("_text")
+    ).withColumn("_key", F.when(matches(text, r"-?\d+"), text))
+    segment = F.coalesce(
+        F.pmod(key_hash(keyed, ["_key"]), F.lit(segments)),
+        F.when(text == copy_text.NULL_MARKER, null_segment),
     )
     per_segment = (
         keyed.groupBy("file_name", segment.alias(SEGMENT_ID))
@@ -122,7 +123,7 @@ def preflight_segment_files(
         .withColumn("file_segment", segment_in_name(F.col("file_name"), mask))
     )
 
-    def lines_where(condition):
+    def lines_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     readable, named = F.col(SEGMENT_ID).isNotNull(), F.col("file_segment")

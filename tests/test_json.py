@@ -12,7 +12,7 @@ from longshore import SchemaMismatchError
 from longshore.functions import json_nodes
 from longshore.loading.json_tables import load_json
 from longshore.loading.quarantine import read_rejects
-from longshore.operators import json_schema
+from longshore.operators import json_rows, json_schema
 from longshore.operators.json_rows import describe_json_table, json_key, screen_json
 from longshore.operators.json_schema import infer_fields, infer_schema, shape_history
 from longshore.records import RECORD_SCHEMA
@@ -30,6 +30,17 @@ def screen(spark, schema, *payloads):
     return screen_json(messages(spark, *payloads), StructType.fromDDL(schema))
 
 
+def mutated_messages():
+    generator, payloads = random.Random(3), []
+    for _ in range(4000):
+        text = list('{"a":[1,{"b":"x\\\\"}],"c\\"d":-1.5e3,"e":"\\"",\n"f":true}')
+        for _ in range(generator.randint(1, 3)):
+            at = generator.randrange(len(text))
+            text[at : at + generator.randint(0, 2)] = generator.choice(["", *'"\\{}[],: \n0'])
+        payloads.append("".join(text))
+    return payloads
+
+
 def test_good_messages_load_by_exact_key_and_last_value(spark):
     expected = {
         "{}": (None, None, None),
@@ -68,20 +79,45 @@ def test_well_formedness_agrees_with_a_strict_parser_on_mutated_messages(spark):
             return None
         return sorted(value) if isinstance(value, dict) else None
 
-    generator, payloads = random.Random(3), []
-    for _ in range(4000):
-        text = list('{"a":[1,{"b":"x\\\\"}],"c\\"d":-1.5e3,"e":"\\"",\n"f":true}')
-        for _ in range(generator.randint(1, 3)):
-            at = generator.randrange(len(text))
-            text[at : at + generator.randint(0, 2)] = generator.choice(["", *'"\\{}[],: \n0'])
-        payloads.append("".join(text))
-    payload = F.col("msg_value")
+    payload, payloads = F.col("msg_value"), mutated_messages()
     parsed = messages(spark, *payloads).select(
         json_nodes.parse_keys(payload), json_nodes.parse_object(payload, ["e"]).isNotNull()
     )
     assert parsed.collect() == [(keys(text), keys(text) is not None) for text in payloads]
 
 
+def test_the_quick_parse_accepts_nothing_that_the_careful_one_reads_otherwise(spark, monkeypatch):
+    values = ["1", "-0", "2147483648", "1.0", "1e999", '"1"', '""', '"NaN"', "true", "[]", "{}"]
+    values += [f"[{value}]" for value in values] + [f'{{"b":{value}}}' for value in values]
+    payloads = [f'{{"{key}":{value}}}' for key in "aefilxs" for value in values] + mutated_messages()
+    schema = "a array<string>, e string, f boolean, i int, l array<long>, x double, s struct<b:long>"
+    quick = screen(spark, schema, *payloads).rows.collect()
+    monkeypatch.setattr(json_rows, "_STRICTLY_PARSED", ())
+    assert quick == screen(spark, schema, *payloads).rows.collect()
+
+
+def test_an_outline_keeps_keys_types_and_faults(spark):
+    def shape(payload):
+        def emptied(value):
+            if isinstance(value, dict):
+                return {key: emptied(inner) for key, inner in value.items()}
+            if isinstance(value, list):
+                return list(map(emptied, value))
+            is_wide = isinstance(value, int) and not -(2**63) <= value < 2**63
+            return value if is_wide else type(value)
+
+        try:
+            return emptied(json.loads(payload))
+        except ValueError:
+            return "malformed"
+
+    numbers = ["01", "-12.0050e+07", *(str(s * 2**63 + d) for s in (1, -1) for d in (-1, 0))]
+    payloads = [*mutated_messages(), *(f'{{"k7" : {number}}}' for number in numbers)]
+    outlines = messages(spark, *payloads).select(json_nodes.outline(F.col("msg_value"))).collect()
+    assert [shape(text) for (text,) in outlines] == list(map(shape, payloads))
+    assert ('{"k7" : -0.0e+07}',) in outlines
+
+
 def test_a_fault_at_any_depth_rejects_the_message(spark):
     good = '{"device":{"os":7,"build":"x","build":2},"sizes":[1,null]}'
     bad = ['{"device":"{}"}', '{"device":{"build":"2"}}', '{"sizes":[1,"2"]}', '{"sizes":"[]"}']

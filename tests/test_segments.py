@@ -43,7 +43,8 @@ def test_known_vectors_and_the_signed_remainder(spark):
 def test_text_and_integers_of_every_length(spark, rule):
     numbers = [s * (10**p + d) for p in range(19) for d in (-1, 0) for s in (1, -1)]
     numbers += [2**63 - 1, -(2**63)]
-    for schema, keys in [("k string", AWKWARD_TEXT), ("k long", numbers), ("k byte", [-128, 127])]:
+    texts = [*AWKWARD_TEXT, *(("\x7f\x00z" * 7)[:size] for size in range(20))]
+    for schema, keys in [("k string", texts), ("k long", numbers), ("k byte", [-128, 127])]:
         expected = [plain_hash(str(key), rule) for key in keys]
         assert hashes(frame_of(spark, schema, *keys, None), "k", rule) == [*expected, None]
 
@@ -53,6 +54,7 @@ def test_text_and_integers_of_every_length(spark, rule):
 def test_a_composite_key_hashes_like_its_joined_text(spark, rows):
     frame = frame_of(spark, "a int, `b.b` string, c long", *rows)
     assert hashes(frame, "a, b.b, c") == [plain_hash(f"{a}{b}{c}") for a, b, c in rows]
+    assert hashes(frame, "c, a") == [plain_hash(f"{c}{a}") for a, _, c in rows]
 
 
 def test_a_null_key_needs_a_declared_segment(spark):
