@@ -17,7 +17,8 @@ from longshore.names import TableName
 from longshore.results import LoadResult
 from longshore.streaming.batches import Schedule
 from longshore.warehouses.base import StagedLoad, Warehouse, bulk_append
-from longshore.warehouses.database import DatabaseWarehouse
+from longshore.warehouses.database import DatabaseWarehouse, psycopg_connections
+from longshore.warehouses.jdbc import JdbcWarehouse
 from longshore.warehouses.parquet import ParquetWarehouse
 
 # The few helpers that run inside tasks travel with the task, so executors need no installed copy.
@@ -27,6 +28,7 @@ __all__ = [
     "CommitConflictError",
     "CountMismatchError",
     "DatabaseWarehouse",
+    "JdbcWarehouse",
     "Layout",
     "LoadError",
     "LoadResult",
@@ -40,4 +42,5 @@ __all__ = [
     "TableName",
     "Warehouse",
     "bulk_append",
+    "psycopg_connections",
 ]

@@ -43,7 +43,7 @@ _NAMED_TYPES = {name: data_type for data_type, name in _TYPE_NAMES.items()} | {
     "TIMESTAMPTZ": T.TimestampType(),
 }
 
-_COPY_DIALECT = f"WITH DELIMITER '{DELIMITER}' NULL '{NULL_MARKER}'"
+_TEXT_FORMAT = f"DELIMITER '{DELIMITER}' NULL '{NULL_MARKER}'"
 _COLUMNAR = "WITH (appendonly=true, orientation=column)"
 
 
@@ -93,6 +93,18 @@ def spark_type(type_name: str) -> T.DataType | None:
     return _NAMED_TYPES.get(name)
 
 
+def spark_overrides(
+    schema: T.StructType, column_types: Mapping[str, str] | None
+) -> dict[str, T.DataType]:
+    """The type overrides as Spark types, for tables that Spark itself creates."""
+    overrides = {}
+    for name, type_name in checked_overrides(schema, column_types).items():
+        overrides[name] = spark_type(type_name)
+        if overrides[name] is None:
+            raise SchemaMismatchError(f"{name}: Spark has no type for {type_name}")
+    return overrides
+
+
 def checked_overrides(schema: T.StructType, column_types: Mapping[str, str] | None) -> dict:
     """The type overrides, after making sure that each names a column."""
     overrides = dict(column_types or {})
@@ -111,9 +123,12 @@ def create_table_sql(
     layout.require_columns(schema)
     overrides = checked_overrides(schema, column_types)
     columns = ", ".join(_column_sql(field, overrides.get(field.name)) for field in schema)
-    clauses = [f"CREATE TABLE {qualified(table)} ({columns})"]
-    if layout.append_only:
-        clauses.append(_COLUMNAR)
+    return f"CREATE TABLE {qualified(table)} ({columns}) {layout_sql(layout)}".rstrip()
+
+
+def layout_sql(layout: Layout) -> str:
+    """The storage, distribution and partitioning clauses that follow a table's columns."""
+    clauses = [_COLUMNAR] if layout.append_only else []
     if layout.distributed_by:
         clauses.append(f"DISTRIBUTED BY ({column_list(layout.distributed_by)})")
     if layout.partition_by:
@@ -128,6 +143,15 @@ def create_table_sql(
     return " ".join(clauses)
 
 
+def create_external_sql(table: Table, schema: T.StructType, locations: Iterable[str]) -> str:
+    """CREATE EXTERNAL TABLE over COPY text files, which the segments fetch from the given URLs."""
+    columns = ", ".join(map(_column_sql, schema))
+    return (
+        f"CREATE EXTERNAL TABLE {qualified(table)} ({columns}) "
+        f"LOCATION ({', '.join(map(literal, locations))}) FORMAT 'TEXT' ({_TEXT_FORMAT})"
+    )
+
+
 def create_like_sql(table: Table, original: Table, append_only: bool = False) -> str:
     """CREATE TABLE for an empty copy of a table, with its defaults, constraints and indexes."""
     kept = " ".join(f"INCLUDING {part}" for part in ("DEFAULTS", "CONSTRAINTS", "INDEXES"))
@@ -146,9 +170,15 @@ def drop_table_sql(table: Table) -> str:
     return f"DROP TABLE IF EXISTS {qualified(table)}"
 
 
+def insert_select_sql(table: Table, columns: Iterable[str], source: str) -> str:
+    """INSERT of the named columns from a FROM clause, bound by name."""
+    names = column_list(columns)
+    return f"INSERT INTO {qualified(table)} ({names}) SELECT {names} FROM {source}"
+
+
 def copy_in_sql(table: Table, columns: Iterable[str]) -> str:
     """COPY for lines sent over the connection, bound to the named columns."""
-    return f"COPY {qualified(table)} ({column_list(columns)}) FROM STDIN {_COPY_DIALECT}"
+    return f"COPY {qualified(table)} ({column_list(columns)}) FROM STDIN WITH {_TEXT_FORMAT}"
 
 
 def copy_out_sql(query: str) -> str:
@@ -159,7 +189,7 @@ def copy_out_sql(query: str) -> str:
 def copy_on_segment_sql(table: Table, columns: Iterable[str], path_mask: str) -> str:
     """COPY in which each segment reads its own file: the mask with its number for ``<SEGID>``."""
     target = f"{qualified(table)} ({column_list(columns)})"
-    return f"COPY {target} FROM {literal(path_mask)} {_COPY_DIALECT} ON SEGMENT"
+    return f"COPY {target} FROM {literal(path_mask)} WITH {_TEXT_FORMAT} ON SEGMENT"
 
 
 def _column_sql(field: T.StructField, override: str | None = None) -> str:

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from longshore.errors import LoadError
 from longshore.files import work_folder
 from longshore.frames import report_frame
 from longshore.loading.connections import stage_over_connections
@@ -23,22 +24,29 @@ from longshore.plans.common import (
     new_warehouse,
     warehouse_for,
 )
+from longshore.session import settings_under
 from longshore.sinks.copy_connection import copy_to_connections
 from longshore.sinks.copy_files import write_copy_files
 from longshore.sinks.exports import current_export
-from longshore.sinks.jdbc import JdbcDatabase, NoDatabaseError
 from longshore.sinks.landing import LandingConnection, landed_lines
 from longshore.sinks.pipe import pipe_to_loader
 from longshore.sinks.segment_files import write_segment_files
 from longshore.sources.copy_files import read_copy_files, read_segment_files
 from longshore.sources.tables import read_spread, read_table
 from longshore.warehouses.base import bulk_append, new_load_id
+from longshore.warehouses.jdbc import JdbcWarehouse
+
+JDBC_SETTINGS = "spark.longshore.jdbc."
 
 _SENT_COLUMNS = ["posting_id", "account_id", "amount", "memo"]
 
 log = logging.getLogger(__name__)
 
 
+class NoDatabaseError(LoadError):
+    """The session names no database, and its executors could not reach an embedded one."""
+
+
 def copy_connection_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """COPY the postings over one connection per partition; return the lines that were received."""
     postings = read_table(spark, data_dir, "postings").select(_SENT_COLUMNS)
@@ -82,9 +90,9 @@ def segment_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def jdbc_insert_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the accounts into a relational database over JDBC, and read them back."""
     accounts = read_table(spark, data_dir, "accounts")
-    database, table = JdbcDatabase.from_session(spark), f"accounts_{new_load_id()}"
-    database.append(accounts, table)
-    loaded = database.read_split(spark, table, "account_id")
+    database, table = _jdbc_database(spark), f"accounts_{new_load_id()}"
+    bulk_append(accounts, database, table)
+    loaded = database.read(table, split_by="account_id")
     return loaded.select("account_id", "account_name", "branch", "parent_id", "opened_on")
 
 
@@ -153,6 +161,22 @@ def _by_copy_files(rows: DataFrame) -> int:
 
 
 def _by_jdbc(rows: DataFrame) -> int:
-    database, table = JdbcDatabase.from_session(rows.sparkSession), f"lineitem_{new_load_id()}"
-    database.append(rows, table)
-    return database.count(rows.sparkSession, table)
+    database, table = _jdbc_database(rows.sparkSession), f"lineitem_{new_load_id()}"
+    try:
+        return bulk_append(rows, database, table).rows_loaded
+    finally:
+        database.drop_table(table)
+
+
+def _jdbc_database(spark: SparkSession) -> JdbcWarehouse:
+    """The database of the ``spark.longshore.jdbc.*`` settings: ``url``, ``user`` and so on.
+
+    Without them, a local session gets a new Derby database inside its own process.
+    """
+    if options := settings_under(spark, JDBC_SETTINGS):
+        return JdbcWarehouse(spark, options.pop("url", ""), **options)
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise NoDatabaseError(f"set {JDBC_SETTINGS}url to a database that executors can reach")
+    folder = work_folder(spark, "derby").uri
+    place = folder.removeprefix("file:") if folder.startswith("file:") else f"memory:{folder}"
+    return JdbcWarehouse(spark, f"jdbc:derby:{place}/database;create=true")

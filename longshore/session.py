@@ -27,3 +27,12 @@ def build_session(
     spark = (builder.master(master) if master else builder).getOrCreate()
     spark.sparkContext.setLogLevel("WARN")
     return spark
+
+
+def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's settings that start with a prefix, under the rest of their names."""
+    return {
+        name.removeprefix(prefix): value
+        for name, value in spark.conf.getAll.items()
+        if name.startswith(prefix)
+    }

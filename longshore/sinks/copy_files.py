@@ -34,7 +34,7 @@ def write_copy_files(
         lines.write.mode("append").text(str(draft))
         if order_by:
             _number_files(draft)
-        return publish_export(draft, root, written.get["rows"])
+        return Export(publish_export(draft, root), written.get["rows"], frame.columns)
 
 
 def _sorted(frame: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:

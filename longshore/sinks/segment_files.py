@@ -40,7 +40,8 @@ def write_segment_files(
     root = SharedPath(frame.sparkSession, folder)
     with new_draft(root) as draft:
         lines = route_lines(frame, keys, segments, null_segment, converters)
-        return publish_export(draft, root, fill_segment_files(lines, segments, draft, mask))
+        rows = fill_segment_files(lines, segments, draft, mask)
+        return Export(publish_export(draft, root), rows, frame.columns)
 
 
 def route_lines(

@@ -9,7 +9,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from longshore.layout import Layout
@@ -50,7 +50,8 @@ class Warehouse(ABC):
     columns that the table lacks are an error.
     """
 
-    def __init__(self, namespace: str = DEFAULT_NAMESPACE):
+    def __init__(self, spark: SparkSession, namespace: str = DEFAULT_NAMESPACE):
+        self.spark = spark
         self.namespace = namespace
 
     def resolve(self, table: Table) -> TableName:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from longshore.database_sql import checked_overrides, spark_type
+from longshore.database_sql import spark_overrides
 from longshore.errors import SchemaMismatchError
 from longshore.files import SharedPath
 from longshore.layout import PARTITION_NAME, Layout
@@ -115,7 +115,7 @@ def create_table_sql(
     layout.require_columns(schema)
     if layout.distributed_by and not (layout.segments or layout.buckets):
         raise ValueError("a distribution key needs a number of segments or buckets")
-    overrides = checked_overrides(schema, column_types)
+    overrides = spark_overrides(schema, column_types)
     partitions = {LOAD: "STRING", **placement_columns(layout)}
     columns = [_column_sql(field, overrides.get(field.name)) for field in schema]
     columns += [f"{column} {data_type}" for column, data_type in partitions.items()]
@@ -147,11 +147,8 @@ def _partition_sql(values: Mapping[str, object]) -> str:
     return f"PARTITION ({', '.join(pairs)})"
 
 
-def _column_sql(field: T.StructField, override: str | None = None) -> str:
-    data_type = spark_type(override) if override else field.dataType
-    if data_type is None:
-        raise SchemaMismatchError(f"{field.name}: Spark has no type for {override}")
-    parts = [quote(field.name), _type_sql(data_type)]
+def _column_sql(field: T.StructField, override: T.DataType | None = None) -> str:
+    parts = [quote(field.name), _type_sql(override or field.dataType)]
     if DEFAULT_METADATA_KEY in field.metadata:
         parts.append(f"DEFAULT {field.metadata[DEFAULT_METADATA_KEY]}")
     if "comment" in field.metadata:

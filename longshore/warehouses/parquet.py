@@ -85,8 +85,7 @@ class ParquetWarehouse(Warehouse):
         namespace: str = DEFAULT_NAMESPACE,
         database_prefix: str | None = None,
     ):
-        super().__init__(namespace)
-        self.spark = spark
+        super().__init__(spark, namespace)
         self.root = SharedPath(spark, SharedPath(spark, root).uri)
         self.ledger = Ledger(self.root / "ledger")
         digest = hashlib.sha256(str(self.root).encode()).hexdigest()

@@ -5,7 +5,7 @@ from contextlib import ExitStack
 
 import pytest
 
-from longshore import ParquetWarehouse
+from longshore import JdbcWarehouse, ParquetWarehouse
 from longshore.files import CHECKPOINT_SETTING
 from longshore.session import build_session
 
@@ -45,6 +45,11 @@ def warehouse(spark, tmp_path):
     return ParquetWarehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def jdbc_warehouse(spark, tmp_path):
+    return JdbcWarehouse(spark, f"jdbc:derby:memory:{tmp_path};create=true")
+
+
 @pytest.fixture
 def setting(spark):
     """Change session settings for one test."""

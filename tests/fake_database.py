@@ -6,10 +6,12 @@ Connections take turns through a file lock. The few statements that DuckDB lacks
 from __future__ import annotations
 
 import fcntl
+import glob
 import re
 import sys
 from contextlib import contextmanager
 from functools import partial
+from pathlib import Path
 
 import duckdb
 from pyspark import cloudpickle
@@ -41,7 +43,14 @@ class FakeConnection:
             lookup = "SELECT sql FROM duckdb_tables() WHERE schema_name = ? AND table_name = ?"
             (original,) = self._database.execute(lookup, like.groups()[1:]).fetchone()
             statement = f"CREATE TABLE {like[1]} {original[original.index('('):]}"
-        self._database.execute(statement.replace("udt_name", _TYPE_NAME))
+        if external := re.match(r"CREATE EXTERNAL TABLE (\S+) (.+) LOCATION \('(.+?)'", statement):
+            self._database.execute(f"CREATE TABLE {external[1]} {external[2]}")
+            self._insert_files(external[1], external[3])
+        elif on_segment := re.fullmatch(r"COPY (.+) FROM '(.+?)' .* ON SEGMENT", statement):
+            self._insert_files(on_segment[1], on_segment[2].replace("<SEGID>", "*"))
+        else:
+            statement = statement.replace("DROP EXTERNAL", "DROP").replace("udt_name", _TYPE_NAME)
+            self._database.execute(statement)
 
     def fetchall(self):
         return self._database.fetchall()
@@ -56,10 +65,7 @@ class FakeConnection:
             return
         self._received = b""
         yield self
-        rows = [_fields(line) for line in self._received.decode().split("\n")[:-1]]
-        target = re.match(r"COPY (.*) FROM STDIN", statement)[1]
-        self._database.executemany(f"INSERT INTO {target} VALUES ({'?,' * len(rows[0])})", rows)
-        self.rowcount = len(rows)
+        self._insert(re.match(r"COPY (.*) FROM STDIN", statement)[1], self._received)
 
     def write(self, data):
         self._received += data
@@ -71,6 +77,14 @@ class FakeConnection:
         self._database.close()
         self._lock.close()
 
+    def _insert_files(self, target: str, pattern: str):
+        self._insert(target, b"".join(Path(path).read_bytes() for path in glob.glob(pattern)))
+
+    def _insert(self, target: str, lines: bytes):
+        rows = [_fields(line) for line in lines.decode().split("\n")[:-1]]
+        self._database.executemany(f"INSERT INTO {target} VALUES ({'?,' * len(rows[0])})", rows)
+        self.rowcount = len(rows)
+
 
 def _fields(line: str) -> list[str | None]:
     return [

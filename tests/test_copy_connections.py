@@ -10,11 +10,14 @@ import pytest
 from pyspark import TaskContext
 
 from longshore import DatabaseWarehouse, LoadError, LoadTimeoutError, bulk_append
+from longshore.errors import CountMismatchError, without_passwords
 from longshore.files import SharedPath
 from longshore.loading.connections import stage_over_connections
-from longshore.sinks.copy_attempt import ATTEMPT_PROPERTY, without_passwords
+from longshore.sinks.copy_attempt import ATTEMPT_PROPERTY
 from longshore.sinks.copy_connection import copy_to_connections
+from longshore.sinks.copy_files import write_copy_files
 from longshore.sinks.landing import LandingConnection, landed_lines
+from longshore.sinks.segment_files import write_segment_files
 from tests.building import AWKWARD_TEXT, frame_of
 from tests.comparison import rows_of
 from tests.fake_database import FakeConnection
@@ -128,3 +131,20 @@ def test_awkward_text_survives_the_way_into_a_database_and_out(spark, database_f
     rows = frame_of(spark, "s string", *AWKWARD_TEXT, None)
     bulk_append(rows, database, "t")
     assert rows_of(database.read("t")) == rows_of(rows)
+
+
+def test_a_database_pulls_exports_by_either_route_and_notices_a_lost_file(spark, tmp_path):
+    database = DatabaseWarehouse(spark, partial(FakeConnection, str(tmp_path / "db.duckdb")))
+    rows = frame_of(spark, "s string, id int", *zip([*AWKWARD_TEXT, None], range(99)))
+    database.create_table("t", rows.select("id", "s").schema)
+    plain = write_copy_files(rows, str(tmp_path / "plain"))
+    routed = write_segment_files(rows, "id", 3, str(tmp_path / "routed"), "t_<SEGID>.txt")
+    mask = f"{routed.path}/t_<SEGID>.txt"
+    database.commit(
+        database.stage_external(plain, [f"{plain.path}/*.txt"], "t"),
+        database.stage_on_segments(routed, mask, "t"),
+    )
+    Path(routed.path, "t_1.txt").write_text("")
+    with pytest.raises(CountMismatchError):
+        database.stage_on_segments(routed, mask, "t").commit()
+    assert rows_of(database.read("t").select("s", "id")) == rows_of(rows.union(rows))

@@ -46,6 +46,13 @@ def test_like_drop_and_copy_statements():
     )
 
 
+def test_an_external_table_declares_the_format_of_the_exports():
+    assert sql.create_external_sql("x", SCHEMA[:2], ["file://a/*.txt", "file://b/*.txt"]) == (
+        'CREATE EXTERNAL TABLE "public"."x" ("id" BIGINT, "day" DATE) '
+        "LOCATION ('file://a/*.txt', 'file://b/*.txt') FORMAT 'TEXT' (DELIMITER ';' NULL 'NULL')"
+    )
+
+
 @pytest.mark.parametrize(
     "data_type",
     [

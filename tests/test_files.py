@@ -1,7 +1,6 @@
-"""Exports, per-segment files, external tables, external loaders and JDBC."""
+"""Exports, per-segment files, external tables and external loaders."""
 
 import sys
-from datetime import date
 from pathlib import Path
 
 import pytest
@@ -14,7 +13,6 @@ from longshore.loading.quarantine import read_rejects
 from longshore.operators.segments import with_segment
 from longshore.sinks.copy_files import write_copy_files
 from longshore.sinks.exports import current_export, list_exports
-from longshore.sinks.jdbc import JdbcDatabase
 from longshore.sinks.pipe import pipe_to_loader
 from longshore.sinks.segment_files import write_segment_files
 from longshore.sources.copy_files import read_copy_files, read_numbered_lines, read_segment_files
@@ -125,20 +123,3 @@ def test_a_loader_gets_every_line_once_however_often_its_output_is_read(spark, t
 def test_a_loader_that_fails_fails_the_load(spark):
     with pytest.raises(Exception, match="exited with status 3"):
         pipe_to_loader(spark.range(0, 200_000, 1, 1), [sys.executable, "-c", "raise SystemExit(3)"])
-
-
-def test_jdbc_keeps_text_and_dates(spark):
-    texts = [*AWKWARD_TEXT, "x" * 100_000, None]
-    rows = [(n, text, date(1901 + 15 * n, 3, 9)) for n, text in enumerate(texts)]
-    database = JdbcDatabase.from_session(spark)
-    for part in (rows[:5], rows[5:]):
-        database.append(frame_of(spark, "id long, s string, day date", *part), "t")
-    assert rows_of(database.read_split(spark, "t", "id")) == rows
-    assert database.count(spark, "t") == len(rows)
-
-
-def test_jdbc_needs_a_url_and_shows_no_credentials():
-    with pytest.raises(ValueError, match="url"):
-        JdbcDatabase("")
-    # The password is made up for this test.
-    assert "hunter2" not in repr(JdbcDatabase("jdbc:x?password=hunter2", password="hunter2"))
