@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from longshore.errors import CountMismatchError, LoadError
-from longshore.loading.quarantine import reject_table
 from longshore.names import Names, Table, all_present, name_list
 from longshore.operators.merge import latest_per_key, merge_changes
 from longshore.operators.reconcile import REMOVED_COPIES, collapse_copies, missing_rows
@@ -50,7 +49,7 @@ def stage_upsert(
     keyed = all_present(name_list(keys))
     feed = {
         warehouse.resolve(table).with_suffix("_changes"): changes.where(keyed),
-        reject_table(warehouse, table): changes.where(~keyed).withColumn(REASON, F.lit("null_key")),
+        warehouse.reject_table(table): changes.where(~keyed).withColumn(REASON, F.lit("null_key")),
     }
     for name, rows in feed.items():
         warehouse.create_table(name, rows.schema)
@@ -73,18 +72,16 @@ def remove_copies(
         raise LoadError(f"rebuilding {table} would lose its columns {', '.join(uncovered)}")
     if REMOVED_COPIES not in names:
         warehouse.add_columns(table, StructType().add(REMOVED_COPIES, "long"))
-    old_rows = warehouse.read(table).count()
     rebuilt = warehouse.stage_rewrite(table, lambda old: collapse_copies(old, columns, keep_least))
     removed = warehouse.read_staged(rebuilt).agg(F.sum(REMOVED_COPIES)).first()[0] or 0
-    result = _commit_if_whole(rebuilt, old_rows, rebuilt.rows_sent + removed)
-    warehouse.drop_replaced(table)
-    return result
+    return _replace_if_whole(warehouse, rebuilt, removed)
 
 
 def repair_placement(warehouse: ParquetWarehouse, table: Table) -> LoadResult:
     """Move every row of a table stored by segment to the one its key selects; drop the old rows.
 
-    The table gains ``moved_from``, the former segment of each row that this repair moved.
+    The table gains ``moved_from``, the former segment of each row that this repair moved. Only
+    those rows are shuffled.
     """
     layout = warehouse.layout(table)
     if not layout.segments:
@@ -95,17 +92,34 @@ def repair_placement(warehouse: ParquetWarehouse, table: Table) -> LoadResult:
     def reroute(old: DataFrame) -> DataFrame:
         noted = old.withColumn(MOVED_FROM, F.col(SEGMENT_ID))
         routed = with_segment(noted, layout.distributed_by, layout.segments, layout.null_segment)
-        return routed.withColumn(MOVED_FROM, F.nullif(F.col(MOVED_FROM), F.col(SEGMENT_ID)))
+        stays = F.col(MOVED_FROM) == F.col(SEGMENT_ID)
+        staying = routed.where(stays).withColumn(MOVED_FROM, F.lit(None).cast("int"))
+        return staying.union(routed.where(~stays).hint("rebalance", SEGMENT_ID))
 
-    old_rows = warehouse.read(table).count()
-    repaired = warehouse.stage_rewrite(table, reroute, routed=True)
-    result = _commit_if_whole(repaired, old_rows, repaired.rows_sent)
-    warehouse.drop_replaced(table)
-    return result
+    return _replace_if_whole(warehouse, warehouse.stage_rewrite(table, reroute, routed=True))
+
+
+def compact_loads(warehouse: ParquetWarehouse, table: Table, small_rows: int) -> LoadResult:
+    """Fold a table's loads of fewer than ``small_rows`` rows into one, and drop their old files.
+
+    A stream adds a partition of small files with every batch, and each one slows down every read.
+    Large loads are not touched, the folded ones keep their ids, and writers need not pause.
+    """
+    small = [load for load in warehouse.live_loads(table) if load.rows_loaded < small_rows]
+    if len(small) < 2:
+        return LoadResult()
+    folded = warehouse.stage_rewrite(table, lambda old: old.hint("rebalance"), loads=small)
+    return _replace_if_whole(warehouse, folded)
 
 
-def _commit_if_whole(rewrite: ParquetLoad, old_rows: int, accounted_rows: int) -> LoadResult:
-    if accounted_rows != old_rows:
+def _replace_if_whole(
+    warehouse: ParquetWarehouse, rewrite: ParquetLoad, removed_rows: int = 0
+) -> LoadResult:
+    """Commit a rewrite only if it accounts for every row that it replaces, then drop those."""
+    old_rows = sum(load.rows_loaded for load in rewrite.replaces)
+    if rewrite.rows_sent + removed_rows != old_rows:
         rewrite.abort()
-        raise CountMismatchError(str(rewrite.table), old_rows, accounted_rows)
-    return rewrite.commit()
+        raise CountMismatchError(str(rewrite.table), old_rows, rewrite.rows_sent + removed_rows)
+    result = rewrite.commit()
+    warehouse.drop_replaced(rewrite.table)
+    return result

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from longshore.frames import cached
 from longshore.layout import Layout
-from longshore.names import Table, TableName
+from longshore.names import Table
 from longshore.operators.screening import Screened
 from longshore.results import LoadResult
 from longshore.warehouses.base import Warehouse
@@ -23,14 +20,9 @@ class ScreenedResult(NamedTuple):
     rejected: LoadResult
 
 
-def reject_table(warehouse: Warehouse, table: Table) -> TableName:
-    """Where the rows go that a table cannot take: ``<table>_rejects``."""
-    return warehouse.resolve(table).with_suffix("_rejects")
-
-
 def read_rejects(warehouse: Warehouse, table: Table) -> DataFrame:
     """The committed rejects of a table."""
-    return warehouse.read(reject_table(warehouse, table))
+    return warehouse.read(warehouse.reject_table(table))
 
 
 def create_screened_tables(
@@ -38,16 +30,7 @@ def create_screened_tables(
 ) -> None:
     """Create the table and its reject table from the rows' schemas, where they are absent."""
     warehouse.create_table(table, screened.accepted.schema, layout)
-    warehouse.create_table(reject_table(warehouse, table), screened.rejected.schema)
-
-
-@contextmanager
-def screened_frames(
-    screened: Screened, warehouse: Warehouse, table: Table
-) -> Iterator[dict[Table, DataFrame]]:
-    """The rows for the table and for its reject table, which share one pass over their input."""
-    with cached(screened.rows):
-        yield {table: screened.accepted, reject_table(warehouse, table): screened.rejected}
+    warehouse.create_table(warehouse.reject_table(table), screened.rejected.schema)
 
 
 def load_screened(
@@ -55,5 +38,5 @@ def load_screened(
 ) -> ScreenedResult:
     """Stage the accepted rows for the table and the others for its reject table; commit both."""
     create_screened_tables(screened, warehouse, table)
-    with screened_frames(screened, warehouse, table) as frames:
-        return ScreenedResult(*warehouse.load_together(frames, load_id).values())
+    results = warehouse.load_together({table: screened}, load_id)
+    return ScreenedResult(results[warehouse.resolve(table)], results[warehouse.reject_table(table)])

@@ -101,24 +101,33 @@ def check_failover(routed: DataFrame, hosts: DataFrame, segments: int) -> DataFr
     )
 
 
-def preflight_segment_files(
-    lines: DataFrame, mask: str, key_field: int, segments: int, null_segment: int
+def route_delivered_lines(
+    lines: DataFrame, key_field: int, segments: int, null_segment: int
 ) -> DataFrame:
-    """Per ``file_name``, whether every ``line_text`` belongs on the segment that the name gives.
+    """Add the ``segment_id`` that each ``line_text`` belongs on, or null if it has no readable key.
 
-    The key is the integer in field number ``key_field``, from 0, hashed as written. ``verdict`` is
-    the first that applies of bad_name, misplaced, unreadable and ready.
+    The key is the integer in field number ``key_field``, from 0, hashed as written.
     """
     text = F.col("_text")
-    keyed = lines.select(
-        "file_name", F.get(copy_text.split_fields(F.col("line_text")), key_field).alias("_text")
-    ).withColumn("_key", F.when(matches(text, r"-?\d+"), text))
+    keyed = lines.withColumn("_text", F.get(copy_text.split_fields(F.col("line_text")), key_field))
+    keyed = keyed.withColumn("_key", F.when(matches(text, r"-?\d+"), text))
     segment = F.coalesce(
         F.pmod(key_hash(keyed, ["_key"]), F.lit(segments)),
         F.when(text == copy_text.NULL_MARKER, null_segment),
     )
+    return keyed.withColumn(SEGMENT_ID, segment).drop("_text", "_key")
+
+
+def preflight_segment_files(
+    lines: DataFrame, mask: str, key_field: int, segments: int, null_segment: int
+) -> DataFrame:
+    """Per ``file_name``, whether every ``line_text`` belongs on the segment that the name gives.
+
+    ``verdict`` is the first that applies of bad_name, misplaced, unreadable and ready.
+    """
     per_segment = (
-        keyed.groupBy("file_name", segment.alias(SEGMENT_ID))
+        route_delivered_lines(lines, key_field, segments, null_segment)
+        .groupBy("file_name", SEGMENT_ID)
         .count()
         .withColumn("file_segment", segment_in_name(F.col("file_name"), mask))
     )

@@ -2,60 +2,89 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from longshore.frames import materialize
+from longshore.names import column
+from longshore.operators.skew import lookup_join
+
 REMOVED_COPIES = "removed_copies"
 
+_FROM_SOURCE = "_from_source"
+
 
 def reconcile(source: DataFrame, target: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """One row for each key on which the two tables disagree.
 
     ``finding`` is the first that applies of missing, extra, changed, surplus and short, and
     ``changed_columns`` lists the columns in which any target row differs from the source. Source
-    rows that share a key must be copies, and no key may be null.
+    rows that share a key must be copies. One aggregate over both tables takes the place of a join,
+    so a key's rows, however many, are folded before the shuffle and never paired.
     """
-    both = _per_key(source, key, columns, "source").join(
-        _per_key(target, key, columns, "target"), key, "full"
-    )
-    differing = (F.when(F.col(f"source_{c}") != F.col(f"target_{c}"), c) for c in columns)
-    compared = both.select(
-        key,
-        F.coalesce("_source_rows", F.lit(0)).alias("source_rows"),
-        F.coalesce("_target_rows", F.lit(0)).alias("target_rows"),
-        F.concat_ws(",", *differing).alias("changed_columns"),
-    )
-    source_rows, target_rows = F.col("source_rows"), F.col("target_rows")
+    source_rows, target_rows = F.count_if(_FROM_SOURCE), F.count_if(~F.col(_FROM_SOURCE))
+
+    def if_changed(name: str) -> Column:
+        value = column(name)
+        varies = (F.min(value) != F.max(value)) | (F.min(value.isNull()) != F.max(value.isNull()))
+        return F.when((source_rows > 0) & varies, name)
+
+    changed_columns = F.concat_ws(",", *map(if_changed, columns))
     finding = (
         F.when(target_rows == 0, "missing")
         .when(source_rows == 0, "extra")
-        .when(F.col("changed_columns") != "", "changed")
+        .when(changed_columns != "", "changed")
         .when(target_rows > source_rows, "surplus")
         .when(target_rows < source_rows, "short")
     )
-    findings = compared.select(key, finding.alias("finding"), *compared.columns[1:])
-    return findings.where(F.col("finding").isNotNull())
+    return (
+        _both_sides(source, target, [key, *columns])
+        .groupBy(column(key))
+        .agg(
+            finding.alias("finding"),
+            source_rows.alias("source_rows"),
+            target_rows.alias("target_rows"),
+            changed_columns.alias("changed_columns"),
+        )
+        .where(F.col("finding").isNotNull())
+    )
 
 
-def _per_key(rows: DataFrame, key: str, columns: Sequence[str], side: str) -> DataFrame:
-    """Fold a key's rows, however many, into their count and the span of each column.
+def compare_checksums(
+    source: DataFrame, target: DataFrame, by: str, columns: Sequence[str]
+) -> DataFrame:
+    """Per value of ``by``, both tables' row counts and whether they hold the same bag of rows.
 
-    Every row equals one given value exactly if both ends of the span do. The values are wrapped in
-    structs so that null takes part, as the least of them.
+    Each side's 64-bit row hashes are summed, so only a few numbers per group are shuffled. That
+    makes it cheap enough to run after every load, leaving ``reconcile`` the groups that differ.
     """
-    spans = (
-        F.array(F.min(F.struct(name)), F.max(F.struct(name))).alias(f"{side}_{name}")
-        for name in columns
+    values = list(map(column, columns))
+    # The hash passes over nulls, so it is told where they are.
+    row_hash = F.xxhash64(*values, *(value.isNull() for value in values)).cast("decimal(20,0)")
+    balance = F.sum(F.when(F.col(_FROM_SOURCE), row_hash).otherwise(-row_hash))
+    return (
+        _both_sides(source, target, dict.fromkeys([by, *columns]))
+        .groupBy(column(by))
+        .agg(
+            F.count_if(_FROM_SOURCE).alias("source_rows"),
+            F.count_if(~F.col(_FROM_SOURCE)).alias("target_rows"),
+            (balance == 0).alias("agrees"),
+        )
     )
-    return rows.groupBy(key).agg(F.count("*").alias(f"_{side}_rows"), *spans)
 
 
 def missing_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One source row for each key that the target lacks. Both sides drop copies before joining."""
-    keys = list(keys)
-    return source.dropDuplicates(keys).join(target.select(*keys).distinct(), keys, "anti")
+    """One source row for each key that the target lacks, null being a key like any other.
+
+    Only the keys are compared. While few are missing, no other source row is shuffled.
+    """
+    key = F.struct(*map(column, keys)).alias("_key")
+    per_key = _both_sides(source, target, keys).groupBy(*map(column, keys))
+    absent = per_key.agg(F.bool_and(_FROM_SOURCE).alias("_absent")).where("_absent").select(key)
+    found = lookup_join(source.select("*", key), materialize(absent), ["_key"], "semi")
+    return found.drop("_key").dropDuplicates(list(keys))
 
 
 def collapse_copies(rows: DataFrame, columns: Sequence[str], keep_least: str) -> DataFrame:
@@ -66,3 +95,9 @@ def collapse_copies(rows: DataFrame, columns: Sequence[str], keep_least: str) ->
     return rows.groupBy(*columns).agg(
         F.min(keep_least).alias(keep_least), (F.count("*") - 1).alias(REMOVED_COPIES)
     )
+
+
+def _both_sides(source: DataFrame, target: DataFrame, names: Iterable[str]) -> DataFrame:
+    columns = list(map(column, names))
+    tagged = source.select(*columns, F.lit(True).alias(_FROM_SOURCE))
+    return tagged.union(target.select(*columns, F.lit(False)))

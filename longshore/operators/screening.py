@@ -9,13 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REASON = "reason"
-
-_REJECT = "_reject"
+REJECT = "_reject"
 
 
 @dataclass(frozen=True)
 class Screened:
-    """Good and bad rows in one frame, so that they are parsed and checked only once."""
+    """Good and bad rows in one frame, so that they are parsed and checked only once.
+
+    ``rows`` has the columns to load and the struct ``_reject``, which is null in the good ones.
+    """
 
     rows: DataFrame
 
@@ -30,14 +32,14 @@ class Screened:
         """Rows with a null ``reason`` give the ``load`` columns; the others their ``evidence``."""
         reject = F.struct(*evidence, F.col("_reason").alias(REASON))
         marked = frame.withColumn("_reason", reason)
-        return cls(marked.select(*load, F.when(F.isnotnull("_reason"), reject).alias(_REJECT)))
+        return cls(marked.select(*load, F.when(F.isnotnull("_reason"), reject).alias(REJECT)))
 
     @property
     def accepted(self) -> DataFrame:
         """The rows to load."""
-        return self.rows.where(f"{_REJECT} IS NULL").drop(_REJECT)
+        return self.rows.where(f"{REJECT} IS NULL").drop(REJECT)
 
     @property
     def rejected(self) -> DataFrame:
         """The evidence and the ``reason`` of all other rows."""
-        return self.rows.where(f"{_REJECT} IS NOT NULL").selectExpr(f"{_REJECT}.*")
+        return self.rows.where(f"{REJECT} IS NOT NULL").selectExpr(f"{REJECT}.*")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from longshore.errors import LoadError, LoadTimeoutError, NotStagedError
 from longshore.files import work_folder
 from longshore.frames import report_frame
+from longshore.functions.copy_text import DELIMITER, LINE_END
 from longshore.loading.backfill import stage_extracts
 from longshore.loading.connections import stage_over_connections
 from longshore.plans.common import (
@@ -42,31 +43,30 @@ class PlannedFailure(LoadError):
 
 
 class BreakingConnection(LandingConnection):
-    """Breaks off halfway through its first write, on the first attempt at one partition."""
+    """On a first attempt, breaks off halfway through the write that carries the given row."""
 
-    def __init__(self, partition: int, folder_uri: str):
+    def __init__(self, row_id: int, folder_uri: str):
         super().__init__(folder_uri)
-        task = TaskContext.get()
-        first_attempt = task.getLocalProperty(ATTEMPT_PROPERTY) == "1"
-        self._breaks = first_attempt and task.partitionId() == partition
+        self._row_id = row_id
+        self._first_attempt = TaskContext.get().getLocalProperty(ATTEMPT_PROPERTY) == "1"
 
     def write(self, data: memoryview) -> None:
-        if self._breaks:
+        if self._first_attempt and _carries(data, self._row_id):
             super().write(data[: len(data) // 2])
             raise PlannedFailure("the connection broke off")
         super().write(data)
 
 
 class HangingConnection(LandingConnection):
-    """Takes nothing until it is cancelled, on every attempt at one partition."""
+    """On every attempt, hangs at the write that carries the given row, until it is cancelled."""
 
-    def __init__(self, partition: int, folder_uri: str):
+    def __init__(self, row_id: int, folder_uri: str):
         super().__init__(folder_uri)
-        self._hangs = TaskContext.get().partitionId() == partition
+        self._row_id = row_id
         self._cancelled = threading.Event()
 
     def write(self, data: memoryview) -> None:
-        if self._hangs:
+        if _carries(data, self._row_id):
             self._cancelled.wait()
             raise PlannedFailure("the statement was cancelled")
         super().write(data)
@@ -147,7 +147,7 @@ def retry_safe_load(spark: SparkSession, data_dir: str) -> DataFrame:
     postings = read_table(spark, data_dir, "postings")
     rows = _in_several_partitions(postings.select("posting_id", "account_id", "amount", "memo"))
     warehouse = warehouse_for("postings", rows)
-    receiver = partial(BreakingConnection, _a_non_empty_partition(rows))
+    receiver = partial(BreakingConnection, _first_posting_id(postings))
     stage_over_connections(rows, warehouse, "postings", receiver=receiver).commit()
     return warehouse.read("postings")
 
@@ -155,18 +155,19 @@ def retry_safe_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_deadline_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a healthy load, then one whose receiver hangs: it times out and adds no row at all."""
     postings = read_table(spark, data_dir, "postings")
-    healthy, stalled = map(_in_several_partitions, split_at_extract(postings, first_new=5))
+    healthy, stalled = split_at_extract(postings, first_new=5)
     warehouse = warehouse_for("postings", postings)
 
     def attempt(name: str, rows: DataFrame, **transport: object) -> tuple:
         try:
-            result = stage_over_connections(rows, warehouse, "postings", **transport).commit()
+            parts = _in_several_partitions(rows)
+            result = stage_over_connections(parts, warehouse, "postings", **transport).commit()
             outcome = "committed" if result.rows_loaded else "empty"
         except LoadTimeoutError:
             outcome = "timed_out"
         return name, outcome, rows.count(), warehouse.read("postings").count()
 
-    hanging = partial(HangingConnection, _a_non_empty_partition(stalled))
+    hanging = partial(HangingConnection, _first_posting_id(stalled))
     report = [
         attempt("healthy", healthy),
         attempt("stalled", stalled, timeout=_SHORT_TIMEOUT, receiver=hanging),
@@ -232,5 +233,10 @@ def _in_several_partitions(rows: DataFrame) -> DataFrame:
     return rows.repartition(_LEAST_PARTITIONS, "posting_id")
 
 
-def _a_non_empty_partition(rows: DataFrame) -> int | None:
-    return rows.select(F.spark_partition_id().alias("number")).agg(F.min("number")).first()[0]
+def _first_posting_id(postings: DataFrame) -> int | None:
+    """A fault is tied to a row, since partitions are cut anew when the cluster's size changes."""
+    return postings.agg(F.min("posting_id")).first()[0]
+
+
+def _carries(lines: memoryview, row_id: int) -> bool:
+    return f"{LINE_END}{row_id}{DELIMITER}".encode() in LINE_END.encode() + lines

@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from longshore.frames import materialize
 from longshore.layout import Layout
 from longshore.loading import maintenance
+from longshore.loading.backfill import stage_extracts
 from longshore.operators.offsets import skipped_records
 from longshore.operators.placement import segment_traffic
-from longshore.operators.reconcile import reconcile
+from longshore.operators.reconcile import compare_checksums, reconcile
 from longshore.operators.segments import SEGMENT_ID
 from longshore.plans.common import STORED_SEGMENTS, warehouse_for, warehouse_with
 from longshore.records import POSITION
 from longshore.sources.tables import read_table
 
 EXPANDED_SEGMENTS = 36
+SMALL_LOAD_ROWS = 10_000_000
 
 _POSTING_VALUES = ["account_id", "branch", "posted_at", "amount", "memo"]
 _POSTING = ["posting_id", *_POSTING_VALUES]
@@ -29,6 +32,25 @@ def source_target_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(source, target, "posting_id", _POSTING_VALUES)
 
 
+def daily_checksum_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, whether the stored postings equal the source's, found without moving any row."""
+    source, target = (
+        read_table(spark, data_dir, name).withColumn("posted_on", F.col("posted_at").cast("date"))
+        for name in ("postings", "stored_postings")
+    )
+    return compare_checksums(source, target, "posted_on", _POSTING)
+
+
+def small_load_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the postings extract by extract, fold the small loads into one, and return the table."""
+    postings = read_table(spark, data_dir, "postings")
+    warehouse = warehouse_for("postings", postings)
+    for load in stage_extracts(postings, warehouse, "postings", "extract_no"):
+        load.commit()
+    maintenance.compact_loads(warehouse, "postings", SMALL_LOAD_ROWS)
+    return warehouse.read("postings")
+
+
 def missing_rows_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the postings that the stored table lacks. The second run finds nothing to do."""
 
@@ -73,7 +95,8 @@ def misplaced_rows_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_table(spark, data_dir, "stored_postings")
     layout = Layout("account_id", segments=STORED_SEGMENTS)
     warehouse = warehouse_for("postings", stored.drop("stored_segment"), layout)
-    warehouse.append(stored.withColumnRenamed("stored_segment", SEGMENT_ID), "postings", routed=True)
+    as_stored = stored.withColumnRenamed("stored_segment", SEGMENT_ID).hint("rebalance", SEGMENT_ID)
+    warehouse.append(as_stored, "postings", routed=True)
     maintenance.repair_placement(warehouse, "postings")
     placed = warehouse.read_placed("postings")
     return placed.select("posting_id", "account_id", "load_id", SEGMENT_ID, maintenance.MOVED_FROM)
@@ -91,7 +114,7 @@ def skipped_batch_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the records that the loader passed over for good. The second run adds nothing."""
     records = read_table(spark, data_dir, "topic_records").select(*POSITION, "msg_key", "msg_value")
     commits = read_table(spark, data_dir, "offset_commits")
-    skipped = skipped_records(records, commits, "warehouse_loader")
+    skipped = materialize(skipped_records(records, commits, "warehouse_loader"))
     warehouse = warehouse_for("recovered", skipped)
     for _ in range(2):
         maintenance.backfill_missing(skipped, warehouse, "recovered", POSITION)

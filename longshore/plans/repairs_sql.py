@@ -26,6 +26,20 @@ FROM source FULL JOIN target USING (posting_id) LEFT JOIN changes USING (posting
 WHERE finding IS NOT NULL
 """
 
+DAILY_CHECKSUM_AUDIT = f"""
+WITH versions AS (
+    SELECT posted_at, count(*) FILTER (in_source) AS s, count(*) FILTER (NOT in_source) AS t
+    FROM (SELECT {_POSTING}, true AS in_source FROM postings
+          UNION ALL SELECT {_POSTING}, false FROM stored_postings)
+    GROUP BY {_POSTING}
+)
+SELECT posted_at::DATE AS posted_on, sum(s)::BIGINT AS source_rows, sum(t)::BIGINT AS target_rows,
+       bool_and(s = t) AS agrees
+FROM versions GROUP BY 1
+"""
+
+SMALL_LOAD_COMPACTION = "SELECT * FROM postings"
+
 MISSING_ROWS_BACKFILL = f"""
 SELECT {_POSTING}, false AS backfilled FROM stored_postings
 UNION ALL

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from longshore.frames import materialize
 from longshore.operators import placement
+from longshore.operators.copy_lines import LINE
 from longshore.operators.segments import (
     SEGMENT_ID,
     key_hash,
@@ -16,17 +18,23 @@ from longshore.operators.segments import (
     with_segment,
 )
 from longshore.plans.common import (
+    DELIVERED_POSTING,
     NULL_SEGMENT,
     PLANNED_SEGMENTS,
     STORED_SEGMENTS,
     amount_total,
     row_count,
+    warehouse_with,
 )
 from longshore.records import POSITION
+from longshore.sinks.segment_files import export_routed_lines
+from longshore.sources.copy_files import read_segment_files
 from longshore.sources.tables import read_table
 
 WRITERS = 16
 
+_KEY_FIELD = DELIVERED_POSTING.names.index("account_id")
+
 
 def segment_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's key hash and the segment that it selects."""
@@ -103,12 +111,34 @@ def segment_file_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
     return placement.preflight_segment_files(
         read_table(spark, data_dir, "copy_lines"),
         mask="_seg<SEGID>.txt",
-        key_field=1,
+        key_field=_KEY_FIELD,
         segments=STORED_SEGMENTS,
         null_segment=NULL_SEGMENT,
     )
 
 
+def segment_file_reroute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort all delivered lines into one sound file per segment, wherever they were delivered.
+
+    Lines without a readable key go to a reject table. Returns every line with its new file's
+    segment, which is null for the rejected ones.
+    """
+    delivered = read_table(spark, data_dir, "copy_lines")
+    routed = placement.route_delivered_lines(delivered, _KEY_FIELD, STORED_SEGMENTS, NULL_SEGMENT)
+    routed = materialize(routed.withColumnRenamed("line_text", LINE))
+    keyless, mask = F.col(SEGMENT_ID).isNull(), "postings_seg<SEGID>.txt"
+    warehouse = warehouse_with("postings_rejects", routed.where(keyless))
+    export = export_routed_lines(
+        routed.where(~keyless).select(SEGMENT_ID, LINE),
+        DELIVERED_POSTING.names,
+        STORED_SEGMENTS,
+        f"{warehouse.root}/rerouted",
+        mask,
+    )
+    rejected = warehouse.read("postings_rejects").select(SEGMENT_ID, LINE)
+    return read_segment_files(spark, export.path, mask).union(rejected)
+
+
 def segment_failover_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per segment, the host that now serves it and the postings that a load would send there."""
     postings = read_table(spark, data_dir, "postings")

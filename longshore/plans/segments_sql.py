@@ -74,21 +74,25 @@ SELECT load_id, count(account_id) AS keyed_rows,
 FROM routed GROUP BY load_id
 """
 
-SEGMENT_FILE_PREFLIGHT = rf"""
-WITH keyed AS (
-    SELECT file_name,
+_KEYED_LINES = rf"""(
+    SELECT file_name, line_text,
            try_cast(regexp_extract(file_name, '_seg(\d{{1,4}})\.txt$', 1) AS INTEGER) AS file_segment,
            regexp_extract(line_text, '(?s)^(?:[^;\\]|\\.)*;(-?\d+|NULL)(?:;|$)', 1) AS key,
            CASE key WHEN '' THEN NULL WHEN 'NULL' THEN 0 ELSE {segment("key", 24)} END AS wanted
     FROM copy_lines
-)
-SELECT file_name, file_segment, count(*) AS line_count, count(*) - count(wanted) AS unreadable_lines,
+)"""
+
+SEGMENT_FILE_REROUTE = f"SELECT wanted AS segment_id, line_text AS line FROM {_KEYED_LINES}"
+
+SEGMENT_FILE_PREFLIGHT = f"""
+SELECT file_name, file_segment, count(*) AS line_count,
+       count(*) - count(wanted) AS unreadable_lines,
        count(wanted) FILTER (wanted IS DISTINCT FROM file_segment) AS misplaced_lines,
        CASE WHEN file_segment IS NULL OR file_segment > 23 THEN 'bad_name'
             WHEN misplaced_lines > 0 THEN 'misplaced'
             WHEN unreadable_lines > 0 THEN 'unreadable'
             ELSE 'ready' END AS verdict
-FROM keyed GROUP BY file_name, file_segment
+FROM {_KEYED_LINES} GROUP BY file_name, file_segment
 """
 
 SEGMENT_FAILOVER_CHECK = f"""

@@ -58,7 +58,7 @@ def stream_topic_fanout_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load payments and refunds into a table each, publishing both in one commit per batch."""
     warehouse, schemas = new_warehouse(spark), {"payments": _PAYMENT, "refunds": _REFUND}
     source = stream_table(spark, data_dir, "topic_records")
-    json_ingest.ingest_per_topic(source, schemas, warehouse, "rejects", _drain(warehouse))
+    json_ingest.ingest_per_topic(source, schemas, warehouse, _drain(warehouse))
     return labelled(dict(zip(schemas, warehouse.snapshot(*schemas))))
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import shutil
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -37,11 +37,18 @@ def write_segment_files(
     A file's name is ``mask`` with the segment's number for ``<SEGID>``. Segments without rows get
     an empty file, since a segment that finds no file fails the whole COPY.
     """
-    root = SharedPath(frame.sparkSession, folder)
+    lines = route_lines(frame, keys, segments, null_segment, converters)
+    return export_routed_lines(lines, frame.columns, segments, folder, mask)
+
+
+def export_routed_lines(
+    lines: DataFrame, columns: Sequence[str], segments: int, folder: str, mask: str
+) -> Export:
+    """Like ``write_segment_files``, for rows of ``segment_id`` and a ``line`` of those columns."""
+    root = SharedPath(lines.sparkSession, folder)
     with new_draft(root) as draft:
-        lines = route_lines(frame, keys, segments, null_segment, converters)
         rows = fill_segment_files(lines, segments, draft, mask)
-        return Export(publish_export(draft, root), rows, frame.columns)
+        return Export(publish_export(draft, root), rows, columns)
 
 
 def route_lines(

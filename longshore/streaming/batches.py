@@ -8,7 +8,7 @@ table takes a load id only once.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from longshore.files import SharedPath
-from longshore.names import Table
-from longshore.warehouses.base import Warehouse
+from longshore.warehouses.base import Deliveries, Warehouse
 
 
 @dataclass(frozen=True)
@@ -80,8 +79,8 @@ def run_batches(
     return query
 
 
-def commit_batch(batch: Batch, warehouse: Warehouse, frames: Mapping[Table, DataFrame]) -> None:
+def commit_batch(batch: Batch, warehouse: Warehouse, rows: Deliveries) -> None:
     """Stage the batch's rows for each table and commit them as one, noting its record count."""
-    with warehouse.staged(frames, batch.load_id) as loads:
+    with warehouse.staged(rows, batch.load_id) as loads:
         record_count = sum(load.rows_sent for load in loads)
         warehouse.commit(*loads, notes={"batch_no": batch.number, "record_count": record_count})

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Mapping
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +13,7 @@ from longshore.frames import cached
 from longshore.functions.value_parsing import parse_utc_second
 from longshore.layout import Layout, Range
 from longshore.loading.json_tables import Infer, NewKeys, fit_table
-from longshore.loading.quarantine import create_screened_tables, screened_frames
+from longshore.loading.quarantine import create_screened_tables
 from longshore.names import Names, Table, TableName
 from longshore.operators.json_rows import json_field, screen_json
 from longshore.operators.json_schema import infer_schema
@@ -62,18 +60,13 @@ def ingest_inferred_json(
         with cached(batch.rows) as records:
             screened = screen_json(records, fit_table(warehouse, table, infer(records), new_keys))
             create_screened_tables(screened, warehouse, table)
-            with screened_frames(screened, warehouse, table) as frames:
-                commit_batch(batch, warehouse, frames)
+            commit_batch(batch, warehouse, {table: screened})
 
     return run_batches(subscribe(source, topics), load, schedule)
 
 
 def ingest_per_topic(
-    source: DataFrame,
-    schemas: Mapping[str, StructType],
-    warehouse: Warehouse,
-    rejects: Table,
-    schedule: Schedule,
+    source: DataFrame, schemas: Mapping[str, StructType], warehouse: Warehouse, schedule: Schedule
 ) -> StreamingQuery:
     """Load each topic into the table of its name, all tables of a batch in one commit, in order."""
 
@@ -83,19 +76,12 @@ def ingest_per_topic(
             for topic, schema in schemas.items()
         }
 
-    def frames(topics: dict[TableName, Screened]) -> dict[Table, DataFrame]:
-        rejected = functools.reduce(DataFrame.union, (each.rejected for each in topics.values()))
-        return {**{table: each.accepted for table, each in topics.items()}, rejects: rejected}
-
     def load(batch: Batch) -> None:
-        with ExitStack() as caches:
-            topics = screen(caches.enter_context(cached(batch.rows)))
-            for screened in topics.values():
-                caches.enter_context(cached(screened.rows))
-            commit_batch(batch, warehouse, frames(topics))
-
-    for table, rows in frames(screen(source)).items():
-        warehouse.create_table(table, rows.schema)
+        with cached(batch.rows) as records:
+            commit_batch(batch, warehouse, screen(records))
+
+    for table, screened in screen(source).items():
+        create_screened_tables(screened, warehouse, table)
     return run_batches(subscribe(source, schemas.keys()), load, schedule)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from longshore.frames import cached, materialize
 from longshore.layout import Layout
-from longshore.loading.quarantine import create_screened_tables, screened_frames
+from longshore.loading.quarantine import create_screened_tables
 from longshore.names import Names, Table
 from longshore.operators.copy_lines import screen_lines
 from longshore.operators.offsets import offset_ranges, resume_offsets
@@ -41,8 +41,7 @@ def ingest_screened(
     create_screened_tables(screened, warehouse, table, layout)
 
     def load(batch: Batch) -> None:
-        with screened_frames(Screened(batch.rows), warehouse, table) as frames:
-            commit_batch(batch, warehouse, frames)
+        commit_batch(batch, warehouse, {table: Screened(batch.rows)})
 
     return run_batches(screened.rows, load, schedule)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -12,12 +13,17 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from longshore.frames import cached
 from longshore.layout import Layout
 from longshore.names import DEFAULT_NAMESPACE, Table, TableName
+from longshore.operators.screening import Screened
 from longshore.results import LoadResult
 
 STAGING_PREFIX = "longshore_staging_"
 
+# What one commit is to add to each table. Screened rows also fill the table's reject table.
+Deliveries = Mapping[Table, DataFrame | Screened]
+
 
 @dataclass(eq=False)
 class StagedLoad:
@@ -58,6 +64,10 @@ class Warehouse(ABC):
         """The table's name with its namespace."""
         return TableName.of(table, self.namespace)
 
+    def reject_table(self, table: Table) -> TableName:
+        """Where the rows go that a table cannot take: ``<table>_rejects``."""
+        return self.resolve(table).with_suffix("_rejects")
+
     @abstractmethod
     def table_exists(self, table: Table) -> bool:
         """Whether the table exists."""
@@ -129,18 +139,25 @@ class Warehouse(ABC):
         self.drop_table(load.staging)
 
     @contextmanager
-    def staged(
-        self, frames: Mapping[Table, DataFrame], load_id: str | None = None
-    ) -> Iterator[list[StagedLoad]]:
-        """Stage one frame per table for the length of a block, and abort them all on an error.
+    def staged(self, rows: Deliveries, load_id: str | None = None) -> Iterator[list[StagedLoad]]:
+        """Stage each table's rows for the length of a block, and abort them all on an error.
 
         Tables that have taken ``load_id`` already are left out.
         """
+
+        def is_new(*tables: Table) -> bool:
+            return not (load_id and any(self.is_committed(table, load_id) for table in tables))
+
         loads: list[StagedLoad] = []
         try:
-            for table, frame in frames.items():
-                if not (load_id and self.is_committed(table, load_id)):
-                    loads.append(self.stage(frame, table, load_id))
+            for table, delivery in rows.items():
+                if not isinstance(delivery, Screened):
+                    if is_new(table):
+                        loads.append(self.stage(delivery, table, load_id))
+                elif is_new(table, self.reject_table(table)):
+                    with self._stage_accepted(delivery, table, load_id) as (accepted, rejected):
+                        loads.append(accepted)
+                        loads.append(self.stage(rejected, self.reject_table(table), load_id))
             yield loads
         except Exception:
             for load in loads:
@@ -148,15 +165,12 @@ class Warehouse(ABC):
             raise
 
     def load_together(
-        self,
-        frames: Mapping[Table, DataFrame],
-        load_id: str | None = None,
-        notes: Mapping | None = None,
-    ) -> dict[Table, LoadResult]:
-        """Stage one frame per table and commit them as one. A repeated load reports zeros."""
-        with self.staged(frames, load_id) as loads:
-            results = dict(zip((load.table for load in loads), self.commit(*loads, notes=notes)))
-        return {table: results.get(self.resolve(table), LoadResult()) for table in frames}
+        self, rows: Deliveries, load_id: str | None = None, notes: Mapping | None = None
+    ) -> Mapping[TableName, LoadResult]:
+        """Stage each table's rows and commit them as one. A repeated load reports zeros."""
+        with self.staged(rows, load_id) as loads:
+            results = self.commit(*loads, notes=notes)
+        return defaultdict(LoadResult, zip((load.table for load in loads), results))
 
     def load(
         self,
@@ -166,7 +180,15 @@ class Warehouse(ABC):
         notes: Mapping | None = None,
     ) -> LoadResult:
         """Stage a frame and commit it."""
-        return self.load_together({table: frame}, load_id, notes)[table]
+        return self.load_together({table: frame}, load_id, notes)[self.resolve(table)]
+
+    @contextmanager
+    def _stage_accepted(
+        self, screened: Screened, table: Table, load_id: str | None
+    ) -> Iterator[tuple[StagedLoad, DataFrame]]:
+        """Stage the good rows, and offer the bad ones without a second pass over the input."""
+        with cached(screened.rows):
+            yield self.stage(screened.accepted, table, load_id), screened.rejected
 
 
 def bulk_append(

@@ -89,6 +89,10 @@ class CatalogTable:
         target = f"{self.name} PARTITION ({partition})"
         rows.sparkSession.sql(f"INSERT INTO {target} SELECT * FROM {{rows}}", rows=rows)
 
+    def insert_each(self, rows: DataFrame) -> None:
+        """Write rows that have all stored columns, each to the load that it names."""
+        rows.sparkSession.sql(f"INSERT INTO {self.name} BY NAME SELECT * FROM {{rows}}", rows=rows)
+
     def register_load(self, token: str, places: Iterable[Mapping[str, object]]) -> None:
         """Declare the partitions of a load whose files lie in the table's folder already."""
         partitions = " ".join(_partition_sql({LOAD: token, **place}) for place in places)

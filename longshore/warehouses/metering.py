@@ -29,16 +29,18 @@ class WriteMeter:
     retries and lost executors count nothing twice.
     """
 
-    def __init__(self, frame: DataFrame):
+    def __init__(self, frame: DataFrame, where: str = "true"):
+        """Only the rows that meet the SQL condition ``where`` count as sent."""
         self._observation = Observation()
+        sender = f"if({where}, _task, -1)"
         self.rows = (
             frame.selectExpr(
                 "*", "spark_partition_id() AS _task", f"if({_FIRST_ROW}, {_CLOCK}, NULL) AS _start"
             )
             .observe(
                 self._observation,
-                F.expr("count(*) AS rows"),
-                F.expr(f"approx_top_k(_task, {_TRACKED_TASKS}, {_TRACKED_TASKS}) AS task_rows"),
+                F.expr(f"count(if({where}, 1, NULL)) AS rows"),
+                F.expr(f"approx_top_k({sender}, {_TRACKED_TASKS}, {_TRACKED_TASKS}) AS task_rows"),
                 F.expr("collect_list(if(_start IS NULL, NULL, (_task, _start))) AS task_starts"),
             )
             .drop("_task", "_start")

@@ -8,12 +8,10 @@ once, and what lets a repeated load be recognised.
 
 from __future__ import annotations
 
-import functools
 import hashlib
-import json
 import logging
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +20,11 @@ from pyspark.sql.types import StructType
 
 from longshore.errors import CommitConflictError, CountMismatchError, NotStagedError
 from longshore.files import SharedPath
-from longshore.layout import PARTITION_NAME, Layout
+from longshore.layout import Layout
 from longshore.names import DEFAULT_NAMESPACE, Table, TableName, column, quote, string_literal
-from longshore.operators.conform import bind_columns
-from longshore.operators.segments import SEGMENT_ID, with_segment
+from longshore.operators.screening import Screened
+from longshore.operators.segments import SEGMENT_ID
 from longshore.results import LoadResult
-from longshore.warehouses import metering
 from longshore.warehouses.base import (
     STAGING_PREFIX,
     StagedLoad,
@@ -37,38 +34,34 @@ from longshore.warehouses.base import (
 )
 from longshore.warehouses.catalog import LOAD, CatalogTable, create_table_sql, placement_columns
 from longshore.warehouses.ledger import Ledger, PublishedLoad
+from longshore.warehouses.parquet_files import (
+    Audit,
+    WrittenLoad,
+    audit_loads,
+    rejects_of,
+    write_load,
+    write_screened,
+)
 
 BUCKET_NO = "bucket_no"
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class _Written:
-    """The partition ``token`` of ``table``, and the meter that watched its write."""
-
-    table: CatalogTable
-    token: str
-    meter: metering.WriteMeter
-
-
-@dataclass(frozen=True)
-class _Audit:
-    """What a written load really holds, and the ranges and segments that it has rows in."""
-
-    result: LoadResult
-    places: list[dict]
-
-
 @dataclass(eq=False)
 class ParquetLoad(StagedLoad):
     """A staged load, with what its commit needs to know."""
 
     target: CatalogTable = field(repr=False)
-    written: _Written = field(repr=False)
-    replaces: Sequence[str] = field(default=(), repr=False)
+    written: WrittenLoad = field(repr=False)
+    replaces: Sequence[PublishedLoad] = field(default=(), repr=False)
     result: LoadResult | None = None
 
+    def ledger_entry(self, result: LoadResult) -> PublishedLoad:
+        """The record that publishes this load."""
+        identity = self.table, self.target.table_id, self.load_id, self.written.token
+        return PublishedLoad.of(*identity, result, _tokens(self.replaces))
+
 
 class ParquetWarehouse(Warehouse):
     """Parquet tables under ``root``, defined in the session's catalog.
@@ -166,31 +159,22 @@ class ParquetWarehouse(Warehouse):
     def append(self, frame: DataFrame, table: Table, *, routed: bool = False) -> LoadResult:
         """Write straight into the table. Writers that share a table must stage instead.
 
-        With ``routed``, each row goes to the ``segment_id`` that it carries, unchecked, just as
-        segments that are loaded directly take whatever they are given.
+        With ``routed``, each row goes to the ``segment_id`` that it carries, unchecked and without
+        a shuffle, just as segments that are loaded directly take whatever they are given.
         """
         target, name = self._lookup(table), self.resolve(table)
-        written = _write(frame, target, routed)
-        result = _audit([written])[0].result.audited(name)
+        written = write_load(frame, target, routed)
+        result = audit_loads([written])[0].result.audited(name)
         if result.rows_loaded:
-            self.ledger.record([_entry(name, target, written.token, written.token, result)])
+            entry = PublishedLoad.of(name, target.table_id, written.token, written.token, result)
+            self.ledger.record([entry])
         log.info("appended to %s: %s", name, result)
         return result
 
     def stage(
         self, frame: DataFrame, table: Table, load_id: str | None = None, *, routed: bool = False
     ) -> ParquetLoad:
-        target, name = self._lookup(table), self.resolve(table)
-        load_id = load_id or new_load_id()
-        staging = staging_name(name, load_id)
-        self.drop_table(staging)
-        target.create_clone(self.catalog_name(staging))
-        try:
-            written = _write(frame, self._lookup(staging), routed)
-        except Exception:
-            self.drop_table(staging)
-            raise
-        return ParquetLoad(self, name, load_id, staging, written.meter.rows_sent, target, written)
+        return self._stage(table, load_id, lambda staging: write_load(frame, staging, routed))
 
     def stage_rewrite(
         self,
@@ -198,19 +182,21 @@ class ParquetWarehouse(Warehouse):
         rewrite: Callable[[DataFrame], DataFrame],
         load_id: str | None = None,
         *,
+        loads: Sequence[PublishedLoad] | None = None,
         routed: bool = False,
     ) -> ParquetLoad:
-        """Stage ``rewrite(current rows)``. Its commit swaps the old rows for these in one step.
+        """Stage ``rewrite(old rows)``. Its commit swaps the old rows for these in one step.
 
-        The current rows come with their ``partition_name`` and ``segment_id``, if any. Loads that
-        are appended in the meantime are kept; a competing rewrite is a conflict.
+        The old rows are those of ``loads``, by default the whole table, and come with their
+        ``partition_name`` and ``segment_id``, if any. Loads that are appended in the meantime are
+        kept; a competing rewrite is a conflict.
         """
         target = self._lookup(table)
-        tokens = _tokens(self.ledger.live_loads(target.table_id)[0])
+        replaced = self.ledger.live_loads(target.table_id)[0] if loads is None else loads
         columns = [*target.schema.names, SEGMENT_ID] if routed else target.schema.names
-        rows = rewrite(target.rows(tokens).drop(LOAD)).select(*map(column, columns))
+        rows = rewrite(target.rows(_tokens(replaced)).drop(LOAD)).select(*map(column, columns))
         load = self.stage(rows, table, load_id, routed=routed)
-        load.replaces = tokens
+        load.replaces = replaced
         return load
 
     def drop_replaced(self, table: Table) -> None:
@@ -237,7 +223,7 @@ class ParquetWarehouse(Warehouse):
         pending = [load for load in dict.fromkeys(loads) if not self._already_committed(load)]
         for load in pending:
             self._require_committable(load)
-        audits = dict(zip(pending, _audit([load.written for load in pending])))
+        audits = dict(zip(pending, audit_loads([load.written for load in pending])))
         for load, audit in audits.items():
             if audit.result.rows_loaded != load.rows_sent:
                 raise CountMismatchError(str(load.table), load.rows_sent, audit.result.rows_loaded)
@@ -251,6 +237,28 @@ class ParquetWarehouse(Warehouse):
             self.drop_table(load.staging)
         return [load.result for load in loads]
 
+    @contextmanager
+    def _stage_accepted(
+        self, screened: Screened, table: Table, load_id: str | None
+    ) -> Iterator[tuple[ParquetLoad, DataFrame]]:
+        load = self._stage(table, load_id, lambda staging: write_screened(screened, staging))
+        yield load, rejects_of(load.written)
+
+    def _stage(
+        self, table: Table, load_id: str | None, write: Callable[[CatalogTable], WrittenLoad]
+    ) -> ParquetLoad:
+        target, name = self._lookup(table), self.resolve(table)
+        load_id = load_id or new_load_id()
+        staging = staging_name(name, load_id)
+        self.drop_table(staging)
+        target.create_clone(self.catalog_name(staging))
+        try:
+            written = write(self._lookup(staging))
+        except Exception:
+            self.drop_table(staging)
+            raise
+        return ParquetLoad(self, name, load_id, staging, written.meter.rows_sent, target, written)
+
     def _already_committed(self, load: ParquetLoad) -> bool:
         if load.result is None:
             published = self.ledger.find(load.target.table_id, load.load_id)
@@ -266,11 +274,8 @@ class ParquetWarehouse(Warehouse):
     def _is_current(self, table: TableName, known: CatalogTable) -> bool:
         return self.table_exists(table) and self._lookup(table).table_id == known.table_id
 
-    def _publish(self, audits: dict[ParquetLoad, _Audit], notes: Mapping | None) -> None:
-        entries = [
-            _entry(load.table, load.target, load.load_id, load.written.token, a.result, load.replaces)
-            for load, a in audits.items()
-        ]
+    def _publish(self, audits: dict[ParquetLoad, Audit], notes: Mapping | None) -> None:
+        entries = [load.ledger_entry(audit.result) for load, audit in audits.items()]
         try:
             for load, audit in audits.items():
                 self._attach(load, audit.places)
@@ -304,63 +309,9 @@ class ParquetWarehouse(Warehouse):
         return CatalogTable.lookup(self.spark, self.catalog_name(table))
 
 
-def _tokens(loads: list[PublishedLoad]) -> list[str]:
+def _tokens(loads: Sequence[PublishedLoad]) -> list[str]:
     return [load.token for load in loads]
 
 
 def _declared(table: CatalogTable, tokens: list[str]) -> DataFrame:
     return table.rows(tokens).drop(LOAD, *placement_columns(table.layout))
-
-
-def _entry(
-    name: TableName,
-    target: CatalogTable,
-    load_id: str,
-    token: str,
-    result: LoadResult,
-    replaces: Sequence[str] = (),
-) -> PublishedLoad:
-    totals = (result.rows_sent, result.rows_loaded, result.task_seconds)
-    return PublishedLoad(str(name), target.table_id, load_id, token, *totals, replaces)
-
-
-def _write(frame: DataFrame, table: CatalogTable, routed: bool) -> _Written:
-    columns = table.schema.add(SEGMENT_ID, "integer") if routed else table.schema
-    meter = metering.WriteMeter(_arrange(bind_columns(frame, columns), table.layout))
-    token = new_load_id()
-    table.insert(meter.rows, token)
-    return _Written(table, token, meter)
-
-
-def _arrange(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Add the placement columns, last, and gather the rows of each place.
-
-    Without the shuffle every task would write a small file to every place. Rebalancing splits a
-    hot place over several tasks. A table without a layout is written without any shuffle.
-    """
-    if layout.partition_by:
-        rows = rows.withColumn(PARTITION_NAME, layout.range_name(rows))
-    if layout.segments and SEGMENT_ID not in rows.columns:
-        rows = with_segment(rows, layout.distributed_by, layout.segments, layout.null_segment)
-    places = list(placement_columns(layout))
-    stored = [name for name in rows.columns if name not in places] + places
-    if layout.buckets:
-        keys = map(column, layout.distributed_by)
-        rows = rows.withColumn("_bucket", F.pmod(F.hash(*keys), F.lit(layout.buckets)))
-        places.append("_bucket")
-    return rows.hint("rebalance", *places).select(*map(column, stored)) if places else rows
-
-
-def _audit(loads: list[_Written]) -> list[_Audit]:
-    """Count what the files of the loads really hold, all in one query."""
-    files = defaultdict(list)
-    if loads:
-        listings = (load.table.files(load.token) for load in loads)
-        for file in functools.reduce(DataFrame.union, listings).collect():
-            files[file.token].append(file)
-
-    def audit(load: _Written) -> _Audit:
-        places = {file.place for file in files[load.token]}
-        return _Audit(load.meter.result(files[load.token]), [*map(json.loads, places)])
-
-    return [audit(load) for load in loads]

@@ -114,9 +114,9 @@ def test_an_inferred_stream_loads_into_a_database(spark, feed, tmp_path):
 def test_all_topics_of_a_batch_share_one_commit(feed, warehouse):
     feed.send('{"id":1}', topic="b")
     feed.send('{"id":2}', "oops", topic="a")
-    json_ingest.ingest_per_topic(feed.stream, {"a": ID, "b": ID}, warehouse, "bad", feed.schedule)
+    json_ingest.ingest_per_topic(feed.stream, {"a": ID, "b": ID}, warehouse, feed.schedule)
     history = warehouse.ledger.history().select("commit_no", "table_name", "rows_loaded").collect()
-    assert history == [(1, "public.a", 1), (1, "public.b", 1), (1, "public.bad", 1)]
+    assert history == [(1, "public.a", 1), (1, "public.a_rejects", 1), (1, "public.b", 1)]
 
 
 def test_late_rows_join_their_own_day(feed, warehouse):
