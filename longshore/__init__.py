@@ -19,6 +19,7 @@ from longshore.streaming.batches import Schedule
 from longshore.warehouses.base import StagedLoad, Warehouse, bulk_append
 from longshore.warehouses.database import DatabaseWarehouse, psycopg_connections
 from longshore.warehouses.jdbc import JdbcWarehouse
+from longshore.warehouses.opening import open_warehouse
 from longshore.warehouses.parquet import ParquetWarehouse
 
 # The few helpers that run inside tasks travel with the task, so executors need no installed copy.
@@ -42,5 +43,6 @@ __all__ = [
     "TableName",
     "Warehouse",
     "bulk_append",
+    "open_warehouse",
     "psycopg_connections",
 ]

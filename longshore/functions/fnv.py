@@ -91,7 +91,7 @@ def _hash_any_text(text: str, rule: HashRule) -> str:
 
 
 def _hash_short_ascii(text: str, rule: HashRule) -> str:
-    """Read the text as bigints of eight bytes each, and shift the bytes out. Null for other text."""
+    """Read the text as bigints of eight bytes each, and shift the bytes out; else null."""
     size = f"octet_length({text})"
     is_short_ascii = f"{size} <= {_SHORT_TEXT_BYTES} AND {size} = length({text})"
     padded = f"rpad(CAST(if({is_short_ascii}, {text}, NULL) AS BINARY), {_SHORT_TEXT_BYTES})"

@@ -44,11 +44,12 @@ _UP_TO_ORDINARY_DIGITS = rf'\G((?:[^"\d]+|{_STRING}|(?!{_ORDINARY_DIGITS})\d+)*+
 def parse_typed(message: Column, members: T.StructType) -> Column:
     """The members of a message in the given types, for ``member``; null after any fault at all.
 
-    This is the quick way for good messages. ``parse_object`` tells what is wrong with the others.
+    This is the quick way for good messages; ``parse_object`` tells what is wrong with the others.
+    After the members, the struct has one more string field, which is null.
     """
     element = T.StructType([*members]).add(_CLOSING_KEY, "string")
     value = _parse_enclosed(message, element, lambda last: last[_CLOSING_KEY].isNotNull())
-    return _by_position(value, element)
+    return value.cast(positional([field.dataType for field in element]))
 
 
 def parse_object(message: Column, keys: Sequence[str]) -> Column:
@@ -86,6 +87,11 @@ def non_object_reason(message: Column) -> Column:
     )
 
 
+def positional(types: Sequence[T.DataType]) -> T.StructType:
+    """The type of a struct of members. JSON keys differ by case, which Spark's names do not."""
+    return T.StructType([T.StructField(f"_{i}", each) for i, each in enumerate(types)]).toNullable()
+
+
 def member(members: Column, index: int) -> Column:
     """The member at this index of ``parse_typed``, ``parse_object`` or ``object_members``."""
     return members.getField(f"_{index}")
@@ -94,7 +100,7 @@ def member(members: Column, index: int) -> Column:
 def object_members(node: Column, keys: Sequence[str]) -> Column:
     """The given members of a node, for ``member``; null unless it is an object."""
     members = F.from_json(F.when(is_object(node), node), _members_type(keys), _STRICT)
-    return _by_position(members, _members_type(keys))
+    return members.cast(positional([T.StringType()] * len(keys)))
 
 
 def object_entries(node: Column) -> Column:
@@ -186,12 +192,6 @@ def _members_type(keys: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(_MARK + key, T.StringType()) for key in keys])
 
 
-def _by_position(members: Column, named: T.StructType) -> Column:
-    """The parser tells keys apart by case, but Spark's lookup of struct fields by name does not."""
-    fields = [T.StructField(f"_{index}", field.dataType) for index, field in enumerate(named)]
-    return members.cast(T.StructType(fields))
-
-
 def _entries(parsed: Column) -> Column:
     return F.transform(
         let(parsed, _last_entry_per_key),

@@ -31,6 +31,7 @@ def stage_over_connections(
     with work_folder(frame.sparkSession, "landing") as folder:
         connect = partial(receiver, folder.uri)
         sent = copy_to_connections(frame, warehouse.resolve(table), connect, timeout)
-        load = warehouse.stage(decode_lines_strictly(landed_lines(folder, sent), frame.schema), table)
+        received = decode_lines_strictly(landed_lines(folder, sent), frame.schema)
+        load = warehouse.stage(received, table)
     load.rows_sent = sent.rows_sent
     return load

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from longshore.errors import SchemaMismatchError
+from longshore.layout import Layout
 from longshore.loading.quarantine import ScreenedResult, load_screened
 from longshore.names import Table
 from longshore.operators.json_rows import json_key, screen_json
@@ -36,7 +37,11 @@ def load_json(
 
 
 def fit_table(
-    warehouse: Warehouse, table: Table, found: T.StructType, new_keys: NewKeys
+    warehouse: Warehouse,
+    table: Table,
+    found: T.StructType,
+    new_keys: NewKeys,
+    layout: Layout = Layout(),
 ) -> T.StructType:
     """Prepare the table for messages with the schema found, and return the one to parse them by.
 
@@ -46,7 +51,8 @@ def fit_table(
     """
     if new_keys not in ("error", "add", "drop"):
         raise ValueError(f"new_keys must be error, add or drop, not {new_keys!r}")
-    warehouse.create_table(table, found or _NO_KEYS_YET)
+    if not warehouse.table_exists(table):
+        warehouse.create_table(table, found or _NO_KEYS_YET, layout)
     target = warehouse.schema(table)
     added = T.StructType([field for field in found if field.name not in target.names])
     if added and new_keys == "add":

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +56,8 @@ def stage_upsert(
         warehouse.create_table(name, rows.schema)
     with warehouse.staged(feed, load_id) as loads:
         winners = latest_per_key(warehouse.read_staged(loads[0]), keys, order_by)
-        merged = warehouse.stage_rewrite(table, lambda old: merge_changes(old, winners, keys), load_id)
+        merge = partial(merge_changes, changes=winners, keys=keys)
+        merged = warehouse.stage_rewrite(table, merge, load_id)
     return [merged, *loads]
 
 

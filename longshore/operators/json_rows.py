@@ -59,25 +59,10 @@ def screen_json(
     as its JSON text. A record is rejected whole, as ``empty``, ``malformed``, ``not_object`` or
     ``bad_<column>`` for the first member of another type than its column.
     """
-    message, typed, members = column(payload), F.col("_typed"), F.col("_members")
-    keys, doubtful = list(dict.fromkeys(map(json_key, schema))), typed.isNull()
-    as_sent = _as_sent(schema)
-    parsed = records.withColumn(
-        "_typed", json_nodes.parse_typed(message, as_sent) if as_sent else F.lit(None)
-    ).withColumn("_members", F.when(doubtful, json_nodes.parse_object(message, keys)))
-
-    reason = F.when(doubtful & members.isNull(), json_nodes.non_object_reason(message))
-    values = {}
-    for index, field in enumerate(schema):
-        node = json_nodes.member(members, keys.index(json_key(field)))
-        name, value = f"_value_{index}", _convert(node, field.dataType)
-        if as_sent:
-            plain = json_nodes.member(typed, index).cast(field.dataType)
-            value = F.when(doubtful, value).otherwise(plain)
-        values[name] = value
-        reason = reason.when(_is_lost(node, F.col(name)), f"bad_{field.name}")
-    load = [*map(column, keep), *(F.col(v).alias(name) for v, name in zip(values, schema.names))]
-    return Screened.of(parsed.withColumns(values), reason, load, [*map(column, records.columns)])
+    parsed = records.withColumn("_parsed", _parse(column(payload), schema))
+    *values, reason = (json_nodes.member(F.col("_parsed"), i) for i in range(len(schema) + 1))
+    load = [*map(column, keep), *(value.alias(name) for value, name in zip(values, schema.names))]
+    return Screened.of(parsed, reason, load, list(map(column, records.columns)))
 
 
 def describe_json_table(table: DataFrame) -> DataFrame:
@@ -99,6 +84,28 @@ def describe_json_table(table: DataFrame) -> DataFrame:
     return aggregate_to_rows(table, fields).where(F.col("data_type").isNotNull())
 
 
+def _parse(message: Column, schema: T.StructType) -> Column:
+    """A struct of the schema's values and then the reason, if any, to reject the message.
+
+    Most messages pass Spark's typed parser. Only the others are taken apart member by member.
+    """
+    keys = list(dict.fromkeys(map(json_key, schema)))
+    outcome = json_nodes.positional([*(field.dataType for field in schema), T.StringType()])
+
+    def member_by_member(members: Column) -> Column:
+        nodes = [json_nodes.member(members, keys.index(json_key(field))) for field in schema]
+        values = [_convert(node, field.dataType) for node, field in zip(nodes, schema)]
+        reason = F.when(members.isNull(), json_nodes.non_object_reason(message))
+        for node, value, name in zip(nodes, values, schema.names):
+            reason = reason.when(_is_lost(node, value), f"bad_{name}")
+        return F.struct(*values, reason)
+
+    careful = let(json_nodes.parse_object(message, keys), member_by_member).cast(outcome)
+    if as_sent := _as_sent(schema):
+        return F.coalesce(json_nodes.parse_typed(message, as_sent).cast(outcome), careful)
+    return careful
+
+
 def _as_sent(data_type: T.DataType) -> T.DataType | None:
     """The type with JSON keys for names, or None unless Spark's parser reads it strictly.
 
@@ -106,9 +113,9 @@ def _as_sent(data_type: T.DataType) -> T.DataType | None:
     """
     if isinstance(data_type, T.ArrayType):
         element = _as_sent(data_type.elementType)
-        return T.ArrayType(element) if element and data_type.containsNull else None
+        return T.ArrayType(element) if element else None
     if isinstance(data_type, T.StructType):
-        members = {json_key(f): _as_sent(f.dataType) for f in data_type if f.nullable}
+        members = {json_key(f): _as_sent(f.dataType) for f in data_type}
         if len(members) < len(data_type) or not all(members.values()):
             return None
         return T.StructType([T.StructField(*member) for member in members.items()])

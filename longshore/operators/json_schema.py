@@ -95,7 +95,7 @@ def text_schema(records: DataFrame) -> T.StructType:
 
 
 def shape_history(records: DataFrame) -> DataFrame:
-    """Each topic's sets of top-level keys, numbered by first arrival and compared with the first."""
+    """Each topic's sets of top-level keys, in order of arrival and compared with the first."""
     arrival = F.struct("appended_at", "partition_no", "msg_offset")
     shapes = materialize(
         records.groupBy("topic", json_nodes.parse_keys(F.col(PAYLOAD)).alias("key_list")).agg(

@@ -92,7 +92,8 @@ def propose_range_bounds(frame: DataFrame, name: str, ranges: int) -> DataFrame:
     values = frame.select(
         column(name).alias("value"), _position(frame.schema[name]).cast("double").alias("position")
     ).where(value.isNotNull())
-    proposed = values.approxQuantile("position", [k / ranges for k in range(1, ranges)], _RANK_ERROR)
+    shares = [number / ranges for number in range(1, ranges)]
+    proposed = values.approxQuantile("position", shares, _RANK_ERROR)
     bounds = [
         F.struct(
             F.lit(number).alias("bound_no"),

@@ -103,7 +103,8 @@ def daily_peak_connections(log: DataFrame, timeout: timedelta) -> DataFrame:
     """
     seconds, start, day = F.col("task_seconds"), F.col("started_at"), F.col("load_day")
     plausible = (seconds > 0) & (seconds <= _LONGEST_PLAUSIBLE.total_seconds())
-    held = F.when(F.col("timed_out"), timeout // timedelta(seconds=1)).when(plausible, F.ceil(seconds))
+    limit = timeout // timedelta(seconds=1)
+    held = F.when(F.col("timed_out"), limit).when(plausible, F.ceil(seconds))
     ended = log.withColumn("ended_at", F.timestamp_add("SECOND", held, start))
     spans = distinct_attempts(ended, "started_at", "ended_at").dropna(subset="ended_at")
 

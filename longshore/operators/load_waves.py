@@ -15,7 +15,7 @@ READY, ORPHAN, CYCLE = "ready", "orphan", "cycle"
 
 
 def assign_waves(rows: DataFrame, id_column: str, parent_column: str) -> DataFrame:
-    """For each id, its ``status`` and, if it is ready, its depth as ``wave_no`` and its ``root_id``.
+    """For each id, its ``status`` and, if it is ready, its depth ``wave_no`` and its ``root_id``.
 
     A row is ready if its chain of parents ends at a root, an orphan if it ends at an unknown id,
     and part of a cycle if it never ends. Ids must be unique.

@@ -2,7 +2,8 @@
 
 A commit is a row of ``group_name``, ``topic``, ``partition_no`` and the offsets from
 ``from_offset`` up to but excluding ``until_offset``. One topic partition may hold much of the data,
-so everything here works on blocks of offsets rather than on whole partitions.
+so everything here works on blocks of offsets rather than on whole partitions. Before any shuffle,
+records are folded into *words*: 64 consecutive offsets, each a bit of one bigint.
 """
 
 from __future__ import annotations
@@ -19,7 +20,10 @@ from longshore.records import PAYLOAD, POSITION, TOPIC_PARTITION
 
 READER_PARTITION = ["group_name", *TOPIC_PARTITION]
 
+_BLOCK = [*TOPIC_PARTITION, "block"]
 _LEAST_OFFSET = -(2**63)
+_WORD_START = "msg_offset & -64"
+_BIT_IN_WORD = "CAST(msg_offset & 63 AS INT)"
 
 
 def resume_offsets(commits: DataFrame) -> DataFrame:
@@ -57,30 +61,17 @@ def reader_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     Readers are never paired with whole partitions. They meet one summary per block of offsets, and
     single records only in the block in which they resume.
     """
-    offset, resume = F.col("msg_offset"), F.col("resume_offset")
-    positions = records.groupBy(*POSITION).agg(F.min("appended_at").alias("appended_at"))
+    resume = F.col("resume_offset")
+    positions = records.select(*POSITION, "appended_at")
     positions = positions.withColumn("block", position_block("msg_offset"))
-    blocks = positions.groupBy(*TOPIC_PARTITION, "block").agg(
-        F.count("*").alias("records"),
-        F.min("appended_at").alias("oldest"),
-        F.max(offset).alias("last_offset"),
-    )
-    resumes = resume_offsets(commits).withColumn("block", position_block("resume_offset"))
-    within_block = (
-        resumes.join(positions, [*TOPIC_PARTITION, "block"], "left")
-        .groupBy(*READER_PARTITION, "resume_offset")
-        .agg(
-            F.count_if(offset >= resume).alias("edge_records"),
-            F.min(F.when(offset >= resume, F.col("appended_at"))).alias("edge_oldest"),
-        )
-    )
     subscriptions = commits.select("group_name", "topic").distinct()
     unread = resume.isNull() | (F.col("block") > position_block("resume_offset"))
     unread_records = F.sum(F.when(unread, F.col("records")).otherwise(0))
     unread_oldest = F.min(F.when(unread, F.col("oldest")))
     return (
-        blocks.join(subscriptions, "topic")
-        .join(within_block, READER_PARTITION, "left")
+        _block_summaries(positions)
+        .join(subscriptions, "topic")
+        .join(_pending_in_resume_block(positions, commits), READER_PARTITION, "left")
         .groupBy(*READER_PARTITION, "resume_offset")
         .agg(
             (F.max("last_offset") + 1).alias("end_offset"),
@@ -90,6 +81,36 @@ def reader_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def _block_summaries(positions: DataFrame) -> DataFrame:
+    """Per block, its distinct ``records``, the time of the ``oldest``, and its ``last_offset``."""
+    words = positions.groupBy(*_BLOCK, F.expr(_WORD_START)).agg(
+        F.expr(f"bit_count(bit_or(shiftleft(1L, {_BIT_IN_WORD})))").alias("records"),
+        F.min("appended_at").alias("oldest"),
+        F.max("msg_offset").alias("last_offset"),
+    )
+    return words.groupBy(*_BLOCK).agg(
+        F.sum("records").alias("records"),
+        F.min("oldest").alias("oldest"),
+        F.max("last_offset").alias("last_offset"),
+    )
+
+
+def _pending_in_resume_block(positions: DataFrame, commits: DataFrame) -> DataFrame:
+    resumes = resume_offsets(commits).withColumn("block", position_block("resume_offset"))
+    resumes = materialize(resumes)
+    slowest = resumes.groupBy(*_BLOCK).agg(F.min("resume_offset").alias("slowest"))
+    nearby = lookup_join(positions, slowest, _BLOCK, "inner").where("msg_offset >= slowest")
+    pending = F.col("msg_offset") >= F.col("resume_offset")
+    return (
+        resumes.join(nearby.distinct(), _BLOCK, "left")
+        .groupBy(*READER_PARTITION, "resume_offset")
+        .agg(
+            F.count_if(pending).alias("edge_records"),
+            F.min(F.when(pending, F.col("appended_at"))).alias("edge_oldest"),
+        )
+    )
+
+
 def audit_commits(commits: DataFrame) -> DataFrame:
     """The longest runs of offsets that a reader skipped (``gap``) or covered again (``replay``).
 
@@ -98,7 +119,9 @@ def audit_commits(commits: DataFrame) -> DataFrame:
     steps = _coverage_steps(_covering(commits).distinct(), READER_PARTITION, weight=1)
     swept = _sweep(steps, READER_PARTITION)
     before, after = _run_kind(F.col("cover_before")), _run_kind(F.col("cover"))
-    borders = swept.where(before != after).select(*READER_PARTITION, "msg_offset", before.alias("kind"))
+    borders = swept.where(before != after).select(
+        *READER_PARTITION, "msg_offset", before.alias("kind")
+    )
     runs = with_preceding(
         materialize(borders),
         READER_PARTITION,
@@ -114,20 +137,34 @@ def audit_commits(commits: DataFrame) -> DataFrame:
 def skipped_records(records: DataFrame, commits: DataFrame, group_name: str) -> DataFrame:
     """Once each, the records that no commit of the reader covers although a later one exists.
 
-    Records and commits go through one sweep by offset instead of a range join. Everything below a
-    partition's last commit starts out owing one cover; where the debt remains, it was skipped.
+    One sweep by offset takes the place of a range join. Everything below a partition's last commit
+    starts out owing one cover; where the debt remains, it was skipped. The sweep stops at each word
+    that has records and gives it a mask of its skipped offsets, in which a record looks itself up.
     """
     own = _covering(commits.where(F.col("group_name") == group_name))
     owed = own.groupBy(*TOPIC_PARTITION).agg(
         F.lit(_LEAST_OFFSET).alias("from_offset"), F.max("from_offset").alias("until_offset")
     )
+    word, word_key = F.expr(_WORD_START), [*TOPIC_PARTITION, "_word"]
+    stops = records.select(*TOPIC_PARTITION, word.alias("msg_offset"), F.lit(0).alias("step"))
     steps = (
         _coverage_steps(own, TOPIC_PARTITION, weight=1)
         .unionByName(_coverage_steps(owed, TOPIC_PARTITION, weight=-1))
-        .unionByName(records.select(*POSITION, F.lit(0).alias("step")))
+        .unionByName(stops)
+    )
+    skipping_before = (F.col("cover_before") < 0) & (F.col("msg_offset") != word)
+    masks = (
+        _sweep(steps, TOPIC_PARTITION)
+        .where((F.col("cover") < 0) != skipping_before)
+        .groupBy(*TOPIC_PARTITION, word.alias("_word"))
+        .agg(F.expr(f"bit_xor(shiftleft(-1L, {_BIT_IN_WORD}))").alias("_skipped"))
+    )
+    return (
+        lookup_join(records.withColumn("_word", word), materialize(masks), word_key, "inner")
+        .where(f"bit_get(_skipped, {_BIT_IN_WORD}) = 1")
+        .select(records.columns)
+        .dropDuplicates(POSITION)
     )
-    skipped = materialize(_sweep(steps, TOPIC_PARTITION).where(F.col("cover") < 0).select(*POSITION))
-    return lookup_join(records, skipped, POSITION, "semi").dropDuplicates(POSITION)
 
 
 def _covering(commits: DataFrame) -> DataFrame:

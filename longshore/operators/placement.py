@@ -26,7 +26,8 @@ def audit_placement(
     null_segment: int | None = None,
 ) -> DataFrame:
     """Per stored segment: its rows, the misplaced ones, their distinct keys and their least id."""
-    routed = with_segment(stored.withColumn("_stored", F.col(stored_column)), keys, segments, null_segment)
+    noted = stored.withColumn("_stored", F.col(stored_column))
+    routed = with_segment(noted, keys, segments, null_segment)
     misplaced = F.col(SEGMENT_ID) != F.col("_stored")
     misplaced_key = [F.when(misplaced, F.col(key)) for key in name_list(keys)]
     return routed.groupBy(F.col("_stored").alias(stored_column)).agg(
@@ -55,7 +56,8 @@ def diagnose_hash_rule(
         return (segment == F.col(stored_column)).alias(rule.name)
 
     names = [rule.name for rule in rules]
-    tested = stored.select(by, all_present(name_list(keys)).alias("keyed_rows"), *map(explained, rules))
+    keyed = all_present(name_list(keys)).alias("keyed_rows")
+    tested = stored.select(by, keyed, *map(explained, rules))
     counts = tested.groupBy(by).agg(*(F.count_if(n).alias(n) for n in ("keyed_rows", *names)))
     most = F.greatest(F.lit(1), *names)
     return counts.withColumn("best_rule", F.coalesce(*(F.when(F.col(n) == most, n) for n in names)))

@@ -23,7 +23,7 @@ def segment_of_hash(hashed: Column, segments: int, null_segment: int | None = No
     if segments < 1:
         raise ValueError("there must be at least one segment")
     if null_segment is None:
-        fallback = F.raise_error(F.lit("a distribution key is null, and no null segment is declared"))
+        fallback = F.raise_error("a distribution key is null, and no null segment is declared")
     elif 0 <= null_segment < segments:
         fallback = F.lit(null_segment)
     else:

@@ -21,7 +21,9 @@ def distribution_key_advisor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four candidate keys for postings, ranked by how evenly they fill the segments."""
     postings = read_table(spark, data_dir, "postings")
     candidates = ["posting_id", "account_id", "branch", "account_id,extract_no"]
-    return layout_advice.rank_distribution_keys(postings, candidates, PLANNED_SEGMENTS, NULL_SEGMENT)
+    return layout_advice.rank_distribution_keys(
+        postings, candidates, PLANNED_SEGMENTS, NULL_SEGMENT
+    )
 
 
 def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,8 @@ def json_kind(path: str) -> str:
 def json_is_id(path: str) -> str:
     """Whether ``doc`` has nothing at the path, or an integer that fits 64 bits."""
     fits = f"try_cast(json_extract_string(doc, '$.{path}') AS BIGINT) IS NOT NULL"
-    return f"({json_kind(path)} = 'NULL' OR ({json_kind(path)} IN ('BIGINT', 'UBIGINT') AND {fits}))"
+    kind = json_kind(path)
+    return f"({kind} = 'NULL' OR ({kind} IN ('BIGINT', 'UBIGINT') AND {fits}))"
 
 
 def json_is_number(path: str) -> str:

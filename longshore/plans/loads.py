@@ -51,7 +51,7 @@ def bulk_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_load_commit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the newest extracts to a live table through staging. A repeated commit is harmless."""
+    """Publish the newest extracts to a live table through staging. A second commit is harmless."""
     loaded, new = split_at_extract(read_table(spark, data_dir, "postings"), first_new=5)
     warehouse = warehouse_with("postings", loaded)
     load = warehouse.stage(new, "postings")
@@ -61,7 +61,7 @@ def staged_load_commit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chain_commit_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish accounts and their postings in one commit, so no reader sees one without the other."""
+    """Publish accounts and their postings in one commit, so that readers see both or neither."""
     frames = {name: read_table(spark, data_dir, name) for name in ("accounts", "postings")}
     warehouse = new_warehouse(spark)
     for name, frame in frames.items():
@@ -140,7 +140,9 @@ def empty_load_noop(spark: SparkSession, data_dir: str) -> DataFrame:
         result = warehouse.load(rows, "postings")
         after = warehouse.read("postings").count(), warehouse.ledger.commit_count()
         report.append((name, result.rows_sent, result.rows_loaded, *after))
-    schema = "load_name string, rows_sent long, rows_loaded long, target_rows long, commit_count long"
+    schema = """
+        load_name string, rows_sent long, rows_loaded long, target_rows long, commit_count long
+    """
     return report_frame(spark, report, schema)
 
 
@@ -151,7 +153,9 @@ def partition_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     partition_no = F.coalesce(F.pmod("account_id", F.lit(partitions)), F.lit(0)).cast("int")
     warehouse = warehouse_for("postings", postings)
     result = warehouse.append(postings.repartitionById(partitions, partition_no), "postings")
-    schema = "partition_no int, rows_sent long, rows_loaded long, task_seconds double, attempt_id long"
+    schema = """
+        partition_no int, rows_sent long, rows_loaded long, task_seconds double, attempt_id long
+    """
     stats = report_frame(spark, result.every_partition(partitions), schema)
     bulk_append(stats.drop("attempt_id").coalesce(1), warehouse, "postings_load_stats")
     return warehouse.read("postings_load_stats").drop("task_seconds")
@@ -206,7 +210,8 @@ def parent_first_load_waves(spark: SparkSession, data_dir: str) -> DataFrame:
 
     warehouse = new_warehouse(spark)
     ready = placed.where(is_ready).select(*accounts.columns, "wave_no")
-    ready.hint("rebalance", "wave_no").write.partitionBy("wave_no").parquet(f"{warehouse.root}/waves")
+    by_wave = ready.hint("rebalance", "wave_no").write.partitionBy("wave_no")
+    by_wave.parquet(f"{warehouse.root}/waves")
     held_back = placed.where(~is_ready).select(*accounts.columns, F.col("status").alias(REASON))
     bulk_append(held_back, warehouse, "accounts_rejects")
     return waves

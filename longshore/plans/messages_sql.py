@@ -83,7 +83,8 @@ FROM numbered
 """
 
 MINUTE_BATCH_SIZES = """
-SELECT batch_start, sum(n)::BIGINT AS record_count, coalesce(sum(bytes), 0)::BIGINT AS payload_bytes,
+SELECT batch_start, sum(n)::BIGINT AS record_count,
+       coalesce(sum(bytes), 0)::BIGINT AS payload_bytes,
        count(*) AS partition_count, max(n) AS largest_partition_records
 FROM (
     SELECT date_trunc('minute', appended_at) AS batch_start, topic, partition_no, count(*) AS n,
@@ -124,7 +125,8 @@ WITH steps AS (
         lag(cover) OVER (PARTITION BY group_name, topic, partition_no ORDER BY place)
 )
 SELECT group_name, topic, partition_no, place AS from_offset,
-       lead(place) OVER (PARTITION BY group_name, topic, partition_no ORDER BY place) AS until_offset,
+       lead(place) OVER (PARTITION BY group_name, topic, partition_no ORDER BY place)
+           AS until_offset,
        if(cover = 0, 'gap', 'replay') AS kind
 FROM borders QUALIFY until_offset IS NOT NULL AND cover <> 1
 """

@@ -103,7 +103,7 @@ def misplaced_rows_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_expansion_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the postings anew over 36 segments; report the traffic from each old to each new one."""
+    """Store the postings anew over 36 segments; report the traffic between old and new ones."""
     stored = read_table(spark, data_dir, "stored_postings")
     warehouse = warehouse_with("postings", stored, Layout("account_id", segments=EXPANDED_SEGMENTS))
     traffic = segment_traffic(warehouse.read_placed("postings"), "stored_segment", "account_id")

@@ -79,7 +79,8 @@ GROUP BY stored_segment, to_segment
 
 SKIPPED_BATCH_RECOVERY = """
 WITH commits AS (
-    SELECT * FROM offset_commits WHERE group_name = 'warehouse_loader' AND from_offset < until_offset
+    SELECT * FROM offset_commits
+    WHERE group_name = 'warehouse_loader' AND from_offset < until_offset
 )
 SELECT DISTINCT topic, partition_no, msg_offset, msg_key, msg_value
 FROM topic_records AS r

@@ -24,7 +24,6 @@ from longshore.plans.common import (
     new_warehouse,
     warehouse_for,
 )
-from longshore.session import settings_under
 from longshore.sinks.copy_connection import copy_to_connections
 from longshore.sinks.copy_files import write_copy_files
 from longshore.sinks.exports import current_export
@@ -35,8 +34,9 @@ from longshore.sources.copy_files import read_copy_files, read_segment_files
 from longshore.sources.tables import read_spread, read_table
 from longshore.warehouses.base import bulk_append, new_load_id
 from longshore.warehouses.jdbc import JdbcWarehouse
+from longshore.warehouses.opening import open_warehouse
 
-JDBC_SETTINGS = "spark.longshore.jdbc."
+JDBC_URL_SETTING = "spark.longshore.jdbc.url"
 
 _SENT_COLUMNS = ["posting_id", "account_id", "amount", "memo"]
 
@@ -130,7 +130,9 @@ def load_route_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
             measured.append((route, rows, seconds, rows / seconds))
     fastest_first = sorted(measured, key=lambda figures: figures[2])
     report = [(*figures, rank) for rank, figures in enumerate(fastest_first, start=1)]
-    schema = "route string, rows_loaded long, seconds double, rows_per_second double, speed_rank int"
+    schema = """
+        route string, rows_loaded long, seconds double, rows_per_second double, speed_rank int
+    """
     return report_frame(spark, report + unavailable, schema)
 
 
@@ -150,7 +152,8 @@ def _by_segment_files(rows: DataFrame) -> int:
 
 
 def _by_connections(rows: DataFrame) -> int:
-    return stage_over_connections(rows, warehouse_for("target", rows), "target").commit().rows_loaded
+    load = stage_over_connections(rows, warehouse_for("target", rows), "target")
+    return load.commit().rows_loaded
 
 
 def _by_copy_files(rows: DataFrame) -> int:
@@ -169,14 +172,11 @@ def _by_jdbc(rows: DataFrame) -> int:
 
 
 def _jdbc_database(spark: SparkSession) -> JdbcWarehouse:
-    """The database of the ``spark.longshore.jdbc.*`` settings: ``url``, ``user`` and so on.
-
-    Without them, a local session gets a new Derby database inside its own process.
-    """
-    if options := settings_under(spark, JDBC_SETTINGS):
-        return JdbcWarehouse(spark, options.pop("url", ""), **options)
+    """The database that the session names. A local one may do with a new one in its own process."""
+    if url := spark.conf.get(JDBC_URL_SETTING, None):
+        return open_warehouse(spark, url)
     if spark.sparkContext.master.partition("[")[0] != "local":
-        raise NoDatabaseError(f"set {JDBC_SETTINGS}url to a database that executors can reach")
+        raise NoDatabaseError(f"set {JDBC_URL_SETTING} to a database that executors can reach")
     folder = work_folder(spark, "derby").uri
     place = folder.removeprefix("file:") if folder.startswith("file:") else f"memory:{folder}"
     return JdbcWarehouse(spark, f"jdbc:derby:{place}/database;create=true")

@@ -76,7 +76,8 @@ FROM routed GROUP BY load_id
 
 _KEYED_LINES = rf"""(
     SELECT file_name, line_text,
-           try_cast(regexp_extract(file_name, '_seg(\d{{1,4}})\.txt$', 1) AS INTEGER) AS file_segment,
+           try_cast(regexp_extract(file_name, '_seg(\d{{1,4}})\.txt$', 1) AS INTEGER)
+               AS file_segment,
            regexp_extract(line_text, '(?s)^(?:[^;\\]|\\.)*;(-?\d+|NULL)(?:;|$)', 1) AS key,
            CASE key WHEN '' THEN NULL WHEN 'NULL' THEN 0 ELSE {segment("key", 24)} END AS wanted
     FROM copy_lines

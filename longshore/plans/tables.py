@@ -60,7 +60,8 @@ def create_table_from_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def create_table_like(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clone a table's definition and load the clone with rows that rely on a column default."""
-    accounts = read_table(spark, data_dir, "accounts").select("account_id", "account_name", "branch")
+    columns = ["account_id", "account_name", "branch"]
+    accounts = read_table(spark, data_dir, "accounts").select(columns)
     updates = read_table(spark, data_dir, "account_updates").select("account_name", "account_id")
     warehouse = new_warehouse(spark)
     warehouse.create_table("original", with_defaults(accounts.schema, branch="'unassigned'"))
@@ -71,7 +72,7 @@ def create_table_like(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh a table in full under a new schema; its namesake in another namespace is untouched."""
+    """Refresh a table in full under a new schema, sparing its namesake in another namespace."""
     stored = read_table(spark, data_dir, "stored_postings")
     tables = [TableName(namespace, "postings") for namespace in ("public", "archive")]
     warehouse = new_warehouse(spark)
@@ -130,7 +131,8 @@ def range_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store postings apart by month, with a default partition for nulls and stray times."""
     postings = read_table(spark, data_dir, "postings")
     months = calendar_ranges([date(2025, month, 1) for month in range(1, 8)], "p%Y_%m")
-    warehouse = warehouse_with("postings", postings, Layout(partition_by="posted_at", ranges=months))
+    layout = Layout(partition_by="posted_at", ranges=months)
+    warehouse = warehouse_with("postings", postings, layout)
     placed = warehouse.read_placed("postings")
     return placed.select(PARTITION_NAME, "posting_id", "posted_at", "amount")
 

@@ -38,7 +38,8 @@ APPEND_ONLY_COLUMNAR_TABLE = f"""
 SELECT load_no, count(posting_id) AS row_count, {AMOUNT_TOTAL} AS amount_total,
        coalesce(sum(strlen(memo)), 0)::BIGINT AS memo_bytes
 FROM unnest([1, 2, 3]) AS loads(load_no)
-LEFT JOIN postings ON load_no >= CASE WHEN extract_no < 3 THEN 1 WHEN extract_no < 5 THEN 2 ELSE 3 END
+LEFT JOIN postings
+    ON load_no >= CASE WHEN extract_no < 3 THEN 1 WHEN extract_no < 5 THEN 2 ELSE 3 END
 GROUP BY load_no
 """
 

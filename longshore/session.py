@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
+    "spark.log.level": "WARN",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -24,9 +25,7 @@ def build_session(
 ) -> SparkSession:
     """A session without the web UI. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("longshore").config(map=_SETTINGS | dict(settings or {}))
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    spark.sparkContext.setLogLevel("WARN")
-    return spark
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:

@@ -34,7 +34,9 @@ def pipe_to_loader(
     return materialize(lines.mapInArrow(partial(_run_loader, arguments), f"{LINE} string"))
 
 
-def _run_loader(arguments: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _run_loader(
+    arguments: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     chunks = (line_bytes(batch.column(0), LINE_END) for batch in batches if batch.num_rows)
     first = next(chunks, None)
     if first is None:

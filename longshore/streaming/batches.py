@@ -7,6 +7,7 @@ table takes a load id only once.
 
 from __future__ import annotations
 
+import contextlib
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from longshore.files import SharedPath
+from longshore.frames import cached
 from longshore.warehouses.base import Deliveries, Warehouse
 
 
@@ -28,11 +30,14 @@ class Schedule:
         checkpoint: A shared folder. A job that is started on it again resumes where it was.
         interval: The time between batches of a job that runs until it is stopped.
         drain: Instead work off what is there now, and return once that is done.
+        cache: Keep each batch on the executors while it is loaded. Some jobs read a batch more
+            than once, which is cheap with files but a burden on a broker.
     """
 
     checkpoint: str
     interval: timedelta = timedelta(seconds=60)
     drain: bool = False
+    cache: bool = False
 
 
 @dataclass(frozen=True)
@@ -52,10 +57,11 @@ def run_batches(
 
     def on_batch(rows: DataFrame, number: int) -> None:
         try:
-            if not rows.isEmpty():
-                metadata = SharedPath(rows.sparkSession, schedule.checkpoint) / "metadata"
-                stream_id = json.loads(metadata.read_text())["id"]
-                handle(Batch(rows, number, f"{stream_id}-{number:010d}"))
+            with cached(rows) if schedule.cache else contextlib.nullcontext():
+                if not rows.isEmpty():
+                    metadata = SharedPath(rows.sparkSession, schedule.checkpoint) / "metadata"
+                    stream_id = json.loads(metadata.read_text())["id"]
+                    handle(Batch(rows, number, f"{stream_id}-{number:010d}"))
         except Exception as error:
             failures.append(error)
             raise

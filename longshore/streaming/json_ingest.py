@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructType
 
-from longshore.frames import cached
 from longshore.functions.value_parsing import parse_utc_second
 from longshore.layout import Layout, Range
 from longshore.loading.json_tables import Infer, NewKeys, fit_table
@@ -46,6 +45,7 @@ def ingest_inferred_json(
     warehouse: Warehouse,
     table: Table,
     schedule: Schedule,
+    layout: Layout = Layout(),
     *,
     new_keys: NewKeys = "error",
     infer: Infer = infer_schema,
@@ -57,10 +57,10 @@ def ingest_inferred_json(
     """
 
     def load(batch: Batch) -> None:
-        with cached(batch.rows) as records:
-            screened = screen_json(records, fit_table(warehouse, table, infer(records), new_keys))
-            create_screened_tables(screened, warehouse, table)
-            commit_batch(batch, warehouse, {table: screened})
+        schema = fit_table(warehouse, table, infer(batch.rows), new_keys, layout)
+        screened = screen_json(batch.rows, schema)
+        create_screened_tables(screened, warehouse, table)
+        commit_batch(batch, warehouse, {table: screened})
 
     return run_batches(subscribe(source, topics), load, schedule)
 
@@ -77,8 +77,7 @@ def ingest_per_topic(
         }
 
     def load(batch: Batch) -> None:
-        with cached(batch.rows) as records:
-            commit_batch(batch, warehouse, screen(records))
+        commit_batch(batch, warehouse, screen(batch.rows))
 
     for table, screened in screen(source).items():
         create_screened_tables(screened, warehouse, table)

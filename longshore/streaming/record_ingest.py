@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from longshore.frames import cached, materialize
+from longshore.frames import materialize
 from longshore.layout import Layout
 from longshore.loading.quarantine import create_screened_tables
 from longshore.names import Names, Table
@@ -49,7 +49,7 @@ def ingest_screened(
 def ingest_copy_lines(
     source: DataFrame, schema: StructType, warehouse: Warehouse, table: Table, schedule: Schedule
 ) -> StreamingQuery:
-    """Decode a stream of ``file_name`` and ``line_text``; rows and rejects keep their file's name."""
+    """Decode a stream of ``file_name`` and ``line_text``; rows and rejects keep the file's name."""
     screened = screen_lines(source, schema, "line_text", keep=["file_name"])
     return ingest_screened(screened, warehouse, table, schedule)
 
@@ -64,9 +64,8 @@ def ingest_with_offset_ledger(
         return {table: records, ledger: ranges}
 
     def load(batch: Batch) -> None:
-        with cached(batch.rows) as records:
-            notes = {"batch_no": batch.number}
-            warehouse.load_together(frames(records, batch.number), batch.load_id, notes)
+        notes = {"batch_no": batch.number}
+        warehouse.load_together(frames(batch.rows, batch.number), batch.load_id, notes)
 
     for name, rows in frames(source, 0).items():
         warehouse.create_table(name, rows.schema)
@@ -108,12 +107,11 @@ def archive_once(
     """
 
     def load(batch: Batch) -> None:
-        with cached(batch.rows) as records:
-            ends = (end("appended_at").cast("string") for end in (F.min, F.max))
-            span = (F.lit(end).cast("timestamp_ntz") for end in records.agg(*ends).first())
-            seen = warehouse.read(table).where(F.col("appended_at").between(*span)).select(POSITION)
-            unseen = records.dropDuplicates(POSITION).join(seen, POSITION, "anti")
-            commit_batch(batch, warehouse, {table: unseen})
+        ends = (end("appended_at").cast("string") for end in (F.min, F.max))
+        span = (F.lit(end).cast("timestamp_ntz") for end in batch.rows.agg(*ends).first())
+        seen = warehouse.read(table).where(F.col("appended_at").between(*span)).select(POSITION)
+        unseen = batch.rows.dropDuplicates(POSITION).join(seen, POSITION, "anti")
+        commit_batch(batch, warehouse, {table: unseen})
 
     warehouse.create_table(table, source.schema, Layout(append_only=True))
     return run_batches(source, load, schedule)

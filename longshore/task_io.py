@@ -15,7 +15,8 @@ BATCH_BYTES = 1 << 20
 def line_bytes(lines: pa.Array, ending: str) -> memoryview:
     """The UTF-8 bytes of a batch of lines, each followed by ``ending``, with no per-row Python."""
     text = pa.large_string()
-    ended = pc.binary_join_element_wise(lines.cast(text), pa.scalar(ending, text), pa.scalar("", text))
+    suffix, nothing = pa.scalar(ending, text), pa.scalar("", text)
+    ended = pc.binary_join_element_wise(lines.cast(text), suffix, nothing)
     size = pc.sum(pc.binary_length(ended), min_count=0).as_py()
     return memoryview(ended.buffers()[2]).cast("B")[:size]
 
@@ -24,7 +25,8 @@ def line_batches(chunks: Iterable[bytes], name: str) -> Iterator[pa.RecordBatch]
     """The LF-ended lines in a stream of UTF-8 bytes, as batches with one column of this name."""
 
     def batch(data: bytearray) -> pa.RecordBatch:
-        return pa.record_batch([pc.split_pattern(pa.array([data.decode()]), "\n").flatten()], [name])
+        lines = pc.split_pattern(pa.array([data.decode()]), "\n").flatten()
+        return pa.record_batch([lines], [name])
 
     pending = bytearray()
     for chunk in chunks:

@@ -18,11 +18,15 @@ from longshore.names import quote, string_literal
 from longshore.operators.conform import DEFAULT_METADATA_KEY
 from longshore.operators.segments import SEGMENT_ID
 
-LOAD = "_load"
+# The partition column. A Hive metastore cannot filter on a name that starts with an underscore.
+LOAD = "load__token"
 
 _ID_PROPERTY = "longshore.table_id"
 _LAYOUT_PROPERTY = "longshore.layout"
 
+# Spark shows a VARCHAR(n) column as a string, and keeps its declared type under this key.
+_SIZED_TEXT_METADATA_KEY = "__CHAR_VARCHAR_TYPE_STRING"
+
 
 @dataclass(frozen=True)
 class CatalogTable:
@@ -73,10 +77,10 @@ class CatalogTable:
             "count AS rows",
         )
 
-    def create_clone(self, name: str) -> None:
+    def create_clone(self, name: str, *more_columns: T.StructField) -> None:
         """Create an empty table with the same columns, defaults and layout, unless it exists."""
-        properties = _properties_sql(self.layout)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} LIKE {self.name} {properties}")
+        schema = T.StructType([*self.schema, *more_columns])
+        self.spark.sql(create_table_sql(name, schema, self.layout))
 
     def add_columns(self, columns: T.StructType) -> None:
         """Widen the table without touching its files."""
@@ -85,7 +89,8 @@ class CatalogTable:
 
     def insert(self, rows: DataFrame, token: str) -> None:
         """Write rows, which have the declared and then the placement columns, as one load."""
-        partition = ", ".join([f"{LOAD} = {string_literal(token)}", *placement_columns(self.layout)])
+        load = f"{LOAD} = {string_literal(token)}"
+        partition = ", ".join([load, *placement_columns(self.layout)])
         target = f"{self.name} PARTITION ({partition})"
         rows.sparkSession.sql(f"INSERT INTO {target} SELECT * FROM {{rows}}", rows=rows)
 
@@ -113,7 +118,7 @@ class CatalogTable:
 
 
 def create_table_sql(
-    name: str, schema: T.StructType, layout: Layout, column_types: Mapping[str, str] | None
+    name: str, schema: T.StructType, layout: Layout, column_types: Mapping[str, str] | None = None
 ) -> str:
     """Spark's CREATE TABLE for a load target."""
     layout.require_columns(schema)
@@ -152,7 +157,8 @@ def _partition_sql(values: Mapping[str, object]) -> str:
 
 
 def _column_sql(field: T.StructField, override: T.DataType | None = None) -> str:
-    parts = [quote(field.name), _type_sql(override or field.dataType)]
+    sized_text = None if override else field.metadata.get(_SIZED_TEXT_METADATA_KEY)
+    parts = [quote(field.name), sized_text or _type_sql(override or field.dataType)]
     if DEFAULT_METADATA_KEY in field.metadata:
         parts.append(f"DEFAULT {field.metadata[DEFAULT_METADATA_KEY]}")
     if "comment" in field.metadata:

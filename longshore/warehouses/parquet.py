@@ -13,16 +13,17 @@ import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from longshore.errors import CommitConflictError, CountMismatchError, NotStagedError
 from longshore.files import SharedPath
 from longshore.layout import Layout
 from longshore.names import DEFAULT_NAMESPACE, Table, TableName, column, quote, string_literal
-from longshore.operators.screening import Screened
+from longshore.operators.screening import REJECT, Screened
 from longshore.operators.segments import SEGMENT_ID
 from longshore.results import LoadResult
 from longshore.warehouses.base import (
@@ -174,7 +175,7 @@ class ParquetWarehouse(Warehouse):
     def stage(
         self, frame: DataFrame, table: Table, load_id: str | None = None, *, routed: bool = False
     ) -> ParquetLoad:
-        return self._stage(table, load_id, lambda staging: write_load(frame, staging, routed))
+        return self._stage(table, load_id, partial(write_load, frame, routed=routed))
 
     def stage_rewrite(
         self,
@@ -241,17 +242,22 @@ class ParquetWarehouse(Warehouse):
     def _stage_accepted(
         self, screened: Screened, table: Table, load_id: str | None
     ) -> Iterator[tuple[ParquetLoad, DataFrame]]:
-        load = self._stage(table, load_id, lambda staging: write_screened(screened, staging))
+        write = partial(write_screened, screened)
+        load = self._stage(table, load_id, write, screened.rows.schema[REJECT])
         yield load, rejects_of(load.written)
 
     def _stage(
-        self, table: Table, load_id: str | None, write: Callable[[CatalogTable], WrittenLoad]
+        self,
+        table: Table,
+        load_id: str | None,
+        write: Callable[[CatalogTable], WrittenLoad],
+        *more_columns: StructField,
     ) -> ParquetLoad:
         target, name = self._lookup(table), self.resolve(table)
         load_id = load_id or new_load_id()
         staging = staging_name(name, load_id)
         self.drop_table(staging)
-        target.create_clone(self.catalog_name(staging))
+        target.create_clone(self.catalog_name(staging), *more_columns)
         try:
             written = write(self._lookup(staging))
         except Exception:

@@ -9,7 +9,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from longshore.layout import PARTITION_NAME, Layout
 from longshore.names import column
@@ -54,12 +53,13 @@ def write_load(frame: DataFrame, table: CatalogTable, routed: bool = False) -> W
 def write_screened(screened: Screened, staging: CatalogTable) -> WrittenLoad:
     """Write the good rows as a load, and in the same pass the bad ones for ``rejects_of``.
 
-    Two writes would have to parse the input twice, or keep all of it on the executors in between.
+    The table needs the column ``_reject``. Two writes would have to parse the input twice, or keep
+    all of it on the executors in between.
     """
-    staging.add_columns(StructType([screened.rows.schema[REJECT]]))
     is_good, token = F.col(REJECT).isNull(), new_load_id()
     values = (F.when(is_good, column(name)).alias(name) for name in screened.accepted.columns)
-    rows = _place(bind_columns(screened.rows.select(*values, REJECT), staging.schema), staging.layout)
+    bound = bind_columns(screened.rows.select(*values, REJECT), staging.schema)
+    rows = _place(bound, staging.layout)
     meter = WriteMeter(_gather(rows, staging.layout), where=f"{REJECT} IS NULL")
     staging.insert_each(meter.rows.withColumn(LOAD, F.when(is_good, token).otherwise(_SET_ASIDE)))
     return WrittenLoad(staging, token, meter)

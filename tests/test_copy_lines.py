@@ -135,7 +135,8 @@ def test_each_bad_line_gets_its_first_fault(spark):
         "1;2024-02-29;123.00;": "bad_amount",
     }
     schema = StructType.fromDDL("id bigint, day date, amount decimal(4,2), memo string")
-    decoded = decode_lines(frame_of(spark, "line string", *expected), schema, keep=["line"]).collect()
+    lines = frame_of(spark, "line string", *expected)
+    decoded = decode_lines(lines, schema, keep=["line"]).collect()
     assert {row.line: row["_status"] for row in decoded} == expected
     assert decoded[0][2:] == (1, date(2024, 2, 29), Decimal("1.50"), "atb")
     assert decoded[1][2:] == (None, None, None, "")
@@ -150,7 +151,8 @@ def test_a_damaged_array_is_not_read_in_part(spark, text):
 
 def test_strict_decoding_fails_on_a_bad_line(spark):
     with pytest.raises(Exception, match="unreadable COPY line: bad_n"):
-        decode_lines_strictly(frame_of(spark, "line string", "x"), StructType.fromDDL("n int")).first()
+        lines = frame_of(spark, "line string", "x")
+        decode_lines_strictly(lines, StructType.fromDDL("n int")).first()
 
 
 def test_encoding_and_decoding_need_neither_python_nor_a_shuffle(spark, data_dir):

@@ -104,7 +104,12 @@ def test_a_mask_names_one_file_per_segment(spark, tmp_path, mask):
 
 def test_an_external_load_accounts_for_every_line_and_keeps_the_files(spark, warehouse, tmp_path):
     # Damaged on purpose for this test.
-    bad = {"": "field_count", "2;a\n3;b": "bad_escape", "4;a\r": "bad_escape", "\ufeff5;a": "bad_id"}
+    bad = {
+        "": "field_count",
+        "2;a\n3;b": "bad_escape",
+        "4;a\r": "bad_escape",
+        "﻿5;a": "bad_id",
+    }
     lines, folder = frame_of(spark, "line string", *bad, "1;a", "1;a"), tmp_path / "landed"
     warehouse.create_table("t", StructType.fromDDL("id int, name string"))
     load_external(str(folder), warehouse, "t", land_lines(lines, str(folder)))

@@ -2,29 +2,23 @@
 
 import importlib
 import math
-import pkgutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from longshore import plans
 from longshore.plans import advice, load_log, routes, streams, tables
 from longshore.plans.common_sql import MESSAGES, segment
+from longshore.plans.registry import all_jobs
 from tests.comparison import assert_matches_sql, run_sql
 
 
 def jobs_with_sql():
-    """Each function ``name`` of a module, paired with the constant ``NAME`` of its SQL module."""
-    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if module.name.endswith("_sql") and not module.name.endswith(".common_sql"):
-            jobs = importlib.import_module(module.name.removesuffix("_sql"))
-            for name, sql in vars(importlib.import_module(module.name)).items():
-                if name.isupper() and name.lower() in jobs.__dict__:
-                    job = getattr(jobs, name.lower())
-                    if job.__module__ == jobs.__name__:
-                        yield pytest.param(job, sql, id=job.__name__)
+    """Each job ``name`` of a module, paired with the constant ``NAME`` of its SQL module."""
+    for name, job in all_jobs().items():
+        if sql := getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None):
+            yield pytest.param(job, sql, id=name)
 
 
 def records_of(sql, data_dir):
@@ -115,7 +109,8 @@ def test_the_time_model_beats_the_median_on_held_out_attempts(spark, larger_data
 
 def test_an_inferred_stream_table_gains_every_key(spark, data_dir):
     sql = f"""
-        SELECT DISTINCT unnest(json_keys(doc)) FROM {MESSAGES} WHERE topic IN ('payments', 'refunds')
+        SELECT DISTINCT unnest(json_keys(doc)) FROM {MESSAGES}
+        WHERE topic IN ('payments', 'refunds')
     """
     fields = streams.stream_inferred_table_load(spark, data_dir).collect()
     assert sorted((field.field_name,) for field in fields) == sorted(records_of(sql, data_dir))

@@ -62,7 +62,10 @@ def test_each_bad_message_gets_its_first_fault(spark):
             *('{"id":01}', '{"id":1,}', '{"amount":NaN}', '{"name":"a\n}', '{"x":"\\q"}', "\u00a0"),
         ],
         "not_object": ["null", "7", '"{}"', "[]", '[{"id":1}]', "true"],
-        "bad_id": ['{"id":"1"}', '{"id":1.0}', '{"id":1e2}', '{"id":9223372036854775808,"amount":[]}'],
+        "bad_id": [
+            *('{"id":"1"}', '{"id":1.0}', '{"id":1e2}'),
+            '{"id":9223372036854775808,"amount":[]}',
+        ],
         "bad_amount": ['{"amount":"1.5"}', '{"amount":"NaN"}', '{"amount":1,"amount":true}'],
     }
     expected = {payload: reason for reason, payloads in faults.items() for payload in payloads}
@@ -89,8 +92,11 @@ def test_well_formedness_agrees_with_a_strict_parser_on_mutated_messages(spark):
 def test_the_quick_parse_accepts_nothing_that_the_careful_one_reads_otherwise(spark, monkeypatch):
     values = ["1", "-0", "2147483648", "1.0", "1e999", '"1"', '""', '"NaN"', "true", "[]", "{}"]
     values += [f"[{value}]" for value in values] + [f'{{"b":{value}}}' for value in values]
-    payloads = [f'{{"{key}":{value}}}' for key in "aefilxs" for value in values] + mutated_messages()
-    schema = "a array<string>, e string, f boolean, i int, l array<long>, x double, s struct<b:long>"
+    payloads = [f'{{"{key}":{value}}}' for key in "aefilxs" for value in values]
+    payloads += mutated_messages()
+    schema = """
+        a array<string>, e string, f boolean, i int, l array<long>, x double, s struct<b:long>
+    """
     quick = screen(spark, schema, *payloads).rows.collect()
     monkeypatch.setattr(json_rows, "_STRICTLY_PARSED", ())
     assert quick == screen(spark, schema, *payloads).rows.collect()
@@ -123,7 +129,8 @@ def test_a_fault_at_any_depth_rejects_the_message(spark):
     bad = ['{"device":"{}"}', '{"device":{"build":"2"}}', '{"sizes":[1,"2"]}', '{"sizes":"[]"}']
     screened = screen(spark, "device struct<os:string,build:long>, sizes array<int>", good, *bad)
     assert screened.accepted.collect() == [(("7", 2), [1, None])]
-    assert [row.reason for row in screened.rejected.collect()] == ["bad_device"] * 2 + ["bad_sizes"] * 2
+    reasons = [row.reason for row in screened.rejected.collect()]
+    assert reasons == ["bad_device"] * 2 + ["bad_sizes"] * 2
 
 
 def test_parsing_stays_in_the_jvm(spark, data_dir):
@@ -155,7 +162,8 @@ def test_inference_types_every_path_from_all_of_its_values(spark):
 
 
 def test_any_key_and_value_finds_a_column(spark, warehouse):
-    message = {key: index for index, key in enumerate([*AWKWARD_TEXT, "amount", "Amount", "_load"])}
+    keys = [*AWKWARD_TEXT, "amount", "Amount", "_reject", "load__token"]
+    message = {key: index for index, key in enumerate(keys)}
     message |= {"huge": 10**40, "wide": 10**30, "bare": {}, "deep": [{"K": 1, "k": "x"}]}
     load_json(messages(spark, json.dumps(message), "{}"), warehouse, "t")
     fields = {row.field_name: row for row in describe_json_table(warehouse.read("t")).collect()}

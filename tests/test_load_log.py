@@ -71,7 +71,7 @@ def test_daily_peaks_equal_brute_force(spark):
         for n in range(400)
     ]
     spans = [
-        (a["started_at"], timedelta(seconds=3600 if a["timed_out"] else math.ceil(a["task_seconds"])))
+        (a["started_at"], timedelta(0, 3600 if a["timed_out"] else math.ceil(a["task_seconds"])))
         for a in attempts
         if a["timed_out"] or 0 < a["task_seconds"] <= 86_400
     ]

@@ -92,6 +92,7 @@ def test_reader_lag(records, commits):
 
 
 def test_batches_start_on_the_wall_clock_even_in_a_summer_time_gap(spark):
-    rows = [("t", n % 2, n, START + timedelta(seconds=29 * n), None, "é" * n or None) for n in range(4)]
+    times = [START + timedelta(seconds=29 * n) for n in range(4)]
+    rows = [("t", n % 2, n, time, None, "é" * n or None) for n, time in enumerate(times)]
     sizes = offsets.batch_sizes(frame_of(spark, RECORD_SCHEMA, *rows), timedelta(minutes=1))
     assert rows_of(sizes) == [(START, 3, 6, 2, 2), (START + timedelta(minutes=1), 1, 6, 1, 1)]

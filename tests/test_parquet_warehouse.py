@@ -8,13 +8,15 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from longshore import CommitConflictError, Layout, LoadError, ParquetWarehouse, Range, bulk_append
 from longshore.files import ScratchFolder, SharedPath
 from longshore.layout import calendar_ranges
 from longshore.loading import maintenance
 from longshore.loading.backfill import stage_extracts
-from longshore.loading.quarantine import read_rejects
+from longshore.loading.quarantine import load_screened, read_rejects
+from longshore.operators.screening import Screened
 from longshore.warehouses.ledger import Ledger
 from tests.building import frame_of, plan_of
 from tests.comparison import rows_of
@@ -117,7 +119,8 @@ def test_a_load_for_a_table_that_was_dropped_meanwhile_is_refused(spark, warehou
 
 def test_a_rewrite_keeps_later_appends_and_excludes_another_rewrite(spark, warehouse):
     bulk_append(spark.range(4), warehouse, "t")
-    first, second = (warehouse.stage_rewrite("t", lambda old: old.where("id < 2")) for _ in range(2))
+    first = warehouse.stage_rewrite("t", lambda old: old.where("id < 2"))
+    second = warehouse.stage_rewrite("t", lambda old: old.where("id < 2"))
     warehouse.load(spark.range(9, 10), "t")
     old_reader = warehouse.read("t")
     first.commit()
@@ -136,7 +139,7 @@ def test_ranges_include_their_start_and_send_the_rest_to_default(spark, warehous
         warehouse.load(rows, table)
     names = ["default", "default", "p01", "p02", "default"]
     assert rows_of(warehouse.read_placed("bounded")) == list(zip(days, names))
-    assert {row.partition_name for row in warehouse.read_placed("unbounded").collect()} == {"default"}
+    assert rows_of(warehouse.read_placed("unbounded")) == [(day, "default") for day in days]
     january = warehouse.read_placed("bounded").where("partition_name = 'p01'")
     assert "InMemoryFileIndex(1 paths)" in plan_of(january)
 
@@ -180,6 +183,42 @@ def test_odd_names_and_paths_are_quoted(spark, tmp_path):
     assert warehouse.read("order").collect() == rows.collect()
 
 
+def test_staging_enforces_the_length_of_a_sized_column(spark, warehouse):
+    rows = frame_of(spark, "s string", "abc")
+    warehouse.create_table("t", rows.schema, column_types={"s": "VARCHAR(2)"})
+    with pytest.raises(Exception, match="EXCEED_LIMIT_LENGTH"):
+        warehouse.load(rows, "t")
+
+
+@pytest.mark.parametrize("layout", [Layout(), Layout("id", segments=2), Layout("id", buckets=2)])
+def test_screened_rows_are_read_once_and_rejects_never_reach_the_table(spark, warehouse, layout):
+    seen = spark.sparkContext.accumulator(0)
+
+    def watch(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(125, 131, 1, 3).mapInArrow(watch, "id long")
+    screened = Screened.of(rows, F.when(F.col("id") > 127, "too_large"), ["id"], ["id"])
+    warehouse.create_table("t", StructType.fromDDL("id tinyint"), layout)
+    loaded, rejected = load_screened(screened, warehouse, "t")
+    assert (seen.value, loaded.rows_sent, rejected.rows_sent) == (6, 3, 3)
+    assert ids(spark.table(warehouse.catalog_name("t"))) == [125, 126, 127]
+    assert ids(read_rejects(warehouse, "t")) == [128, 129, 130]
+
+
+def test_compaction_folds_only_small_loads_and_remembers_their_ids(spark, warehouse):
+    bulk_append(spark.range(10), warehouse, "t")
+    large_files = data_files(warehouse)
+    for number in (10, 11, 12):
+        warehouse.load(spark.range(number, number + 1), "t", f"batch-{number}")
+    assert maintenance.compact_loads(warehouse, "t", small_rows=5).rows_loaded == 3
+    assert maintenance.compact_loads(warehouse, "t", small_rows=5).rows_loaded == 0
+    assert ids(warehouse.read("t")) == list(range(13)) and warehouse.is_committed("t", "batch-11")
+    assert len(data_files(warehouse).items() ^ large_files.items()) == 1
+
+
 def test_a_backfill_skips_the_extracts_that_it_has_loaded(spark, warehouse):
     rows = frame_of(spark, "id int, extract int", (1, 2), (2, None), (3, 1), (4, 1))
     warehouse.create_table("t", rows.schema)
@@ -187,7 +226,8 @@ def test_a_backfill_skips_the_extracts_that_it_has_loaded(spark, warehouse):
     next(first_run).commit()
     next(first_run)
     rerun = [load.commit().rows_loaded for load in stage_extracts(rows, warehouse, "t", "extract")]
-    assert (rerun, ids(warehouse.read("t")), warehouse.staging_tables()) == ([2, 1], [1, 2, 3, 4], [])
+    assert rerun == [2, 1]
+    assert (ids(warehouse.read("t")), warehouse.staging_tables()) == ([1, 2, 3, 4], [])
 
 
 def test_an_upsert_applies_the_latest_change_per_key_once(spark, warehouse):

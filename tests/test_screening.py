@@ -10,7 +10,7 @@ from longshore import SchemaMismatchError
 from longshore.operators.conform import bind_columns, screen_conformed, with_defaults
 from longshore.operators.constraints import ForeignKey, NotNull, Unique, screen_constraints
 from longshore.operators.load_waves import assign_waves
-from longshore.operators.reconcile import reconcile
+from longshore.operators.reconcile import compare_checksums, missing_rows, reconcile
 from tests.building import frame_of
 from tests.comparison import rows_of
 
@@ -59,10 +59,15 @@ def test_each_row_breaks_its_first_constraint_and_one_copy_survives(spark):
         *[(2, 7, None), (2, 9, 5), (2, 7, 5), (3, None, 5), (None, 7, 5), (None, 7, 5)],
     )
     owners = frame_of(spark, "owner long", 7, 7, None)
-    constraints = [NotNull("amount", "null"), ForeignKey("owner", owners, "fk"), Unique("id", "dup")]
+    constraints = [
+        NotNull("amount", "null"),
+        ForeignKey("owner", owners, "fk"),
+        Unique("id", "dup"),
+    ]
     screened = screen_constraints(rows, constraints)
     assert rows_of(screened.accepted) == [*[(None, 7, 5)] * 2, (1, 7, 5), (2, 7, 5), (3, None, 5)]
-    assert rows_of(screened.rejected) == [*[(1, 7, 5, "dup")] * 2, (2, 7, None, "null"), (2, 9, 5, "fk")]
+    rejected = [*[(1, 7, 5, "dup")] * 2, (2, 7, None, "null"), (2, 9, 5, "fk")]
+    assert rows_of(screened.rejected) == rejected
 
 
 def test_waves_reach_any_depth_and_hold_back_orphans_and_rings(spark):
@@ -90,3 +95,24 @@ def test_reconciling_tells_each_kind_of_difference(spark):
         (5, "missing", 1, 0, ""),
         (6, "extra", 0, 1, ""),
     ]
+
+
+def test_checksums_notice_a_moved_null_and_a_swapped_copy(spark):
+    schema = "day int, a int, b int"
+    same = [(None, 1, None), (None, 2, 2)]
+    source = frame_of(spark, schema, *same, (1, 5, None), *[(2, 1, 1)] * 2, (2, 2, 2), (3, 0, 0))
+    target = frame_of(spark, schema, *same[::-1], (1, None, 5), (2, 1, 1), (2, 2, 2), (2, 2, 2))
+    assert rows_of(compare_checksums(source, target, "day", ["a", "b"])) == [
+        (None, 2, 2, True),
+        (1, 1, 1, False),
+        (2, 3, 3, False),
+        (3, 1, 0, False),
+    ]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_missing_rows_come_once_and_null_is_a_key(spark, setting, broadcast_limit):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    rows = [(1, 1, "x"), (1, None, "y"), (2, None, "z"), (2, None, "z")]
+    source = frame_of(spark, "a int, b int, v string", *rows)
+    assert rows_of(missing_rows(source, source.where("a = 1"), ["a", "b"])) == [(2, None, "z")]

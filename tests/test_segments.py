@@ -21,7 +21,8 @@ from tests.comparison import rows_of
 def plain_hash(text, rule=FNV1_SIGNED):
     state = 0x811C9DC5
     for byte in text.encode("utf-16-le")[::2]:
-        state = ((state ^ byte) * 0x01000193 if rule.xor_first else state * 0x01000193 ^ byte) % 2**32
+        state = (state ^ byte) * 0x01000193 if rule.xor_first else state * 0x01000193 ^ byte
+        state %= 2**32
     return int.from_bytes(state.to_bytes(4), signed=rule.signed)
 
 
@@ -82,7 +83,8 @@ def test_segments_get_their_own_partition_or_share_a_writer(spark):
 
 
 def test_packing_by_size_leaves_a_hot_segment_alone_with_its_writer(spark):
-    routed = frame_of(spark, "segment_id int, size int", (0, 2), (1, 100), (2, 3), (4, None), (5, 2))
+    sizes = [(0, 2), (1, 100), (2, 3), (4, None), (5, 2)]
+    routed = frame_of(spark, "segment_id int, size int", *sizes)
     packed = pack_segments_by_size(routed, 3, F.col("size"))
     assert partitions_of_segments(packed) == [(0, 2), (1, 0), (2, 1), (4, 1), (5, 2)]
 

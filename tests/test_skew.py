@@ -33,7 +33,8 @@ def test_a_lookup_join_spreads_hot_and_null_keys(spark, skewed, setting):
 
 
 def test_running_aggregates_equal_a_plain_window(spark):
-    rows = spark.range(-300, 300).selectExpr("pmod(id, 2) AS key", "id * abs(id) AS at", "id % 7 AS n")
+    columns = "pmod(id, 2) AS key", "id * abs(id) AS at", "id % 7 AS n"
+    rows = spark.range(-300, 300).selectExpr(*columns)
     value = F.nullif(F.col("n"), F.lit(0))
     blocked = with_preceding(
         rows, ["key"], "at", F.shiftright("at", 9), total=sum_of(value), top=max_of(value)

@@ -1,4 +1,4 @@
-"""Stream loads across batches, failures and restarts. Damaged messages are made up for the tests."""
+"""Stream loads across batches, failures and restarts. Damaged messages are made up for them."""
 
 import itertools
 from datetime import UTC, date, datetime, timedelta
@@ -54,7 +54,9 @@ def feed(spark, tmp_path):
 
 
 def test_a_failed_or_replayed_batch_doubles_neither_rows_nor_rejects(feed, warehouse, monkeypatch):
-    ingest = partial(json_ingest.ingest_json, feed.stream, "t, u", ID, warehouse, "t", feed.schedule)
+    ingest = partial(
+        json_ingest.ingest_json, feed.stream, "t, u", ID, warehouse, "t", feed.schedule
+    )
     feed.send('{"id":1}', "oops")
     feed.send('{"id":9}', topic="T")
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
@@ -69,14 +71,15 @@ def test_a_failed_or_replayed_batch_doubles_neither_rows_nor_rejects(feed, wareh
     ingest()
 
     assert rows_of(warehouse.read("t")) == [(1,), (2,)]
-    assert rows_of(read_rejects(warehouse, "t").select("msg_offset", "reason")) == [(1, "malformed")]
+    rejects = read_rejects(warehouse, "t")
+    assert rows_of(rejects.select("msg_offset", "reason")) == [(1, "malformed")]
     batches = warehouse.ledger.history().select("notes.batch_no", "notes.record_count").distinct()
     assert rows_of(batches) == [("0", "2"), ("1", "1")]
     assert warehouse.staging_tables() == []
 
 
 def test_a_job_runs_at_its_interval_until_it_is_stopped(feed, warehouse):
-    schedule = Schedule(feed.schedule.checkpoint, timedelta(milliseconds=100))
+    schedule = Schedule(feed.schedule.checkpoint, timedelta(milliseconds=100), cache=True)
     query = record_ingest.ingest_rows(feed.stream, warehouse, "t", schedule)
     try:
         for expected in (1, 2):
@@ -97,7 +100,9 @@ def test_batches_of_a_new_checkpoint_are_not_mistaken_for_replays(feed, warehous
 
 def test_an_inferred_stream_loads_into_a_database(spark, feed, tmp_path):
     database = DatabaseWarehouse(spark, partial(FakeConnection, str(tmp_path / "db.duckdb")))
-    ingest = partial(json_ingest.ingest_inferred_json, feed.stream, "t", database, "t", feed.schedule)
+    ingest = partial(
+        json_ingest.ingest_inferred_json, feed.stream, "t", database, "t", feed.schedule
+    )
     ingest()
     assert not database.table_exists("t")
     feed.send('{"id":1,"name":"a","amount":1.5}')
@@ -124,7 +129,9 @@ def test_late_rows_join_their_own_day(feed, warehouse):
     unreadable = ["2025-03-09T24:00:00Z", "2025-03-09T02:30:60Z", "2025-03-09 02:30:00Z"]
     for times in (["2025-03-09T02:30:00Z", *unreadable], ["2025-03-09T00:00:00Z"]):
         feed.send(*(f'{{"ts":"{time}"}}' for time in times))
-        json_ingest.ingest_by_event_time(feed.stream, "t", "ts", days, warehouse, "t", feed.schedule)
+        json_ingest.ingest_by_event_time(
+            feed.stream, "t", "ts", days, warehouse, "t", feed.schedule
+        )
     assert rows_of(warehouse.read_placed("t").select("partition_name", "event_time")) == [
         *[("default", None)] * 3,
         ("gap_day", datetime(2025, 3, 9)),
@@ -139,7 +146,9 @@ def test_a_takeover_starts_at_the_stored_offsets(spark, feed, warehouse, setting
     commits = frame_of(spark, schema, ("us", "t", 0, 2), ("us", "t", 0, 1), ("them", "u", 0, 9))
     feed.send("a", "b", "c")
     feed.send("d", topic="u")
-    record_ingest.ingest_from_offsets(feed.stream, "t,u", commits, "us", warehouse, "t", feed.schedule)
+    record_ingest.ingest_from_offsets(
+        feed.stream, "t,u", commits, "us", warehouse, "t", feed.schedule
+    )
     assert rows_of(warehouse.read("t").select("msg_value")) == [("c",), ("d",)]
 
 
@@ -176,7 +185,8 @@ def test_copy_files_are_loaded_as_they_arrive(spark, warehouse, tmp_path):
     inbox.mkdir()
     for name, text in {"a.txt": "1\n1\nx\n", "b.txt": "NULL\n"}.items():
         (inbox / name).write_text(text)
-        record_ingest.ingest_copy_lines(stream_lines(spark, str(inbox)), ID, warehouse, "t", schedule)
+        lines = stream_lines(spark, str(inbox))
+        record_ingest.ingest_copy_lines(lines, ID, warehouse, "t", schedule)
     assert rows_of(warehouse.read("t")) == [("a.txt", 1), ("a.txt", 1), ("b.txt", None)]
     assert rows_of(read_rejects(warehouse, "t")) == [("a.txt", "x", "bad_id")]
 
@@ -197,8 +207,11 @@ def test_kafka_options_and_columns(spark):
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": "5",
     }
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
-    sent = frame_of(spark, schema, (None, "é".encode(), "x", 1, 2, datetime(2025, 6, 1, tzinfo=UTC)))
+    schema = """
+        key binary, value binary, topic string, partition int, offset long, timestamp timestamp
+    """
+    record = (None, "é".encode(), "x", 1, 2, datetime(2025, 6, 1, tzinfo=UTC))
+    sent = frame_of(spark, schema, record)
     records = topics.from_kafka_columns(sent)
     assert records.schema.simpleString() == StructType.fromDDL(topics.RECORD_SCHEMA).simpleString()
     assert records.collect() == [("x", 1, 2, datetime(2025, 6, 1), None, "é")]
