@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,6 +12,9 @@ from pyarrow import fs
 
 BATCH_BYTES = 1 << 20
 
+# Opens a DB-API connection whose cursors have ``copy(statement)``, as those of psycopg 3 do.
+Connect = Callable[[], Any]
+
 
 def line_bytes(lines: pa.Array, ending: str) -> memoryview:
     """The UTF-8 bytes of a batch of lines, each followed by ``ending``, with no per-row Python."""
