@@ -18,9 +18,12 @@ KNOWN_BEFOREHAND = ["input_bytes", "route", "target_table", "worker", "started_a
 # Small partitions cost a route's fixed overhead and large ones its time per byte. On logarithmic
 # scales that is a bent line, which may bend at each of these sizes, given as powers of two.
 _SIZE_KNOTS = (0, 16, 20, 23, 26)
-_CATEGORIES = ["route", "target_table", "worker", "_hour"]
+_CATEGORIES = ["_route", "_target_table", "_worker", "_hour"]
 _RIDGE = 1e-3
 
+# Names enter as hash codes below this number, which bounds the model however many names there are.
+_NAME_CODES = 2**16
+
 
 @dataclass(frozen=True)
 class LoadTimeModel:
@@ -39,7 +42,7 @@ class LoadTimeModel:
             return cls(None) if median is None else cls(_pipeline().fit(training), median)
 
     def predict(self, attempts: DataFrame) -> DataFrame:
-        """Add ``predicted_seconds``. A null or unseen category contributes no factor."""
+        """Add ``predicted_seconds``. An unseen category contributes no factor."""
         if self.pipeline is None:
             return attempts.withColumn("predicted_seconds", F.lit(self.median_seconds))
         finite = F.least(F.greatest("_prediction", F.lit(-700.0)), F.lit(700.0))
@@ -65,12 +68,16 @@ def timed_attempts(log: DataFrame) -> DataFrame:
 def _features(attempts: DataFrame) -> DataFrame:
     size = F.log2("input_bytes")
     bends = {f"_size_{knot}": F.greatest(size - knot, F.lit(0.0)) for knot in _SIZE_KNOTS}
-    return attempts.withColumns({**bends, "_hour": F.hour("started_at").cast("string")})
+    codes = {
+        f"_{name}": F.pmod(F.hash(name), F.lit(_NAME_CODES))
+        for name in ("route", "target_table", "worker")
+    }
+    return attempts.withColumns({**bends, **codes, "_hour": F.hour("started_at")})
 
 
 def _pipeline() -> Pipeline:
-    indexes = [f"_index_{name}" for name in _CATEGORIES]
-    flags = [f"_flags_{name}" for name in _CATEGORIES]
+    indexes = [f"_index{name}" for name in _CATEGORIES]
+    flags = [f"_flags{name}" for name in _CATEGORIES]
     stages = [
         StringIndexer(inputCols=_CATEGORIES, outputCols=indexes, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexes, outputCols=flags, handleInvalid="keep"),

@@ -62,10 +62,16 @@ def json_value(path: str, data_type: str = "VARCHAR") -> str:
     return f"try_cast(json_extract_string(doc, '$.{path}') AS {data_type})"
 
 
-# Every record, with its payload as doc if that is a JSON object.
+# Every record, with its payload as doc if that is a JSON object. Of a repeated key, the last stays.
 MESSAGES = """(
     SELECT *, CASE WHEN NOT json_valid(msg_value) THEN NULL
-                   WHEN json_type(msg_value) = 'OBJECT' THEN msg_value END AS doc
+                   WHEN json_type(msg_value) = 'OBJECT' THEN msg_value END AS sent,
+           json_keys(sent) AS sent_keys, json_extract(sent, '$.*') AS sent_values,
+           '{' || array_to_string([
+               to_json(sent_keys[i]) || ':' || coalesce(sent_values[i], 'null')
+               FOR i IN generate_series(1, len(sent_keys))
+               IF NOT list_contains(sent_keys[i + 1:], sent_keys[i])
+           ], ',') || '}' AS doc
     FROM topic_records
 )"""
 

@@ -43,10 +43,6 @@ _SENT_COLUMNS = ["posting_id", "account_id", "amount", "memo"]
 log = logging.getLogger(__name__)
 
 
-class NoDatabaseError(LoadError):
-    """The session names no database, and its executors could not reach an embedded one."""
-
-
 def copy_connection_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """COPY the postings over one connection per partition; return the lines that were received."""
     postings = read_table(spark, data_dir, "postings").select(_SENT_COLUMNS)
@@ -107,7 +103,8 @@ def load_route_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the line items by every route and rank the routes by rows per second of wall time.
 
     All routes but JDBC end in a Parquet table, so their times include decoding the text, as a
-    database would have to. Where no database is at hand, the JDBC route is listed without figures.
+    database would have to. A route that is refused, say for want of a database or because that has
+    no NaN, is listed without figures and with its ``problem``.
     """
     lineitem = read_spread(spark, data_dir, "lineitem")
     routes: dict[str, Callable[[DataFrame], int]] = {
@@ -117,23 +114,23 @@ def load_route_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "copy_files": _by_copy_files,
         "jdbc_inserts": _by_jdbc,
     }
-    measured, unavailable = [], []
+    measured, refused = [], []
     for route, load in routes.items():
         started = time.perf_counter()
         try:
             rows = load(lineitem)
-        except NoDatabaseError as error:
-            log.warning("the route %s was not measured: %s", route, error)
-            unavailable.append((route, None, None, None, None))
+        except LoadError as error:
+            refused.append((route, None, None, None, None, str(error)))
         else:
             seconds = time.perf_counter() - started
             measured.append((route, rows, seconds, rows / seconds))
     fastest_first = sorted(measured, key=lambda figures: figures[2])
-    report = [(*figures, rank) for rank, figures in enumerate(fastest_first, start=1)]
+    report = [(*figures, rank, None) for rank, figures in enumerate(fastest_first, start=1)]
     schema = """
-        route string, rows_loaded long, seconds double, rows_per_second double, speed_rank int
+        route string, rows_loaded long, seconds double, rows_per_second double, speed_rank int,
+        problem string
     """
-    return report_frame(spark, report + unavailable, schema)
+    return report_frame(spark, report + refused, schema)
 
 
 def _by_external_table(rows: DataFrame) -> int:
@@ -176,7 +173,7 @@ def _jdbc_database(spark: SparkSession) -> JdbcWarehouse:
     if url := spark.conf.get(JDBC_URL_SETTING, None):
         return open_warehouse(spark, url)
     if spark.sparkContext.master.partition("[")[0] != "local":
-        raise NoDatabaseError(f"set {JDBC_URL_SETTING} to a database that executors can reach")
+        raise LoadError(f"set {JDBC_URL_SETTING} to a database that executors can reach")
     folder = work_folder(spark, "derby").uri
     place = folder.removeprefix("file:") if folder.startswith("file:") else f"memory:{folder}"
     return JdbcWarehouse(spark, f"jdbc:derby:{place}/database;create=true")

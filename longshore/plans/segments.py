@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from longshore.frames import materialize
+from longshore.functions.copy_text import has_line_break
 from longshore.operators import placement
 from longshore.operators.copy_lines import LINE
 from longshore.operators.segments import (
@@ -120,12 +121,13 @@ def segment_file_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_file_reroute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort all delivered lines into one sound file per segment, wherever they were delivered.
 
-    Lines without a readable key go to a reject table. Returns every line with its new file's
-    segment, which is null for the rejected ones.
+    Lines without a readable key, or with a raw line break, go to a reject table. Returns every line
+    with its new file's segment, which is null for the rejected ones.
     """
     delivered = read_table(spark, data_dir, "copy_lines")
     routed = placement.route_delivered_lines(delivered, _KEY_FIELD, STORED_SEGMENTS, NULL_SEGMENT)
     routed = materialize(routed.withColumnRenamed("line_text", LINE))
+    routed = routed.withColumn(SEGMENT_ID, F.when(~has_line_break(F.col(LINE)), F.col(SEGMENT_ID)))
     keyless, mask = F.col(SEGMENT_ID).isNull(), "postings_seg<SEGID>.txt"
     warehouse = warehouse_with("postings_rejects", routed.where(keyless))
     export = export_routed_lines(

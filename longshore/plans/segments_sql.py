@@ -83,7 +83,10 @@ _KEYED_LINES = rf"""(
     FROM copy_lines
 )"""
 
-SEGMENT_FILE_REROUTE = f"SELECT wanted AS segment_id, line_text AS line FROM {_KEYED_LINES}"
+SEGMENT_FILE_REROUTE = rf"""
+SELECT if(regexp_matches(line_text, '[\n\r]'), NULL, wanted) AS segment_id, line_text AS line
+FROM {_KEYED_LINES}
+"""
 
 SEGMENT_FILE_PREFLIGHT = f"""
 SELECT file_name, file_segment, count(*) AS line_count,

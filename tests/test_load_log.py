@@ -103,6 +103,6 @@ def test_the_model_learns_a_rate_per_route_and_copes_with_the_unseen(spark):
 
 
 def test_the_model_predicts_after_little_or_no_training(spark):
-    log = log_of(spark, {"task_seconds": 4.0})
+    log = log_of(spark, {"task_seconds": 4.0, "worker": ""})
     assert LoadTimeModel.fit(log.limit(0)).predict(log).first().predicted_seconds == 1.0
     assert math.isclose(LoadTimeModel.fit(log).predict(log).first().predicted_seconds, 4.0)
