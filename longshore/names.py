@@ -65,3 +65,8 @@ def column(name: str) -> Column:
 def all_present(names: Iterable[str]) -> Column:
     """Whether none of the named columns is null."""
     return functools.reduce(operator.and_, (column(name).isNotNull() for name in names))
+
+
+def int_array(numbers: Iterable[int]) -> Column:
+    """A constant array, built in one call to the JVM rather than one for each element."""
+    return F.expr(f"array({', '.join(map(str, numbers))})")

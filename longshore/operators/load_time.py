@@ -20,6 +20,10 @@ KNOWN_BEFOREHAND = ["input_bytes", "route", "target_table", "worker", "started_a
 _SIZE_KNOTS = (0, 16, 20, 23, 26)
 _CATEGORIES = ["_route", "_target_table", "_worker", "_hour"]
 _RIDGE = 1e-3
+_RANK_ERROR = 1e-3
+
+# A prediction may exceed the longest time ever seen by at most this factor.
+_REACH = 100
 
 # Names enter as hash codes below this number, which bounds the model however many names there are.
 _NAME_CODES = 2**16
@@ -32,22 +36,28 @@ class LoadTimeModel:
     """
 
     pipeline: PipelineModel | None
+    least_seconds: float = 1.0
     median_seconds: float = 1.0
+    most_seconds: float = 1.0
 
     @classmethod
     def fit(cls, attempts: DataFrame) -> LoadTimeModel:
         """Train on attempts that have ``task_seconds``."""
         with cached(_features(attempts).withColumn("_label", F.log("task_seconds"))) as training:
-            median = training.agg(F.percentile_approx("task_seconds", 0.5)).first()[0]
-            return cls(None) if median is None else cls(_pipeline().fit(training), median)
+            span = training.approxQuantile("task_seconds", [0.0, 0.5, 1.0], _RANK_ERROR)
+            return cls(_pipeline().fit(training), *span) if span else cls(None)
 
     def predict(self, attempts: DataFrame) -> DataFrame:
-        """Add ``predicted_seconds``. An unseen category contributes no factor."""
+        """Add ``predicted_seconds``, which stays within reach of the times seen in training.
+
+        An unseen category contributes no factor.
+        """
         if self.pipeline is None:
             return attempts.withColumn("predicted_seconds", F.lit(self.median_seconds))
-        finite = F.least(F.greatest("_prediction", F.lit(-700.0)), F.lit(700.0))
+        low, high = F.lit(self.least_seconds), F.lit(self.most_seconds * _REACH)
+        seconds = F.least(F.greatest(F.exp("_prediction"), low), high)
         scored = self.pipeline.transform(_features(attempts))
-        return scored.select(*attempts.columns, F.exp(finite).alias("predicted_seconds"))
+        return scored.select(*attempts.columns, seconds.alias("predicted_seconds"))
 
     def errors(self, predictions: DataFrame) -> DataFrame:
         """The mean of |ln(predicted / true)| for the model, and for always guessing the median."""

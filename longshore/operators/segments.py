@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longshore.functions.fnv import FNV1_SIGNED, HashRule, fnv_hash
-from longshore.names import Names, name_list
+from longshore.names import Names, int_array, name_list
 
 SEGMENT_ID = "segment_id"
 
@@ -64,4 +64,4 @@ def pack_segments_by_size(routed: DataFrame, writers: int, size: Column) -> Data
     for segment, weight in sorted(sizes, key=lambda row: (-row[1], row[0])):
         load, writer_of[segment] = loads[0]
         heapq.heapreplace(loads, (load + weight, writer_of[segment]))
-    return routed.repartitionById(writers, F.get(F.lit(writer_of), SEGMENT_ID))
+    return routed.repartitionById(writers, F.get(int_array(writer_of), SEGMENT_ID))

@@ -1,7 +1,9 @@
-"""Joins, running aggregates and medians that stay parallel when one key holds much of a table."""
+"""Joins, partitions, running totals and medians that stay parallel when one key is hot."""
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -9,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from longshore.frames import fits_broadcast
+from longshore.names import int_array
 
 # A key is hot from this share of the rows, so at most 1,000 are, and from this number of rows.
 HOT_SHARE = 0.001
@@ -18,6 +21,7 @@ SALTS = 1024
 # Consecutive integer positions, such as offsets or line numbers, that share one window.
 BLOCK_BITS = 16
 
+_MOST_TASK_ROWS = 5_000_000
 _QUANTILE_ACCURACY = 10_000
 
 
@@ -54,6 +58,24 @@ def _hot_fingerprints(rows: DataFrame, fingerprint: Column) -> list[int]:
     return [item for item, count in heaviest if count >= max(HOT_SHARE * total, HOT_ROWS)]
 
 
+def spread_partitions(
+    rows: DataFrame, partition_no: Column, partitions: int
+) -> tuple[DataFrame, list[int]]:
+    """Give each numbered partition tasks of its own: one as a rule, more if it is large or hot.
+
+    Returns the rearranged rows and, for each of their tasks, the partition that it serves.
+    """
+    sizes = dict(rows.groupBy(partition_no).count().collect())
+    fair_share = max(2 * sum(sizes.values()) / partitions, HOT_ROWS)
+    task_rows = min(fair_share, _MOST_TASK_ROWS)
+    tasks = [math.ceil(sizes.get(number, 1) / task_rows) for number in range(partitions)]
+    first_tasks = list(itertools.accumulate(tasks, initial=0))
+    salt = F.spark_partition_id() % F.get(int_array(tasks), partition_no)
+    spread = rows.withColumn("_task", F.get(int_array(first_tasks), partition_no) + salt)
+    owners = [number for number, count in enumerate(tasks) for _ in range(count)]
+    return spread.repartitionById(len(owners), "_task").drop("_task"), owners
+
+
 class Fold(NamedTuple):
     """An aggregate of ``value`` whose partial results can be merged in pairs."""
 

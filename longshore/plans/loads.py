@@ -18,7 +18,7 @@ from longshore.operators.conform import (
 from longshore.operators.constraints import ForeignKey, NotNull, Unique, screen_constraints
 from longshore.operators.load_waves import READY, assign_waves
 from longshore.operators.screening import REASON
-from longshore.operators.skew import lookup_join
+from longshore.operators.skew import lookup_join, spread_partitions
 from longshore.plans.common import (
     labelled,
     new_warehouse,
@@ -151,13 +151,14 @@ def partition_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     partitions = 200
     postings = read_table(spark, data_dir, "postings")
     partition_no = F.coalesce(F.pmod("account_id", F.lit(partitions)), F.lit(0)).cast("int")
+    spread, owners = spread_partitions(postings, partition_no, partitions)
     warehouse = warehouse_for("postings", postings)
-    result = warehouse.append(postings.repartitionById(partitions, partition_no), "postings")
-    schema = """
-        partition_no int, rows_sent long, rows_loaded long, task_seconds double, attempt_id long
-    """
-    stats = report_frame(spark, result.every_partition(partitions), schema)
-    bulk_append(stats.drop("attempt_id").coalesce(1), warehouse, "postings_load_stats")
+    figures = (
+        (number, each.rows_sent, each.rows_loaded, each.task_seconds)
+        for number, each in warehouse.append(spread, "postings").by_owner(owners).items()
+    )
+    schema = "partition_no int, rows_sent long, rows_loaded long, task_seconds double"
+    bulk_append(report_frame(spark, figures, schema), warehouse, "postings_load_stats")
     return warehouse.read("postings_load_stats").drop("task_seconds")
 
 

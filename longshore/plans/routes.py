@@ -88,7 +88,7 @@ def jdbc_insert_load(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts = read_table(spark, data_dir, "accounts")
     database, table = _jdbc_database(spark), f"accounts_{new_load_id()}"
     bulk_append(accounts, database, table)
-    loaded = database.read(table, split_by="account_id")
+    loaded = database.read(table)
     return loaded.select("account_id", "account_name", "branch", "parent_id", "opened_on")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -43,7 +44,9 @@ class LoadResult:
             raise CountMismatchError(str(target), self.rows_sent, self.rows_loaded)
         return self
 
-    def every_partition(self, partition_count: int) -> list[PartitionResult]:
-        """One result for each partition, with zeros for the empty ones."""
-        reported = {each.partition_no: each for each in self.partitions}
-        return [reported.get(no, PartitionResult(no, 0, 0, 0.0)) for no in range(partition_count)]
+    def by_owner(self, owners: Sequence[int]) -> dict[int, LoadResult]:
+        """The totals of each owner, given the owner of every partition. Empty ones report zeros."""
+        owned: dict[int, list[PartitionResult]] = {owner: [] for owner in owners}
+        for each in self.partitions:
+            owned[owners[each.partition_no]].append(each)
+        return {owner: LoadResult.of(partitions) for owner, partitions in owned.items()}

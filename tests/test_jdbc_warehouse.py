@@ -15,7 +15,7 @@ def test_text_and_dates_survive(spark, jdbc_warehouse):
     for part in (rows[:5], rows[5:]):
         frame = frame_of(spark, "id long, s string, day date", *part)
         assert bulk_append(frame, jdbc_warehouse, "t").rows_loaded == len(part)
-    assert rows_of(jdbc_warehouse.read("t", split_by="id")) == rows
+    assert rows_of(jdbc_warehouse.read("t")) == rows
 
 
 def test_a_refused_insert_rolls_back_the_loads_before_it(spark, jdbc_warehouse):

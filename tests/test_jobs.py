@@ -2,6 +2,7 @@
 
 import importlib
 import math
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from longshore.plans import advice, load_log, routes, streams, tables
 from longshore.plans.common_sql import MESSAGES, segment
 from longshore.plans.registry import all_jobs
 from tests.comparison import assert_matches_sql, run_sql
+from tests.odd_tables import with_odd_rows
 
 
 def jobs_with_sql():
@@ -25,6 +27,14 @@ def records_of(sql, data_dir):
     return [tuple(row.values()) for row in run_sql(sql, data_dir).to_pylist()]
 
 
+@pytest.fixture(scope="module")
+def odd_data_dir(data_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    for path in Path(data_dir).glob("*.parquet"):
+        pq.write_table(with_odd_rows(path.stem, pq.read_table(path)), folder / path.name)
+    return str(folder)
+
+
 @pytest.fixture(scope="module")
 def empty_data_dir(data_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
@@ -33,14 +43,30 @@ def empty_data_dir(data_dir, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
-def test_job_equals_its_sql(spark, data_dir, job, sql):
-    assert_matches_sql(job(spark, data_dir), sql, data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Each selected comparison with SQL, as a future. On small tables jobs mostly wait for the JVM,
+    so running several at once saves two thirds of the time and shows that they share no state.
+    """
+
+    def compare(job, sql, folder):
+        assert_matches_sql(job(spark, folder), sql, folder)
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        futures = {}
+        for test in request.session.items:
+            if test.function is test_job_equals_its_sql:
+                job, sql, inputs = map(test.callspec.params.get, ("job", "sql", "inputs"))
+                folder = request.getfixturevalue(inputs)
+                futures[job, sql, inputs] = pool.submit(compare, job, sql, folder)
+        yield futures
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
-def test_job_equals_its_sql_on_empty_tables(spark, empty_data_dir, job, sql):
-    assert_matches_sql(job(spark, empty_data_dir), sql, empty_data_dir)
+@pytest.mark.parametrize("inputs", ["data_dir", "odd_data_dir", "empty_data_dir"])
+def test_job_equals_its_sql(comparisons, job, sql, inputs):
+    comparisons[job, sql, inputs].result()
 
 
 def test_equal_keys_share_a_bucket_and_buckets_are_even(spark, larger_data_dir):

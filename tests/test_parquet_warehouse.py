@@ -44,7 +44,7 @@ def test_a_task_that_fails_midway_is_counted_and_stored_once(spark, warehouse):
 
 def test_empty_partitions_report_zeros(spark, warehouse):
     result = bulk_append(spark.range(0, 9, 1, 3).where("id = 4"), warehouse, "t")
-    assert [each.rows_loaded for each in result.every_partition(3)] == [0, 1, 0]
+    assert [each.rows_loaded for each in result.by_owner(range(3)).values()] == [0, 1, 0]
 
 
 def test_later_loads_leave_earlier_files_and_snapshots_alone(spark, warehouse):

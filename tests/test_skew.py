@@ -4,7 +4,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from longshore.operators.skew import exact_medians, lookup_join, max_of, sum_of, with_preceding
+from longshore.operators.skew import (
+    HOT_ROWS,
+    exact_medians,
+    lookup_join,
+    max_of,
+    spread_partitions,
+    sum_of,
+    with_preceding,
+)
 from tests.comparison import rows_of
 
 
@@ -32,6 +40,15 @@ def test_a_lookup_join_spreads_hot_and_null_keys(spark, skewed, setting):
     assert spread[0] > 4 and spread[None] > 4 and spread[1] == 1
 
 
+def test_a_hot_partition_gets_several_tasks_and_shares_none(skewed):
+    number = F.coalesce("key", F.lit(0))
+    spread, owners = spread_partitions(skewed, number, 120)
+    cells = rows_of(spread.groupBy(F.spark_partition_id(), number).count())
+    assert set(owners) == set(range(120)) and owners.count(0) > 2
+    assert all(owners[task] == partition and rows <= HOT_ROWS for task, partition, rows in cells)
+    assert sum(rows for *_, rows in cells) == skewed.count()
+
+
 def test_running_aggregates_equal_a_plain_window(spark):
     columns = "pmod(id, 2) AS key", "id * abs(id) AS at", "id % 7 AS n"
     rows = spark.range(-300, 300).selectExpr(*columns)
