@@ -8,6 +8,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 from longshore.errors import LoadError
 from longshore.functions.file_masks import SEGMENT_PLACEHOLDER
 from longshore.layout import Layout
+from longshore.loading.json_tables import NewKeys
 from longshore.names import DEFAULT_NAMESPACE, name_list
 from longshore.plans.registry import all_jobs
 from longshore.session import build_session
@@ -38,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("longshore").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except LoadError as error:
+    except (LoadError, ValueError) as error:
         print(f"longshore: {error}", file=sys.stderr)
         return 1
     return 0
@@ -119,7 +121,7 @@ def _read_source(spark: SparkSession, arguments: Arguments) -> DataFrame:
     if arguments.format != "copy":
         return spark.read.load(arguments.source, arguments.format, schema, **dict(arguments.option))
     if schema is None:
-        raise LoadError("COPY text has no header, so --format copy needs --schema")
+        raise ValueError("COPY text has no header, so --format copy needs --schema")
     return read_copy_files(spark, arguments.source, schema)
 
 
@@ -150,7 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--checkpoint", required=True, help="the shared folder that keeps the stream's position")
     add("--interval", type=_seconds, default=Schedule.interval, metavar="SECONDS")
     add("--drain", action="store_true", help="stop once the present records are loaded")
-    add("--new-keys", choices=["error", "add", "drop"], default="error", help="without --schema")
+    add("--new-keys", choices=get_args(NewKeys), default="error", help="without --schema")
 
     command(jobs)
 

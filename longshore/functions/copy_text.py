@@ -5,6 +5,7 @@ It resembles CSV but has no quoting, so Spark's CSV reader and writer cannot han
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
@@ -29,24 +30,28 @@ class Dialect(NamedTuple):
 LOAD_DIALECT = Dialect(NULL_MARKER, {"n": "\n", "r": "\r"})
 UNLOAD_DIALECT = Dialect("\\N", {"b": "\b", "f": "\f", "n": "\n", "r": "\r", "t": "\t", "v": "\v"})
 
-ANY_FIELD = rf"(?:[^{DELIMITER}\\]+|\\.)*+"
-
-_NEXT_FIELD = rf"(?s)\G({ANY_FIELD}){DELIMITER}"
-_ESCAPING_BACKSLASH = r"(?<!\\)((?:\\\\)*+)\\"
+_ESCAPES = {"\\": r"\\", DELIMITER: "\\" + DELIMITER, "\n": r"\n", "\r": r"\r"}
+_NEXT_FIELD = rf"(?s)\G((?:[^{DELIMITER}\\]+|\\.)*+){DELIMITER}"
 
 
 def escape(text: Column) -> Column:
     """Protect backslashes, delimiters and line breaks within a field."""
-    for character in ("\\", DELIMITER):
-        text = F.replace(text, F.lit(character), F.lit("\\" + character))
-    for letter, character in LOAD_DIALECT.letters.items():
-        text = F.replace(text, F.lit(character), F.lit("\\" + letter))
+    for character, escaped in _ESCAPES.items():
+        text = F.replace(text, F.lit(character), F.lit(escaped))
     return text
 
 
 def escape_string(text: Column) -> Column:
-    """Escape free text, which must also not be mistaken for the null marker."""
-    return F.when(text == NULL_MARKER, "\\" + NULL_MARKER).otherwise(escape(text))
+    """Escape free text, which must also not be mistaken for the null marker.
+
+    Spark finds a character several times faster than it replaces one, and replacing the empty
+    string costs nothing, so each character is looked for first.
+    """
+    result = text
+    for character, escaped in _ESCAPES.items():
+        if_present = F.when(text.contains(character), character).otherwise("")
+        result = F.replace(result, if_present, F.lit(escaped))
+    return F.when(text == NULL_MARKER, "\\" + NULL_MARKER).otherwise(result)
 
 
 def join_fields(fields: Iterable[Column]) -> Column:
@@ -55,18 +60,25 @@ def join_fields(fields: Iterable[Column]) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still escaped. One that ends in a dangling backslash is left out."""
+    """The fields of a line, still escaped."""
     by_pattern = F.regexp_extract_all(F.concat(line, F.lit(DELIMITER)), F.lit(_NEXT_FIELD), 1)
-    return F.when(line.contains("\\"), by_pattern).otherwise(F.split(line, DELIMITER))
+    return F.when(line.contains("\\" + DELIMITER), by_pattern).otherwise(F.split(line, DELIMITER))
 
 
 def unescape(field: Column, dialect: Dialect = LOAD_DIALECT) -> Column:
     r"""The text of a field, read from left to right, so ``\\n`` is a backslash and an n."""
-    text = field
-    for letter, character in dialect.letters.items():
-        text = F.regexp_replace(text, _ESCAPING_BACKSLASH + letter, "$1" + character)
-    text = F.regexp_replace(text, r"(?s)\\(.)", "$1")
-    return F.when(field.contains("\\"), text).otherwise(field)
+
+    def between_backslashes(piece: Column) -> Column:
+        for letter, character in dialect.letters.items():
+            piece = F.replace(piece, F.lit("\\" + letter), F.lit(character))
+        return F.replace(piece, F.lit("\\"))
+
+    pieces = F.transform(F.split(field, re.escape(r"\\")), between_backslashes)
+    return (
+        F.when(~field.contains("\\"), field)
+        .when(~field.contains(r"\\"), between_backslashes(field))
+        .otherwise(F.array_join(pieces, "\\"))
+    )
 
 
 def has_line_break(text: Column) -> Column:
@@ -76,5 +88,5 @@ def has_line_break(text: Column) -> Column:
 
 def has_bad_escape(line: Column) -> Column:
     """Whether a line holds a raw line break or ends in a backslash that escapes nothing."""
-    dangling = line.endswith("\\") & line.rlike(_ESCAPING_BACKSLASH + r"\z")
+    dangling = line.endswith("\\") & F.replace(line, F.lit(r"\\")).endswith("\\")
     return has_line_break(line) | dangling

@@ -20,5 +20,5 @@ def stage_extracts(
     """
     for (extract,) in source.select(column(by)).distinct().orderBy(column(by)).toLocalIterator():
         load_id = f"{by}={extract}"
-        if not warehouse.is_committed(table, load_id):
+        if not warehouse.finish_if_committed(load_id, table):
             yield warehouse.stage(source.where(column(by).eqNullSafe(extract)), table, load_id)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -13,15 +13,18 @@ from longshore.layout import Layout
 from longshore.loading.quarantine import ScreenedResult, load_screened
 from longshore.names import Table
 from longshore.operators.json_rows import json_key, screen_json
-from longshore.operators.json_schema import infer_schema
+from longshore.operators.json_schema import ONLY_NULLS, infer_schema
 from longshore.warehouses.base import Warehouse
 
-NewKeys = Literal["error", "add", "drop"]
+NewKeys = Literal["error", "drop", "add", "widen"]
 Infer = Callable[[DataFrame], T.StructType]
 
 # A table needs a column even while all of its messages are empty objects.
 _NO_KEYS_YET = T.StructType().add("no_keys__", "string")
 
+# Each of these holds the values of those before it.
+_NUMBERS = (T.LongType(), T.DecimalType(38, 0), T.DoubleType())
+
 
 def load_json(
     records: DataFrame,
@@ -45,22 +48,44 @@ def fit_table(
 ) -> T.StructType:
     """Prepare the table for messages with the schema found, and return the one to parse them by.
 
-    The first messages define the table, and its types stay as they are. Keys that it lacks raise
-    ``SchemaMismatchError``, become new columns or are dropped, as ``new_keys`` says. Only top-level
-    keys can be added.
+    The first messages define the table, and no column ever changes its type. ``new_keys`` says
+    what becomes of keys that the table lacks:
+
+    * ``error``: they raise ``SchemaMismatchError``.
+    * ``drop``: they are left out.
+    * ``add``: top-level keys become new columns.
+    * ``widen``: besides, a key whose values have outgrown its column gets another, such as
+      ``fee__double``. Under the other policies, such values have their records rejected.
     """
-    if new_keys not in ("error", "add", "drop"):
-        raise ValueError(f"new_keys must be error, add or drop, not {new_keys!r}")
+    if new_keys not in get_args(NewKeys):
+        raise ValueError(f"new_keys must be one of {', '.join(get_args(NewKeys))}")
     if not warehouse.table_exists(table):
         warehouse.create_table(table, found or _NO_KEYS_YET, layout)
     target = warehouse.schema(table)
+    if new_keys == "widen":
+        found = T.StructType([_renamed_if_outgrown(field, target) for field in found])
     added = T.StructType([field for field in found if field.name not in target.names])
-    if added and new_keys == "add":
+    if added and new_keys in ("add", "widen"):
         warehouse.add_columns(table, added)
         target = warehouse.schema(table)
     if new_keys != "drop" and (unknown := list(_unknown_keys(found, target))):
         raise SchemaMismatchError(f"{table} has no column for the keys {', '.join(unknown)}")
-    return _with_found_keys(target, found)
+    # Of a key's several columns, only the one chosen for this batch is filled.
+    bound = set(map(json_key, found))
+    filled = [f for f in target if f.name in found.names or json_key(f) not in bound]
+    return _with_found_keys(T.StructType(filled), found)
+
+
+def _renamed_if_outgrown(found: T.StructField, target: T.StructType) -> T.StructField:
+    if found.name not in target.names or found.metadata.get(ONLY_NULLS):
+        return found
+    held = target[found.name].dataType
+    if held in _NUMBERS:
+        fits = found.dataType in _NUMBERS[: _NUMBERS.index(held) + 1]
+    else:
+        fits = isinstance(held, (T.StringType, type(found.dataType)))
+    name = found.name if fits else f"{found.name[-54:]}__{found.dataType.typeName()}"
+    return T.StructField(name, found.dataType, metadata=found.metadata)
 
 
 def _unknown_keys(found: T.DataType, target: T.DataType) -> Iterator[str]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from longshore.errors import CountMismatchError, LoadError
 from longshore.names import Names, Table, all_present, name_list
 from longshore.operators.merge import latest_per_key, merge_changes
 from longshore.operators.reconcile import REMOVED_COPIES, collapse_copies, missing_rows
-from longshore.operators.screening import REASON
+from longshore.operators.screening import REASON, Screened
 from longshore.operators.segments import SEGMENT_ID, with_segment
 from longshore.results import LoadResult
 from longshore.warehouses.base import Warehouse, new_load_id
@@ -45,8 +45,6 @@ def stage_upsert(
     if warehouse.layout(table).append_only:
         raise LoadError(f"{table} is append-only and takes no merges")
     load_id = load_id or new_load_id()
-    if warehouse.is_committed(table, load_id):
-        return []
     keyed = all_present(name_list(keys))
     feed = {
         warehouse.resolve(table).with_suffix("_changes"): changes.where(keyed),
@@ -54,6 +52,8 @@ def stage_upsert(
     }
     for name, rows in feed.items():
         warehouse.create_table(name, rows.schema)
+    if warehouse.finish_if_committed(load_id, table, *feed):
+        return []
     with warehouse.staged(feed, load_id) as loads:
         winners = latest_per_key(warehouse.read_staged(loads[0]), keys, order_by)
         merge = partial(merge_changes, changes=winners, keys=keys)
@@ -114,14 +114,37 @@ def compact_loads(warehouse: ParquetWarehouse, table: Table, small_rows: int) ->
     return _replace_if_whole(warehouse, folded)
 
 
+def retry_rejects(
+    warehouse: ParquetWarehouse, table: Table, screen: Callable[[DataFrame], Screened]
+) -> LoadResult:
+    """Screen a table's rejects anew, say more leniently, and move those that pass into the table.
+
+    One commit adds them there and takes them out of the reject table, so each row is always in
+    exactly one of the two.
+    """
+    rejects = warehouse.reject_table(table)
+    old_loads = warehouse.live_loads(rejects)
+    screened = screen(warehouse.read_loads(rejects, old_loads).drop(REASON))
+    with warehouse.staged({table: screened}) as (recovered, remaining):
+        remaining.replaces = old_loads
+        _require_whole(remaining, recovered.rows_sent)
+        result, _ = warehouse.commit(recovered, remaining)
+    warehouse.drop_replaced(rejects)
+    return result
+
+
 def _replace_if_whole(
     warehouse: ParquetWarehouse, rewrite: ParquetLoad, removed_rows: int = 0
 ) -> LoadResult:
-    """Commit a rewrite only if it accounts for every row that it replaces, then drop those."""
+    _require_whole(rewrite, removed_rows)
+    result = rewrite.commit()
+    warehouse.drop_replaced(rewrite.table)
+    return result
+
+
+def _require_whole(rewrite: ParquetLoad, removed_rows: int) -> None:
+    """Abort a rewrite unless it accounts for every row that it replaces."""
     old_rows = sum(load.rows_loaded for load in rewrite.replaces)
     if rewrite.rows_sent + removed_rows != old_rows:
         rewrite.abort()
         raise CountMismatchError(str(rewrite.table), old_rows, rewrite.rows_sent + removed_rows)
-    result = rewrite.commit()
-    warehouse.drop_replaced(rewrite.table)
-    return result

@@ -11,8 +11,8 @@ from pyspark.sql.types import DataType, StructField, StructType
 from longshore.errors import SchemaMismatchError
 from longshore.functions import copy_text
 from longshore.functions.copy_text import LOAD_DIALECT, Dialect
-from longshore.functions.evaluation import unfused
-from longshore.functions.value_parsing import matches, parse_value, scalar_pattern
+from longshore.functions.evaluation import let, unfused
+from longshore.functions.value_parsing import parse_value
 from longshore.functions.value_text import PLAIN_TYPES, TEXT_TYPES, TIME_TYPES, value_text
 from longshore.names import column
 from longshore.operators.screening import Screened
@@ -23,8 +23,8 @@ OK = "ok"
 
 Converters = Mapping[str, Callable[[Column], Column]]
 
+_FAULT = "_fault"
 _NEVER_ESCAPED = (*PLAIN_TYPES, *TIME_TYPES)
-_WELL_FORMED = "_well_formed"
 
 
 def copy_line(schema: StructType, converters: Converters | None = None) -> Column:
@@ -59,30 +59,10 @@ def decode_lines(
     The status is the first that applies of ``bad_escape``, ``field_count``, ``bad_<column>`` and
     ``ok``. Unless it is ``ok``, all decoded columns are null.
     """
-    line, fields = column(line_column), F.col("_fields")
-    split = lines.select(
+    return _parse_lines(lines, column(line_column), schema, dialect).select(
         *(column(item) if isinstance(item, str) else item for item in keep),
-        copy_text.has_bad_escape(line).alias("_bad_escape"),
-        copy_text.split_fields(line).alias("_fields"),
-        matches(line, _line_pattern(schema, dialect)).alias(_WELL_FORMED),
-    )
-    texts = [F.get(fields, index) for index in range(len(schema))]
-    names = [f"_value_{index}" for index in range(len(schema))]
-    parsed = split.select(
-        "*",
-        unfused(F.size(fields)).alias("_field_count"),
-        *(_decode(text, f.dataType, dialect).alias(n) for text, f, n in zip(texts, schema, names)),
-    )
-
-    status = F.when(F.col("_bad_escape"), "bad_escape")
-    status = status.when(F.col("_field_count") != len(schema), "field_count")
-    for text, field, name in zip(texts, schema, names):
-        status = status.when(F.isnull(name) & (text != dialect.null_marker), f"bad_{field.name}")
-    is_ok = F.col(STATUS) == OK
-    return parsed.withColumn(STATUS, status.otherwise(OK)).select(
-        *map(column, split.columns[: len(keep)]),
-        STATUS,
-        *(F.when(is_ok, F.col(name)).alias(field.name) for field, name in zip(schema, names)),
+        F.coalesce(_FAULT, F.lit(OK)).alias(STATUS),
+        *_values_unless_faulty(schema),
     )
 
 
@@ -90,32 +70,46 @@ def screen_lines(
     lines: DataFrame, schema: StructType, line_column: str = LINE, keep: Sequence[str] = ()
 ) -> Screened:
     """Decoded rows to load, and unreadable lines with their status as the reason."""
-    evidence = [*keep, line_column]
-    decoded = decode_lines(
-        lines, schema, line_column=line_column, keep=[F.struct(*evidence).alias("_source")]
-    )
-    sources = [F.col("_source")[name].alias(name) for name in evidence]
-    reason = F.nullif(F.col(STATUS), F.lit(OK))
-    return Screened.of(decoded, reason, [*sources[:-1], *map(column, schema.names)], sources)
+    line, kept = column(line_column), list(map(column, keep))
+    parsed = _parse_lines(lines, line, schema, LOAD_DIALECT)
+    load = [*kept, *_values_unless_faulty(schema)]
+    return Screened.of(parsed, F.col(_FAULT), load, [*kept, line])
 
 
 def decode_lines_strictly(
     lines: DataFrame, schema: StructType, dialect: Dialect = LOAD_DIALECT
 ) -> DataFrame:
     """Decode lines that must all be readable: a bad one fails the job that meets it."""
-    failure = F.raise_error(F.concat(F.lit("unreadable COPY line: "), F.col(STATUS)))
-    return decode_lines(lines, schema, dialect=dialect).select(
-        *(
-            F.when(F.col(STATUS) == OK, column(name)).otherwise(failure).alias(name)
-            for name in schema.names
-        )
-    )
+    failure = F.raise_error(F.concat(F.lit("unreadable COPY line: "), _FAULT))
+    parsed = _parse_lines(lines, F.col(LINE), schema, dialect)
+    checked = parsed.withColumn(_FAULT, F.when(F.isnotnull(_FAULT), failure))
+    return checked.select(*_values_unless_faulty(schema))
+
+
+def _parse_lines(lines: DataFrame, line: Column, schema: StructType, dialect: Dialect) -> DataFrame:
+    """Add ``_value_<index>`` for each field, and ``_fault``, which is null in a readable line."""
+    fields = F.col("_fields")
+    values = {"_field_count": unfused(F.size(fields))}
+    fault = F.when(copy_text.has_bad_escape(line), "bad_escape")
+    fault = fault.when(F.col("_field_count") != len(schema), "field_count")
+    for index, field in enumerate(schema):
+        name, text = f"_value_{index}", F.get(fields, index)
+        values[name] = _decode(text, field.dataType, dialect)
+        fault = fault.when(F.isnull(name) & (text != dialect.null_marker), f"bad_{field.name}")
+    split = lines.withColumn("_fields", copy_text.split_fields(line))
+    return split.withColumns(values).withColumn(_FAULT, fault)
+
+
+def _values_unless_faulty(schema: StructType) -> list[Column]:
+    sound = F.isnull(_FAULT)
+    return [F.when(sound, F.col(f"_value_{i}")).alias(name) for i, name in enumerate(schema.names)]
 
 
 def _encode(field: StructField, converter: Callable[[Column], Column] | None) -> Column:
     value = column(field.name)
     if converter:
-        return F.when(value.isNotNull(), copy_text.escape_string(converter(value).cast("string")))
+        converted = converter(value).cast("string")
+        return F.when(value.isNotNull(), let(converted, copy_text.escape_string))
     text = value_text(value, field.dataType)
     if isinstance(field.dataType, _NEVER_ESCAPED):
         return text
@@ -124,21 +118,10 @@ def _encode(field: StructField, converter: Callable[[Column], Column] | None) ->
     return copy_text.escape(text)
 
 
-def _line_pattern(schema: StructType, dialect: Dialect) -> str:
-    """One match of a whole line vouches for all of its fields, at half the cost of one each."""
-
-    def field_pattern(field: StructField) -> str:
-        if isinstance(field.dataType, _NEVER_ESCAPED):
-            return rf"(?>{scalar_pattern(field.dataType)}|\Q{dialect.null_marker}\E)"
-        return copy_text.ANY_FIELD
-
-    return copy_text.DELIMITER.join(map(field_pattern, schema))
-
-
 def _decode(text: Column, data_type: DataType, dialect: Dialect) -> Column:
     if isinstance(data_type, _NEVER_ESCAPED):
-        readable = F.col(_WELL_FORMED) | matches(text, scalar_pattern(data_type))
-        value = F.when(readable, text.try_cast(data_type))
-    else:
-        value = parse_value(copy_text.unescape(text, dialect), data_type)
+        return parse_value(text, data_type)
+    value = copy_text.unescape(text, dialect)
+    if not isinstance(data_type, TEXT_TYPES):
+        value = let(value, lambda unescaped: parse_value(unescaped, data_type))
     return F.when(text != dialect.null_marker, value)

@@ -50,21 +50,32 @@ def json_kind(field: T.StructField) -> str | None:
     return noted and noted[1]
 
 
-def screen_json(
-    records: DataFrame, schema: T.StructType, keep: Sequence[str] = (), payload: str = PAYLOAD
-) -> Screened:
+def screen_json(records: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> Screened:
     """Parse each payload once, into the ``keep`` columns of its record and the schema's columns.
 
     Missing and null members give null, other keys are ignored, and a string column takes any value
     as its JSON text. A record is rejected whole, as ``empty``, ``malformed``, ``not_object`` or
     ``bad_<column>`` for the first member of another type than its column.
     """
-    parsed = records.withColumn("_parsed", _parse(column(payload), schema))
+    parsed = records.withColumn("_parsed", _parse(F.col(PAYLOAD), schema))
     *values, reason = (json_nodes.member(F.col("_parsed"), i) for i in range(len(schema) + 1))
     load = [*map(column, keep), *(value.alias(name) for value, name in zip(values, schema.names))]
     return Screened.of(parsed, reason, load, list(map(column, records.columns)))
 
 
+def screen_json_leniently(records: DataFrame, schema: T.StructType) -> Screened:
+    """Like ``screen_json`` for a flat schema, but a quoted value may fill a column of any type."""
+    as_text = [T.StructField(f.name, T.StringType(), metadata=f.metadata) for f in schema]
+    parsed = records.withColumn("_parsed", _parse(F.col(PAYLOAD), T.StructType(as_text)))
+    *texts, reason = (json_nodes.member(F.col("_parsed"), i) for i in range(len(schema) + 1))
+    values, faults = [], [reason]
+    for text, field in zip(texts, schema):
+        value = parse_value(text, field.dataType, lenient=True)
+        values.append(value.alias(field.name))
+        faults.append(F.when(_is_lost(text, value), f"bad_{field.name}"))
+    return Screened.of(parsed, F.coalesce(*faults), values, list(map(column, records.columns)))
+
+
 def describe_json_table(table: DataFrame) -> DataFrame:
     """Control totals for each column that a JSON key gave rise to, under the key as it was sent."""
 

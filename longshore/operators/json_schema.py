@@ -23,6 +23,9 @@ from longshore.records import PAYLOAD
 # Messages with more distinct fields than this use data as keys, and fit no table.
 MAX_FIELDS = 10_000
 
+# In an inferred field's metadata: whether it is a string merely because no value was seen.
+ONLY_NULLS = "only_nulls"
+
 
 class _Kind(enum.IntFlag):
     """What a single value is. A path's kinds are the bitwise or of those of its values."""
@@ -71,7 +74,12 @@ def infer_schema(records: DataFrame) -> T.StructType:
         children[field.parent_path].append(field)
 
     def struct_of(path: str | None) -> T.StructType:
-        return T.StructType([json_field(f.key, f.data_type, type_of(f)) for f in children[path]])
+        return T.StructType(list(map(column_of, children[path])))
+
+    def column_of(field: Row) -> T.StructField:
+        column = json_field(field.key, field.data_type, type_of(field))
+        column.metadata[ONLY_NULLS] = not field.value_count
+        return column
 
     def type_of(field: Row) -> T.DataType:
         """What no Spark type holds, a struct without members or 39 digits, is kept as text."""

@@ -75,6 +75,13 @@ MESSAGES = """(
     FROM topic_records
 )"""
 
+# Why a record of MESSAGES has no doc.
+NON_OBJECT_REASON = r"""CASE
+    WHEN regexp_full_match(coalesce(msg_value, ''), '[ \t\n\r]*') THEN 'empty'
+    WHEN json_valid(msg_value) THEN 'not_object'
+    ELSE 'malformed'
+END"""
+
 # Every delivered COPY line with its status and its fields as far as they are readable.
 DECODED_LINES = rf"""(
     WITH split AS (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,13 +12,17 @@ from longshore.frames import materialize
 from longshore.layout import Layout
 from longshore.loading import maintenance
 from longshore.loading.backfill import stage_extracts
+from longshore.loading.quarantine import load_screened
+from longshore.operators.json_rows import screen_json, screen_json_leniently
 from longshore.operators.offsets import skipped_records
 from longshore.operators.placement import segment_traffic
 from longshore.operators.reconcile import compare_checksums, reconcile
+from longshore.operators.screening import REASON
 from longshore.operators.segments import SEGMENT_ID
-from longshore.plans.common import STORED_SEGMENTS, warehouse_for, warehouse_with
+from longshore.plans.common import STORED_SEGMENTS, new_warehouse, warehouse_for, warehouse_with
 from longshore.records import POSITION
-from longshore.sources.tables import read_table
+from longshore.sources.tables import read_spread, read_table
+from longshore.sources.topics import subscribe
 
 EXPANDED_SEGMENTS = 36
 SMALL_LOAD_ROWS = 10_000_000
@@ -119,3 +125,16 @@ def skipped_batch_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         maintenance.backfill_missing(skipped, warehouse, "recovered", POSITION)
     return warehouse.read("recovered")
+
+
+def reject_retry_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load payments strictly, then recover the rejects whose only fault is a quoted number.
+
+    Returns every payment: the loaded ones with their values, the others with their ``reason``.
+    """
+    payments = subscribe(read_spread(spark, data_dir, "topic_records"), "payments")
+    warehouse, schema = new_warehouse(spark), StructType.fromDDL("id bigint, amount double")
+    load_screened(screen_json(payments, schema), warehouse, "payments")
+    maintenance.retry_rejects(warehouse, "payments", partial(screen_json_leniently, schema=schema))
+    loaded, rejected = warehouse.snapshot("payments", warehouse.reject_table("payments"))
+    return loaded.unionByName(rejected.select(REASON), allowMissingColumns=True)

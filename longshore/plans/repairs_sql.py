@@ -1,6 +1,6 @@
 """The results of the repair jobs, in DuckDB SQL."""
 
-from longshore.plans.common_sql import segment
+from longshore.plans.common_sql import MESSAGES, NON_OBJECT_REASON, json_value, segment
 
 _POSTING = "posting_id, account_id, branch, posted_at, amount, memo"
 _CHANGED = ", ".join(
@@ -93,3 +93,17 @@ WHERE EXISTS (
         AND from_offset <= msg_offset AND msg_offset < until_offset
 )
 """
+
+REJECT_RETRY_LOAD = rf"""
+WITH parsed AS (
+    SELECT trim({json_value("id")}, ' ') AS id_text, trim({json_value("amount")}, ' ') AS sum_text,
+           if(regexp_full_match(id_text, '[+-]?\d+'), try_cast(id_text AS BIGINT), NULL) AS id,
+           if(regexp_full_match(sum_text, '[+-]?(\d+(\.\d+)?([Ee][+-]?\d+)?|Infinity)|NaN'),
+              try_cast(sum_text AS DOUBLE), NULL) AS amount,
+           CASE WHEN doc IS NULL THEN {NON_OBJECT_REASON}
+                WHEN id_text IS NOT NULL AND id IS NULL THEN 'bad_id'
+                WHEN sum_text IS NOT NULL AND amount IS NULL THEN 'bad_amount' END AS reason
+    FROM {MESSAGES} WHERE topic = 'payments'
+)
+SELECT if(reason IS NULL, COLUMNS(['id', 'amount']), NULL), reason FROM parsed
+"""

@@ -106,13 +106,14 @@ def stream_segment_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_inferred_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load payments and refunds with no declared schema; describe the table that they made.
 
-    The first batch creates the table. Later ones bind by name and add the keys that it lacks.
+    The first batch creates the table. Later ones bind by name, and add a column for each new key
+    and for each key whose type has changed, so that every message that is a JSON object loads.
     """
     topics = "payments,refunds"
     warehouse = _replay(
         subscribe(read_table(spark, data_dir, "topic_records"), topics),
         lambda source, warehouse, schedule: json_ingest.ingest_inferred_json(
-            source, topics, warehouse, "messages", schedule, new_keys="add"
+            source, topics, warehouse, "messages", schedule, new_keys="widen"
         ),
     )
     return _describe_if_created(warehouse, "messages")

@@ -3,6 +3,7 @@
 from longshore.plans.common_sql import (
     DECODED_LINES,
     MESSAGES,
+    NON_OBJECT_REASON,
     escaped,
     json_is_id,
     json_is_number,
@@ -23,11 +24,9 @@ SELECT {json_value("amount", "DOUBLE")} AS amount, {json_value("id", "BIGINT")}
 FROM {_GOOD_PAYMENTS}
 """
 
-STREAM_REJECT_QUARANTINE = rf"""
+STREAM_REJECT_QUARANTINE = f"""
 SELECT topic, partition_no, msg_offset, msg_value,
-       CASE WHEN regexp_full_match(coalesce(msg_value, ''), '[ \t\n\r]*') THEN 'empty'
-            WHEN NOT json_valid(msg_value) THEN 'malformed'
-            WHEN doc IS NULL THEN 'not_object'
+       CASE WHEN doc IS NULL THEN {NON_OBJECT_REASON}
             WHEN NOT {json_is_id("id")} THEN 'bad_id'
             WHEN NOT {json_is_number("amount")} THEN 'bad_amount' END AS reason
 FROM {MESSAGES} WHERE topic IN ('payments', 'refunds') AND reason IS NOT NULL

@@ -6,8 +6,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from longshore.errors import CountMismatchError
-
 
 class PartitionResult(NamedTuple):
     """The accepted attempt at one non-empty partition."""
@@ -38,12 +36,6 @@ class LoadResult:
             tuple(sorted(partitions)),
         )
 
-    def audited(self, target: object) -> LoadResult:
-        """This result, or ``CountMismatchError`` if rows were lost or gained on the way."""
-        if self.rows_sent != self.rows_loaded:
-            raise CountMismatchError(str(target), self.rows_sent, self.rows_loaded)
-        return self
-
     def by_owner(self, owners: Sequence[int]) -> dict[int, LoadResult]:
         """The totals of each owner, given the owner of every partition. Empty ones report zeros."""
         owned: dict[int, list[PartitionResult]] = {owner: [] for owner in owners}

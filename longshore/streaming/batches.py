@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from longshore.files import SharedPath
 from longshore.frames import cached
-from longshore.warehouses.base import Deliveries, Warehouse
+from longshore.warehouses.base import RowsByTable, Warehouse
 
 
 @dataclass(frozen=True)
@@ -85,7 +85,7 @@ def run_batches(
     return query
 
 
-def commit_batch(batch: Batch, warehouse: Warehouse, rows: Deliveries) -> None:
+def commit_batch(batch: Batch, warehouse: Warehouse, rows: RowsByTable) -> None:
     """Stage the batch's rows for each table and commit them as one, noting its record count."""
     with warehouse.staged(rows, batch.load_id) as loads:
         record_count = sum(load.rows_sent for load in loads)

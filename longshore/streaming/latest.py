@@ -28,7 +28,7 @@ def ingest_latest(
     """
 
     def merge(batch: Batch) -> None:
-        if warehouse.is_committed(table, batch.load_id):
+        if warehouse.finish_if_committed(batch.load_id, table):
             return
 
         def folded(old: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from longshore.results import LoadResult
 STAGING_PREFIX = "longshore_staging_"
 
 # What one commit is to add to each table. Screened rows also fill the table's reject table.
-Deliveries = Mapping[Table, DataFrame | Screened]
+RowsByTable = Mapping[Table, DataFrame | Screened]
 
 
 @dataclass(eq=False)
@@ -138,24 +138,31 @@ class Warehouse(ABC):
         """Drop the load's staging table. Aborting a committed load does nothing."""
         self.drop_table(load.staging)
 
+    def finish_if_committed(self, load_id: str | None, *tables: Table) -> bool:
+        """Whether an earlier run has committed this load of the tables, so it must be skipped.
+
+        That run may have died before it could drop its staging, which is then dropped now.
+        """
+        if not (load_id and any(self.is_committed(table, load_id) for table in tables)):
+            return False
+        for table in tables:
+            self.drop_table(staging_name(self.resolve(table), load_id))
+        return True
+
     @contextmanager
-    def staged(self, rows: Deliveries, load_id: str | None = None) -> Iterator[list[StagedLoad]]:
+    def staged(self, rows: RowsByTable, load_id: str | None = None) -> Iterator[list[StagedLoad]]:
         """Stage each table's rows for the length of a block, and abort them all on an error.
 
         Tables that have taken ``load_id`` already are left out.
         """
-
-        def is_new(*tables: Table) -> bool:
-            return not (load_id and any(self.is_committed(table, load_id) for table in tables))
-
         loads: list[StagedLoad] = []
         try:
-            for table, delivery in rows.items():
-                if not isinstance(delivery, Screened):
-                    if is_new(table):
-                        loads.append(self.stage(delivery, table, load_id))
-                elif is_new(table, self.reject_table(table)):
-                    with self._stage_accepted(delivery, table, load_id) as (accepted, rejected):
+            for table, given in rows.items():
+                if not isinstance(given, Screened):
+                    if not self.finish_if_committed(load_id, table):
+                        loads.append(self.stage(given, table, load_id))
+                elif not self.finish_if_committed(load_id, table, self.reject_table(table)):
+                    with self._stage_accepted(given, table, load_id) as (accepted, rejected):
                         loads.append(accepted)
                         loads.append(self.stage(rejected, self.reject_table(table), load_id))
             yield loads
@@ -165,7 +172,7 @@ class Warehouse(ABC):
             raise
 
     def load_together(
-        self, rows: Deliveries, load_id: str | None = None, notes: Mapping | None = None
+        self, rows: RowsByTable, load_id: str | None = None, notes: Mapping | None = None
     ) -> Mapping[TableName, LoadResult]:
         """Stage each table's rows and commit them as one. A repeated load reports zeros."""
         with self.staged(rows, load_id) as loads:

@@ -154,6 +154,10 @@ class ParquetWarehouse(Warehouse):
         """The loads that make up the table now, oldest first."""
         return self.ledger.live_loads(self._lookup(table).table_id)[0]
 
+    def read_loads(self, table: Table, loads: Sequence[PublishedLoad]) -> DataFrame:
+        """The rows of some of the table's live loads."""
+        return _declared(self._lookup(table), _tokens(loads))
+
     def is_committed(self, table: Table, load_id: str) -> bool:
         return self.ledger.find(self._lookup(table).table_id, load_id) is not None
 
@@ -165,7 +169,10 @@ class ParquetWarehouse(Warehouse):
         """
         target, name = self._lookup(table), self.resolve(table)
         written = write_load(frame, target, routed)
-        result = audit_loads([written])[0].result.audited(name)
+        result = audit_loads([written])[0].result
+        if result.rows_loaded != result.rows_sent:
+            target.drop_load(written.token)
+            raise CountMismatchError(str(name), result.rows_sent, result.rows_loaded)
         if result.rows_loaded:
             entry = PublishedLoad.of(name, target.table_id, written.token, written.token, result)
             self.ledger.record([entry])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from longshore.plans import advice, load_log, routes, streams, tables
 from longshore.plans.common_sql import MESSAGES, segment
 from longshore.plans.registry import all_jobs
-from tests.comparison import assert_matches_sql, run_sql
+from tests.comparison import assert_matches_sql, rows_of, run_sql
 from tests.odd_tables import with_odd_rows
 
 
@@ -133,14 +133,20 @@ def test_the_time_model_beats_the_median_on_held_out_attempts(spark, larger_data
     assert len(rows) == held_out and model_error <= 0.25 * median_error
 
 
-def test_an_inferred_stream_table_gains_every_key(spark, data_dir):
+@pytest.mark.parametrize("inputs", ["data_dir", "odd_data_dir"])
+def test_an_inferred_stream_table_gains_every_key_and_value(spark, request, inputs):
+    folder = request.getfixturevalue(inputs)
     sql = f"""
-        SELECT DISTINCT unnest(json_keys(doc)) FROM {MESSAGES}
-        WHERE topic IN ('payments', 'refunds')
+        WITH sent AS (FROM {MESSAGES} WHERE topic IN ('payments', 'refunds') AND doc IS NOT NULL)
+        SELECT key, count(nullif(value::VARCHAR, 'null')), (SELECT count(*) FROM sent)
+        FROM sent, json_each(doc) GROUP BY key
     """
-    fields = streams.stream_inferred_table_load(spark, data_dir).collect()
-    assert sorted((field.field_name,) for field in fields) == sorted(records_of(sql, data_dir))
-    assert len({field.filled_rows + field.null_rows for field in fields}) == 1
+    fields = streams.stream_inferred_table_load(spark, folder)
+    totals = fields.groupBy("field_name", F.expr("filled_rows + null_rows").alias("all_rows"))
+    filled = totals.agg(F.sum("filled_rows").alias("values"))
+    assert rows_of(filled.select("field_name", "values", "all_rows")) == sorted(
+        records_of(sql, folder)
+    )
 
 
 def test_every_route_loads_every_row(spark, data_dir):

@@ -189,6 +189,15 @@ def test_later_batches_bind_by_name_under_a_policy_for_new_keys(spark, warehouse
     assert rows_of(read_rejects(warehouse, "t")) == [('{"id":"x"}', "bad_id")] * 2
 
 
+def test_a_key_that_outgrows_its_column_gets_another(spark, warehouse):
+    for fee in ("1", "null", "1.5", "2", '"free"', "2.5"):
+        load_json(messages(spark, f'{{"fee":{fee}}}'), warehouse, "t", new_keys="widen")
+    assert warehouse.schema("t").names == ["fee", "fee__double", "fee__string"]
+    stored = [{value for value in row if value is not None} for row in rows_of(warehouse.read("t"))]
+    assert stored == [set(), {"free"}, {1.5}, {2.5}, {1}, {2}]
+    assert warehouse.read("t").where("fee = 2").first() == (2, None, None)
+
+
 def test_empty_objects_load_before_any_key_is_known(spark, warehouse):
     assert load_json(messages(spark, "{}", "x"), warehouse, "t").loaded.rows_loaded == 1
     load_json(messages(spark, '{"a":1}'), warehouse, "t", new_keys="add")

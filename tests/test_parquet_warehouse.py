@@ -75,6 +75,18 @@ def test_a_failure_in_the_ledger_puts_the_loads_back_into_staging(spark, warehou
     assert (warehouse.read("t").count(), warehouse.staging_tables()) == (20, [])
 
 
+def test_a_rerun_drops_the_staging_of_a_run_that_died_after_its_commit(spark, warehouse):
+    warehouse.create_table("t", spark.range(0).schema)
+    load = warehouse.stage(spark.range(3), "t", "day-1")
+    warehouse.drop_table = lambda _: 1 / 0
+    with pytest.raises(ZeroDivisionError):
+        load.commit()
+    rerun = ParquetWarehouse(spark, str(warehouse.root))
+    assert rerun.staging_tables() == [load.staging]
+    rerun.load(spark.range(3), "t", "day-1")
+    assert (rerun.read("t").count(), rerun.staging_tables()) == (3, [])
+
+
 def test_competing_writers_all_get_their_commit(spark, warehouse):
     warehouse.create_table("t", spark.range(0).schema)
     writers = [ParquetWarehouse(spark, str(warehouse.root)) for _ in range(6)]
@@ -219,6 +231,17 @@ def test_compaction_folds_only_small_loads_and_remembers_their_ids(spark, wareho
     assert len(data_files(warehouse).items() ^ large_files.items()) == 1
 
 
+def test_retried_rejects_move_to_the_table_until_none_is_left(spark, warehouse):
+    def below(limit):
+        return lambda rows: Screened.of(rows, F.when(rows.id >= limit, "large"), ["id"], ["id"])
+
+    load_screened(below(1)(spark.range(4)), warehouse, "t")
+    for limit, moved, left in [(3, 2, [3]), (3, 0, [3]), (9, 1, []), (9, 0, [])]:
+        assert maintenance.retry_rejects(warehouse, "t", below(limit)).rows_loaded == moved
+        assert ids(read_rejects(warehouse, "t")) == left
+    assert ids(warehouse.read("t")) == [0, 1, 2, 3]
+
+
 def test_a_backfill_skips_the_extracts_that_it_has_loaded(spark, warehouse):
     rows = frame_of(spark, "id int, extract int", (1, 2), (2, None), (3, 1), (4, 1))
     warehouse.create_table("t", rows.schema)

@@ -1,13 +1,14 @@
 """Stream loads across batches, failures and restarts. Damaged messages are made up for them."""
 
 import itertools
+from collections import Counter
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 import pytest
 from pyspark.sql.types import StructType
 
-from longshore import DatabaseWarehouse, Range, Schedule, SchemaMismatchError
+from longshore import DatabaseWarehouse, Layout, Range, Schedule, SchemaMismatchError
 from longshore.loading.quarantine import read_rejects
 from longshore.sources import topics
 from longshore.sources.copy_files import read_segment_files, stream_lines
@@ -124,6 +125,20 @@ def test_all_topics_of_a_batch_share_one_commit(feed, warehouse):
     assert history == [(1, "public.a", 1), (1, "public.a_rejects", 1), (1, "public.b", 1)]
 
 
+def test_a_hot_range_of_a_batch_is_written_by_several_tasks(spark, warehouse, tmp_path, setting):
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    rows = spark.range(40_000)
+    rows.write.parquet(str(tmp_path / "inbox"))
+    warehouse.create_table("t", rows.schema, Layout(partition_by="id", ranges=[Range("low", 0, 9)]))
+    run_batches(
+        topics.folder_stream(spark, str(tmp_path / "inbox"), rows.schema).repartition(8),
+        lambda batch: warehouse.load(batch.rows, "t"),
+        Schedule(str(tmp_path / "checkpoint"), drain=True),
+    )
+    files = Counter(path.parent.name for path in (tmp_path / "warehouse").rglob("part-*.parquet"))
+    assert files["partition_name=low"] == 1 and files["partition_name=default"] > 1
+
+
 def test_late_rows_join_their_own_day(feed, warehouse):
     days = [Range("gap_day", date(2025, 3, 9), date(2025, 3, 10))]
     unreadable = ["2025-03-09T24:00:00Z", "2025-03-09T02:30:60Z", "2025-03-09 02:30:00Z"]
