@@ -17,6 +17,9 @@ DELIMITER = ";"
 NULL_MARKER = "NULL"
 LINE_END = "\n"
 
+# Spark's text reader drops this character where it starts a file.
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 
 class Dialect(NamedTuple):
     """How a writer spells null, and the letters that it escapes control characters with."""

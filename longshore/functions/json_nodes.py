@@ -3,7 +3,7 @@
 On its own, ``from_json`` ignores whatever follows the first value and cannot tell ``"5"`` from
 ``5`` once a member is read as text. Two rewrites before parsing close both gaps:
 
-* The message is put into an array before a closing element with a key that no message can guess.
+* The message is put into an array before a closing element, under a key that no message can guess.
   That element is the second of two only after exactly one well-formed value.
 * Where members are read as text, every string first gets a leading space. Such a member, called a
   *node* here, then shows its JSON type in its first character.
@@ -25,8 +25,8 @@ from longshore.functions.evaluation import let
 from longshore.functions.value_parsing import matches
 
 _MARK = " "
-_CLOSING_KEY = uuid.uuid4().hex[:16]
-_CLOSING_ELEMENT = f'{{"{_CLOSING_KEY}":""}}'
+_OWN_KEY = uuid.uuid4().hex[:16]
+_CLOSING_ELEMENT = f'{{"{_OWN_KEY}":""}}'
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -47,8 +47,8 @@ def parse_typed(message: Column, members: T.StructType) -> Column:
     This is the quick way for good messages; ``parse_object`` tells what is wrong with the others.
     After the members, the struct has one more string field, which is null.
     """
-    element = T.StructType([*members]).add(_CLOSING_KEY, "string")
-    value = _parse_enclosed(message, element, lambda last: last[_CLOSING_KEY].isNotNull())
+    element = T.StructType([*members]).add(_OWN_KEY, "string")
+    value = _parse_enclosed(message, element, lambda last: last[_OWN_KEY].isNotNull())
     return value.cast(positional([field.dataType for field in element]))
 
 
@@ -173,11 +173,11 @@ def _parse_enclosed(
     message: Column, element: T.DataType, is_closing: Callable[[Column], Column]
 ) -> Column:
     """The message's value, or null if there is an error or anything but one value."""
-    enclosed = F.concat(F.lit('{"values":['), message, F.lit("," + _CLOSING_ELEMENT + "]}"))
-    envelope = T.StructType().add("values", T.ArrayType(element)).add("error", "string")
+    enclosed = F.concat(F.lit(f'{{"{_OWN_KEY}":['), message, F.lit(f",{_CLOSING_ELEMENT}]}}"))
+    envelope = T.StructType().add(_OWN_KEY, T.ArrayType(element)).add("error", "string")
 
     def checked(parsed: Column) -> Column:
-        values = parsed["values"]
+        values = parsed[_OWN_KEY]
         whole = parsed["error"].isNull() & (F.size(values) == 2) & is_closing(F.get(values, 1))
         return F.when(whole, F.get(values, 0))
 
@@ -185,7 +185,7 @@ def _parse_enclosed(
 
 
 def _parse_map(message: Column) -> Column:
-    return _parse_enclosed(message, _NODE_MAP, lambda last: F.map_contains_key(last, _CLOSING_KEY))
+    return _parse_enclosed(message, _NODE_MAP, lambda last: F.map_contains_key(last, _OWN_KEY))
 
 
 def _members_type(keys: Sequence[str]) -> T.StructType:

@@ -11,12 +11,12 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from longshore.errors import SchemaMismatchError
-from longshore.names import Names, column, name_list
+from longshore.names import Names, column, name_list, string_literal
 
 PARTITION_NAME = "partition_name"
 DEFAULT_PARTITION = "default"
@@ -50,7 +50,8 @@ class Layout:
         null_segment: The segment of rows with a null in their key.
         append_only: Column-oriented storage that takes no merges.
         partition_by: The column whose ranges are stored apart.
-        ranges: The partitions. Nulls and all other values go to the one named ``default``.
+        ranges: The partitions, which must not overlap. Nulls and all other values go to the one
+            named ``default``.
     """
 
     distributed_by: Names = ()
@@ -81,18 +82,29 @@ class Layout:
         if missing := [name for name in named if name not in schema.names]:
             raise SchemaMismatchError(f"the layout names unknown columns: {', '.join(missing)}")
 
-    def range_name(self, frame: DataFrame) -> Column:
-        """The partition that each row of the frame belongs to."""
-        value, data_type = column(self.partition_by), frame.schema[self.partition_by].dataType
-
-        def bound(text: str) -> Column:
-            return F.lit(text).cast(data_type)
+    def with_range_name(self, frame: DataFrame) -> DataFrame:
+        """Add the ``partition_name`` that each row belongs to.
 
-        names = (
-            F.when((value >= bound(start)) & (value < bound(end)), name)
+        The ranges are a constant array that is searched by halving, so years of daily ranges cost
+        a row a dozen comparisons.
+        """
+        if not self.ranges:
+            return frame.withColumn(PARTITION_NAME, F.lit(DEFAULT_PARTITION))
+        value, data_type = column(self.partition_by), frame.schema[self.partition_by].dataType
+        entries = (
+            f"({string_literal(start)}, {string_literal(end)}, '{name}')"
             for name, start, end in self.ranges
         )
-        return F.coalesce(*names, F.lit(DEFAULT_PARTITION))
+        entry = StructType().add("start", data_type).add("end", data_type).add("name", "string")
+        ranges = F.sort_array(F.expr(f"array({', '.join(entries)})").cast(ArrayType(entry)))
+        rows, at = frame.withColumns({"_ranges": ranges, "_at": F.lit(0)}), F.col("_at")
+        for power in reversed(range((len(self.ranges) - 1).bit_length())):
+            reached = value >= F.get("_ranges", at + 2**power)["start"]
+            rows = rows.withColumn("_at", F.when(reached, at + 2**power).otherwise(at))
+        found = F.get("_ranges", at)
+        name = F.when((value >= found["start"]) & (value < found["end"]), found["name"])
+        named = rows.withColumn(PARTITION_NAME, name.otherwise(DEFAULT_PARTITION))
+        return named.drop("_ranges", "_at")
 
     def to_json(self) -> str:
         """The form in which a table's definition keeps its layout."""

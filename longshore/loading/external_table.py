@@ -9,15 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from longshore.files import SharedPath
-from longshore.functions.copy_text import LINE_END
+from longshore.functions.copy_text import BYTE_ORDER_MARK, LINE_END
 from longshore.loading.quarantine import ScreenedResult, load_screened
 from longshore.names import Table, TableName, string_literal
 from longshore.operators.copy_lines import LINE, screen_lines
 from longshore.warehouses.base import new_load_id
 from longshore.warehouses.parquet import ParquetWarehouse
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-
 
 def land_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Write each ``line`` into text files in a new folder, and return those that cannot be.
@@ -25,7 +23,7 @@ def land_lines(lines: DataFrame, folder: str) -> DataFrame:
     A line with an LF in it would come back as two, and readers drop a byte order mark at the start
     of a file. Such lines must reach the load beside the files.
     """
-    unsafe = F.col(LINE).contains(LINE_END) | F.col(LINE).startswith(_BYTE_ORDER_MARK)
+    unsafe = F.col(LINE).contains(LINE_END) | F.col(LINE).startswith(BYTE_ORDER_MARK)
     lines.select(LINE).where(~unsafe).write.text(folder)
     return lines.select(LINE).where(unsafe)
 

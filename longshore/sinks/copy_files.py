@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from longshore.files import SharedPath
 from longshore.frames import counted
-from longshore.operators.copy_lines import Converters, encode_lines
+from longshore.functions.copy_text import BYTE_ORDER_MARK
+from longshore.operators.copy_lines import LINE, Converters, encode_lines
 from longshore.sinks.exports import Export, new_draft, publish_export
 
 _PART_NAME = re.compile(r"part-(\d+)-.*\Wc(\d+)\.txt")
@@ -29,7 +30,7 @@ def write_copy_files(
     """
     root = SharedPath(frame.sparkSession, folder)
     rows = _sorted(frame, order_by) if order_by else frame
-    lines, written = counted(encode_lines(rows, converters))
+    lines, written = counted(encode_lines(rows, converters).select(_safe_to_start_a_file(LINE)))
     with new_draft(root) as draft:
         lines.write.mode("append").text(str(draft))
         if order_by:
@@ -37,6 +38,11 @@ def write_copy_files(
         return Export(publish_export(draft, root), written.get["rows"], frame.columns)
 
 
+def _safe_to_start_a_file(name: str) -> Column:
+    line = F.col(name)
+    return F.when(line.startswith(BYTE_ORDER_MARK), F.concat(F.lit("\\"), line)).otherwise(line)
+
+
 def _sorted(frame: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
     """Sort by ranges. Ties break by input partition, so a flood of equal keys spans many tasks."""
     tagged = frame.withColumn("_origin", F.spark_partition_id())

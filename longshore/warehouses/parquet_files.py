@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from longshore.layout import PARTITION_NAME, Layout
+from longshore.layout import Layout
 from longshore.names import column
 from longshore.operators.conform import bind_columns
 from longshore.operators.screening import REJECT, Screened
@@ -88,7 +88,7 @@ def audit_loads(loads: list[WrittenLoad]) -> list[Audit]:
 def _place(rows: DataFrame, layout: Layout) -> DataFrame:
     """Add the placement columns, last."""
     if layout.partition_by:
-        rows = rows.withColumn(PARTITION_NAME, layout.range_name(rows))
+        rows = layout.with_range_name(rows)
     if layout.segments and SEGMENT_ID not in rows.columns:
         rows = with_segment(rows, layout.distributed_by, layout.segments, layout.null_segment)
     places = placement_columns(layout)

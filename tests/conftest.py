@@ -10,7 +10,7 @@ from longshore.files import CHECKPOINT_SETTING
 from longshore.session import build_session
 
 # Nothing in a test runs long enough to repay the JVM's optimising compiler.
-_SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
         "local[*,2]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} {_SHORT_LIVED_JVM}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} {SHORT_LIVED_JVM}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(folder / "catalog"),

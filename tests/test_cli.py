@@ -14,6 +14,7 @@ from longshore.cli import main
 from longshore.records import RECORD_SCHEMA
 from tests.building import frame_of
 from tests.comparison import rows_of
+from tests.conftest import SHORT_LIVED_JVM
 
 
 def test_exported_text_loads_once_under_its_load_id(spark, data_dir, tmp_path):
@@ -52,6 +53,8 @@ def test_jobs_are_listed_and_run_by_name(spark, data_dir, tmp_path, capsys):
 def test_an_ingest_resumes_and_widens_its_table_in_a_new_process(spark, tmp_path):
     command = [sys.executable, "-m", "longshore", "ingest", "t", "warehouse", "messages", "--drain"]
     command += ["--folder", "inbox", "--checkpoint", "position", "--new-keys", "add"]
+    command += ["--conf", "spark.sql.shuffle.partitions=2"]
+    command += ["--conf", f"spark.driver.extraJavaOptions={SHORT_LIVED_JVM}"]
     environment = os.environ | {"PYTHONPATH": str(Path(longshore.__file__).parent.parent)}
     for values in (['{"id":1}', "oops"], ['{"id":2,"later":true}']):
         records = [("t", 0, n, datetime(2025, 6, 1), None, text) for n, text in enumerate(values)]

@@ -39,6 +39,12 @@ def test_awkward_text_survives_files(spark, tmp_path):
     assert rows_of(read_copy_files(spark, export.path, rows.schema)) == rows_of(rows)
 
 
+def test_a_byte_order_mark_survives_at_the_start_of_a_file(spark, tmp_path):
+    rows = frame_of(spark, "s string", "\ufeffname")
+    export = write_copy_files(rows, str(tmp_path))
+    assert rows_of(read_copy_files(spark, export.path, rows.schema)) == rows_of(rows)
+
+
 def test_a_rerun_replaces_the_export_and_an_unfinished_one_does_not(spark, tmp_path):
     folder, bystander = str(tmp_path), tmp_path / "notes.txt"
     bystander.write_text("kept")
@@ -108,7 +114,7 @@ def test_an_external_load_accounts_for_every_line_and_keeps_the_files(spark, war
         "": "field_count",
         "2;a\n3;b": "bad_escape",
         "4;a\r": "bad_escape",
-        "﻿5;a": "bad_id",
+        "\ufeff5;a": "bad_id",
     }
     lines, folder = frame_of(spark, "line string", *bad, "1;a", "1;a"), tmp_path / "landed"
     warehouse.create_table("t", StructType.fromDDL("id int, name string"))

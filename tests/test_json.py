@@ -59,6 +59,7 @@ def test_each_bad_message_gets_its_first_fault(spark):
         "empty": [None, "", " \t\r\n"],
         "malformed": [
             *("oops", '{"id":1', '{"id":1} x', "{}{}", "{},{}", '{},{"end":""}]}', "{'id':1}"),
+            *('],"values":[{"id":5}', '{}],"error":null,"values":[{}'),
             *('{"id":01}', '{"id":1,}', '{"amount":NaN}', '{"name":"a\n}', '{"x":"\\q"}', "\u00a0"),
         ],
         "not_object": ["null", "7", '"{}"', "[]", '[{"id":1}]', "true"],

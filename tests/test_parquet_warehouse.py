@@ -156,6 +156,16 @@ def test_ranges_include_their_start_and_send_the_rest_to_default(spark, warehous
     assert "InMemoryFileIndex(1 paths)" in plan_of(january)
 
 
+@pytest.mark.parametrize("count", [1, 2, 3, 8, 100])
+def test_ranges_are_found_in_any_number_and_order(spark, count):
+    ranges = [Range(f"r{n}", 3 * n, 3 * n + 2) for n in reversed(range(count))]
+    named = Layout(partition_by="id", ranges=ranges).with_range_name(spark.range(-2, 305))
+    assert rows_of(named) == [
+        (n, next((name for name, start, end in ranges if start <= n < end), "default"))
+        for n in range(-2, 305)
+    ]
+
+
 def test_bucketed_tables_join_without_a_shuffle(spark, warehouse, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     for table in ("a", "b"):
