@@ -109,7 +109,8 @@ def _warehouse(arguments: Arguments) -> Warehouse:
     """Parquet tables are defined in the metastore, so that the next run finds them."""
     settings = {"spark.sql.catalogImplementation": "hive", **dict(arguments.conf)}
     spark = build_session(arguments.master, settings)
-    return open_warehouse(spark, arguments.warehouse, arguments.namespace, arguments.timeout)
+    limits = arguments.timeout, arguments.max_connections
+    return open_warehouse(spark, arguments.warehouse, arguments.namespace, *limits)
 
 
 def _layout(arguments: Arguments) -> Layout:
@@ -185,6 +186,7 @@ def _add_target(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("table")
     parser.add_argument("--namespace", default=DEFAULT_NAMESPACE)
     parser.add_argument("--timeout", type=_seconds, default=DEFAULT_TIMEOUT, metavar="SECONDS")
+    parser.add_argument("--max-connections", type=int, help="to the database, at any one time")
     parser.add_argument("--append-only", action="store_true", help="store a new table by column")
 
 

@@ -33,6 +33,7 @@ from longshore.sources.replay import Replay
 from longshore.sources.tables import read_table, stream_table
 from longshore.sources.topics import subscribe
 from longshore.streaming import json_ingest, record_ingest
+from longshore.streaming.archive import archive_once
 from longshore.streaming.batches import Schedule
 from longshore.streaming.latest import ingest_latest, read_latest
 from longshore.streaming.segment_export import export_segment_batches
@@ -155,9 +156,7 @@ def stream_dedup_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all topics with each broker position stored once; return the archive."""
     warehouse = _replay(
         read_table(spark, data_dir, "topic_records"),
-        lambda source, warehouse, schedule: record_ingest.archive_once(
-            source, warehouse, "archive", schedule
-        ),
+        lambda source, warehouse, schedule: archive_once(source, warehouse, "archive", schedule),
     )
     return warehouse.read("archive")
 

@@ -15,11 +15,10 @@ from longshore.operators.copy_lines import screen_lines
 from longshore.operators.offsets import offset_ranges, resume_offsets
 from longshore.operators.screening import Screened
 from longshore.operators.skew import lookup_join
-from longshore.records import POSITION, TOPIC_PARTITION
+from longshore.records import TOPIC_PARTITION
 from longshore.sources.topics import subscribe
 from longshore.streaming.batches import Batch, Schedule, commit_batch, run_batches
 from longshore.warehouses.base import Warehouse
-from longshore.warehouses.parquet import ParquetWarehouse
 
 
 def ingest_rows(
@@ -95,23 +94,3 @@ def ingest_from_offsets(
 
     warehouse.create_table(table, source.schema)
     return run_batches(subscribe(source, topics), load, schedule)
-
-
-def archive_once(
-    source: DataFrame, warehouse: ParquetWarehouse, table: Table, schedule: Schedule
-) -> StreamingQuery:
-    """Store each broker position once, however late and however often it is delivered again.
-
-    The archive itself is the memory, so there is no state to grow or expire. A redelivery has its
-    original's ``appended_at``, which lets the scan skip the archive's files from other times.
-    """
-
-    def load(batch: Batch) -> None:
-        ends = (end("appended_at").cast("string") for end in (F.min, F.max))
-        span = (F.lit(end).cast("timestamp_ntz") for end in batch.rows.agg(*ends).first())
-        seen = warehouse.read(table).where(F.col("appended_at").between(*span)).select(POSITION)
-        unseen = batch.rows.dropDuplicates(POSITION).join(seen, POSITION, "anti")
-        commit_batch(batch, warehouse, {table: unseen})
-
-    warehouse.create_table(table, source.schema, Layout(append_only=True))
-    return run_batches(source, load, schedule)

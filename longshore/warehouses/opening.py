@@ -24,15 +24,20 @@ def open_warehouse(
     address: str,
     namespace: str = DEFAULT_NAMESPACE,
     timeout: timedelta = DEFAULT_TIMEOUT,
+    max_connections: int | None = None,
 ) -> Warehouse:
     """COPY for a ``postgresql://`` URL, inserts for a ``jdbc:`` one, and Parquet for a folder.
 
-    ``timeout`` bounds an attempt at a partition by COPY, and a statement over JDBC.
+    ``timeout`` bounds an attempt at a partition by COPY, and a statement over JDBC. Without
+    ``max_connections``, a load opens a connection for each task that the cluster runs at once.
     """
     options = settings_under(spark, CONNECTION_SETTINGS)
     if address.startswith(("postgresql://", "postgres://")):
-        return DatabaseWarehouse(spark, psycopg_connections(address, **options), namespace, timeout)
+        connect = psycopg_connections(address, **options)
+        return DatabaseWarehouse(spark, connect, namespace, timeout, max_connections)
     if address.startswith("jdbc:"):
         options.setdefault("queryTimeout", str(math.ceil(timeout.total_seconds())))
+        if max_connections:
+            options["numPartitions"] = str(max_connections)
         return JdbcWarehouse(spark, address, namespace, **options)
     return ParquetWarehouse(spark, address, namespace)

@@ -34,6 +34,7 @@ def test_a_jdbc_url_loads_a_database(spark, tmp_path):
     (tmp_path / "in.csv").write_text("name\na\nb\n")
     url = f"jdbc:derby:memory:{tmp_path};create=true"
     options = ["--format", "csv", "--option", "header=true", "--namespace", "mart", "--direct"]
+    options += ["--max-connections", "2"]
     assert main(["load", str(tmp_path / "in.csv"), url, "t", *options]) == 0
     assert rows_of(JdbcWarehouse(spark, url).read("mart.t")) == [("a",), ("b",)]
 

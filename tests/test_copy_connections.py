@@ -1,16 +1,25 @@
 """COPY over connections: one per partition, closed on every path, bounded and retried."""
 
 import json
+import sys
 import time
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
 
-from longshore import DatabaseWarehouse, LoadError, LoadTimeoutError, bulk_append
-from longshore.errors import CountMismatchError, without_passwords
+from longshore import (
+    CountMismatchError,
+    DatabaseWarehouse,
+    LoadError,
+    LoadTimeoutError,
+    bulk_append,
+    open_warehouse,
+)
+from longshore.errors import without_passwords
 from longshore.files import SharedPath
 from longshore.loading.connections import stage_over_connections
 from longshore.sinks.copy_attempt import ATTEMPT_PROPERTY
@@ -148,3 +157,18 @@ def test_a_database_pulls_exports_by_either_route_and_notices_a_lost_file(spark,
     with pytest.raises(CountMismatchError):
         database.stage_on_segments(routed, mask, "t").commit()
     assert rows_of(database.read("t").select("s", "id")) == rows_of(rows.union(rows))
+
+
+def test_a_database_url_connects_with_the_options_in_the_session(spark, database_file, monkeypatch):
+    def connect(url, user):
+        assert (url, user) == ("postgresql://db.invalid/dw", "loader")
+        return FakeConnection(database_file)
+
+    session = spark.newSession()
+    session.conf.set("spark.longshore.connection.user", "loader")
+    monkeypatch.setitem(sys.modules, "psycopg", None)
+    with pytest.raises(LoadError, match="needs psycopg"):
+        open_warehouse(session, "postgresql://db.invalid/dw")
+    monkeypatch.setitem(sys.modules, "psycopg", SimpleNamespace(connect=connect))
+    database = open_warehouse(session, "postgresql://db.invalid/dw", max_connections=1)
+    assert len(bulk_append(session.range(9), database, "t").partitions) == 1

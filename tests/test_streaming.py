@@ -14,6 +14,7 @@ from longshore.sources import topics
 from longshore.sources.copy_files import read_segment_files, stream_lines
 from longshore.sources.replay import Replay
 from longshore.streaming import json_ingest, record_ingest
+from longshore.streaming.archive import archive_once
 from longshore.streaming.batches import run_batches
 from longshore.streaming.latest import ingest_latest, read_latest
 from longshore.streaming.segment_export import export_segment_batches
@@ -170,10 +171,18 @@ def test_a_takeover_starts_at_the_stored_offsets(spark, feed, warehouse, setting
 def test_the_archive_keeps_each_position_once_in_any_order(feed, warehouse):
     for offsets in ([5, 5, 9], [20], [1, 5, 7]):
         feed.send(*["same"] * len(offsets), offsets=offsets)
-        record_ingest.archive_once(feed.stream, warehouse, "t", feed.schedule)
+        archive_once(feed.stream, warehouse, "t", feed.schedule)
     assert rows_of(warehouse.read("t").select("msg_offset")) == [(1,), (5,), (7,), (9,), (20,)]
 
 
+def test_the_archive_recognises_redeliveries_from_many_different_days(feed, warehouse):
+    squares = [n * n for n in range(100)]
+    for offsets in (squares[::2], squares):
+        feed.send(*["same"] * len(offsets), offsets=offsets)
+        archive_once(feed.stream, warehouse, "t", feed.schedule)
+    assert rows_of(warehouse.read("t").select("msg_offset")) == [(n,) for n in squares]
+
+
 def test_an_older_record_undoes_neither_an_update_nor_a_deletion(feed, warehouse):
     arrivals = [("a", None, 9), ("", "new", 8), (None, "x", 7), ("a", "old", 1), ("", "old", 2)]
     for key, value, offset in arrivals:
