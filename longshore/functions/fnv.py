@@ -74,19 +74,20 @@ def _key_text(key: T.StructField) -> str:
 def _step(state: str, byte: str, rule: HashRule, present: str = "true") -> str:
     """Absorb one byte. The state is a masked bigint, so ANSI mode sees no overflow.
 
-    A byte that is not ``present`` must be zero, and then leaves the state as it is.
+    A byte that is not ``present`` must be zero, and then leaves the state as it is. The operators
+    are called by name because Spark takes seconds to parse deeply nested brackets.
     """
     factor = f"if({present}, {PRIME}L, 1L)"
     if rule.xor_first:
-        return f"((({state} ^ {byte}) * {factor}) & {_LOW_32_BITS}L)"
-    return f"((({state} * {factor}) & {_LOW_32_BITS}L) ^ {byte})"
+        return f"`&`(`^`({state}, {byte}) * {factor}, {_LOW_32_BITS}L)"
+    return f"`^`(`&`({state} * {factor}, {_LOW_32_BITS}L), {byte})"
 
 
 def _hash_any_text(text: str, rule: HashRule) -> str:
     """Fold over code points. One above U+FFFF is a surrogate pair and gives two bytes."""
-    high_surrogate = "(shiftright(ascii(c) - 65536, 10) & 255)"
+    high_surrogate = "shiftright(ascii(c) - 65536, 10) & 255"
     leading = f"if(octet_length(c) = 4, {_step('h', high_surrogate, rule)}, h)"
-    step = _step(leading, "(ascii(c) & 255)", rule)
+    step = _step(leading, "ascii(c) & 255", rule)
     return f"aggregate(split({text}, ''), {OFFSET_BASIS}L, (h, c) -> if(c = '', h, {step}))"
 
 
@@ -98,7 +99,7 @@ def _hash_short_ascii(text: str, rule: HashRule) -> str:
     state = f"{OFFSET_BASIS}L"
     for place in range(_SHORT_TEXT_BYTES):
         word = f"CAST(conv(hex(substr({padded}, {place // 8 * 8 + 1}, 8)), 16, 10) AS BIGINT)"
-        byte = f"(shiftright({word}, {56 - place % 8 * 8}) & 255)"
+        byte = f"shiftright({word}, {56 - place % 8 * 8}) & 255"
         state = _step(state, byte, rule, present=f"{size} > {place}")
     return state
 

@@ -13,7 +13,7 @@ from longshore.operators.profile import audit_unsafe_text
 from longshore.plans.common import DELIVERED_POSTING, labelled
 from longshore.sinks.copy_files import write_copy_files
 from longshore.sources.copy_files import read_lines, read_numbered_lines
-from longshore.sources.tables import read_table
+from longshore.sources.tables import read_spread, read_table
 
 _NESTED_COLUMNS = ["c_binary", "c_array", "c_tags", "c_map", "c_struct"]
 
@@ -49,12 +49,11 @@ def copy_export_long_text(spark: SparkSession, data_dir: str) -> DataFrame:
         "documents": ["doc_id", "text", "lang", "source", "n_chars"],
         "pages": ["page_id", "url", "html"],
     }
-    folder = work_folder(spark, "export")
-    exports = {
-        name: write_copy_files(read_table(spark, data_dir, name).select(wanted), str(folder / name))
-        for name, wanted in columns.items()
-    }
-    return labelled({name: read_lines(spark, export.path) for name, export in exports.items()})
+    folder, lines = work_folder(spark, "export"), {}
+    for name, wanted in columns.items():
+        rows = read_spread(spark, data_dir, name).select(wanted)
+        lines[name] = read_lines(spark, write_copy_files(rows, str(folder / name)).path)
+    return labelled(lines)
 
 
 def copy_text_read(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from longshore.plans.common import (
     warehouse_for,
     warehouse_with,
 )
-from longshore.sources.tables import read_table
+from longshore.sources.tables import read_spread, read_table
 from longshore.warehouses.base import bulk_append
 
 
@@ -46,7 +46,7 @@ def events_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def bulk_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a table for the line items and append them directly; return the table."""
     warehouse = new_warehouse(spark)
-    bulk_append(read_table(spark, data_dir, "lineitem"), warehouse, "lineitem")
+    bulk_append(read_spread(spark, data_dir, "lineitem"), warehouse, "lineitem")
     return warehouse.read("lineitem")
 
 
