@@ -153,9 +153,10 @@ def partition_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     partition_no = F.coalesce(F.pmod("account_id", F.lit(partitions)), F.lit(0)).cast("int")
     spread, owners = spread_partitions(postings, partition_no, partitions)
     warehouse = warehouse_for("postings", postings)
+    result = warehouse.append(spread, "postings", per_partition=True)
     figures = (
         (number, each.rows_sent, each.rows_loaded, each.task_seconds)
-        for number, each in warehouse.append(spread, "postings").by_owner(owners).items()
+        for number, each in result.by_owner(owners).items()
     )
     schema = "partition_no int, rows_sent long, rows_loaded long, task_seconds double"
     bulk_append(report_frame(spark, figures, schema), warehouse, "postings_load_stats")

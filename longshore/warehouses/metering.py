@@ -1,11 +1,11 @@
-"""Rows and seconds per task for Spark's native writers, without passing rows through Python."""
+"""Rows and task seconds for Spark's native writers, without passing rows through Python."""
 
 from __future__ import annotations
 
 import dataclasses
 import functools
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, Row
@@ -23,28 +23,21 @@ _TASK_IN_NAME = re.compile(r"part-(\d+)-")
 
 
 class WriteMeter:
-    """Counts what each task sends during one write of ``rows``, and notes when it starts.
+    """Counts the rows sent during one write of ``rows``, and notes when its tasks start.
 
     The meter sits in the writing stage, where Spark keeps one attempt's figures per task, so
-    retries and lost executors count nothing twice.
+    retries and lost executors count nothing twice. Only rows that meet ``where`` count as sent.
     """
 
-    def __init__(self, frame: DataFrame, where: str = "true"):
-        """Only the rows that meet the SQL condition ``where`` count as sent."""
+    def __init__(self, frame: DataFrame, *more_metrics: str, where: str = "true"):
+        metrics = [
+            f"count(if({where}, 1, NULL)) AS rows",
+            f"count(if({_FIRST_ROW}, 1, NULL)) AS tasks",
+            f"sum(if({_FIRST_ROW}, {_CLOCK}, 0D)) AS start_total",
+            *more_metrics,
+        ]
         self._observation = Observation()
-        sender = f"if({where}, _task, -1)"
-        self.rows = (
-            frame.selectExpr(
-                "*", "spark_partition_id() AS _task", f"if({_FIRST_ROW}, {_CLOCK}, NULL) AS _start"
-            )
-            .observe(
-                self._observation,
-                F.expr(f"count(if({where}, 1, NULL)) AS rows"),
-                F.expr(f"approx_top_k({sender}, {_TRACKED_TASKS}, {_TRACKED_TASKS}) AS task_rows"),
-                F.expr("collect_list(if(_start IS NULL, NULL, (_task, _start))) AS task_starts"),
-            )
-            .drop("_task", "_start")
-        )
+        self.rows = frame.observe(self._observation, *map(F.expr, metrics))
 
     @functools.cached_property
     def _metrics(self) -> dict:
@@ -56,15 +49,40 @@ class WriteMeter:
         return self._metrics["rows"]
 
     def result(self, files: Iterable[Row]) -> LoadResult:
-        """Set what each task sent against the ``rows`` and ``finished_at`` of its files."""
+        """Set what was sent against the ``rows`` and ``finished_at`` of the written files."""
+        loaded, finished = _per_task(files)
+        mean_start = self._metrics["start_total"] / self._metrics["tasks"] if finished else 0
+        milliseconds = sum(end - mean_start for end in finished.values())
+        return LoadResult(self.rows_sent, loaded.total(), max(round(milliseconds), 0) / 1000)
+
+
+class PartitionMeter(WriteMeter):
+    """Also reports each partition by itself, which slows the write of a narrow table by a fifth."""
+
+    def __init__(self, frame: DataFrame):
+        start = f"if({_FIRST_ROW}, {_CLOCK}, NULL) AS _start"
+        super().__init__(
+            frame.selectExpr("*", "spark_partition_id() AS _task", start),
+            f"approx_top_k(_task, {_TRACKED_TASKS}, {_TRACKED_TASKS}) AS task_rows",
+            "collect_list(if(_start IS NULL, NULL, (_task, _start))) AS task_starts",
+        )
+        self.rows = self.rows.drop("_task", "_start")
+
+    def result(self, files: Iterable[Row]) -> LoadResult:
         sent, started = dict(self._metrics["task_rows"]), dict(self._metrics["task_starts"])
-        written = defaultdict(list)
-        for file in files:
-            written[int(_TASK_IN_NAME.match(file.file_name)[1])].append(file)
+        loaded, finished = _per_task(files)
         partitions = []
-        for task in started.keys() | written.keys():
-            loaded = sum(file.rows for file in written[task])
-            finished = max((file.finished_at for file in written[task]), default=0)
-            seconds = max(finished - started.get(task, finished), 0) / 1000
-            partitions.append(PartitionResult(task, sent.get(task, 0), loaded, seconds))
+        for task in started.keys() | finished.keys():
+            seconds = max(finished[task] - started.get(task, finished[task]), 0) / 1000
+            partitions.append(PartitionResult(task, sent.get(task, 0), loaded[task], seconds))
         return dataclasses.replace(LoadResult.of(partitions), rows_sent=self.rows_sent)
+
+
+def _per_task(files: Iterable[Row]) -> tuple[Counter[int], Counter[int]]:
+    """The rows in each task's files, and the time at which the last of them was finished."""
+    loaded, finished = Counter(), Counter()
+    for file in files:
+        task = int(_TASK_IN_NAME.match(file.file_name)[1])
+        loaded[task] += file.rows
+        finished[task] = max(finished[task], file.finished_at)
+    return loaded, finished

@@ -161,14 +161,17 @@ class ParquetWarehouse(Warehouse):
     def is_committed(self, table: Table, load_id: str) -> bool:
         return self.ledger.find(self._lookup(table).table_id, load_id) is not None
 
-    def append(self, frame: DataFrame, table: Table, *, routed: bool = False) -> LoadResult:
+    def append(
+        self, frame: DataFrame, table: Table, *, routed: bool = False, per_partition: bool = False
+    ) -> LoadResult:
         """Write straight into the table. Writers that share a table must stage instead.
 
         With ``routed``, each row goes to the ``segment_id`` that it carries, unchecked and without
-        a shuffle, just as segments that are loaded directly take whatever they are given.
+        a shuffle, just as segments that are loaded directly take whatever they are given. With
+        ``per_partition``, the result has each partition's figures besides the totals.
         """
         target, name = self._lookup(table), self.resolve(table)
-        written = write_load(frame, target, routed)
+        written = write_load(frame, target, routed, per_partition)
         result = audit_loads([written])[0].result
         if result.rows_loaded != result.rows_sent:
             target.drop_load(written.token)

@@ -18,7 +18,7 @@ from longshore.operators.segments import SEGMENT_ID, with_segment
 from longshore.results import LoadResult
 from longshore.warehouses.base import new_load_id
 from longshore.warehouses.catalog import LOAD, CatalogTable, placement_columns
-from longshore.warehouses.metering import WriteMeter
+from longshore.warehouses.metering import PartitionMeter, WriteMeter
 
 # In a staging table, the partition of rows that were written with a load but are no part of it.
 _SET_ASIDE = "rejected"
@@ -41,11 +41,15 @@ class Audit:
     places: list[dict]
 
 
-def write_load(frame: DataFrame, table: CatalogTable, routed: bool = False) -> WrittenLoad:
+def write_load(
+    frame: DataFrame, table: CatalogTable, routed: bool = False, per_partition: bool = False
+) -> WrittenLoad:
     """Write the rows as a new partition. Routed rows bring their segment and are not shuffled."""
     columns = table.schema.add(SEGMENT_ID, "integer") if routed else table.schema
     rows = _place(bind_columns(frame, columns), table.layout)
-    meter, token = WriteMeter(rows if routed else _gather(rows, table.layout)), new_load_id()
+    if not routed:
+        rows = _gather(rows, table.layout)
+    meter, token = PartitionMeter(rows) if per_partition else WriteMeter(rows), new_load_id()
     table.insert(meter.rows, token)
     return WrittenLoad(table, token, meter)
 

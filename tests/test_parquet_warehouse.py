@@ -37,13 +37,18 @@ def test_a_task_that_fails_midway_is_counted_and_stored_once(spark, warehouse):
         if TaskContext.get().attemptNumber() == 0:
             raise RuntimeError("lost")
 
-    result = bulk_append(spark.range(0, 9, 1, 3).mapInArrow(fail_once, "id long"), warehouse, "t")
+    rows = spark.range(0, 9, 1, 3).mapInArrow(fail_once, "id long")
+    totals = bulk_append(rows, warehouse, "totals")
+    assert (totals.rows_sent, totals.rows_loaded) == (9, 9) and 0 < totals.task_seconds < 600
+    warehouse.create_table("t", rows.schema)
+    result = warehouse.append(rows, "t", per_partition=True)
     assert [tuple(each[:3]) for each in result.partitions] == [(0, 3, 3), (1, 3, 3), (2, 3, 3)]
     assert ids(warehouse.read("t")) == list(range(9))
 
 
 def test_empty_partitions_report_zeros(spark, warehouse):
-    result = bulk_append(spark.range(0, 9, 1, 3).where("id = 4"), warehouse, "t")
+    warehouse.create_table("t", spark.range(0).schema)
+    result = warehouse.append(spark.range(0, 9, 1, 3).where("id = 4"), "t", per_partition=True)
     assert [each.rows_loaded for each in result.by_owner(range(3)).values()] == [0, 1, 0]
 
 
@@ -179,7 +184,7 @@ def test_a_hot_segment_is_written_by_several_tasks(spark, warehouse, setting):
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     rows = spark.range(0, 40_000, 1, 8).withColumn("key", F.lit(7))
     warehouse.create_table("t", rows.schema, Layout("key", segments=4))
-    assert len(warehouse.append(rows, "t").partitions) > 1
+    assert len(warehouse.append(rows, "t", per_partition=True).partitions) > 1
 
 
 @pytest.mark.parametrize(
