@@ -190,6 +190,8 @@ def _features(match: Column) -> Column:
         F.size(F.array_distinct(F.split(value, ""))),
         F.length(F.regexp_extract(value, "[0-9]+", 0)),
         F.length(F.regexp_extract(F.reverse(value), "[0-9]+", 0)),
+        F.length(F.regexp_extract(F.reverse(value), "^0*", 0)),
+        passes_luhn(value),
         value.rlike(r"^\(?0"),
         value.startswith("+"),
         value.rlike("^(?:AKIA|gh[pos]_|sk[_-]|xox[bp]-|eyJ)"),

@@ -37,8 +37,9 @@ FAMILIES = (
     ("card", [*_CARDS, "{#15}", "{#4} {#6} {#5}"], ["card ", "Visa: ", "my card is "], _ENDINGS),
     (None, [*_CARDS, *_PHONES, "{#3}-{#2}-{#4}", "{A2}{#18}"], _NUMBERED, _ENDINGS),
     (None, ["{#12}", "1{#12}", "{#14}", "{#15}", "{#18}", "{#24}", "+{#5}"], _NEUTRAL, _ENDINGS),
+    (None, ["{#15} {#17}", "{#12}-{#14}", "{#20} {#5}", "{#7} {#7} {#12}"], _NEUTRAL, _ENDINGS),
     (None, ["{#16}", "{#10}", "{#9}"], ["3.", "0.", "$", "total "], _ENDINGS),
-    (None, ["1000000000000000", "{#1} {#2} {#1} {#3} {#2} {#1} {#2} {#4}"], _NEUTRAL, _ENDINGS),
+    (None, ["{#6}0000000000", "{#1} {#2} {#1} {#3} {#2} {#1} {#2} {#4}"], _NEUTRAL, _ENDINGS),
     (None, ["{#16}", "{#3}.{#3}.{#3}", "{#3} {#3} {#3}"], _NEUTRAL, [" bytes", " people", " km"]),
     ("phone", [*_PHONES, "+1 ({#3}) {#3}-{#4}", "+{#2} {#3}-{#3}-{#4}"], _NEUTRAL, _ENDINGS),
     ("phone", _PHONES + _LOCAL_PHONES, ["call ", "Tel.: ", "phone number is ", "Fax "], _ENDINGS),
@@ -67,7 +68,7 @@ _ALPHABETS = {
 
 
 def made_up_examples(spark: SparkSession, count: int = 6000) -> DataFrame:
-    """``text`` and its ``spans``, each a ``kind`` from ``start`` to ``end``; the same every time."""
+    """``text`` and its ``spans``, each a ``kind`` from ``start`` to ``end``; never varying."""
 
     def number(*salts: Column) -> Column:
         return F.pmod(F.xxhash64("id", *salts), F.lit(1 << 30)).cast("int")
