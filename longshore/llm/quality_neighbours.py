@@ -55,7 +55,7 @@ def fit_neighbour_model(
 
     @F.arrow_udf("binary")
     def packed_terms(texts: pa.Array) -> pa.Array:
-        return pa.array((_terms(text).tobytes() for text in each_text(texts)), pa.binary())
+        return pa.array((term_vector(text).tobytes() for text in each_text(texts)), pa.binary())
 
     examples = (
         docs.select("doc_id", "text")
@@ -93,7 +93,7 @@ def score_by_neighbours(docs: DataFrame, model: NeighbourModel, neighbours: int
         own = NeighbourModel(**shared.value)
         scores = np.empty(len(texts))
         for rows, chunk in text_chunks(texts):
-            latent = _unit_rows(np.stack([_terms(text) for text in chunk]) @ own.projection)
+            latent = _unit_rows(np.stack([term_vector(text) for text in chunk]) @ own.projection)
             blocks = np.split(latent, range(_BLOCK_ROWS, len(latent), _BLOCK_ROWS))
             scores[rows] = np.concatenate([_vote(block, own, neighbours) for block in blocks])
         return pa.StructArray.from_arrays([scores], ["score"])
@@ -115,7 +115,7 @@ def _vote(latent: np.ndarray, model: NeighbourModel, neighbours: int) -> np.ndar
     return np.divide(favour, total, out=prior, where=total > 0).round(9)
 
 
-def _terms(text: bytes) -> np.ndarray:
+def term_vector(text: bytes) -> np.ndarray:
     """The square roots of a text's term frequencies, which make a unit vector.
 
     A word's shape is its capitals, digits and marks: ``A.`` for ``Done.``. Shapes and repetition
