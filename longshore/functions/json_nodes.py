@@ -5,8 +5,9 @@ On its own, ``from_json`` ignores whatever follows the first value and cannot te
 
 * The message is put into an array before a closing element, under a key that no message can guess.
   That element is the second of two only after exactly one well-formed value.
-* Where members are read as text, every string first gets a leading space. Such a member, called a
-  *node* here, then shows its JSON type in its first character.
+* Where members are read as text, every string first gets a leading space, and every number becomes
+  a string that starts with ``#``. Such a member, called a *node* here, shows its JSON type in its
+  first character, and no number passes through a double on the way.
 
 A node is null for JSON null and for a missing key. Keys are case-sensitive, and of a repeated key
 the last value counts.
@@ -25,6 +26,7 @@ from longshore.functions.evaluation import let
 from longshore.functions.value_parsing import matches
 
 _MARK = " "
+_NUMBER_MARK = "#"
 _OWN_KEY = uuid.uuid4().hex[:16]
 _CLOSING_ELEMENT = f'{{"{_OWN_KEY}":""}}'
 _STRICT = {
@@ -35,6 +37,9 @@ _STRICT = {
 _NODE_MAP = T.MapType(T.StringType(), T.StringType())
 
 _STRING = r'"(?:[^"\\\x00-\x1f]+|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+_UP_TO_NUMBER = rf'\G((?:[^"\d-]++|"[^"]*+")*+)({_NUMBER})(?!\s*+:)'
+_MARKED_VALUE = rf'(?s)("){_MARK}((?:[^"\\]+|\\.)*+")|"{_NUMBER_MARK}([^"]*+)"'
 # Digits that decide nothing: those of a fraction, or a whole number that surely fits 64 bits.
 _ORDINARY_DIGITS = r"(?<=\.)|(?:0|[1-8]\d{0,18}|9\d{0,17})(?!\d)"
 _UP_TO_STRING_VALUE = rf'\G((?:[^"]+|{_STRING}(?=\s*+:))*+){_STRING}'
@@ -135,38 +140,47 @@ def is_boolean(node: Column) -> Column:
 
 def is_number(node: Column) -> Column:
     """Whether the node is a JSON number. A quoted number is a string."""
-    return ~F.substring(node, 1, 1).isin(_MARK, "{", "[", "t", "f")
+    return node.startswith(_NUMBER_MARK)
 
 
 def is_integer(node: Column) -> Column:
-    """Whether the node is a number without fraction or exponent.
+    """Whether the node is a number without fraction or exponent."""
+    return is_number(node) & ~node.contains(".") & ~node.contains("e") & ~node.contains("E")
 
-    The parser prints every other number with a point, or as infinity if it overflows a double.
-    """
-    return is_number(node) & ~node.contains(".") & ~node.contains("Infinity")
+
+def as_number(node: Column, data_type: T.DataType | str) -> Column:
+    """The node's number, cast from its digits as written; null if it is none."""
+    return F.when(is_number(node), _unmark(node).try_cast(data_type))
 
 
-def as_double(node: Column) -> Column:
-    """The node's number; null if it is none."""
-    return F.when(is_number(node), F.btrim(node, F.lit('"')).try_cast("double"))
+def decimal_places(node: Column) -> Column:
+    """The places after the point that a number needs to be exact. Zero needs none."""
+    digits = F.replace(F.regexp_extract(node, r"[\d.]+", 0), F.lit("."))
+    needed = F.rtrim(digits, F.lit("0"))
+    exponent = F.coalesce(F.regexp_extract(node, "[eE](.+)", 1).try_cast("double"), F.lit(0))
+    written = F.length(F.regexp_extract(node, r"\.(\d+)", 1)) - exponent
+    return F.when(needed != "", written - F.length(digits) + F.length(needed)).otherwise(0)
 
 
 def as_text(node: Column) -> Column:
-    """A string as it is, and any other value as compact JSON text."""
-    nested = F.regexp_replace(node, '(?s)"' + _MARK + r'((?:[^"\\]+|\\.)*+")', '"$1')
+    """A string as it is, and any other value as compact JSON text with its numbers as written."""
     return (
-        F.when(is_string(node), _unmark(node))
-        .when(is_object(node) | is_array(node), nested)
-        .when(node.endswith("Infinity"), F.concat(F.lit('"'), node, F.lit('"')))
-        .otherwise(node)
+        F.when(is_string(node) | is_number(node), _unmark(node))
+        .when(is_boolean(node), node)
+        .otherwise(F.regexp_replace(node, _MARKED_VALUE, "$1$2$3"))
     )
 
 
+def may_be_reprinted(text: Column) -> Column:
+    """Whether a string from ``parse_typed`` might be a value that the parser printed anew."""
+    return text.rlike(r'^(?:[\[{"]|-?\d++\.|0$)')
+
+
 def _marked(message: Column) -> Column:
     """With these two escapes spelled as code points, each other quote opens or closes a string."""
     for old, new in (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', '"' + _MARK)):
         message = F.replace(message, F.lit(old), F.lit(new))
-    return message
+    return F.regexp_replace(message, _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2"')
 
 
 def _parse_enclosed(

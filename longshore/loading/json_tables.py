@@ -12,18 +12,32 @@ from longshore.errors import SchemaMismatchError
 from longshore.layout import Layout
 from longshore.loading.quarantine import ScreenedResult, load_screened
 from longshore.names import Table
-from longshore.operators.json_rows import json_key, screen_json
-from longshore.operators.json_schema import ONLY_NULLS, infer_schema
+from longshore.operators import json_schema
+from longshore.operators.json_rows import ALL_MEMBERS, json_field, json_key, screen_json
+from longshore.operators.json_schema import KINDS, MOSTLY_NUMBERS, Inferred, Kind, infer_schema
+from longshore.operators.screening import Screened
 from longshore.warehouses.base import Warehouse
 
 NewKeys = Literal["error", "drop", "add", "widen"]
-Infer = Callable[[DataFrame], T.StructType]
+Infer = Callable[[DataFrame], Inferred]
 
 # A table needs a column even while all of its messages are empty objects.
 _NO_KEYS_YET = T.StructType().add("no_keys__", "string")
 
-# Each of these holds the values of those before it.
-_NUMBERS = (T.LongType(), T.DecimalType(38, 0), T.DoubleType())
+# The kinds of JSON value that a column of each type holds.
+_HELD_KINDS = {
+    T.LongType(): Kind.BIGINT,
+    T.DecimalType(38, 0): Kind.BIGINT | Kind.DECIMAL,
+    T.DoubleType(): json_schema.NUMBERS,
+    T.BooleanType(): Kind.BOOLEAN,
+}
+
+# The side columns that a key can get, and the kinds of value that call for each.
+_SIDE_COLUMNS = {
+    T.DecimalType(38, 0): Kind.BIGINT | Kind.DECIMAL,
+    T.DoubleType(): Kind.DOUBLE,
+    T.StringType(): ~(Kind.BIGINT | Kind.DECIMAL | Kind.DOUBLE),
+}
 
 
 def load_json(
@@ -35,18 +49,19 @@ def load_json(
     load_id: str | None = None,
 ) -> ScreenedResult:
     """Infer a batch's schema, create the table from it if it is absent, stage and commit."""
-    schema = fit_table(warehouse, table, infer_schema(records), new_keys)
-    return load_screened(screen_json(records, schema), warehouse, table, load_id)
+    screened = screen_inferred(records, warehouse, table, new_keys)
+    return load_screened(screened, warehouse, table, load_id)
 
 
-def fit_table(
+def screen_inferred(
+    records: DataFrame,
     warehouse: Warehouse,
     table: Table,
-    found: T.StructType,
     new_keys: NewKeys,
     layout: Layout = Layout(),
-) -> T.StructType:
-    """Prepare the table for messages with the schema found, and return the one to parse them by.
+    infer: Infer = infer_schema,
+) -> Screened:
+    """Prepare the table for the messages, and parse them into its columns.
 
     The first messages define the table, and no column ever changes its type. ``new_keys`` says
     what becomes of keys that the table lacks:
@@ -54,38 +69,62 @@ def fit_table(
     * ``error``: they raise ``SchemaMismatchError``.
     * ``drop``: they are left out.
     * ``add``: top-level keys become new columns.
-    * ``widen``: besides, a key whose values have outgrown its column gets another, such as
-      ``fee__double``. Under the other policies, such values have their records rejected.
+    * ``widen``: besides, each single value that does not fit its key's column goes to a side
+      column, such as ``fee__double`` or ``fee__string``, and all others stay where they belong.
+      Under the other policies, such a value has its record rejected.
+
+    A record with keys for which a table has no room is rejected, unless they are to be dropped.
     """
     if new_keys not in get_args(NewKeys):
         raise ValueError(f"new_keys must be one of {', '.join(get_args(NewKeys))}")
-    if not warehouse.table_exists(table):
-        warehouse.create_table(table, found or _NO_KEYS_YET, layout)
-    target = warehouse.schema(table)
+    found, has_all_keys = infer(records)
+    target = warehouse.schema(table) if warehouse.table_exists(table) else T.StructType()
     if new_keys == "widen":
-        found = T.StructType([_renamed_if_outgrown(field, target) for field in found])
-    added = T.StructType([field for field in found if field.name not in target.names])
-    if added and new_keys in ("add", "widen"):
-        warehouse.add_columns(table, added)
+        found = T.StructType([own for field in found for own in _with_side_columns(field, target)])
+    if not target or new_keys in ("add", "widen"):
+        added = [field for field in found if field.name not in target.names]
+        room = max(json_schema.MAX_COLUMNS - len(target), 0)
+        has_all_keys &= len(added) <= room
+        found = T.StructType([field for field in found if field not in added[room:]])
+        if not target:
+            warehouse.create_table(table, found or _NO_KEYS_YET, layout)
+        elif added[:room]:
+            warehouse.add_columns(table, T.StructType(added[:room]))
         target = warehouse.schema(table)
-    if new_keys != "drop" and (unknown := list(_unknown_keys(found, target))):
+    if new_keys == "drop":
+        return screen_json(records, _with_found_keys(target, found))
+    if new_keys != "widen" and (unknown := list(_unknown_keys(found, target))):
         raise SchemaMismatchError(f"{table} has no column for the keys {', '.join(unknown)}")
-    # Of a key's several columns, only the one chosen for this batch is filled.
-    bound = set(map(json_key, found))
-    filled = [f for f in target if f.name in found.names or json_key(f) not in bound]
-    return _with_found_keys(T.StructType(filled), found)
-
-
-def _renamed_if_outgrown(found: T.StructField, target: T.StructType) -> T.StructField:
-    if found.name not in target.names or found.metadata.get(ONLY_NULLS):
-        return found
-    held = target[found.name].dataType
-    if held in _NUMBERS:
-        fits = found.dataType in _NUMBERS[: _NUMBERS.index(held) + 1]
-    else:
-        fits = isinstance(held, (T.StringType, type(found.dataType)))
-    name = found.name if fits else f"{found.name[-54:]}__{found.dataType.typeName()}"
-    return T.StructField(name, found.dataType, metadata=found.metadata)
+    for field in found:
+        field.metadata[ALL_MEMBERS] = not _holds(target[field.name].dataType, field.dataType)
+    return screen_json(records, _with_found_keys(target, found), closed=not has_all_keys)
+
+
+def _with_side_columns(found: T.StructField, target: T.StructType) -> Iterator[T.StructField]:
+    """A key's own column, then the side columns that it has or needs."""
+    key, kinds = json_key(found), Kind(found.metadata.get(KINDS, Kind.STRING))
+    own = found
+    if found.dataType == T.StringType() and found.metadata.get(MOSTLY_NUMBERS):
+        number = T.DoubleType() if Kind.DOUBLE in kinds else T.LongType()
+        own = json_field(key, number.simpleString(), number)
+    yield own
+    held = (target[own.name] if own.name in target.names else own).dataType
+    misfits = Kind(0) if _holds(held, found.dataType) else kinds & ~_HELD_KINDS.get(held, Kind(0))
+    for data_type, called_for in _SIDE_COLUMNS.items():
+        side = json_field(key, data_type.typeName(), data_type)
+        side.name = f"{own.name[-54:]}__{data_type.typeName()}"
+        if misfits & called_for or side.name in target.names:
+            yield side
+
+
+def _holds(held: T.DataType, found: T.DataType) -> bool:
+    """Whether a column takes every value of an inferred type, with all of its members."""
+    if isinstance(held, T.ArrayType) and isinstance(found, T.ArrayType):
+        return _holds(held.elementType, found.elementType)
+    if isinstance(held, T.StructType) and isinstance(found, T.StructType):
+        members = {field.name: field.dataType for field in held}
+        return all(_holds(members.get(field.name), field.dataType) for field in found)
+    return held in (found, T.StringType()) or (held, found) == (T.DoubleType(), T.LongType())
 
 
 def _unknown_keys(found: T.DataType, target: T.DataType) -> Iterator[str]:

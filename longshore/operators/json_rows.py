@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
+import operator
 import re
 from collections.abc import Sequence
 
@@ -20,6 +22,9 @@ from longshore.names import column
 from longshore.operators.screening import Screened
 from longshore.records import PAYLOAD
 
+# In a column's metadata: an object with a member that its struct lacks does not fit the column.
+ALL_MEMBERS = "all_members"
+
 _PLAIN_NAME = re.compile(r"(?!.*__)[a-z][a-z0-9_]{0,62}")
 _STRICTLY_PARSED = (T.StringType(), T.BooleanType(), T.IntegerType(), T.LongType(), T.DoubleType())
 _KEY_COMMENT = re.compile(r'JSON (\w+) (".*")')
@@ -50,15 +55,24 @@ def json_kind(field: T.StructField) -> str | None:
     return noted and noted[1]
 
 
-def screen_json(records: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> Screened:
+def screen_json(
+    records: DataFrame, schema: T.StructType, keep: Sequence[str] = (), *, closed: bool = False
+) -> Screened:
     """Parse each payload once, into the ``keep`` columns of its record and the schema's columns.
 
-    Missing and null members give null, other keys are ignored, and a string column takes any value
-    as its JSON text. A record is rejected whole, as ``empty``, ``malformed``, ``not_object`` or
-    ``bad_<column>`` for the first member of another type than its column.
+    Missing and null members give null, and a string column takes any value as its JSON text. A
+    decimal column takes a number exactly or not at all. Of several columns for one key, a value
+    fills only the first that holds it, with text last.
+
+    A record is rejected whole, as ``empty``, ``malformed``, ``not_object`` or ``bad_<column>`` for
+    the first member that fits no column of its key. Other keys are ignored, unless the schema is
+    ``closed``: then they have their record rejected as ``too_many_keys``.
     """
     parsed = records.withColumn("_parsed", _parse(F.col(PAYLOAD), schema))
     *values, reason = (json_nodes.member(F.col("_parsed"), i) for i in range(len(schema) + 1))
+    if closed:
+        surplus = F.array_except(json_nodes.parse_keys(F.col(PAYLOAD)), _key_array(schema))
+        reason = F.coalesce(reason, F.when(F.size(surplus) > 0, "too_many_keys"))
     load = [*map(column, keep), *(value.alias(name) for value, name in zip(values, schema.names))]
     return Screened.of(parsed, reason, load, list(map(column, records.columns)))
 
@@ -100,23 +114,50 @@ def _parse(message: Column, schema: T.StructType) -> Column:
 
     Most messages pass Spark's typed parser. Only the others are taken apart member by member.
     """
-    keys = list(dict.fromkeys(map(json_key, schema)))
+    columns: dict[str, list[T.StructField]] = {}
+    for field in schema:
+        columns.setdefault(json_key(field), []).append(field)
     outcome = json_nodes.positional([*(field.dataType for field in schema), T.StringType()])
 
     def member_by_member(members: Column) -> Column:
-        nodes = [json_nodes.member(members, keys.index(json_key(field))) for field in schema]
-        values = [_convert(node, field.dataType) for node, field in zip(nodes, schema)]
-        reason = F.when(members.isNull(), json_nodes.non_object_reason(message))
-        for node, value, name in zip(nodes, values, schema.names):
-            reason = reason.when(_is_lost(node, value), f"bad_{name}")
-        return F.struct(*values, reason)
-
-    careful = let(json_nodes.parse_object(message, keys), member_by_member).cast(outcome)
+        values, reason = {}, F.when(members.isNull(), json_nodes.non_object_reason(message))
+        for index, fields in enumerate(columns.values()):
+            node = json_nodes.member(members, index)
+            own = _first_that_holds(node, fields)
+            reason = reason.when(_is_lost(node, *own.values()), f"bad_{fields[0].name}")
+            values |= own
+        return F.struct(*(values[name] for name in schema.names), reason)
+
+    def unless_reprinted(values: Column) -> Column:
+        return F.when(_may_be_reprinted(values, outcome), None).otherwise(values)
+
+    careful = let(json_nodes.parse_object(message, list(columns)), member_by_member).cast(outcome)
     if as_sent := _as_sent(schema):
-        return F.coalesce(json_nodes.parse_typed(message, as_sent).cast(outcome), careful)
+        quick = json_nodes.parse_typed(message, as_sent).cast(outcome)
+        return F.coalesce(let(quick, unless_reprinted), careful)
     return careful
 
 
+def _first_that_holds(node: Column, fields: list[T.StructField]) -> dict[str, Column]:
+    """The value of each column of one key. Whole numbers never spill into a double."""
+    values: dict[str, Column] = {}
+    for field in sorted(fields, key=lambda each: isinstance(each.dataType, TEXT_TYPES)):
+        value = _convert(node, field.dataType, field.metadata.get(ALL_MEMBERS, False))
+        if values and isinstance(field.dataType, T.DoubleType):
+            value = F.when(~json_nodes.is_integer(node), value)
+        values[field.name] = F.when(_is_lost(node, *values.values()), value) if values else value
+    return values
+
+
+def _may_be_reprinted(value: Column, data_type: T.DataType) -> Column:
+    if isinstance(data_type, T.ArrayType):
+        return F.exists(value, lambda element: _may_be_reprinted(element, data_type.elementType))
+    if isinstance(data_type, T.StructType):
+        members = (_may_be_reprinted(value[field.name], field.dataType) for field in data_type)
+        return functools.reduce(operator.or_, members, F.lit(False))
+    return json_nodes.may_be_reprinted(value) if data_type == T.StringType() else F.lit(False)
+
+
 def _as_sent(data_type: T.DataType) -> T.DataType | None:
     """The type with JSON keys for names, or None unless Spark's parser reads it strictly.
 
@@ -127,40 +168,47 @@ def _as_sent(data_type: T.DataType) -> T.DataType | None:
         return T.ArrayType(element) if element else None
     if isinstance(data_type, T.StructType):
         members = {json_key(f): _as_sent(f.dataType) for f in data_type}
-        if len(members) < len(data_type) or not all(members.values()):
+        counts_members = any(field.metadata.get(ALL_MEMBERS) for field in data_type)
+        if len(members) < len(data_type) or counts_members or not all(members.values()):
             return None
         return T.StructType([T.StructField(*member) for member in members.items()])
     return data_type if data_type in _STRICTLY_PARSED else None
 
 
-def _convert(node: Column, data_type: T.DataType) -> Column:
+def _convert(node: Column, data_type: T.DataType, all_members: bool) -> Column:
     """The node's value, or null if the node or anything in it has another type."""
     if isinstance(data_type, TEXT_TYPES):
         return json_nodes.as_text(node)
     if isinstance(data_type, T.BooleanType):
         return F.when(json_nodes.is_boolean(node), node == "true")
     if isinstance(data_type, (T.FloatType, T.DoubleType)):
-        return json_nodes.as_double(node).cast(data_type)
+        return json_nodes.as_number(node, data_type)
     if isinstance(data_type, T.DecimalType) and data_type.scale:
-        return F.when(json_nodes.is_number(node), node.try_cast(data_type))
+        is_exact = json_nodes.decimal_places(node) <= data_type.scale
+        return F.when(is_exact, json_nodes.as_number(node, data_type))
     if isinstance(data_type, T.NumericType):
-        return F.when(json_nodes.is_integer(node), node.try_cast(data_type))
+        return F.when(json_nodes.is_integer(node), json_nodes.as_number(node, data_type))
     if isinstance(data_type, T.ArrayType):
-        return let(json_nodes.array_elements(node), lambda nodes: _array(nodes, data_type))
-    if isinstance(data_type, T.StructType):
-        keys = [json_key(field) for field in data_type]
-        return let(json_nodes.object_members(node, keys), lambda found: _struct(found, data_type))
-    return parse_value(json_nodes.as_text(node), data_type)
-
-
-def _array(nodes: Column, data_type: T.ArrayType) -> Column:
+        return let(json_nodes.array_elements(node), lambda own: _array(own, data_type, all_members))
+    if not isinstance(data_type, T.StructType):
+        return parse_value(json_nodes.as_text(node), data_type)
+    members = json_nodes.object_members(node, [json_key(field) for field in data_type])
+    value = let(members, lambda found: _struct(found, data_type, all_members))
+    if not all_members:
+        return value
+    surplus = F.array_except(json_nodes.object_entries(node)["key"], _key_array(data_type))
+    return F.when(F.size(surplus) == 0, value)
+
+
+def _array(nodes: Column, data_type: T.ArrayType, all_members: bool) -> Column:
     def whole(values: Column) -> Column:
         return F.when(F.size(F.array_compact(values)) == F.size(F.array_compact(nodes)), values)
 
-    return let(F.transform(nodes, lambda node: _convert(node, data_type.elementType)), whole)
+    elements = F.transform(nodes, lambda node: _convert(node, data_type.elementType, all_members))
+    return let(elements, whole)
 
 
-def _struct(members: Column, data_type: T.StructType) -> Column:
+def _struct(members: Column, data_type: T.StructType, all_members: bool) -> Column:
     nodes = {name: json_nodes.member(members, index) for index, name in enumerate(data_type.names)}
 
     def whole(values: Column) -> Column:
@@ -169,9 +217,13 @@ def _struct(members: Column, data_type: T.StructType) -> Column:
             intact &= ~_is_lost(node, values[name])
         return F.when(intact, values)
 
-    converted = (_convert(nodes[f.name], f.dataType).alias(f.name) for f in data_type)
+    converted = (_convert(nodes[f.name], f.dataType, all_members).alias(f.name) for f in data_type)
     return let(F.struct(*converted), whole)
 
 
-def _is_lost(node: Column, value: Column) -> Column:
-    return node.isNotNull() & value.isNull()
+def _key_array(schema: T.StructType) -> Column:
+    return F.from_json(F.lit(json.dumps(list(map(json_key, schema)))), "array<string>")
+
+
+def _is_lost(node: Column, *values: Column) -> Column:
+    return functools.reduce(operator.and_, (value.isNull() for value in values), node.isNotNull())

@@ -3,31 +3,43 @@
 from __future__ import annotations
 
 import enum
-import functools
 from collections import defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from longshore.errors import SchemaMismatchError
-from longshore.files import SharedPath, work_folder
+from longshore.files import work_folder
 from longshore.frames import materialize
 from longshore.functions import json_nodes
+from longshore.functions.evaluation import let
 from longshore.functions.wall_time import epoch_minute
 from longshore.operators.json_rows import json_field
 from longshore.operators.skew import lookup_join, sum_of, with_preceding
 from longshore.records import PAYLOAD
 
-# Messages with more distinct fields than this use data as keys, and fit no table.
-MAX_FIELDS = 10_000
+# The columns that a table of a PostgreSQL-style warehouse can have.
+MAX_COLUMNS = 1600
 
-# In an inferred field's metadata: whether it is a string merely because no value was seen.
-ONLY_NULLS = "only_nulls"
+# A value with more paths or levels than this uses data as keys or is a tree. It stays JSON text.
+MAX_STRUCT_PATHS = 200
+MAX_STRUCT_DEPTH = 12
 
+# In an inferred field's metadata: the kinds of its values, and whether most of them are numbers.
+KINDS = "kinds"
+MOSTLY_NUMBERS = "mostly_numbers"
 
-class _Kind(enum.IntFlag):
+
+class Inferred(NamedTuple):
+    """A schema for some messages, and whether it has a column for each of their top-level keys."""
+
+    schema: T.StructType
+    has_all_keys: bool = True
+
+
+class Kind(enum.IntFlag):
     """What a single value is. A path's kinds are the bitwise or of those of its values."""
 
     BIGINT = enum.auto()
@@ -40,19 +52,20 @@ class _Kind(enum.IntFlag):
     STRING = enum.auto()
 
 
-_INTEGERS = _Kind.BIGINT | _Kind.DECIMAL | _Kind.BEYOND_DECIMAL
+_INTEGERS = Kind.BIGINT | Kind.DECIMAL | Kind.BEYOND_DECIMAL
+NUMBERS = _INTEGERS | Kind.DOUBLE
 
 # A path has the first type that covers all of its values, or else is a string.
 _COVERED_KINDS = {
-    "bigint": _Kind.BIGINT,
+    "bigint": Kind.BIGINT,
     "decimal": _INTEGERS,
-    "double": _INTEGERS | _Kind.DOUBLE,
-    "boolean": _Kind.BOOLEAN,
-    "struct": _Kind.STRUCT,
-    "array": _Kind.ARRAY,
+    "double": NUMBERS,
+    "boolean": Kind.BOOLEAN,
+    "struct": Kind.STRUCT,
+    "array": Kind.ARRAY,
 }
+_VALUE = "struct<field_path: string, key: string, cuts: array<int>, node: string>"
 _SCALAR_TYPES = {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType()}
-_FIELD = ["field_path", "parent_path", "key"]
 
 
 def infer_fields(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -60,25 +73,52 @@ def infer_fields(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Only payloads that are JSON objects count. A struct has the children ``path.key`` and an array
     the child ``path[]``; within a key, a backslash, point or bracket is escaped by a backslash.
+    The number of Spark jobs does not depend on how deep the messages are.
     """
-    fields = _fields(records, by, work_folder(records.sparkSession, "json-fields"))
-    return fields.select(*by, "field_path", "data_type", "value_count")
+    paths = materialize(_paths(records, by, json_nodes.parse_entries(F.col("outline"))))
+    containers = F.col("kinds").bitwiseAND((Kind.STRUCT | Kind.ARRAY).value) != 0
+    mixed = paths.where(containers & (F.col("data_type") == "string"))
+    mixed = mixed.select(F.struct(*by, F.col("field_path").alias("path")).alias("above"))
+    above = F.struct(*by, F.left("field_path", "cut").alias("path"))
+    ancestry = paths.withColumn("cut", F.explode_outer("cuts")).withColumn("above", above)
+    return (
+        lookup_join(ancestry, mixed.withColumn("is_mixed", F.lit(True)), ["above"])
+        .groupBy(*by, "field_path", "data_type", "value_count")
+        .agg(F.count("is_mixed").alias("mixed_above"))
+        .where(F.col("mixed_above") == 0)
+        .drop("mixed_above")
+    )
+
 
+def infer_schema(records: DataFrame) -> Inferred:
+    """The schema that holds the payloads that are JSON objects, keys in code point order.
 
-def infer_schema(records: DataFrame) -> T.StructType:
-    """The schema that holds every payload that is a JSON object, keys in code point order."""
+    No message can make this fail. One with more keys than a table has columns is left out, and if
+    the others have more between them, the most frequent keys get the columns.
+    """
+    entries = _unless_too_wide(json_nodes.parse_entries(F.col("outline")))
+    root = F.coalesce(F.left("field_path", F.get("cuts", 0)), "field_path").alias("root")
+    depth = F.size("cuts")
     with work_folder(records.sparkSession, "json-fields") as folder:
-        fields = _collect_fields(_fields(records, (), folder))
+        paths = materialize(_paths(records, (), entries), folder / "paths")
+        tops = paths.groupBy(root).agg(
+            F.min_by(F.struct("*"), depth).alias("top"),
+            ((F.count("*") <= MAX_STRUCT_PATHS) & (F.max(depth) <= MAX_STRUCT_DEPTH)).alias("fits"),
+        )
+        columns, has_all_keys = _most_frequent(tops.select("top.*", "fits"))
+        opened = [c.field_path for c in columns if c.fits and c.data_type in ("struct", "array")]
+        members = paths.where((depth > 0) & root.isin(opened)).collect() if opened else []
     children = defaultdict(list)
-    for field in sorted(fields, key=lambda each: each.key or ""):
-        children[field.parent_path].append(field)
+    for field in sorted(columns + members, key=lambda each: each.key or ""):
+        children[field.field_path[: field.cuts[-1]] if field.cuts else None].append(field)
 
     def struct_of(path: str | None) -> T.StructType:
         return T.StructType(list(map(column_of, children[path])))
 
     def column_of(field: Row) -> T.StructField:
         column = json_field(field.key, field.data_type, type_of(field))
-        column.metadata[ONLY_NULLS] = not field.value_count
+        mostly_numbers = 2 * field.number_count > field.value_count
+        column.metadata |= {KINDS: field.kinds, MOSTLY_NUMBERS: mostly_numbers}
         return column
 
     def type_of(field: Row) -> T.DataType:
@@ -88,18 +128,20 @@ def infer_schema(records: DataFrame) -> T.StructType:
             return struct_of(field.field_path)
         if field.data_type == "array":
             return T.ArrayType(type_of(inner[0]) if inner else T.StringType())
-        if field.data_type == "decimal" and not field.kinds & _Kind.BEYOND_DECIMAL:
+        if field.data_type == "decimal" and not field.kinds & Kind.BEYOND_DECIMAL:
             return T.DecimalType(38, 0)
         return _SCALAR_TYPES.get(field.data_type, T.StringType())
 
-    return struct_of(None)
+    return Inferred(struct_of(None), has_all_keys)
 
 
-def text_schema(records: DataFrame) -> T.StructType:
-    """A text column for every top-level key, which no later change of type can break."""
-    keys = records.select(F.explode_outer(json_nodes.parse_keys(F.col(PAYLOAD))).alias("key"))
-    found = sorted(row.key for row in _collect_fields(keys.dropna().distinct()))
-    return T.StructType([json_field(key, "string", T.StringType()) for key in found])
+def text_schema(records: DataFrame) -> Inferred:
+    """As ``infer_schema``, but all columns are text, which no later change of type can break."""
+    keys = F.explode(_unless_too_wide(json_nodes.parse_keys(F.col(PAYLOAD)))).alias("key")
+    uses = records.select(keys).groupBy("key").agg(F.count("*").alias("uses"))
+    columns, has_all_keys = _most_frequent(uses)
+    fields = [json_field(key, "string", T.StringType()) for key, _ in sorted(columns)]
+    return Inferred(T.StructType(fields), has_all_keys)
 
 
 def shape_history(records: DataFrame) -> DataFrame:
@@ -133,88 +175,88 @@ def shape_history(records: DataFrame) -> DataFrame:
     )
 
 
-def _fields(records: DataFrame, by: Sequence[str], folder: SharedPath) -> DataFrame:
-    """Walk the messages one level of nesting per pass.
+def _unless_too_wide(members: Column) -> Column:
+    """A message's members, or a single null if they are more than a table can hold."""
+    marker = F.array(F.lit(None))
+    return let(members, lambda own: F.when(F.size(own) > MAX_COLUMNS, marker).otherwise(own))
 
-    A pass folds the scalars into one row per path, and writes each distinct object or array once,
-    with its count, for the next pass to open. Only the first pass reads the messages themselves.
-    """
-    entries = F.inline_outer(json_nodes.parse_entries(F.col("outline")))
-    values = (
+
+def _most_frequent(keys: DataFrame) -> tuple[list[Row], bool]:
+    """The rows of as many keys as a table holds, by ``uses``, and whether those are all."""
+    rows = keys.orderBy(F.desc("uses"), "key").take(MAX_COLUMNS + 1)
+    chosen = [row for row in rows if row.key is not None][:MAX_COLUMNS]
+    return chosen, len(chosen) == len(rows)
+
+
+def _paths(records: DataFrame, by: Sequence[str], entries: Column) -> DataFrame:
+    """Every path in the ``entries`` of each distinct ``outline``, with its type and counts."""
+    node, copies, kinds = F.col("node"), F.col("copies"), F.col("kinds")
+    data_type = F.when(kinds == 0, "string")
+    for name, covered in _COVERED_KINDS.items():
+        data_type = data_type.when(kinds.bitwiseOR(covered.value) == covered.value, name)
+    most_levels = F.regexp_count("outline", F.lit(r"[\[{]"))
+    return (
         records.groupBy(*by, json_nodes.outline(F.col(PAYLOAD)).alias("outline"))
         .agg(F.count("*").alias("copies"))
-        .select(*by, "copies", entries)
-        .where(F.col("key").isNotNull())
-        .withColumns({"field_path": _escaped_key(), "parent_path": F.lit(None).cast("string")})
-    )
-    levels = []
-    while True:
-        node, containers = F.col("node"), Observation()
-        container = F.when(json_nodes.is_object(node) | json_nodes.is_array(node), node)
-        folded = values.groupBy(*by, *_FIELD, container.alias("container")).agg(
+        .select(*by, "copies", F.inline(_all_values(entries, most_levels)))
+        .groupBy(*by, "field_path", "key", "cuts")
+        .agg(
             F.bit_or(_kind(node)).alias("kinds"),
-            F.sum(F.when(node.isNotNull(), F.col("copies")).otherwise(0)).alias("value_count"),
+            F.sum(copies).alias("uses"),
+            F.sum(F.when(node.isNotNull(), copies).otherwise(0)).alias("value_count"),
+            F.sum(F.when(json_nodes.is_number(node), copies).otherwise(0)).alias("number_count"),
         )
-        observed = folded.observe(containers, F.count("container").alias("count"))
-        levels.append(materialize(observed, folder / f"level-{len(levels)}"))
-        if not containers.get["count"]:
-            return _typed_paths(functools.reduce(DataFrame.unionByName, levels), by)
-        values = _open_containers(levels[-1], by)
-
-
-def _open_containers(level: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The values inside the paths that hold only objects or only arrays."""
-    path = [*by, "field_path"]
-    uniform = _typed_paths(level, by).where(F.col("data_type").isin("struct", "array"))
-    containers = level.where(F.col("container").isNotNull())
-    elements = F.transform(
-        json_nodes.array_elements(F.col("container")),
-        lambda node: F.struct(F.lit(None).cast("string").alias("key"), node.alias("node")),
-    )
-    children = lookup_join(containers, uniform.select(*path), path, "semi").select(
-        *by,
-        F.col("field_path").alias("parent_path"),
-        F.col("value_count").alias("copies"),
-        F.inline(F.coalesce(json_nodes.object_entries(F.col("container")), elements)),
+        .withColumn("data_type", data_type.otherwise("string"))
     )
-    step = F.coalesce(F.concat(F.lit("."), _escaped_key()), F.lit("[]"))
-    return children.withColumn("field_path", F.concat("parent_path", step))
 
 
-def _typed_paths(levels: DataFrame, by: Sequence[str]) -> DataFrame:
-    kinds = F.col("kinds")
-    data_type = F.when(kinds == 0, "string")
-    for name, covered in _COVERED_KINDS.items():
-        data_type = data_type.when(kinds.bitwiseOR(covered.value) == covered.value, name)
-    paths = levels.groupBy(*by, *_FIELD).agg(
-        F.bit_or(kinds).alias("kinds"), F.sum("value_count").alias("value_count")
-    )
-    return paths.withColumn("data_type", data_type.otherwise("string"))
+def _all_values(entries: Column, most_levels: Column) -> Column:
+    """The values at every depth of a message. ``cuts`` are the lengths of the paths above each."""
+
+    def value(*parts: Column) -> Column:
+        return F.struct(*parts).cast(_VALUE)
+
+    def inside(parent: Column) -> Column:
+        path, node = parent["field_path"], parent["node"]
+        cuts = F.array_append(parent["cuts"], F.length(path))
+
+        def member(entry: Column) -> Column:
+            own_path = F.concat(path, F.lit("."), _escaped(entry["key"]))
+            return value(own_path, entry["key"], cuts, entry["node"])
+
+        def element(own: Column) -> Column:
+            return value(F.concat(path, F.lit("[]")), F.lit(None), cuts, own)
+
+        members = F.transform(json_nodes.object_entries(node), member)
+        return F.coalesce(members, F.transform(json_nodes.array_elements(node), element), F.array())
+
+    def descend(levels: Column, _: Column) -> Column:
+        last = F.element_at(levels, -1)
+        deeper = F.array_append(levels, F.flatten(F.transform(last, inside)))
+        return F.when(F.size(last) > 0, deeper).otherwise(levels)
+
+    def top(entry: Column) -> Column:
+        return value(_escaped(entry["key"]), entry["key"], F.array(), entry["node"])
+
+    levels = F.array(F.transform(entries, top))
+    return F.flatten(F.aggregate(F.sequence(F.lit(1), most_levels), levels, descend))
 
 
 def _kind(node: Column) -> Column:
     return (
         F.when(node.isNull(), 0)
-        .when(json_nodes.is_string(node), _Kind.STRING.value)
-        .when(json_nodes.is_object(node), _Kind.STRUCT.value)
-        .when(json_nodes.is_array(node), _Kind.ARRAY.value)
-        .when(json_nodes.is_boolean(node), _Kind.BOOLEAN.value)
-        .when(~json_nodes.is_integer(node), _Kind.DOUBLE.value)
-        .when(node.try_cast("bigint").isNotNull(), _Kind.BIGINT.value)
-        .when(node.try_cast("decimal(38,0)").isNotNull(), _Kind.DECIMAL.value)
-        .otherwise(_Kind.BEYOND_DECIMAL.value)
+        .when(json_nodes.is_string(node), Kind.STRING.value)
+        .when(json_nodes.is_object(node), Kind.STRUCT.value)
+        .when(json_nodes.is_array(node), Kind.ARRAY.value)
+        .when(json_nodes.is_boolean(node), Kind.BOOLEAN.value)
+        .when(~json_nodes.is_integer(node), Kind.DOUBLE.value)
+        .when(json_nodes.as_number(node, "bigint").isNotNull(), Kind.BIGINT.value)
+        .when(json_nodes.as_number(node, "decimal(38,0)").isNotNull(), Kind.DECIMAL.value)
+        .otherwise(Kind.BEYOND_DECIMAL.value)
     )
 
 
-def _escaped_key() -> Column:
-    key = F.col("key")
+def _escaped(key: Column) -> Column:
     for character in "\\.[":
         key = F.replace(key, F.lit(character), F.lit("\\" + character))
     return key
-
-
-def _collect_fields(fields: DataFrame) -> list[Row]:
-    rows = fields.limit(MAX_FIELDS + 1).collect()
-    if len(rows) > MAX_FIELDS:
-        raise SchemaMismatchError(f"the messages have over {MAX_FIELDS} fields; declare a schema")
-    return rows

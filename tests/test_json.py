@@ -3,6 +3,7 @@
 import json
 import random
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from longshore.loading.json_tables import load_json
 from longshore.loading.quarantine import read_rejects
 from longshore.operators import json_rows, json_schema
 from longshore.operators.json_rows import describe_json_table, json_key, screen_json
-from longshore.operators.json_schema import infer_fields, infer_schema, shape_history
+from longshore.operators.json_schema import infer_fields, shape_history
 from longshore.records import RECORD_SCHEMA
 from tests.building import AWKWARD_TEXT, frame_of, plan_of
 from tests.comparison import rows_of
@@ -206,10 +207,68 @@ def test_empty_objects_load_before_any_key_is_known(spark, warehouse):
     assert rows_of(described.select("field_name", "filled_rows", "null_rows")) == [("a", 1, 1)]
 
 
-def test_data_used_as_keys_is_refused_rather_than_cut(spark, monkeypatch):
-    monkeypatch.setattr(json_schema, "MAX_FIELDS", 2)
-    with pytest.raises(SchemaMismatchError, match="declare a schema"):
-        infer_schema(messages(spark, '{"a":1,"b":2,"c":3}'))
+def test_only_misfits_leave_their_column(spark, warehouse):
+    batches = [
+        ['{"id":1,"amount":1.5,"at":{"x":1}}', '{"id":2,"amount":2}', '{"id":"3"}'],
+        ['{"id":4,"amount":"7"}', '{"id":5.5,"amount":3,"at":{"x":2}}', '{"at":{"x":3,"y":1.10}}'],
+        [f'{{"id":{10**20}}}', f'{{"id":{10**40}}}', '{"id":6}'],
+    ]
+    for batch in batches:
+        load_json(messages(spark, *batch), warehouse, "t", new_keys="widen")
+    stored = warehouse.read("t").toArrow().to_pydict()
+    filled = {name: sorted(filter(None, values), key=str) for name, values in stored.items()}
+    assert filled == {
+        "id": [1, 2, 4, 6],
+        "id__decimal": [10**20],
+        "id__double": [5.5],
+        "id__string": [str(10**40), "3"],
+        "amount": [1.5, 2, 3],
+        "amount__string": ["7"],
+        "at": [{"x": 1}, {"x": 2}],
+        "at__string": ['{"x":3,"y":1.10}'],
+    }
+
+
+def test_numbers_are_kept_as_written_or_refused(spark):
+    numbers = ["12345678901234567890.123456789", "1e999", "1e-999", "-0", "1.50"]
+    texts = [*numbers, '[1.10,{"a":1E2,"b":"#1"}]']
+    payloads = [f'{{"name":{text},"tags":[{text}]}}' for text in texts]
+    found = screen(spark, "name string, tags array<string>", *payloads).accepted.collect()
+    assert found == [(text, [text]) for text in texts]
+
+    amounts = ["12345678901234567.89", "1.2500", "125e-2", "0.0e-7", "1.255", "1e-999", "1e18"]
+    screened = screen(spark, "amount decimal(20,2)", *(f'{{"amount":{a}}}' for a in amounts))
+    assert [row.amount for row in screened.accepted.collect()] == list(map(Decimal, amounts[:4]))
+    assert screened.rejected.count() == 3
+
+
+def test_data_used_as_keys_costs_no_other_record(spark, warehouse):
+    wide = json.dumps({f"k{n}": n for n in range(10_001)}, separators=(",", ":"))
+    deep = '{"a":' * 100 + "1" + "}" * 100
+    records = messages(spark, '{"id":1}', f'{{"id":2,"wide":{wide},"deep":{deep}}}', wide)
+    load_json(records, warehouse, "t")
+    assert rows_of(warehouse.read("t")) == [(None, 1, None), (deep, 2, wide)]
+    assert rows_of(read_rejects(warehouse, "t")) == [(wide, "too_many_keys")]
+
+
+def test_a_full_table_rejects_only_records_that_need_more_columns(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(json_schema, "MAX_COLUMNS", 2)
+    for batch in (['{"b":1,"c":2}', '{"b":3}', '{"c":4}', '{"a":5}'], ['{"d":6}', '{"b":7}']):
+        load_json(messages(spark, *batch), warehouse, "t", new_keys="add")
+    assert rows_of(warehouse.read("t")) == [(None, 4), (1, 2), (3, None), (7, None)]
+    assert rows_of(read_rejects(warehouse, "t").drop("reason")) == [('{"a":5}',), ('{"d":6}',)]
+
+
+def test_a_deep_message_takes_no_more_jobs_than_a_flat_one(spark):
+    def jobs_and_paths(depth):
+        context, group = spark.sparkContext, f"depth-{depth}"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        paths = infer_fields(messages(spark, '{"a":' * depth + "1" + "}" * depth)).collect()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(group)), len(paths)
+
+    flat_jobs, _ = jobs_and_paths(1)
+    assert jobs_and_paths(100) == (flat_jobs, 100)
 
 
 def test_shapes_are_numbered_by_first_arrival(spark):
