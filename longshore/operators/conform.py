@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructField, StructType
+from pyspark.sql.types import AtomicType, DataType, StructField, StructType
 
 from longshore.errors import SchemaMismatchError
 from longshore.functions.value_parsing import parse_value
@@ -40,7 +40,8 @@ def conform(frame: DataFrame, target: StructType, *, drop_unknown: bool = False)
     """The target's columns, then ``failed_column`` and the source row as the struct ``_original``.
 
     Missing columns take their default or null. Text is parsed into the target's type; a value that
-    cannot be converted gives null, and ``failed_column`` names the first such column of the row.
+    cannot be converted gives null, and ``failed_column`` names the first such column of the row. So
+    does a typed value that the target's type would change, such as 1.9 in an integer column.
     Source columns that the target lacks raise ``SchemaMismatchError`` unless ``drop_unknown``.
     """
     conversions = _conversions(frame.schema, target, drop_unknown)
@@ -99,14 +100,22 @@ def _convert(source: StructField, target: StructField) -> _Conversion:
         return _Conversion(target.name, value_text(given, source.dataType))
     if isinstance(source.dataType, TEXT_TYPES):
         value = parse_value(given, wanted, lenient=True)
-    elif isinstance(wanted, AtomicType):
-        value = given.try_cast(wanted)
     else:
-        value = _convert_nested(source, target)
+        cast = given.try_cast(wanted) if isinstance(wanted, AtomicType) else _nested(source, target)
+        value = F.when(_is_unchanged(given, cast, source.dataType), cast)
     return _Conversion(target.name, value, given.isNotNull() & value.isNull())
 
 
-def _convert_nested(source: StructField, target: StructField) -> Column:
+def _is_unchanged(given: Column, cast: Column, data_type: DataType) -> Column:
+    """Whether casting back gives the value again. Maps do not compare, but their JSON does."""
+    if "void" in data_type.simpleString():
+        return F.lit(True)
+    back = cast.try_cast(data_type.simpleString())
+    has_map = "map<" in data_type.simpleString()
+    return F.to_json(back) == F.to_json(given) if has_map else back == given
+
+
+def _nested(source: StructField, target: StructField) -> Column:
     """A cast pairs struct members by position, so it is only safe without any."""
     given, wanted = source.dataType.simpleString(), target.dataType.simpleString()
     if "struct<" in given:

@@ -1,6 +1,6 @@
 """Conforming rows to a target, checking its constraints and ordering them into waves."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -45,6 +45,24 @@ def test_binding_is_by_name_and_never_loses_a_value_silently(spark):
         bind_columns(rows, target, drop_unknown=True).collect()
 
 
+@pytest.mark.parametrize(
+    ("source", "target", "kept", "changed"),
+    [
+        ("double", "int", 2.0, 1.9),
+        ("timestamp_ntz", "date", datetime(2025, 1, 1), datetime(2025, 1, 1, 9)),
+        ("decimal(9,4)", "decimal(9,2)", Decimal("1.5"), Decimal("1.505")),
+        ("long", "double", 2**53, 2**53 + 1),
+        ("array<double>", "array<int>", [1.0, None], [1.5]),
+        ("map<string,double>", "map<string,int>", [("a", 1.0)], [("a", 1.5)]),
+    ],
+)
+def test_a_typed_value_is_kept_exactly_or_rejected(spark, source, target, kept, changed):
+    rows = frame_of(spark, f"id int, v {source}", (1, kept), (2, None), (3, changed))
+    screened = screen_conformed(rows, StructType.fromDDL(f"id int, v {target}"))
+    assert rows_of(screened.accepted.selectExpr("id", "v IS NULL")) == [(1, False), (2, True)]
+    assert rows_of(screened.rejected.select("id", "reason")) == [(3, "v")]
+
+
 def test_struct_members_are_not_paired_by_position(spark):
     rows = frame_of(spark, "s struct<a:int,b:int>", {"a": 1, "b": 2})
     with pytest.raises(SchemaMismatchError):
