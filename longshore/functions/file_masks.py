@@ -16,7 +16,7 @@ def split_mask(mask: str) -> list[str]:
     return mask.split(SEGMENT_PLACEHOLDER)
 
 
-def segment_in_name(file_name: Column, mask: str) -> Column:
-    """The segment in a name that ends as the mask says, with up to four digits; else null."""
+def segment_in_name(file_name: Column, mask: str, digits: str = r"\d+") -> Column:
+    """The segment in a name that ends as the mask says, its number like ``digits``; else null."""
     before, after = split_mask(mask)
-    return F.regexp_extract(file_name, rf"\Q{before}\E(\d{{1,4}})\Q{after}\E\z", 1).try_cast("int")
+    return F.regexp_extract(file_name, rf"\Q{before}\E({digits})\Q{after}\E\z", 1).try_cast("int")

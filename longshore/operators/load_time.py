@@ -25,9 +25,6 @@ _RANK_ERROR = 1e-3
 # A prediction may exceed the longest time ever seen by at most this factor.
 _REACH = 100
 
-# Names enter as hash codes below this number, which bounds the model however many names there are.
-_NAME_CODES = 2**16
-
 
 @dataclass(frozen=True)
 class LoadTimeModel:
@@ -78,11 +75,9 @@ def timed_attempts(log: DataFrame) -> DataFrame:
 def _features(attempts: DataFrame) -> DataFrame:
     size = F.log2("input_bytes")
     bends = {f"_size_{knot}": F.greatest(size - knot, F.lit(0.0)) for knot in _SIZE_KNOTS}
-    codes = {
-        f"_{name}": F.pmod(F.hash(name), F.lit(_NAME_CODES))
-        for name in ("route", "target_table", "worker")
-    }
-    return attempts.withColumns({**bends, **codes, "_hour": F.hour("started_at")})
+    # As JSON, null and the empty name are categories like any other.
+    names = {f"_{name}": F.to_json(F.array(name)) for name in ("route", "target_table", "worker")}
+    return attempts.withColumns({**bends, **names, "_hour": F.hour("started_at")})
 
 
 def _pipeline() -> Pipeline:

@@ -16,6 +16,9 @@ from longshore.operators.segments import SEGMENT_ID, key_hash, with_segment
 
 CANDIDATE_RULES = (FNV1_SIGNED, FNV1_UNSIGNED, FNV1A_SIGNED)
 
+# The naming rule for delivered files allows a segment number of up to four digits.
+_DELIVERED_DIGITS = r"\d{1,4}"
+
 
 def audit_placement(
     stored: DataFrame,
@@ -131,7 +134,7 @@ def preflight_segment_files(
         route_delivered_lines(lines, key_field, segments, null_segment)
         .groupBy("file_name", SEGMENT_ID)
         .count()
-        .withColumn("file_segment", segment_in_name(F.col("file_name"), mask))
+        .withColumn("file_segment", segment_in_name(F.col("file_name"), mask, _DELIVERED_DIGITS))
     )
 
     def lines_where(condition: Column) -> Column:
