@@ -6,6 +6,7 @@ from pyspark import cloudpickle
 
 from longshore.errors import (
     CommitConflictError,
+    ConstraintError,
     CountMismatchError,
     LoadError,
     LoadTimeoutError,
@@ -16,6 +17,7 @@ from longshore.layout import Layout, Range
 from longshore.names import TableName
 from longshore.results import LoadResult
 from longshore.streaming.batches import Schedule
+from longshore.table_rules import TableRules
 from longshore.warehouses.base import StagedLoad, Warehouse, bulk_append
 from longshore.warehouses.database import DatabaseWarehouse, psycopg_connections
 from longshore.warehouses.jdbc import JdbcWarehouse
@@ -27,6 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 __all__ = [
     "CommitConflictError",
+    "ConstraintError",
     "CountMismatchError",
     "DatabaseWarehouse",
     "JdbcWarehouse",
@@ -41,6 +44,7 @@ __all__ = [
     "SchemaMismatchError",
     "StagedLoad",
     "TableName",
+    "TableRules",
     "Warehouse",
     "bulk_append",
     "open_warehouse",

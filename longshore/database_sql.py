@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import types as T
@@ -13,6 +14,10 @@ from longshore.functions.value_text import require_text_form
 from longshore.layout import DEFAULT_PARTITION, Layout
 from longshore.names import Table, TableName
 from longshore.operators.conform import DEFAULT_METADATA_KEY
+from longshore.table_rules import TableRules
+
+# The hidden column that tells which segment holds a row.
+SEGMENT_COLUMN = "gp_segment_id"
 
 # Spark types and the warehouse's names for them.
 _TYPE_NAMES = {
@@ -143,6 +148,34 @@ def layout_sql(layout: Layout) -> str:
     return " ".join(clauses)
 
 
+def rules_sql(table: Table, rules: TableRules) -> list[str]:
+    """The statements that give a new table its constraints and indexes."""
+    changes = [f"ALTER COLUMN {identifier(name)} SET NOT NULL" for name in rules.required]
+    changes += [f"ADD CHECK ({check})" for check in rules.checks]
+    if rules.primary_key:
+        changes.append(f"ADD PRIMARY KEY ({column_list(rules.primary_key)})")
+    statements = [f"ALTER TABLE {qualified(table)} {change}" for change in changes]
+    return statements + [create_index_sql(table, columns) for columns in rules.indexes]
+
+
+def create_index_sql(table: Table, columns: Iterable[str], unique: bool = False) -> str:
+    """CREATE INDEX under a new name."""
+    kind, name = "UNIQUE INDEX" if unique else "INDEX", identifier(f"index_{uuid.uuid4().hex}")
+    return f"CREATE {kind} {name} ON {qualified(table)} ({column_list(columns)})"
+
+
+def pull_sql(
+    staging: TableName, target: T.StructType, columns: Iterable[str], locations: Iterable[str]
+) -> list[str]:
+    """The statements that fill columns of a staging table through an external table."""
+    external, fields = staging.with_suffix("_files"), T.StructType([target[c] for c in columns])
+    return [
+        create_external_sql(external, fields, locations),
+        insert_select_sql(staging, fields.names, qualified(external)),
+        f"DROP EXTERNAL TABLE {qualified(external)}",
+    ]
+
+
 def create_external_sql(table: Table, schema: T.StructType, locations: Iterable[str]) -> str:
     """CREATE EXTERNAL TABLE over COPY text files, which the segments fetch from the given URLs."""
     columns = ", ".join(map(_column_sql, schema))

@@ -25,6 +25,14 @@ class CommitConflictError(LoadError):
     """The target was dropped or rewritten after the load was staged."""
 
 
+class ConstraintError(LoadError):
+    """Rows break a rule of their table. ``kind`` is not_null, check or duplicate_key."""
+
+    def __init__(self, target: str, kind: str, rule: str, breaches: int):
+        super().__init__(f"{target}: {kind} ({rule}) is broken {breaches} time(s)")
+        self.kind = kind
+
+
 class CountMismatchError(LoadError):
     """The receiver holds another number of rows than was sent to it."""
 

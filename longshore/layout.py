@@ -8,15 +8,17 @@ import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
+from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, NumericType, StructType
 
 from longshore.errors import SchemaMismatchError
 from longshore.names import Names, column, name_list, string_literal
+from longshore.table_rules import TableRules
 
 PARTITION_NAME = "partition_name"
 DEFAULT_PARTITION = "default"
@@ -52,6 +54,7 @@ class Layout:
         partition_by: The column whose ranges are stored apart.
         ranges: The partitions, which must not overlap. Nulls and all other values go to the one
             named ``default``.
+        rules: The table's constraints and indexes.
     """
 
     distributed_by: Names = ()
@@ -61,8 +64,11 @@ class Layout:
     append_only: bool = False
     partition_by: str | None = None
     ranges: Sequence[Range] = ()
+    rules: TableRules = TableRules()
 
     def __post_init__(self) -> None:
+        if not any(isinstance(bound, str) for _, *bounds in self.ranges for bound in bounds):
+            _require_apart(self.ranges)
         ranges = tuple(Range(name, str(start), str(end)) for name, start, end in self.ranges)
         object.__setattr__(self, "ranges", ranges)
         object.__setattr__(self, "distributed_by", name_list(self.distributed_by))
@@ -77,10 +83,18 @@ class Layout:
             raise ValueError("ranges need distinct names of letters, digits and underscores")
 
     def require_columns(self, schema: StructType) -> None:
-        """Raise unless the schema has every column that the layout names."""
+        """Raise unless the schema has every column named, and ranges are apart in its type."""
         named = [*self.distributed_by, *filter(None, [self.partition_by])]
+        named += [*self.rules.required, *self.rules.indexed]
         if missing := [name for name in named if name not in schema.names]:
             raise SchemaMismatchError(f"the layout names unknown columns: {', '.join(missing)}")
+        if self.ranges:
+            self._require_ranges_apart(schema[self.partition_by].dataType)
+
+    def _require_ranges_apart(self, data_type: DataType) -> None:
+        _require_apart(
+            [(name, *(_ordinal(b, data_type) for b in bounds)) for name, *bounds in self.ranges]
+        )
 
     def with_range_name(self, frame: DataFrame) -> DataFrame:
         """Add the ``partition_name`` that each row belongs to.
@@ -91,6 +105,7 @@ class Layout:
         if not self.ranges:
             return frame.withColumn(PARTITION_NAME, F.lit(DEFAULT_PARTITION))
         value, data_type = column(self.partition_by), frame.schema[self.partition_by].dataType
+        self._require_ranges_apart(data_type)
         entries = (
             f"({string_literal(start)}, {string_literal(end)}, '{name}')"
             for name, start, end in self.ranges
@@ -113,4 +128,28 @@ class Layout:
     @classmethod
     def from_json(cls, text: str) -> Layout:
         """Read what ``to_json`` wrote."""
-        return cls(**json.loads(text))
+        options = json.loads(text)
+        return cls(**options | {"rules": TableRules(**options.get("rules", {}))})
+
+
+def _require_apart(ranges: Sequence[tuple]) -> None:
+    in_order = sorted(ranges, key=lambda each: each[1])
+    for (name, _, end), (following, start, _) in itertools.pairwise(in_order):
+        if start < end:
+            raise ValueError(f"the ranges {name} and {following} overlap")
+    if empty := [name for name, start, end in ranges if start >= end]:
+        raise ValueError(f"a range must start before it ends: {', '.join(empty)}")
+
+
+def _ordinal(bound: str, data_type: DataType) -> object:
+    """A value that sorts as the bound does in the column's type."""
+    if isinstance(data_type, NumericType):
+        return Decimal(bound)
+    if not data_type.typeName().startswith(("date", "timestamp")):
+        return bound
+    # Spark has years that Python lacks, but the calendar repeats itself every 400.
+    year, rest = re.split(r"(?<=\d)-", bound, maxsplit=1)
+    cycles, year = divmod(int(year), 400)
+    time = datetime.fromisoformat(f"{2000 + year}-{rest}")
+    since = time.replace(tzinfo=time.tzinfo or UTC) - datetime(2000, 1, 1, tzinfo=UTC)
+    return since + cycles * (date(2400, 1, 1) - date(2000, 1, 1))

@@ -76,7 +76,7 @@ def remove_copies(
         warehouse.add_columns(table, StructType().add(REMOVED_COPIES, "long"))
     rebuilt = warehouse.stage_rewrite(table, lambda old: collapse_copies(old, columns, keep_least))
     removed = warehouse.read_staged(rebuilt).agg(F.sum(REMOVED_COPIES)).first()[0] or 0
-    return _replace_if_whole(warehouse, rebuilt, removed)
+    return replace_if_whole(warehouse, rebuilt, removed)
 
 
 def repair_placement(warehouse: ParquetWarehouse, table: Table) -> LoadResult:
@@ -98,7 +98,7 @@ def repair_placement(warehouse: ParquetWarehouse, table: Table) -> LoadResult:
         staying = routed.where(stays).withColumn(MOVED_FROM, F.lit(None).cast("int"))
         return staying.union(routed.where(~stays).hint("rebalance", SEGMENT_ID))
 
-    return _replace_if_whole(warehouse, warehouse.stage_rewrite(table, reroute, routed=True))
+    return replace_if_whole(warehouse, warehouse.stage_rewrite(table, reroute, routed=True))
 
 
 def compact_loads(warehouse: ParquetWarehouse, table: Table, small_rows: int) -> LoadResult:
@@ -111,7 +111,7 @@ def compact_loads(warehouse: ParquetWarehouse, table: Table, small_rows: int) ->
     if len(small) < 2:
         return LoadResult()
     folded = warehouse.stage_rewrite(table, lambda old: old.hint("rebalance"), loads=small)
-    return _replace_if_whole(warehouse, folded)
+    return replace_if_whole(warehouse, folded)
 
 
 def retry_rejects(
@@ -125,7 +125,10 @@ def retry_rejects(
     rejects = warehouse.reject_table(table)
     old_loads = warehouse.live_loads(rejects)
     screened = screen(warehouse.read_loads(rejects, old_loads).drop(REASON))
-    with warehouse.staged({table: screened}) as (recovered, remaining):
+    with warehouse.staged({table: screened}) as loads:
+        if len(loads) == 1:
+            loads.append(warehouse.stage(warehouse.read_loads(rejects, []), rejects))
+        recovered, remaining = loads
         remaining.replaces = old_loads
         _require_whole(remaining, recovered.rows_sent)
         result, _ = warehouse.commit(recovered, remaining)
@@ -133,9 +136,10 @@ def retry_rejects(
     return result
 
 
-def _replace_if_whole(
+def replace_if_whole(
     warehouse: ParquetWarehouse, rewrite: ParquetLoad, removed_rows: int = 0
 ) -> LoadResult:
+    """Commit a rewrite that accounts for every row it replaces, and drop the old rows."""
     _require_whole(rewrite, removed_rows)
     result = rewrite.commit()
     warehouse.drop_replaced(rewrite.table)

@@ -91,7 +91,7 @@ class Warehouse(ABC):
 
     @abstractmethod
     def create_table_like(self, table: Table, original: Table) -> None:
-        """Create an empty table with another's columns and defaults, unless it exists."""
+        """Create an empty table with another's columns, defaults and rules, unless it exists."""
 
     @abstractmethod
     def add_columns(self, table: Table, columns: StructType) -> None:
@@ -153,7 +153,8 @@ class Warehouse(ABC):
     def staged(self, rows: RowsByTable, load_id: str | None = None) -> Iterator[list[StagedLoad]]:
         """Stage each table's rows for the length of a block, and abort them all on an error.
 
-        Tables that have taken ``load_id`` already are left out.
+        Tables that have taken ``load_id`` already are left out, and so may be a reject table that
+        gets no rows.
         """
         loads: list[StagedLoad] = []
         try:
@@ -164,7 +165,8 @@ class Warehouse(ABC):
                 elif not self.finish_if_committed(load_id, table, self.reject_table(table)):
                     with self._stage_accepted(given, table, load_id) as (accepted, rejected):
                         loads.append(accepted)
-                        loads.append(self.stage(rejected, self.reject_table(table), load_id))
+                        if rejected is not None:
+                            loads.append(self.stage(rejected, self.reject_table(table), load_id))
             yield loads
         except Exception:
             for load in loads:
@@ -192,8 +194,8 @@ class Warehouse(ABC):
     @contextmanager
     def _stage_accepted(
         self, screened: Screened, table: Table, load_id: str | None
-    ) -> Iterator[tuple[StagedLoad, DataFrame]]:
-        """Stage the good rows, and offer the bad ones without a second pass over the input."""
+    ) -> Iterator[tuple[StagedLoad, DataFrame | None]]:
+        """Stage the good rows, and offer any bad ones without a second pass over the input."""
         with cached(screened.rows):
             yield self.stage(screened.accepted, table, load_id), screened.rejected
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +18,19 @@ from longshore.layout import PARTITION_NAME, Layout
 from longshore.names import quote, string_literal
 from longshore.operators.conform import DEFAULT_METADATA_KEY
 from longshore.operators.segments import SEGMENT_ID
+from longshore.warehouses.ledger import PublishedLoad
 
 # The partition column. A Hive metastore cannot filter on a name that starts with an underscore.
 LOAD = "load__token"
 
 _ID_PROPERTY = "longshore.table_id"
 _LAYOUT_PROPERTY = "longshore.layout"
+# A load id and the layout that holds from the moment at which that load is published.
+_NEXT_LAYOUT_PROPERTY = "longshore.next_layout"
 
 # Spark shows a VARCHAR(n) column as a string, and keeps its declared type under this key.
 _SIZED_TEXT_METADATA_KEY = "__CHAR_VARCHAR_TYPE_STRING"
+_SIZED_FILTERS = {"parquet.bloom.filter.adaptive.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -39,17 +44,27 @@ class CatalogTable:
     folder: SharedPath
 
     @classmethod
-    def lookup(cls, spark: SparkSession, name: str) -> CatalogTable:
-        """Read a definition from the catalog."""
+    def lookup(
+        cls, spark: SparkSession, name: str, is_published: Callable[[str, str], object]
+    ) -> CatalogTable:
+        """Read a definition from the catalog. ``is_published`` takes a table id and a load id."""
         described = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0])
         properties = described.get("table_properties", {})
         if _ID_PROPERTY not in properties:
             raise SchemaMismatchError(f"{name} was not created as a load target")
-        layout = Layout.from_json(properties[_LAYOUT_PROPERTY])
+        table_id, layout = properties[_ID_PROPERTY], properties[_LAYOUT_PROPERTY]
+        load_id, next_layout = json.loads(properties.get(_NEXT_LAYOUT_PROPERTY, "[null, null]"))
+        if load_id and is_published(table_id, load_id):
+            layout = next_layout
         folder = SharedPath(spark, described["location"])
-        return cls(spark, name, properties[_ID_PROPERTY], layout, folder)
+        return cls(spark, name, table_id, Layout.from_json(layout), folder)
 
     @property
+    def part_column(self) -> str | None:
+        """The column by whose values the rows of a load can be replaced apart from the others."""
+        return next(iter(placement_columns(self.layout)), None)
+
+    @functools.cached_property
     def schema(self) -> T.StructType:
         """The declared columns, without the ones that only place the rows."""
         hidden = {LOAD, *placement_columns(self.layout)}
@@ -61,26 +76,32 @@ class CatalogTable:
         wanted = ", ".join(map(string_literal, tokens)) or "''"
         return self.spark.table(self.name).where(f"{LOAD} IN ({wanted})")
 
-    def files(self, token: str) -> DataFrame:
-        """Each file of a load with its rows, its ``place`` as JSON and when it was finished.
-
-        The scan reads no column, so it costs little more than opening the files.
-        """
-        place = ", ".join(placement_columns(self.layout))
-        file = ["_metadata.file_name", "_metadata.file_modification_time"]
-        counts = self.rows([token]).groupBy(*file, *placement_columns(self.layout)).count()
-        return counts.selectExpr(
-            f"{string_literal(token)} AS token",
-            f"to_json(struct({place})) AS place",
-            "file_name",
-            "unix_millis(file_modification_time) AS finished_at",
-            "count AS rows",
-        )
-
-    def create_clone(self, name: str, *more_columns: T.StructField) -> None:
-        """Create an empty table with the same columns, defaults and layout, unless it exists."""
-        schema = T.StructType([*self.schema, *more_columns])
-        self.spark.sql(create_table_sql(name, schema, self.layout))
+    def published_rows(self, loads: Sequence[PublishedLoad]) -> DataFrame:
+        """As ``rows``, but of a load that is not whole only its remaining parts."""
+        rows = self.rows(load.token for load in loads)
+        limits = [
+            f"({LOAD} != {string_literal(load.token)} OR CAST({self.part_column} AS STRING) "
+            f"IN ({', '.join(map(string_literal, load.parts))}))"
+            for load in loads
+            if not load.is_whole
+        ]
+        return rows.where(" AND ".join(limits)) if limits else rows
+
+    def create_clone(
+        self, name: str, folder: SharedPath, layout: Layout, *more_columns: T.StructField
+    ) -> CatalogTable:
+        """Create an empty table with the same columns and defaults, which will lie in a folder."""
+        schema, table_id = T.StructType([*self.schema, *more_columns]), uuid.uuid4().hex
+        self.spark.sql(create_table_sql(name, schema, layout, table_id=table_id))
+        return CatalogTable(self.spark, name, table_id, layout, folder)
+
+    def announce_layout(self, layout: Layout, load_id: str) -> None:
+        """Have the table take on a layout if and when the load with this id is published."""
+        values = {
+            _LAYOUT_PROPERTY: self.layout.to_json(),
+            _NEXT_LAYOUT_PROPERTY: json.dumps([load_id, layout.to_json()]),
+        }
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES {_pairs_sql(values)}")
 
     def add_columns(self, columns: T.StructType) -> None:
         """Widen the table without touching its files."""
@@ -103,14 +124,25 @@ class CatalogTable:
         partitions = " ".join(_partition_sql({LOAD: token, **place}) for place in places)
         self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
 
-    def stored_loads(self) -> set[str]:
-        """The tokens of all loads that have partitions, whether or not readers see them."""
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {row.partition.partition("/")[0].removeprefix(f"{LOAD}=") for row in partitions}
+    def stored_loads(self) -> list[str]:
+        """The tokens of all loads that have files, whether or not readers see them."""
+        return [name.removeprefix(f"{LOAD}=") for name in self.folder.names()]
 
-    def drop_load(self, token: str) -> None:
-        """Drop the partitions of a load."""
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {_partition_sql({LOAD: token})}")
+    def stored_parts(self, token: str) -> set[str]:
+        """The parts in which a load has files."""
+        return {name.partition("=")[2] for name in self.load_folder(token).names()}
+
+    def drop_load(self, token: str, parts: Collection[str] | None = None) -> None:
+        """Drop the partitions of a load, or only those of some of its parts.
+
+        Each is named in full, since not every catalog takes a partial name.
+        """
+        listing = self.spark.sql(f"SHOW PARTITIONS {self.name} {_partition_sql({LOAD: token})}")
+        names = (row.partition for row in listing.collect())
+        places = [dict(pair.split("=") for pair in name.split("/")) for name in names]
+        if chosen := [own for own in places if parts is None or own[self.part_column] in parts]:
+            partitions = ", ".join(map(_partition_sql, chosen))
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partitions}")
 
     def load_folder(self, token: str) -> SharedPath:
         """Where the files of a load lie."""
@@ -118,7 +150,11 @@ class CatalogTable:
 
 
 def create_table_sql(
-    name: str, schema: T.StructType, layout: Layout, column_types: Mapping[str, str] | None = None
+    name: str,
+    schema: T.StructType,
+    layout: Layout,
+    column_types: Mapping[str, str] | None = None,
+    table_id: str | None = None,
 ) -> str:
     """Spark's CREATE TABLE for a load target."""
     layout.require_columns(schema)
@@ -128,11 +164,14 @@ def create_table_sql(
     partitions = {LOAD: "STRING", **placement_columns(layout)}
     columns = [_column_sql(field, overrides.get(field.name)) for field in schema]
     columns += [f"{column} {data_type}" for column, data_type in partitions.items()]
+    properties = {_ID_PROPERTY: table_id or uuid.uuid4().hex, _LAYOUT_PROPERTY: layout.to_json()}
     clauses = [
         f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(columns)}) USING parquet",
         f"PARTITIONED BY ({', '.join(partitions)})",
-        _properties_sql(layout),
+        f"TBLPROPERTIES {_pairs_sql(properties)}",
     ]
+    if filters := {f"parquet.bloom.filter.enabled#{key}": "true" for key in layout.rules.indexed}:
+        clauses.append(f"OPTIONS {_pairs_sql(filters | _SIZED_FILTERS)}")
     if layout.buckets:
         keys = ", ".join(map(quote, layout.distributed_by))
         clauses.append(f"CLUSTERED BY ({keys}) INTO {layout.buckets:d} BUCKETS")
@@ -145,10 +184,9 @@ def placement_columns(layout: Layout) -> dict[str, str]:
     return columns | ({SEGMENT_ID: "INT"} if layout.segments else {})
 
 
-def _properties_sql(layout: Layout) -> str:
-    values = {_ID_PROPERTY: uuid.uuid4().hex, _LAYOUT_PROPERTY: layout.to_json()}
-    pairs = (f"'{key}' = {string_literal(value)}" for key, value in values.items())
-    return f"TBLPROPERTIES ({', '.join(pairs)})"
+def _pairs_sql(values: Mapping[str, str]) -> str:
+    pairs = (" = ".join(map(string_literal, pair)) for pair in values.items())
+    return f"({', '.join(pairs)})"
 
 
 def _partition_sql(values: Mapping[str, object]) -> str:

@@ -4,22 +4,19 @@ from __future__ import annotations
 
 import dataclasses
 import functools
-import re
-from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from longshore.results import LoadResult, PartitionResult
 
-# The sketch that counts rows per task is exact up to this many tasks. Totals are always exact.
+# The sketch that counts rows per task is exact up to this many tasks.
 _TRACKED_TASKS = 1_000_000
 
 # The low 33 bits of this id number the rows within a task.
 _FIRST_ROW = f"monotonically_increasing_id() & {2**33 - 1} = 0"
 _CLOCK = "CAST(java_method('java.lang.System', 'currentTimeMillis') AS BIGINT)"
-_TASK_IN_NAME = re.compile(r"part-(\d+)-")
 
 
 class WriteMeter:
@@ -29,9 +26,12 @@ class WriteMeter:
     retries and lost executors count nothing twice. Only rows that meet ``where`` count as sent.
     """
 
+    needs_each_task = False
+
     def __init__(self, frame: DataFrame, *more_metrics: str, where: str = "true"):
         metrics = [
             f"count(if({where}, 1, NULL)) AS rows",
+            "count(*) AS all_rows",
             f"count(if({_FIRST_ROW}, 1, NULL)) AS tasks",
             f"sum(if({_FIRST_ROW}, {_CLOCK}, 0D)) AS start_total",
             *more_metrics,
@@ -48,16 +48,25 @@ class WriteMeter:
         """The rows given to the writer. Only to be asked after the write."""
         return self._metrics["rows"]
 
-    def result(self, files: Iterable[Row]) -> LoadResult:
-        """Set what was sent against the ``rows`` and ``finished_at`` of the written files."""
-        loaded, finished = _per_task(files)
-        mean_start = self._metrics["start_total"] / self._metrics["tasks"] if finished else 0
-        milliseconds = sum(end - mean_start for end in finished.values())
-        return LoadResult(self.rows_sent, loaded.total(), max(round(milliseconds), 0) / 1000)
+    @property
+    def rows_set_aside(self) -> int:
+        """The rows that were written but do not meet ``where``."""
+        return self._metrics["all_rows"] - self.rows_sent
+
+    def result(self, groups: Sequence[Row]) -> LoadResult:
+        """Set what was sent against the ``rows`` and summed ``finished_at`` of ``tasks``."""
+        tasks, loaded, finished = (
+            sum(group[name] for group in groups) for name in ("tasks", "rows", "finished_at")
+        )
+        started = tasks * self._metrics["start_total"] / self._metrics["tasks"] if tasks else 0
+        return LoadResult(self.rows_sent, loaded, max(round(finished - started), 0) / 1000)
 
 
 class PartitionMeter(WriteMeter):
-    """Also reports each partition by itself, which slows the write of a narrow table by a fifth."""
+    """Also reports each partition by itself, which slows the write of a narrow table by a fifth.
+
+    Beyond a million tasks it reports only the totals, rather than estimates.
+    """
 
     def __init__(self, frame: DataFrame):
         start = f"if({_FIRST_ROW}, {_CLOCK}, NULL) AS _start"
@@ -68,21 +77,19 @@ class PartitionMeter(WriteMeter):
         )
         self.rows = self.rows.drop("_task", "_start")
 
-    def result(self, files: Iterable[Row]) -> LoadResult:
+    @property
+    def needs_each_task(self) -> bool:
+        """Whether ``result`` must be given a group for every task."""
+        return self._metrics["tasks"] <= _TRACKED_TASKS
+
+    def result(self, groups: Sequence[Row]) -> LoadResult:
+        if not self.needs_each_task:
+            return super().result(groups)
         sent, started = dict(self._metrics["task_rows"]), dict(self._metrics["task_starts"])
-        loaded, finished = _per_task(files)
+        written = {group.task: (group.rows, group.finished_at) for group in groups}
         partitions = []
-        for task in started.keys() | finished.keys():
-            seconds = max(finished[task] - started.get(task, finished[task]), 0) / 1000
-            partitions.append(PartitionResult(task, sent.get(task, 0), loaded[task], seconds))
+        for task in started.keys() | written.keys():
+            loaded, finished = written.get(task, (0, 0))
+            seconds = max(finished - started.get(task, finished), 0) / 1000
+            partitions.append(PartitionResult(task, sent.get(task, 0), loaded, seconds))
         return dataclasses.replace(LoadResult.of(partitions), rows_sent=self.rows_sent)
-
-
-def _per_task(files: Iterable[Row]) -> tuple[Counter[int], Counter[int]]:
-    """The rows in each task's files, and the time at which the last of them was finished."""
-    loaded, finished = Counter(), Counter()
-    for file in files:
-        task = int(_TASK_IN_NAME.match(file.file_name)[1])
-        loaded[task] += file.rows
-        finished[task] = max(finished[task], file.finished_at)
-    return loaded, finished

@@ -10,16 +10,16 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from longshore.errors import CommitConflictError, CountMismatchError, NotStagedError
+from longshore.errors import CommitConflictError, CountMismatchError, LoadError, NotStagedError
 from longshore.files import SharedPath
 from longshore.layout import Layout
 from longshore.names import DEFAULT_NAMESPACE, Table, TableName, column, quote, string_literal
@@ -34,6 +34,7 @@ from longshore.warehouses.base import (
     staging_name,
 )
 from longshore.warehouses.catalog import LOAD, CatalogTable, create_table_sql, placement_columns
+from longshore.warehouses.enforcing import enforce_rules
 from longshore.warehouses.ledger import Ledger, PublishedLoad
 from longshore.warehouses.parquet_files import (
     Audit,
@@ -58,10 +59,11 @@ class ParquetLoad(StagedLoad):
     replaces: Sequence[PublishedLoad] = field(default=(), repr=False)
     result: LoadResult | None = None
 
-    def ledger_entry(self, result: LoadResult) -> PublishedLoad:
-        """The record that publishes this load."""
-        identity = self.table, self.target.table_id, self.load_id, self.written.token
-        return PublishedLoad.of(*identity, result, _tokens(self.replaces))
+    @property
+    def new_layout(self) -> Layout | None:
+        """The layout that this load gives its target, if that is a change."""
+        layout = self.written.table.layout
+        return layout if layout != self.target.layout else None
 
 
 class ParquetWarehouse(Warehouse):
@@ -70,6 +72,7 @@ class ParquetWarehouse(Warehouse):
     Each namespace is a database whose name starts with ``database_prefix``. By default the prefix
     is derived from the root, so warehouses never share tables. The file system must rename folders
     atomically, and tables outlive the process only if the catalog does, as a metastore's will.
+    Writers of a table with a primary key must take turns.
     """
 
     def __init__(
@@ -120,7 +123,8 @@ class ParquetWarehouse(Warehouse):
 
     def create_table_like(self, table: Table, original: Table) -> None:
         self.create_namespace(self.resolve(table).namespace)
-        self._lookup(original).create_clone(self.catalog_name(table))
+        found = self._lookup(original)
+        self.spark.sql(create_table_sql(self.catalog_name(table), found.schema, found.layout))
 
     def add_columns(self, table: Table, columns: StructType) -> None:
         self._lookup(table).add_columns(columns)
@@ -135,30 +139,38 @@ class ParquetWarehouse(Warehouse):
         """The committed rows of several tables as of one commit, so that they agree."""
         found = [self._lookup(table) for table in tables]
         live = self.ledger.live_loads(*(table.table_id for table in found))
-        return [_declared(table, _tokens(loads)) for table, loads in zip(found, live)]
+        return [_declared(table, table.published_rows(own)) for table, own in zip(found, live)]
 
-    def read_placed(self, table: Table) -> DataFrame:
+    def read_placed(self, table: Table, loads: Sequence[PublishedLoad] | None = None) -> DataFrame:
         """The committed rows with where each is stored, as far as the layout has such places.
 
         Those are ``partition_name``, ``segment_id`` and ``bucket_no``. A filter on one of the
-        first two reads only the matching folders.
+        first two reads only the matching folders. ``loads`` narrows the rows to some live loads.
         """
         found = self._lookup(table)
-        rows = found.rows(_tokens(self.ledger.live_loads(found.table_id)[0]))
+        loads = self.ledger.live_loads(found.table_id)[0] if loads is None else loads
+        rows = found.published_rows(loads)
         if found.layout.buckets:
             suffix = F.substring_index(F.substring_index("_metadata.file_name", ".", 1), "_", -1)
             rows = rows.withColumn(BUCKET_NO, suffix.cast("int"))
         return rows.drop(LOAD)
 
-    def live_loads(self, table: Table) -> list[PublishedLoad]:
-        """The loads that make up the table now, oldest first."""
-        return self.ledger.live_loads(self._lookup(table).table_id)[0]
+    def live_loads(self, table: Table, parts: Collection[str] | None = None) -> list[PublishedLoad]:
+        """The loads that make up the table now, oldest first.
+
+        With ``parts``, only what lies in those ranges, or in a table without any, those segments.
+        """
+        loads = self.ledger.live_loads(self._lookup(table).table_id)[0]
+        return loads if parts is None else [own for x in loads if (own := x.within(parts)).parts]
 
     def read_loads(self, table: Table, loads: Sequence[PublishedLoad]) -> DataFrame:
         """The rows of some of the table's live loads."""
-        return _declared(self._lookup(table), _tokens(loads))
+        found = self._lookup(table)
+        return _declared(found, found.published_rows(loads))
 
     def is_committed(self, table: Table, load_id: str) -> bool:
+        if not self.ledger.knows(load_id):
+            return False
         return self.ledger.find(self._lookup(table).table_id, load_id) is not None
 
     def append(
@@ -172,15 +184,17 @@ class ParquetWarehouse(Warehouse):
         """
         target, name = self._lookup(table), self.resolve(table)
         written = write_load(frame, target, routed, per_partition)
-        result = audit_loads([written])[0].result
-        if result.rows_loaded != result.rows_sent:
+        [audit] = audit_loads([written])
+        try:
+            _require_count(name, audit.result.rows_sent, audit)
+            self._enforce_rules(name, target, [written])
+        except LoadError:
             target.drop_load(written.token)
-            raise CountMismatchError(str(name), result.rows_sent, result.rows_loaded)
-        if result.rows_loaded:
-            entry = PublishedLoad.of(name, target.table_id, written.token, written.token, result)
-            self.ledger.record([entry])
-        log.info("appended to %s: %s", name, result)
-        return result
+            raise
+        if audit.places:
+            self.ledger.record([_entry(name, target, written.token, written, audit)])
+        log.info("appended to %s: %s", name, audit.result)
+        return audit.result
 
     def stage(
         self, frame: DataFrame, table: Table, load_id: str | None = None, *, routed: bool = False
@@ -195,30 +209,41 @@ class ParquetWarehouse(Warehouse):
         *,
         loads: Sequence[PublishedLoad] | None = None,
         routed: bool = False,
+        layout: Layout | None = None,
     ) -> ParquetLoad:
         """Stage ``rewrite(old rows)``. Its commit swaps the old rows for these in one step.
 
         The old rows are those of ``loads``, by default the whole table, and come with their
         ``partition_name`` and ``segment_id``, if any. Loads that are appended in the meantime are
-        kept; a competing rewrite is a conflict.
+        kept; a competing rewrite is a conflict. The commit can also give the table a ``layout``
+        with other ranges.
         """
         target = self._lookup(table)
         replaced = self.ledger.live_loads(target.table_id)[0] if loads is None else loads
         columns = [*target.schema.names, SEGMENT_ID] if routed else target.schema.names
-        rows = rewrite(target.rows(_tokens(replaced)).drop(LOAD)).select(*map(column, columns))
-        load = self.stage(rows, table, load_id, routed=routed)
+        rows = rewrite(target.published_rows(replaced).drop(LOAD)).select(*map(column, columns))
+        load = self._stage(table, load_id, partial(write_load, rows, routed=routed), layout=layout)
         load.replaces = replaced
         return load
 
     def drop_replaced(self, table: Table) -> None:
         """Drop the rows that rewrites have superseded, once nobody is reading them any more."""
         found = self._lookup(table)
-        for token in found.stored_loads() & self.ledger.replaced_tokens(found.table_id):
-            found.drop_load(token)
+        live = {load.token: load for load in self.ledger.live_loads(found.table_id)[0]}
+        for token in found.stored_loads():
+            if token not in live and self.ledger.was_replaced(token):
+                found.drop_load(token)
+        for token, load in live.items():
+            if not load.is_whole and (parts := found.stored_parts(token) - load.parts.keys()):
+                found.drop_load(token, parts)
 
     def read_staged(self, load: ParquetLoad) -> DataFrame:
         """The rows of a staged load, for checks before its commit."""
-        return _declared(load.written.table, [load.written.token])
+        return _written_rows(load.written)
+
+    def staged_parts(self, load: ParquetLoad) -> dict[str, int]:
+        """A staged load's rows in each range, or in a table without any, each segment."""
+        return audit_loads([load.written])[0].parts
 
     def count_staged(self, load: ParquetLoad) -> int:
         return self.read_staged(load).count() if self.table_exists(load.staging) else 0
@@ -236,9 +261,16 @@ class ParquetWarehouse(Warehouse):
             self._require_committable(load)
         audits = dict(zip(pending, audit_loads([load.written for load in pending])))
         for load, audit in audits.items():
-            if audit.result.rows_loaded != load.rows_sent:
-                raise CountMismatchError(str(load.table), load.rows_sent, audit.result.rows_loaded)
-        changes = {load: audit for load, audit in audits.items() if audit.places or load.replaces}
+            _require_count(load.table, load.rows_sent, audit)
+        for table, target in {load.table: load.target for load in pending}.items():
+            own = [load for load in pending if load.table == table]
+            replaced = [each for load in own for each in load.replaces]
+            self._enforce_rules(table, target, [load.written for load in own], replaced)
+        changes = {
+            load: audit
+            for load, audit in audits.items()
+            if audit.places or load.replaces or load.new_layout
+        }
         if changes:
             self._publish(changes, notes)
         for load, audit in audits.items():
@@ -251,10 +283,10 @@ class ParquetWarehouse(Warehouse):
     @contextmanager
     def _stage_accepted(
         self, screened: Screened, table: Table, load_id: str | None
-    ) -> Iterator[tuple[ParquetLoad, DataFrame]]:
+    ) -> Iterator[tuple[ParquetLoad, DataFrame | None]]:
         write = partial(write_screened, screened)
         load = self._stage(table, load_id, write, screened.rows.schema[REJECT])
-        yield load, rejects_of(load.written)
+        yield load, rejects_of(load.written) if load.written.meter.rows_set_aside else None
 
     def _stage(
         self,
@@ -262,14 +294,17 @@ class ParquetWarehouse(Warehouse):
         load_id: str | None,
         write: Callable[[CatalogTable], WrittenLoad],
         *more_columns: StructField,
+        layout: Layout | None = None,
     ) -> ParquetLoad:
         target, name = self._lookup(table), self.resolve(table)
         load_id = load_id or new_load_id()
         staging = staging_name(name, load_id)
-        self.drop_table(staging)
-        target.create_clone(self.catalog_name(staging), *more_columns)
+        folder = target.folder.parent / staging.name
+        if self.table_exists(staging):
+            self.drop_table(staging)
+        definition = self.catalog_name(staging), folder, layout or target.layout, *more_columns
         try:
-            written = write(self._lookup(staging))
+            written = write(target.create_clone(*definition))
         except Exception:
             self.drop_table(staging)
             raise
@@ -282,19 +317,49 @@ class ParquetWarehouse(Warehouse):
         return load.result is not None
 
     def _require_committable(self, load: ParquetLoad) -> None:
-        if not self._is_current(load.staging, load.written.table):
+        staging = load.written.table
+        has_files = staging.load_folder(load.written.token).exists()
+        if not (has_files or self._is_current(load.staging, staging)):
             raise NotStagedError(f"the load {load.load_id} of {load.table} is no longer staged")
         if not self._is_current(load.table, load.target):
-            raise CommitConflictError(f"{load.table} was dropped after the load was staged")
+            raise CommitConflictError(f"{load.table} was redefined after the load was staged")
 
     def _is_current(self, table: TableName, known: CatalogTable) -> bool:
-        return self.table_exists(table) and self._lookup(table).table_id == known.table_id
+        found = self._lookup(table) if self.table_exists(table) else None
+        return bool(found) and (found.table_id, found.layout) == (known.table_id, known.layout)
+
+    def _enforce_rules(
+        self,
+        name: TableName,
+        target: CatalogTable,
+        written: Sequence[WrittenLoad],
+        replaced: Sequence[PublishedLoad] = (),
+    ) -> None:
+        def staying() -> DataFrame:
+            gone = {piece for load in replaced for piece in load.pieces}
+            loads = [
+                load.within([part for part in load.parts if f"{load.token}/{part}" not in gone])
+                for load in self.ledger.live_loads(target.table_id)[0]
+                if not gone.issuperset(load.pieces)
+            ]
+            return target.published_rows(loads)
+
+        rules = target.layout.rules
+        if rules.required or rules.checks:
+            columns = list(map(column, target.schema.names))
+            new = reduce(DataFrame.union, (_written_rows(each).select(columns) for each in written))
+            enforce_rules(rules, name, new, staying)
 
     def _publish(self, audits: dict[ParquetLoad, Audit], notes: Mapping | None) -> None:
-        entries = [load.ledger_entry(audit.result) for load, audit in audits.items()]
+        entries = [
+            _entry(load.table, load.target, load.load_id, load.written, audit, load.replaces)
+            for load, audit in audits.items()
+        ]
         try:
             for load, audit in audits.items():
                 self._attach(load, audit.places)
+                if load.new_layout:
+                    load.target.announce_layout(load.new_layout, load.load_id)
             self.ledger.record(entries, notes)
         except Exception:
             # The record may have been written even though its writer reported an error.
@@ -322,12 +387,31 @@ class ParquetWarehouse(Warehouse):
         return quote(self._prefix + namespace)
 
     def _lookup(self, table: Table) -> CatalogTable:
-        return CatalogTable.lookup(self.spark, self.catalog_name(table))
+        return CatalogTable.lookup(self.spark, self.catalog_name(table), self.ledger.find)
+
+
+def _require_count(table: TableName, rows_sent: int, audit: Audit) -> None:
+    if audit.result.rows_loaded != rows_sent:
+        raise CountMismatchError(str(table), rows_sent, audit.result.rows_loaded)
+
+
+def _entry(
+    name: TableName,
+    target: CatalogTable,
+    load_id: str,
+    written: WrittenLoad,
+    audit: Audit,
+    replaces: Sequence[PublishedLoad] = (),
+) -> PublishedLoad:
+    identity = str(name), target.table_id, load_id, written.token
+    totals = audit.result.rows_sent, audit.result.rows_loaded, audit.result.task_seconds
+    pieces = [piece for load in replaces for piece in load.pieces]
+    return PublishedLoad(*identity, *totals, pieces, audit.parts)
 
 
-def _tokens(loads: Sequence[PublishedLoad]) -> list[str]:
-    return [load.token for load in loads]
+def _written_rows(written: WrittenLoad) -> DataFrame:
+    return _declared(written.table, written.table.rows([written.token]))
 
 
-def _declared(table: CatalogTable, tokens: list[str]) -> DataFrame:
-    return table.rows(tokens).drop(LOAD, *placement_columns(table.layout))
+def _declared(table: CatalogTable, rows: DataFrame) -> DataFrame:
+    return rows.drop(LOAD, *placement_columns(table.layout))

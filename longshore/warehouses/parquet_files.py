@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import functools
 import json
-from collections import defaultdict
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from longshore.layout import Layout
-from longshore.names import column
+from longshore.names import column, string_literal
 from longshore.operators.conform import bind_columns
 from longshore.operators.screening import REJECT, Screened
 from longshore.operators.segments import SEGMENT_ID, with_segment
@@ -23,6 +22,9 @@ from longshore.warehouses.metering import PartitionMeter, WriteMeter
 # In a staging table, the partition of rows that were written with a load but are no part of it.
 _SET_ASIDE = "rejected"
 
+# One task counts a load of up to this many rows sooner than a shuffle would.
+_FEW_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class WrittenLoad:
@@ -39,6 +41,7 @@ class Audit:
 
     result: LoadResult
     places: list[dict]
+    parts: dict[str, int]
 
 
 def write_load(
@@ -75,20 +78,56 @@ def rejects_of(load: WrittenLoad) -> DataFrame:
 
 
 def audit_loads(loads: list[WrittenLoad]) -> list[Audit]:
-    """Count what the files of the loads really hold, all in one query."""
-    files = defaultdict(list)
-    if loads:
-        listings = (load.table.files(load.token) for load in loads)
-        for file in functools.reduce(DataFrame.union, listings).collect():
-            files[file.token].append(file)
+    """Count what the files of the loads really hold, all in one query.
+
+    It returns one row for each load and each of its places, however many files there are.
+    """
+    query = " UNION ALL ".join(map(_audit_sql, loads))
+    totals = loads[0].table.spark.sql(query).collect() if loads else []
 
     def audit(load: WrittenLoad) -> Audit:
-        places = {file.place for file in files[load.token]}
-        return Audit(load.meter.result(files[load.token]), [*map(json.loads, places)])
+        own = [row for row in totals if row.token == load.token]
+        places = [(json.loads(row.place), row.rows) for row in own if row.place]
+        parts = Counter()
+        for place, rows in places if load.table.part_column else ():
+            parts[str(place[load.table.part_column])] += rows
+        result = load.meter.result([row for row in own if not row.place])
+        return Audit(result, [place for place, _ in places], dict(parts))
 
     return [audit(load) for load in loads]
 
 
+def _audit_sql(load: WrittenLoad) -> str:
+    """Rows by place, and with a null place the rows and end times of the writing tasks.
+
+    The scan reads no column, so it costs little more than opening the files.
+    """
+    places, token = list(placement_columns(load.table.layout)), string_literal(load.token)
+    one_task = "/*+ COALESCE(1) */"
+    return f"""(
+        WITH scanned AS (
+            SELECT {one_task if load.meter.rows_sent <= _FEW_ROWS else ""}
+                {", ".join(["_metadata.file_name", "_metadata.file_modification_time", *places])}
+            FROM {load.table.name} WHERE {LOAD} = {token}
+        ), files AS (
+            SELECT {one_task} *, count(*) AS rows FROM scanned GROUP BY ALL
+        ), named AS (
+            SELECT to_json(struct({", ".join(places)})) AS place, rows,
+                int(split_part(file_name, '-', 2)) AS task,
+                double(unix_millis(file_modification_time)) AS finished_at
+            FROM files
+        ), grouped AS (
+            SELECT place, task, sum(rows) AS rows, max(finished_at) AS finished_at
+            FROM (SELECT inline(array((place, int(NULL) AS task), (string(NULL) AS place, task))),
+                rows, finished_at FROM named)
+            GROUP BY place, task
+        )
+        SELECT {token} AS token, place, if({load.meter.needs_each_task}, task, NULL) AS task,
+            count(*) AS tasks, sum(rows) AS rows, sum(finished_at) AS finished_at
+        FROM grouped GROUP BY 2, 3
+    )"""
+
+
 def _place(rows: DataFrame, layout: Layout) -> DataFrame:
     """Add the placement columns, last."""
     if layout.partition_by:

@@ -1,10 +1,11 @@
 """The JDBC route, against a Derby database inside the test's own process."""
 
-from datetime import date
+from contextlib import closing
+from datetime import date, timedelta
 
 import pytest
 
-from longshore import CountMismatchError, JdbcWarehouse, LoadError, bulk_append
+from longshore import CountMismatchError, JdbcWarehouse, LoadError, bulk_append, open_warehouse
 from tests.building import AWKWARD_TEXT, frame_of
 from tests.comparison import rows_of
 
@@ -39,6 +40,23 @@ def test_a_partition_that_was_inserted_twice_is_not_published(spark, jdbc_wareho
         load.commit()
 
 
+def test_a_clone_keeps_indexes_that_were_made_by_hand(spark, jdbc_warehouse):
+    jdbc_warehouse.execute(
+        'CREATE TABLE "public"."t" (a INT PRIMARY KEY, b INT NOT NULL UNIQUE, c INT)',
+        'CREATE INDEX lookup ON "public"."t" (c, a)',
+    )
+    jdbc_warehouse.create_table_like("clone", "t")
+    with closing(jdbc_warehouse._open()) as connection:
+        rules, unique = connection.rules(jdbc_warehouse.resolve("clone"))
+    assert (rules.primary_key, rules.indexes, unique) == (("A",), (("C", "A"),), [("B",)])
+
+
+def test_the_statements_of_a_commit_have_the_time_limit(spark, tmp_path):
+    url = f"jdbc:derby:memory:{tmp_path};create=true"
+    with closing(open_warehouse(spark, url, timeout=timedelta(seconds=7))._open()) as connection:
+        assert connection._statement.getQueryTimeout() == 7
+
+
 def test_a_url_is_needed_and_credentials_are_never_shown(spark):
     with pytest.raises(ValueError, match="url"):
         JdbcWarehouse(spark, "")

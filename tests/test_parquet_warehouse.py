@@ -1,6 +1,5 @@
 """Layouts, rewrites, competing writers and failures in the Parquet warehouse."""
 
-import json
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
@@ -16,8 +15,9 @@ from longshore.layout import calendar_ranges
 from longshore.loading import maintenance
 from longshore.loading.backfill import stage_extracts
 from longshore.loading.quarantine import load_screened, read_rejects
+from longshore.loading.ranges import reload_range, split_default
 from longshore.operators.screening import Screened
-from longshore.warehouses.ledger import Ledger
+from longshore.warehouses import ledger
 from tests.building import frame_of, plan_of
 from tests.comparison import rows_of
 
@@ -112,17 +112,33 @@ def test_only_one_of_many_folders_gets_a_name(spark, tmp_path):
     assert [draft.exists() for draft in drafts] == [not each for each in won]
 
 
-def test_a_long_ledger_is_read_in_bulk(spark, tmp_path):
-    for number in range(1, 251):
-        load = {"table_name": "t", "table_id": "i", "load_id": f"l{number}", "token": f"k{number}"}
-        load |= {"rows_sent": 1, "rows_loaded": 1, "task_seconds": 0.0}
-        folder = tmp_path / f"commit_no={number}"
-        folder.mkdir()
-        replaces = [f"k{number - 1}"] if number > 1 else []
-        (folder / "commit.json").write_text(json.dumps({"loads": [{**load, "replaces": replaces}]}))
-    ledger = Ledger(SharedPath(spark, str(tmp_path)))
-    assert [load.token for load in ledger.live_loads("i")[0]] == ["k250"]
-    assert ledger.commit_count() == 250
+def test_opening_a_long_ledger_reads_only_its_end(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "SUMMARY_EVERY", 4)
+    folder, read_text, reads = SharedPath(spark, str(tmp_path)), SharedPath.read_text, []
+    writers = [ledger.Ledger(folder), ledger.Ledger(folder)]
+    for n in range(30):
+        load = ledger.PublishedLoad("t", "i", f"l{n}", f"k{n}", 1, 1, 0.0, [f"k{n - 1}"][: n > 1])
+        writers[n % 13 == 0].record([load])
+    monkeypatch.setattr(SharedPath, "read_text", lambda path: reads.append(path) or read_text(path))
+    opened = ledger.Ledger(folder)
+    assert [load.token for load in opened.live_loads("i")[0]] == ["k0", "k29"]
+    assert opened.commit_count() == 30 and len(reads) <= 4
+    assert all(opened.find("i", f"l{n}") for n in range(30)) and not opened.find("other", "l1")
+    assert [n for n in range(31) if not opened.was_replaced(f"k{n}")] == [0, 29, 30]
+    assert opened.history().count() == 30
+
+
+def test_what_a_commit_collects_does_not_grow_with_its_files(spark, warehouse, monkeypatch):
+    frame_class, collected = type(spark.range(0)), {}
+    collect = frame_class.collect
+    warehouse.create_table("t", spark.range(0).schema)
+    for files in (1, 40):
+        load = warehouse.stage(spark.range(0, 1_200_000, 1, files), "t")
+        with monkeypatch.context() as patch:
+            seen = collected[files] = []
+            patch.setattr(frame_class, "collect", lambda own: seen.extend(r := collect(own)) or r)
+            assert load.commit().rows_loaded == 1_200_000
+    assert len(collected[1]) == len(collected[40])
 
 
 def test_a_load_for_a_table_that_was_dropped_meanwhile_is_refused(spark, warehouse):
@@ -171,6 +187,49 @@ def test_ranges_are_found_in_any_number_and_order(spark, count):
     ]
 
 
+def test_bounds_given_as_text_are_compared_in_the_type_of_their_column(spark, warehouse):
+    def create(*bounds):
+        ranges = [Range(f"r{n}", *own) for n, own in enumerate(bounds)]
+        warehouse.create_table("t", spark.range(0).schema, Layout(partition_by="id", ranges=ranges))
+
+    create(("2", "10"), ("10", "100"))
+    with pytest.raises(ValueError, match="overlap"):
+        create(("0", "100"), ("20", "30"))
+
+
+def test_a_range_is_replaced_alone_and_only_by_its_own_rows(spark, warehouse):
+    layout = Layout("id", 2, partition_by="id", ranges=[Range("a", 0, 3), Range("b", 3, 6)])
+    warehouse.create_table("t", spark.range(0).schema, layout)
+    warehouse.load(spark.range(8), "t")
+    others = {path: time for path, time in data_files(warehouse).items() if "=b/" not in str(path)}
+    with pytest.raises(LoadError, match="belong in default"):
+        reload_range(spark.range(5, 7), warehouse, "t", "b")
+    assert (ids(warehouse.read("t")), warehouse.staging_tables()) == (list(range(8)), [])
+    for new in ([4], [4], []):
+        reload_range(frame_of(spark, "id long", *new), warehouse, "t", "b")
+        assert ids(warehouse.read("t")) == [0, 1, 2, *new, 6, 7]
+    warehouse.drop_replaced("t")
+    assert data_files(warehouse) == others
+
+
+def test_new_ranges_and_their_rows_appear_together(spark, warehouse, monkeypatch):
+    warehouse.create_table("t", spark.range(0).schema, Layout(partition_by="id"))
+    warehouse.load(spark.range(3), "t")
+    early = warehouse.stage(spark.range(1), "t")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(warehouse.ledger, "record", lambda *_: 1 / 0)
+        split_default(warehouse, "t", [Range("lost", 0, 9)])
+    assert warehouse.layout("t").ranges == ()
+    for added in (Range("a", 0, 1), Range("b", 1, 2)):
+        split_default(warehouse, "t", [added])
+    with pytest.raises(ValueError, match="overlap"):
+        split_default(warehouse, "t", [Range("c", 1, 5)])
+    with pytest.raises(CommitConflictError):
+        early.commit()
+    ParquetWarehouse(spark, str(warehouse.root)).load(spark.range(1), "t")
+    assert rows_of(warehouse.read_placed("t")) == [(0, "a"), (0, "a"), (1, "b"), (2, "default")]
+
+
 def test_bucketed_tables_join_without_a_shuffle(spark, warehouse, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     for table in ("a", "b"):
@@ -195,6 +254,8 @@ def test_a_hot_segment_is_written_by_several_tasks(spark, warehouse, setting):
         {"ranges": [Range("p", 0, 1)]},
         {"partition_by": "id", "ranges": [Range("default", 0, 1)]},
         {"partition_by": "id", "ranges": [Range("a/b", 0, 1)]},
+        {"partition_by": "id", "ranges": [Range("a", 0, 100), Range("b", 10, 20)]},
+        {"partition_by": "id", "ranges": [Range("a", 5, 5)]},
     ],
 )
 def test_contradictory_layouts_are_refused(options):
