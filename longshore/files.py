@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from longshore.errors import LoadError
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -63,6 +65,10 @@ class SharedPath:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes in a file."""
+        return self._fs.getFileStatus(self._path).getLen()
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path)
@@ -146,9 +152,14 @@ def _work_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.startswith("local"):
+    if is_single_process(spark):
         return "file://" + _single_machine_root().name
-    return spark.conf.get("spark.sql.warehouse.dir") + "/longshore-work"
+    raise LoadError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @functools.cache

@@ -25,6 +25,16 @@ def materialize(frame: DataFrame, path: SharedPath | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(str(path))
 
 
+def pinned(frame: DataFrame) -> DataFrame:
+    """The frame with its partitions fixed, so that every scan sees each row in the same place.
+
+    Spark otherwise splits files anew for each query, by the cores that the cluster has just then.
+    """
+    spark = frame.sparkSession
+    rows = spark._jsparkSession.createDataFrame(frame._jdf.rdd(), frame._jdf.schema())
+    return DataFrame(rows, spark)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame for the length of a block in which several writes read it."""

@@ -22,16 +22,32 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 class Dialect(NamedTuple):
-    """How a writer spells null, and the letters that it escapes control characters with."""
+    """How a writer spells null, and the letters that it escapes control characters with.
+
+    ``forms`` are patterns, by type name, that the text of a value must match besides. With any, a
+    field of every type is unescaped first.
+    """
 
     null_marker: str
     letters: Mapping[str, str]
+    forms: Mapping[str, str] = {}
 
 
 # What this library writes, and what it asks a database to write. A database does not escape the
 # text NULL, so on the way out only its own marker keeps that text apart from null.
 LOAD_DIALECT = Dialect(NULL_MARKER, {"n": "\n", "r": "\r"})
 UNLOAD_DIALECT = Dialect("\\N", {"b": "\b", "f": "\f", "n": "\n", "r": "\r", "t": "\t", "v": "\v"})
+# The same, but taking only the one way in which a database prints each of these types.
+CANONICAL_UNLOAD_DIALECT = UNLOAD_DIALECT._replace(
+    forms={
+        "boolean": "[tf]",
+        "binary": r"\\x[0-9a-f]*",
+        "timestamp": r"\S+ [\d:.]+[+-](?:0\d|1[0-5])(?::[0-5]\d)?",
+    }
+)
+
+# A field without a raw line break, in which every backslash escapes something.
+SOUND_FIELD = rf"(?:[^{DELIMITER}\\\n\r]++|\\[^\n\r])*+"
 
 _ESCAPES = {"\\": r"\\", DELIMITER: "\\" + DELIMITER, "\n": r"\n", "\r": r"\r"}
 _NEXT_FIELD = rf"(?s)\G((?:[^{DELIMITER}\\]+|\\.)*+){DELIMITER}"

@@ -19,18 +19,22 @@ from longshore.functions.value_text import (
 )
 
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
-_WALL_TIME = _DATE + r"[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?"
+_DATE_OF_ANY_YEAR = r"[+-]?\d{4,7}-\d{2}-\d{2}"
+_TIME = r"[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?"
 _ZONE = r"(?:Z|[+-]\d{2}(?::\d{2}){0,2})"
 _FLOAT = r"[+-]?(?:\d+(?:\.\d+)?(?:[Ee][+-]?\d+)?|Infinity)|NaN"
 _BOOLEAN = r"(?i:true|t|1|false|f|0)"
 _QUOTED = r'"(?:[^"\\]+|\\.)*+"'
 
 
-def parse_value(text: Column, data_type: T.DataType, *, lenient: bool = False) -> Column:
+def parse_value(
+    text: Column, data_type: T.DataType, *, lenient: bool = False, any_year: bool = False
+) -> Column:
     """The value that the text spells, or null if it spells none of this type.
 
     By default a decimal needs exactly its type's scale. ``lenient`` is for text that other systems
     wrote: it trims spaces, allows a plus sign and rounds surplus decimals half away from zero.
+    ``any_year`` also takes years outside 1 to 9999, as Spark writes them.
     """
     require_text_form(data_type)
     if isinstance(data_type, TEXT_TYPES):
@@ -42,10 +46,11 @@ def parse_value(text: Column, data_type: T.DataType, *, lenient: bool = False) -
     if isinstance(data_type, T.BinaryType):
         return F.when(matches(text, r"\\x(?:\p{XDigit}{2})*+"), F.unhex(F.substr(text, F.lit(3))))
     if isinstance(data_type, T.ArrayType):
-        return _parse_array(text, data_type)
+        return _parse_array(text, data_type, any_year)
     if isinstance(data_type, (T.MapType, T.StructType)):
         return _parse_object(text, data_type)
-    return F.when(matches(text, _scalar_pattern(data_type, lenient)), text.try_cast(data_type))
+    pattern = scalar_pattern(data_type, lenient, any_year)
+    return F.when(matches(text, pattern), text.try_cast(data_type))
 
 
 def parse_utc_second(text: Column) -> Column:
@@ -59,7 +64,8 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"(?s)\A(?:{pattern})\z")
 
 
-def _scalar_pattern(data_type: T.DataType, lenient: bool) -> str:
+def scalar_pattern(data_type: T.DataType, lenient: bool = False, any_year: bool = False) -> str:
+    """What the text of a number, truth value, date or time must look like."""
     if isinstance(data_type, T.IntegralType):
         return r"[+-]?\d+" if lenient else r"-?\d+"
     if isinstance(data_type, T.DecimalType):
@@ -67,13 +73,14 @@ def _scalar_pattern(data_type: T.DataType, lenient: bool) -> str:
             return r"[+-]?\d+(?:\.\d+)?"
         whole = rf"-?\d{{1,{max(data_type.precision - data_type.scale, 1)}}}"
         return whole + (rf"\.\d{{{data_type.scale}}}" if data_type.scale else "")
+    date = _DATE_OF_ANY_YEAR if any_year else _DATE
     return {
         T.BooleanType(): _BOOLEAN,
         T.FloatType(): _FLOAT,
         T.DoubleType(): _FLOAT,
-        T.DateType(): _DATE,
-        T.TimestampNTZType(): _WALL_TIME,
-        T.TimestampType(): _WALL_TIME + _ZONE,
+        T.DateType(): date,
+        T.TimestampNTZType(): date + _TIME,
+        T.TimestampType(): date + _TIME + _ZONE,
     }[data_type]
 
 
@@ -87,11 +94,11 @@ def _array_pattern(data_type: T.ArrayType) -> str:
     return r"\{(?:(?:" + _element_pattern(data_type.elementType) + r")(?:,(?!\})|(?=\})))*+\}"
 
 
-def _parse_array(text: Column, data_type: T.ArrayType) -> Column:
+def _parse_array(text: Column, data_type: T.ArrayType, any_year: bool) -> Column:
     def parse_element(token: Column) -> Column:
         unquoted = F.regexp_replace(_inside(token), r"(?s)\\(.)", "$1")
         element = F.when(token.startswith('"'), unquoted).when(token != "NULL", token)
-        return parse_value(element, data_type.elementType)
+        return parse_value(element, data_type.elementType, any_year=any_year)
 
     def parse_elements(tokens: Column) -> Column:
         expected = F.size(F.array_remove(tokens, "NULL"))

@@ -13,6 +13,7 @@ from longshore.functions.copy_text import BYTE_ORDER_MARK, LINE_END
 from longshore.loading.quarantine import ScreenedResult, load_screened
 from longshore.names import Table, TableName, string_literal
 from longshore.operators.copy_lines import LINE, screen_lines
+from longshore.sinks.exports import resolve_export
 from longshore.warehouses.base import new_load_id
 from longshore.warehouses.parquet import ParquetWarehouse
 
@@ -37,7 +38,7 @@ def external_table(warehouse: ParquetWarehouse, folder: str) -> Iterator[DataFra
     spark.sql(
         f"CREATE TABLE {name} ({LINE} STRING) USING text "
         f"OPTIONS (lineSep {string_literal(LINE_END)}) "
-        f"LOCATION {string_literal(SharedPath(spark, folder).uri)}"
+        f"LOCATION {string_literal(SharedPath(spark, resolve_export(spark, folder)).uri)}"
     )
     try:
         yield spark.table(name)

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, NullType, StructField, StructType
 
 from longshore.errors import SchemaMismatchError
 from longshore.functions import copy_text
 from longshore.functions.copy_text import LOAD_DIALECT, Dialect
 from longshore.functions.evaluation import let, unfused
-from longshore.functions.value_parsing import parse_value
+from longshore.functions.value_parsing import matches, parse_value, scalar_pattern
 from longshore.functions.value_text import PLAIN_TYPES, TEXT_TYPES, TIME_TYPES, value_text
 from longshore.names import column
 from longshore.operators.screening import Screened
@@ -25,6 +26,8 @@ Converters = Mapping[str, Callable[[Column], Column]]
 
 _FAULT = "_fault"
 _NEVER_ESCAPED = (*PLAIN_TYPES, *TIME_TYPES)
+_SCALARS = tuple(each for each in _NEVER_ESCAPED if each is not NullType)
+_MOST_PATTERN_FIELDS = 100
 
 
 def copy_line(schema: StructType, converters: Converters | None = None) -> Column:
@@ -67,37 +70,59 @@ def decode_lines(
 
 
 def screen_lines(
-    lines: DataFrame, schema: StructType, line_column: str = LINE, keep: Sequence[str] = ()
+    lines: DataFrame,
+    schema: StructType,
+    line_column: str = LINE,
+    keep: Sequence[str] = (),
+    dialect: Dialect = LOAD_DIALECT,
 ) -> Screened:
     """Decoded rows to load, and unreadable lines with their status as the reason."""
     line, kept = column(line_column), list(map(column, keep))
-    parsed = _parse_lines(lines, line, schema, LOAD_DIALECT)
+    parsed = _parse_lines(lines, line, schema, dialect)
     load = [*kept, *_values_unless_faulty(schema)]
     return Screened.of(parsed, F.col(_FAULT), load, [*kept, line])
 
 
 def decode_lines_strictly(
-    lines: DataFrame, schema: StructType, dialect: Dialect = LOAD_DIALECT
+    lines: DataFrame, schema: StructType, dialect: Dialect = LOAD_DIALECT, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Decode lines that must all be readable: a bad one fails the job that meets it."""
+    """Decode lines that must all be readable: a bad one fails the job that meets it.
+
+    Every year that the encoder writes is read.
+    """
     failure = F.raise_error(F.concat(F.lit("unreadable COPY line: "), _FAULT))
-    parsed = _parse_lines(lines, F.col(LINE), schema, dialect)
+    parsed = _parse_lines(lines, F.col(LINE), schema, dialect, any_year=True)
     checked = parsed.withColumn(_FAULT, F.when(F.isnotnull(_FAULT), failure))
-    return checked.select(*_values_unless_faulty(schema))
+    return checked.select(*map(column, keep), *_values_unless_faulty(schema))
+
 
+def _parse_lines(
+    lines: DataFrame, line: Column, schema: StructType, dialect: Dialect, any_year: bool = False
+) -> DataFrame:
+    """Add ``_value_<index>`` for each field, and ``_fault``, which is null in a readable line.
 
-def _parse_lines(lines: DataFrame, line: Column, schema: StructType, dialect: Dialect) -> DataFrame:
-    """Add ``_value_<index>`` for each field, and ``_fault``, which is null in a readable line."""
-    fields = F.col("_fields")
-    values = {"_field_count": unfused(F.size(fields))}
-    fault = F.when(copy_text.has_bad_escape(line), "bad_escape")
+    One pattern vouches for all numbers and times of a line. Only where it fails is each of them
+    held against its own.
+    """
+    fields, well_formed = F.col("_fields"), F.col("_well_formed")
+    values, patterns = {"_field_count": unfused(F.size(fields))}, []
+    fault = F.when(~well_formed & copy_text.has_bad_escape(line), "bad_escape")
     fault = fault.when(F.col("_field_count") != len(schema), "field_count")
     for index, field in enumerate(schema):
         name, text = f"_value_{index}", F.get(fields, index)
-        values[name] = _decode(text, field.dataType, dialect)
+        value = _decode(text, field.dataType, dialect, any_year)
+        if isinstance(field.dataType, _SCALARS) and field.dataType.typeName() not in dialect.forms:
+            own = scalar_pattern(field.dataType, any_year=any_year)
+            patterns.append(f"(?:{own}|{re.escape(dialect.null_marker)})")
+            value = F.when(well_formed, text.try_cast(field.dataType)).otherwise(value)
+        else:
+            patterns.append(copy_text.SOUND_FIELD)
+        values[name] = F.when(text != dialect.null_marker, value)
         fault = fault.when(F.isnull(name) & (text != dialect.null_marker), f"bad_{field.name}")
-    split = lines.withColumn("_fields", copy_text.split_fields(line))
-    return split.withColumns(values).withColumn(_FAULT, fault)
+    # Java's matcher recurses into each field, so the pattern of a very wide line is not tried.
+    pattern = copy_text.DELIMITER.join(patterns) if len(schema) <= _MOST_PATTERN_FIELDS else "(?!)"
+    split = {"_fields": copy_text.split_fields(line), "_well_formed": matches(line, pattern)}
+    return lines.withColumns(split).withColumns(values).withColumn(_FAULT, fault)
 
 
 def _values_unless_faulty(schema: StructType) -> list[Column]:
@@ -118,10 +143,13 @@ def _encode(field: StructField, converter: Callable[[Column], Column] | None) ->
     return copy_text.escape(text)
 
 
-def _decode(text: Column, data_type: DataType, dialect: Dialect) -> Column:
-    if isinstance(data_type, _NEVER_ESCAPED):
-        return parse_value(text, data_type)
-    value = copy_text.unescape(text, dialect)
-    if not isinstance(data_type, TEXT_TYPES):
-        value = let(value, lambda unescaped: parse_value(unescaped, data_type))
-    return F.when(text != dialect.null_marker, value)
+def _decode(text: Column, data_type: DataType, dialect: Dialect, any_year: bool) -> Column:
+    def parse(unescaped: Column) -> Column:
+        value = parse_value(unescaped, data_type, any_year=any_year)
+        form = dialect.forms.get(data_type.typeName())
+        return F.when(matches(unescaped, form), value) if form else value
+
+    if isinstance(data_type, _NEVER_ESCAPED) and not dialect.forms:
+        return parse(text)
+    unescaped = copy_text.unescape(text, dialect)
+    return unescaped if isinstance(data_type, TEXT_TYPES) else let(unescaped, parse)

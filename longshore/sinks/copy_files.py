@@ -51,6 +51,8 @@ def _sorted(frame: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
 
 def _number_files(folder: SharedPath) -> None:
     """Spark's own names stop sorting in order at 100,000 tasks or 1,000 files per task."""
-    parts = sorted(folder.names(), key=lambda name: [*map(int, _PART_NAME.match(name).groups())])
-    for number, name in enumerate(parts, start=1):
-        (folder / name).move_to(folder / f"{number:09d}.txt")
+    names = folder.names()
+    parts = sorted(names, key=lambda name: [*map(int, _PART_NAME.match(name).groups())])
+    if parts != names:
+        for number, name in enumerate(parts, start=1):
+            (folder / name).move_to(folder / f"{number:09d}.txt")

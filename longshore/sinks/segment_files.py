@@ -6,11 +6,12 @@ import shutil
 from collections.abc import Iterable, Sequence
 
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from longshore.errors import CountMismatchError
 from longshore.files import ScratchFolder, SharedPath
-from longshore.frames import counted
+from longshore.functions.copy_text import LINE_END
 from longshore.functions.file_masks import SEGMENT_PLACEHOLDER, split_mask
 from longshore.names import Names
 from longshore.operators.copy_lines import LINE, Converters, copy_line
@@ -68,9 +69,14 @@ def fill_segment_files(lines: DataFrame, segments: int, draft: ScratchFolder, ma
 
     A task per segment would cap the parallelism at the number of segments and leave a hot key to
     one task. Instead as many tasks as the data needs write parts, which are then joined as bytes.
+    The files are read again only if their sizes do not add up to the bytes that were sent.
     """
     split_mask(mask)
-    balanced, sent = counted(lines.hint("rebalance", SEGMENT_ID))
+    sent, line = Observation(), F.col(LINE)
+    size = F.sum(F.when(~line.contains(LINE_END), F.octet_length(line) + len(LINE_END)))
+    balanced = lines.hint("rebalance", SEGMENT_ID).observe(
+        sent, F.count("*").alias("rows"), F.coalesce(size, F.lit(0)).alias("bytes")
+    )
     with ScratchFolder(draft, "parts") as scratch:
         balanced.write.mode("append").partitionBy(SEGMENT_ID).text(str(scratch))
         files = {}
@@ -79,10 +85,10 @@ def fill_segment_files(lines: DataFrame, segments: int, draft: ScratchFolder, ma
             file = draft / mask.replace(SEGMENT_PLACEHOLDER, str(segment))
             files[file] = [source / name for name in source.names()]
         _join_parts(files, draft)
-    rows_sent, rows_written = sent.get["rows"], read_lines(draft.spark, str(draft)).count()
-    if rows_sent != rows_written:
-        raise CountMismatchError(mask, rows_sent, rows_written)
-    return rows_written
+    if sum(file.size() for file in files) != sent.get["bytes"]:
+        rows_written = read_lines(draft.spark, str(draft)).count()
+        raise CountMismatchError(mask, sent.get["rows"], rows_written)
+    return sent.get["rows"]
 
 
 def _join_parts(files: dict[SharedPath, list[SharedPath]], draft: SharedPath) -> None:

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from longshore.frames import materialize, report_frame
+from longshore.frames import materialize, pinned
 from longshore.functions.copy_text import LINE_END
 from longshore.functions.file_masks import segment_in_name
 from longshore.operators.copy_lines import LINE, decode_lines_strictly
 from longshore.operators.segments import SEGMENT_ID
+from longshore.sinks.exports import resolve_export
 from longshore.sources.topics import batch_limit
 
 
 def read_lines(spark: SparkSession, paths: str | list[str], **options: str) -> DataFrame:
-    """Every ``line`` of the files, without its LF."""
+    """Every ``line`` of the files, without its LF. An export's folder gives its current files."""
     reader = spark.read.schema(f"{LINE} string").options(lineSep=LINE_END, **options)
-    return reader.text(paths)
+    return reader.text(resolve_export(spark, paths) if isinstance(paths, str) else paths)
 
 
 def read_copy_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -40,11 +41,11 @@ def read_segment_files(spark: SparkSession, path: str, mask: str) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """A folder's lines with ``file_name``, ``line_no`` and ``line_rank``, both from 1.
 
-    The rank is a line's place when the files are read in name order. Lines are numbered within
-    each split as it is scanned; only one row per split is sorted, to find where the split starts.
+    The rank is a line's place when the files are read in name order. A first scan counts the lines
+    of each split, and only those counts are sorted. No line is copied.
     """
     split = ["file_name", "_split_start"]
-    scanned = materialize(
+    scanned = pinned(
         read_lines(spark, folder).select(
             _file_name().alias("file_name"),
             F.col("_metadata.file_block_start").alias("_split_start"),
@@ -52,14 +53,18 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
             LINE,
         )
     )
-    splits = scanned.groupBy(*split).agg(F.min("_id"), F.count("*")).orderBy(*split).collect()
-    shifts, in_folder, in_file = [], 0, {}
-    for file_name, start, first_id, lines in splits:
-        before = in_file.get(file_name, 0)
-        shifts.append((file_name, start, before + 1 - first_id, in_folder + 1 - first_id))
-        in_file[file_name], in_folder = before + lines, in_folder + lines
-    schema = "file_name string, _split_start bigint, _file_shift bigint, _folder_shift bigint"
-    return scanned.join(report_frame(spark, shifts, schema), split).select(
+    sizes = scanned.groupBy(*split).agg(F.max("_id").alias("last_id"), F.count("*").alias("lines"))
+    shifts = sizes.select(
+        *split,
+        *(
+            (F.sum("lines").over(window.orderBy(*split)) - F.col("last_id")).alias(name)
+            for name, window in [
+                ("_file_shift", Window.partitionBy("file_name")),
+                ("_folder_shift", Window.partitionBy()),
+            ]
+        ),
+    )
+    return scanned.join(materialize(shifts), split).select(
         "file_name",
         (F.col("_id") + F.col("_file_shift")).alias("line_no"),
         (F.col("_id") + F.col("_folder_shift")).alias("line_rank"),

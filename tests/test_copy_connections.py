@@ -3,6 +3,7 @@
 import json
 import sys
 import time
+from contextlib import nullcontext
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -14,6 +15,7 @@ from pyspark import TaskContext
 from longshore import (
     CountMismatchError,
     DatabaseWarehouse,
+    Layout,
     LoadError,
     LoadTimeoutError,
     bulk_append,
@@ -21,7 +23,9 @@ from longshore import (
 )
 from longshore.errors import without_passwords
 from longshore.files import SharedPath
+from longshore.loading.bulk_read import copy_out_segments
 from longshore.loading.connections import stage_over_connections
+from longshore.loading.fast_routes import load_by_route
 from longshore.sinks.copy_attempt import ATTEMPT_PROPERTY
 from longshore.sinks.copy_connection import copy_to_connections
 from longshore.sinks.copy_files import write_copy_files
@@ -159,6 +163,33 @@ def test_a_database_pulls_exports_by_either_route_and_notices_a_lost_file(spark,
     assert rows_of(database.read("t").select("s", "id")) == rows_of(rows.union(rows))
 
 
+def test_one_call_takes_rows_into_a_database_by_either_fast_route(spark, database_file, tmp_path):
+    database = DatabaseWarehouse(spark, partial(FakeConnection, database_file))
+    rows = spark.range(9)
+    database.create_table("t", rows.schema)
+    for route, statement in {"external": "CREATE EXTERNAL", "segment": "ON SEGMENT"}.items():
+        folder, layout = str(tmp_path / "out"), Layout("id", segments=3)
+        report = load_by_route(rows, database, "t", route, folder, layout=layout)
+        assert report.result.rows_loaded == 9 and statement in report.statements[0]
+    assert rows_of(database.read("t")) == rows_of(rows.union(rows))
+
+
+def test_a_broken_read_closes_its_connection_and_stores_nothing(spark, warehouse, tmp_path):
+    def messages():
+        yield b"1\n"
+        # The password is made up for this test.
+        raise ConnectionError("lost password=" + "hunter2")
+
+    def connect():
+        cursor = SimpleNamespace(copy=lambda _: nullcontext(messages()))
+        return SimpleNamespace(cursor=lambda: cursor, close=(tmp_path / "closed").touch)
+
+    with pytest.raises(Exception, match="the read broke off") as failure:
+        copy_out_segments("t", spark.range(0).schema, connect, [0], warehouse)
+    assert "hunter2" not in str(failure.value) and (tmp_path / "closed").exists()
+    assert warehouse.read("t").isEmpty()
+
+
 def test_a_database_url_connects_with_the_options_in_the_session(spark, database_file, monkeypatch):
     def connect(url, user):
         assert (url, user) == ("postgresql://db.invalid/dw", "loader")

@@ -7,12 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from longshore import CountMismatchError, Layout, LoadError
 from longshore.files import CHECKPOINT_SETTING, SharedPath, work_folder
 from longshore.loading.external_table import land_lines, load_external
+from longshore.loading.fast_routes import SEGMENT_MASK, load_export
 from longshore.loading.quarantine import read_rejects
 from longshore.operators.segments import with_segment
+from longshore.plans.copy_text import ordered_export
+from longshore.sinks import exports
 from longshore.sinks.copy_files import write_copy_files
-from longshore.sinks.exports import current_export, list_exports
 from longshore.sinks.pipe import pipe_to_loader
 from longshore.sinks.segment_files import write_segment_files
 from longshore.sources.copy_files import read_copy_files, read_numbered_lines, read_segment_files
@@ -32,6 +35,14 @@ def test_work_folders_lie_under_the_checkpoint_setting(spark):
     assert not folder.exists()
 
 
+def test_a_cluster_gets_no_work_folder_on_one_machine(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "master", "local-cluster[2,1,1024]")
+    with pytest.raises(LoadError, match=CHECKPOINT_SETTING):
+        work_folder(spark, "test")
+
+
 def test_awkward_text_survives_files(spark, tmp_path):
     rows = frame_of(spark, "s string", *AWKWARD_TEXT, None)
     export = write_copy_files(rows, str(tmp_path))
@@ -45,19 +56,61 @@ def test_a_byte_order_mark_survives_at_the_start_of_a_file(spark, tmp_path):
     assert rows_of(read_copy_files(spark, export.path, rows.schema)) == rows_of(rows)
 
 
-def test_a_rerun_replaces_the_export_and_an_unfinished_one_does_not(spark, tmp_path):
-    folder, bystander = str(tmp_path), tmp_path / "notes.txt"
-    bystander.write_text("kept")
+def test_a_rerun_replaces_the_export_and_an_unfinished_one_does_not(spark, warehouse, tmp_path):
+    folder, rerun = str(tmp_path / "out"), spark.range(2)
     broken = spark.range(9).where(F.assert_true(F.col("id") < 8, "source broke").isNull())
+    with pytest.raises(Exception, match="source broke"):
+        write_copy_files(broken, folder)
     with pytest.raises(FileNotFoundError):
-        current_export(spark, folder)
-    write_copy_files(spark.range(5), folder)
-    write_copy_files(spark.range(2), folder)
+        read_copy_files(spark, folder, broken.schema)
+    (bystander := tmp_path / "out" / "notes.txt").write_text("kept")
+    assert write_copy_files(spark.range(5), folder).path == write_copy_files(rerun, folder).path
     with pytest.raises(Exception, match="source broke"):
         write_copy_files(broken, folder)
-    current = read_copy_files(spark, current_export(spark, folder), broken.schema)
-    assert rows_of(current) == [(0,), (1,)]
-    assert len(list_exports(spark, folder)) == 2 and bystander.exists()
+    assert rows_of(read_copy_files(spark, folder, rerun.schema)) == [(0,), (1,)]
+    warehouse.create_table("t", rerun.schema)
+    assert load_external(folder, warehouse, "t").loaded.rows_loaded == 2
+    assert {path.parent.name for path in tmp_path.glob("out/**/*.txt")} == {"out", "current"}
+    assert bystander.exists()
+
+
+def test_a_rerun_hides_but_keeps_what_it_did_not_write_itself(spark, tmp_path, monkeypatch):
+    for run in ("yesterday", "today"):
+        monkeypatch.setattr(exports, "_THIS_RUN", run)
+        write_segment_files(spark.range(100), "id", 3, str(tmp_path / "ours"), MASK)
+    assert read_segment_files(spark, str(tmp_path / "ours"), MASK).count() == 100
+    assert len(list(tmp_path.rglob("t_0.txt"))) == 2
+    (tmp_path / "theirs" / "current").mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        write_copy_files(spark.range(1), str(tmp_path / "theirs"))
+
+
+def test_segment_numbers_of_any_length_are_read(spark, tmp_path):
+    (tmp_path / "t_10000.txt").write_text("x\n")
+    assert rows_of(read_segment_files(spark, str(tmp_path), MASK)) == [(10000, "x")]
+
+
+def test_an_ordered_export_keeps_every_year(spark, tmp_path):
+    times = ["-0001-12-31 00:00:00", "0000-01-01 00:00:00", "+10000-01-01 00:00:00"]
+    columns = "1L AS posting_id", "CAST(time AS timestamp_ntz) AS posted_at", "'m' AS memo"
+    postings = frame_of(spark, "time string", *times).selectExpr(*columns)
+    postings.write.parquet(str(tmp_path / "postings.parquet"))
+    exported = ordered_export(spark, str(tmp_path)).selectExpr("line_rank", "string(posted_at)")
+    assert rows_of(exported) == list(enumerate(times, start=1))
+
+
+@pytest.mark.parametrize("route", ["external", "segment"])
+def test_a_lost_or_misplaced_file_publishes_nothing(spark, warehouse, tmp_path, route):
+    rows, files = spark.range(30), tmp_path / "files"
+    warehouse.create_table("t", rows.schema, Layout("id", segments=2))
+    export = write_segment_files(rows, "id", 2, str(tmp_path / "out"), SEGMENT_MASK)
+    first, second = contents(export).items()
+    files.mkdir()
+    (files / first[0]).write_text(second[1])
+    (files / second[0]).write_text(first[1] if route == "segment" else "")
+    with pytest.raises(CountMismatchError):
+        load_export(export._replace(path=str(files)), rows.schema, warehouse, "t", route)
+    assert warehouse.read("t").isEmpty() and warehouse.staging_tables() == []
 
 
 def test_an_ordered_export_reads_in_order_and_splits_equal_keys(spark, tmp_path, setting):
