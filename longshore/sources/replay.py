@@ -2,50 +2,70 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from longshore.files import work_folder
-from longshore.sources.topics import folder_stream
+from longshore.frames import materialize, pinned
+from longshore.operators.skew import lookup_join
+from longshore.records import TOPIC_PARTITION
 
-_LEAST_FILE_ROWS = 5_000
+_DELIVERY = "delivery__no"
 
 
 class Replay:
-    """A table whose rows reach ``stream`` in several deliveries, unchanged and in table order.
+    """A table whose rows reach ``stream`` unchanged, in several deliveries of one batch each.
 
-    Iterating hands over one delivery per step. The copy of the table that this needs is removed
-    at the end of the ``with`` block.
+    Deliveries are equal runs in table order. With ``by_offset``, they are runs of offsets in each
+    topic partition instead, as a broker would send them. Either way the cuts depend on the rows
+    alone. Iterating hands over one delivery per step. The copy of the table that this needs is
+    removed at the end of the ``with`` block.
     """
 
-    def __init__(self, table: DataFrame, deliveries: int = 3):
+    def __init__(self, table: DataFrame, deliveries: int = 3, *, by_offset: bool = False):
         self._table = table
         self._deliveries = deliveries
+        self._numbered = _in_offset_order if by_offset else _in_table_order
 
     def __enter__(self) -> Replay:
         spark = self._table.sparkSession
         self._folder = work_folder(spark, "replay")
         self._waiting, self._inbox = self._folder / "waiting", self._folder / "inbox"
         self._inbox.make_folder()
-        self._table.write.option("maxRecordsPerFile", self._file_rows()).parquet(str(self._waiting))
-        self.stream = folder_stream(spark, str(self._inbox), self._table.schema)
+        numbered = self._numbered(self._table, self._deliveries)
+        numbered.write.partitionBy(_DELIVERY).parquet(str(self._waiting))
+        reader = spark.readStream.schema(self._table.schema).option("recursiveFileLookup", True)
+        self.stream = reader.parquet(str(self._inbox))
         return self
 
     def __exit__(self, *_) -> None:
         self._folder.remove()
 
     def __iter__(self) -> Iterator[int]:
-        files = self._waiting.names()
-        cuts = [len(files) * number // self._deliveries for number in range(self._deliveries + 1)]
         for number in range(self._deliveries):
-            for name in files[cuts[number] : cuts[number + 1]]:
-                (self._waiting / name).move_to(self._inbox / name)
+            if (delivery := self._waiting / f"{_DELIVERY}={number}").exists():
+                delivery.move_to(self._inbox / str(number))
             yield number
 
-    def _file_rows(self) -> int:
-        """Enough files that each delivery has some, and a large one has one for every core."""
-        delivery_rows = max(self._table.count() // self._deliveries, 1)
-        cores = self._table.sparkSession.sparkContext.defaultParallelism
-        return min(delivery_rows, max(math.ceil(delivery_rows / cores), _LEAST_FILE_ROWS))
+    def has_rows(self, delivery: int) -> bool:
+        """Whether a delivery that has been handed over held any row."""
+        return (self._inbox / str(delivery)).exists()
+
+
+def _in_table_order(table: DataFrame, deliveries: int) -> DataFrame:
+    rows = pinned(table.withColumn(_DELIVERY, F.monotonically_increasing_id()))
+    ends = rows.agg(_ends(F.col(_DELIVERY), deliveries)).first()[0] or [0]
+    return rows.withColumn(_DELIVERY, sum((F.col(_DELIVERY) > end).cast("int") for end in ends))
+
+
+def _in_offset_order(records: DataFrame, deliveries: int) -> DataFrame:
+    offset = F.col("msg_offset")
+    ends = records.groupBy(TOPIC_PARTITION).agg(_ends(offset, deliveries).alias(_DELIVERY))
+    passed = F.size(F.filter(F.slice(_DELIVERY, 1, deliveries - 1), lambda end: offset > end))
+    return lookup_join(records, materialize(ends), TOPIC_PARTITION).withColumn(_DELIVERY, passed)
+
+
+def _ends(place: Column, deliveries: int) -> Column:
+    return F.percentile_approx(place, [(number + 1) / deliveries for number in range(deliveries)])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,30 +10,54 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from longshore.functions.wall_time import utc_wall_time
-from longshore.names import Names, name_list
+from longshore.names import Names, name_list, string_literal
 from longshore.records import PAYLOAD, RECORD_SCHEMA
 
 # A backlog of files is worked off in batches of this many bytes for each core of the cluster.
 BATCH_BYTES_PER_CORE = 64 << 20
 
+# A broker's backlog is worked off in batches of this many records. The rest waits; none is dropped.
+BATCH_RECORDS = 5_000_000
+
+# The next offset to read, by topic and partition number.
+Offsets = Mapping[tuple[str, int], int]
+
+_EARLIEST = -2
+
 
 def kafka_stream(
-    spark: SparkSession, brokers: str, topics: Names, options: Mapping[str, str] | None = None
+    spark: SparkSession,
+    brokers: str,
+    topics: Names,
+    options: Mapping[str, str] | None = None,
+    start: Offsets | None = None,
 ) -> DataFrame:
-    """Subscribe to topics, from their earliest records unless a checkpoint says otherwise.
+    """Subscribe to topics, from ``start`` or their earliest records unless there is a checkpoint.
 
-    ``options`` go to Spark's Kafka source, whose connector must be on the class path.
+    ``options`` go to Spark's Kafka source, whose connector must be on the class path. That source
+    refuses a ``start`` which lacks the highest partition of a topic.
     """
-    reader = spark.readStream.format("kafka").options(**kafka_options(brokers, topics, options))
-    return from_kafka_columns(reader.load())
+    reader = spark.readStream.options(**kafka_options(brokers, topics, options, start))
+    return from_kafka_columns(reader.format("kafka").load())
 
 
-def kafka_options(brokers: str, topics: Names, options: Mapping[str, str] | None = None) -> dict:
+def kafka_options(
+    brokers: str,
+    topics: Names,
+    options: Mapping[str, str] | None = None,
+    start: Offsets | None = None,
+) -> dict:
     """The options of a subscription, with the caller's own laid over them."""
+    by_topic = {
+        topic: {number: start.get((topic, number), _EARLIEST) for number in range(highest + 1)}
+        for topic, highest in dict(sorted(start or ())).items()
+        if topic in name_list(topics)
+    }
     return {
         "kafka.bootstrap.servers": brokers,
         "subscribe": ",".join(name_list(topics)),
-        "startingOffsets": "earliest",
+        "startingOffsets": json.dumps(by_topic) if by_topic else "earliest",
+        "maxOffsetsPerTrigger": str(BATCH_RECORDS),
         **(options or {}),
     }
 
@@ -64,3 +89,14 @@ def batch_limit(spark: SparkSession) -> dict[str, int]:
 def subscribe(records: DataFrame, topics: Names) -> DataFrame:
     """The records of the named topics, which are compared exactly."""
     return records.where(F.col("topic").isin(*name_list(topics)))
+
+
+def from_offsets(records: DataFrame, start: Offsets) -> DataFrame:
+    """The records from each partition's start on, as a filter that reaches a folder's files."""
+    read = (f"{in_partition(*own)} AND msg_offset < {offset}L" for own, offset in start.items())
+    return records.where(f"NOT ({' OR '.join(read)})") if start else records
+
+
+def in_partition(topic: str, partition_no: int) -> str:
+    """The SQL condition for the records of one topic partition."""
+    return f"topic = {string_literal(topic)} AND partition_no = {partition_no:d}"

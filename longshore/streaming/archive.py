@@ -2,52 +2,40 @@
 
 from __future__ import annotations
 
-import heapq
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from longshore.layout import Layout
 from longshore.names import Table
-from longshore.records import POSITION
+from longshore.records import POSITION, TOPIC_PARTITION
+from longshore.sources.topics import in_partition
 from longshore.streaming.batches import Batch, Schedule, commit_batch, run_batches
 from longshore.warehouses.parquet import ParquetWarehouse
 
-# The most time spans in the filter that a batch pushes down to the archive's files.
-_MOST_SPANS = 32
-
 
 def archive_once(
     source: DataFrame, warehouse: ParquetWarehouse, table: Table, schedule: Schedule
 ) -> StreamingQuery:
     """Store each broker position once, however late and however often it is delivered again.
 
-    The archive itself is the memory, so there is no state to grow or expire. A redelivery has its
-    original's ``appended_at``, which lets the scan skip the archive's files from other times.
+    The archive itself is the memory, so there is no state to grow or expire. Its files are sorted
+    by position, which lets a batch skip all but the offsets that it spans in each partition.
     """
 
     def load(batch: Batch) -> None:
-        seen = warehouse.read(table).where(_during(batch.rows)).select(POSITION)
+        seen = warehouse.read(table).where(_spanned_by(batch.rows)).select(POSITION)
         unseen = batch.rows.dropDuplicates(POSITION).join(seen, POSITION, "anti")
-        commit_batch(batch, warehouse, {table: unseen})
+        commit_batch(batch, warehouse, {table: unseen.sortWithinPartitions(POSITION)})
 
     warehouse.create_table(table, source.schema, Layout(append_only=True))
     return run_batches(source, load, schedule)
 
 
-def _during(records: DataFrame) -> str:
-    """An SQL condition that covers the records' times, but not the longest pauses between them.
-
-    With a single span, one very late record would have the whole archive read since its time.
-    """
-    by_hour = records.groupBy(F.window("appended_at", "1 hour"))
-    hours = sorted(by_hour.agg(F.min("appended_at"), F.max("appended_at")).drop("window").collect())
-    pauses = [(end, start) for (_, end), (start, _) in itertools.pairwise(hours)]
-    longest = heapq.nlargest(_MOST_SPANS - 1, pauses, key=lambda pause: pause[1] - pause[0])
-    edges = [hours[0][0], *sorted(itertools.chain(*longest)), hours[-1][1]]
+def _spanned_by(records: DataFrame) -> str:
+    """An SQL condition with one range of offsets for each topic partition of the records."""
+    spans = records.groupBy(TOPIC_PARTITION).agg(F.min("msg_offset"), F.max("msg_offset"))
     return " OR ".join(
-        f"appended_at BETWEEN TIMESTAMP_NTZ '{start}' AND TIMESTAMP_NTZ '{end}'"
-        for start, end in zip(edges[::2], edges[1::2])
+        f"{in_partition(*partition)} AND msg_offset >= {first}L AND msg_offset <= {last}L"
+        for *partition, first, last in spans.collect()
     )

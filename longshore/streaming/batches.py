@@ -8,6 +8,7 @@ table takes a load id only once.
 from __future__ import annotations
 
 import contextlib
+import functools
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from longshore.files import SharedPath
-from longshore.frames import cached
+from longshore.frames import cached, counted
 from longshore.warehouses.base import RowsByTable, Warehouse
 
 
@@ -47,6 +48,12 @@ class Batch:
     rows: DataFrame
     number: int
     load_id: str
+    record_count: int
+
+    @property
+    def notes(self) -> dict[str, int]:
+        """What the batch's commit records about it."""
+        return {"batch_no": self.number, "record_count": self.record_count}
 
 
 def run_batches(
@@ -55,13 +62,16 @@ def run_batches(
     """Start handing the stream's non-empty batches to ``handle``. Its errors stop the stream."""
     failures: list[Exception] = []
 
+    @functools.cache
+    def stream_id() -> str:
+        metadata = SharedPath(stream.sparkSession, schedule.checkpoint) / "metadata"
+        return json.loads(metadata.read_text())["id"]
+
     def on_batch(rows: DataFrame, number: int) -> None:
         try:
             with cached(rows) if schedule.cache else contextlib.nullcontext():
-                if not rows.isEmpty():
-                    metadata = SharedPath(rows.sparkSession, schedule.checkpoint) / "metadata"
-                    stream_id = json.loads(metadata.read_text())["id"]
-                    handle(Batch(rows, number, f"{stream_id}-{number:010d}"))
+                if record_count := _count(rows):
+                    handle(Batch(rows, number, f"{stream_id()}-{number:010d}", record_count))
         except Exception as error:
             failures.append(error)
             raise
@@ -87,6 +97,11 @@ def run_batches(
 
 def commit_batch(batch: Batch, warehouse: Warehouse, rows: RowsByTable) -> None:
     """Stage the batch's rows for each table and commit them as one, noting its record count."""
-    with warehouse.staged(rows, batch.load_id) as loads:
-        record_count = sum(load.rows_sent for load in loads)
-        warehouse.commit(*loads, notes={"batch_no": batch.number, "record_count": record_count})
+    warehouse.load_together(rows, batch.load_id, batch.notes)
+
+
+def _count(rows: DataFrame) -> int:
+    """Unlike ``count``, this takes a single stage."""
+    bare, observation = counted(rows.select())
+    bare.write.format("noop").mode("append").save()
+    return observation.get["rows"]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +11,16 @@ from pyspark.sql.types import StringType, StructType
 
 from longshore.functions.value_parsing import parse_utc_second
 from longshore.layout import Layout, Range
-from longshore.loading.json_tables import Infer, NewKeys, fit_table
+from longshore.loading.json_tables import Infer, NewKeys, screen_inferred
 from longshore.loading.quarantine import create_screened_tables
 from longshore.names import Names, Table, TableName
 from longshore.operators.json_rows import json_field, screen_json
 from longshore.operators.json_schema import infer_schema
 from longshore.operators.screening import Screened
-from longshore.sources.topics import subscribe
+from longshore.records import POSITION
+from longshore.sources.topics import from_offsets, subscribe
 from longshore.streaming.batches import Batch, Schedule, commit_batch, run_batches
+from longshore.streaming.positions import ReaderGroup
 from longshore.streaming.record_ingest import ingest_screened
 from longshore.warehouses.base import Warehouse
 
@@ -33,10 +35,23 @@ def ingest_json(
     table: Table,
     schedule: Schedule,
     layout: Layout = Layout(),
+    *,
+    group_name: str | None = None,
 ) -> StreamingQuery:
-    """Load the messages of comma-separated topics into a table with a declared schema."""
-    screened = screen_json(subscribe(source, topics), schema)
-    return ingest_screened(screened, warehouse, table, schedule, layout)
+    """Load the messages of comma-separated topics into a table with a declared schema.
+
+    With a ``group_name``, rows keep their positions, every commit also publishes the batch's offset
+    ranges under that name, and the load starts where the published ranges end.
+    """
+
+    def screen(records: DataFrame) -> Screened:
+        return screen_json(records, schema, keep=POSITION if group_name else ())
+
+    records = subscribe(source, topics)
+    if not group_name:
+        return ingest_screened(screen(records), warehouse, table, schedule, layout)
+    create_screened_tables(screen(records), warehouse, table, layout)
+    return _ingest(records, screen, warehouse, table, schedule, group_name)
 
 
 def ingest_inferred_json(
@@ -49,20 +64,41 @@ def ingest_inferred_json(
     *,
     new_keys: NewKeys = "error",
     infer: Infer = infer_schema,
+    group_name: str | None = None,
 ) -> StreamingQuery:
     """Load messages without a declared schema: the first non-empty batch defines the table.
 
-    Each batch's schema is inferred anew and bound to the table by name; see ``fit_table`` for
+    Each batch's schema is inferred anew and bound to the table by name; see ``screen_inferred`` for
     ``new_keys``. With ``infer=text_schema`` all columns are text, so no value is ever mistyped.
+    Offsets are published under a ``group_name`` as by ``ingest_json``.
     """
 
-    def load(batch: Batch) -> None:
-        schema = fit_table(warehouse, table, infer(batch.rows), new_keys, layout)
-        screened = screen_json(batch.rows, schema)
+    def screen(records: DataFrame) -> Screened:
+        screened = screen_inferred(records, warehouse, table, new_keys, layout, infer)
         create_screened_tables(screened, warehouse, table)
-        commit_batch(batch, warehouse, {table: screened})
+        return screened
+
+    return _ingest(subscribe(source, topics), screen, warehouse, table, schedule, group_name)
+
+
+def _ingest(
+    records: DataFrame,
+    screen: Callable[[DataFrame], Screened],
+    warehouse: Warehouse,
+    table: Table,
+    schedule: Schedule,
+    group_name: str | None,
+) -> StreamingQuery:
+    group = ReaderGroup(warehouse, group_name) if group_name else None
+
+    def load(batch: Batch) -> None:
+        rows = {table: screen(batch.rows)}
+        if group:
+            group.commit(batch, rows)
+        else:
+            commit_batch(batch, warehouse, rows)
 
-    return run_batches(subscribe(source, topics), load, schedule)
+    return run_batches(from_offsets(records, group.offsets if group else {}), load, schedule)
 
 
 def ingest_per_topic(

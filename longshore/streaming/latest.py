@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from longshore.frames import cached
+from longshore.layout import Layout
 from longshore.names import Names, Table
 from longshore.operators.merge import latest_per_key
+from longshore.operators.segments import SEGMENT_ID, with_segment
 from longshore.records import PAYLOAD
 from longshore.sources.topics import subscribe
 from longshore.streaming.batches import Batch, Schedule, run_batches
@@ -18,40 +23,40 @@ _RECENCY = ["appended_at", "partition_no", "msg_offset"]
 
 
 def ingest_latest(
-    source: DataFrame, topics: Names, warehouse: ParquetWarehouse, table: Table, schedule: Schedule
+    source: DataFrame,
+    topics: Names,
+    warehouse: ParquetWarehouse,
+    table: Table,
+    schedule: Schedule,
+    segments: int = 16,
 ) -> StreamingQuery:
-    """Merge each batch into the table in one commit; ``read_latest`` gives the live messages.
+    """Merge each batch in one commit, so that the table always has one row for each live key.
 
-    A deletion, which is a null value, stays in the table so that an older record cannot undo it.
-    Rewriting a large table for every batch would cost far more than the batch, so a batch's winners
-    are appended until the appended rows reach half of the last rewrite, and only then folded in.
+    The table is stored in segments by key, and a batch rewrites only those that it touches; give a
+    large table many. A deletion, which is a null value, moves its key to ``<table>_deleted``, where
+    it keeps an older record from bringing the key back.
     """
+    deleted = warehouse.resolve(table).with_suffix("_deleted")
+    belongs = {table: F.col(PAYLOAD).isNotNull(), deleted: F.col(PAYLOAD).isNull()}
 
     def merge(batch: Batch) -> None:
-        if warehouse.finish_if_committed(batch.load_id, table):
+        if warehouse.finish_if_committed(batch.load_id, *belongs):
             return
-
-        def folded(old: DataFrame) -> DataFrame:
-            return _winners(old.select(*batch.rows.columns).union(batch.rows))
-
-        sizes = [load.rows_loaded for load in warehouse.live_loads(table)]
-        if sizes and sum(sizes[1:]) >= sizes[0] / 2:
-            load = warehouse.stage_rewrite(table, folded, batch.load_id)
-        else:
-            load = warehouse.stage(_winners(batch.rows), table, batch.load_id)
-        # Rows that the previous batch replaced go now, after their readers have had an interval.
-        warehouse.drop_replaced(table)
-        warehouse.commit(load, notes={"batch_no": batch.number})
-
-    warehouse.create_table(table, source.schema)
+        routed = with_segment(batch.rows.select(_KEY), _KEY, layout.segments)
+        touched = {str(segment) for (segment,) in routed.select(SEGMENT_ID).distinct().collect()}
+        old = {name: warehouse.live_loads(name, touched) for name in belongs}
+        rows = [batch.rows, *(warehouse.read_loads(name, loads) for name, loads in old.items())]
+        with cached(latest_per_key(reduce(DataFrame.unionByName, rows), _KEY, _RECENCY)) as winners:
+            new = {name: winners.where(condition) for name, condition in belongs.items()}
+            with warehouse.staged(new, batch.load_id) as loads:
+                for load, replaced in zip(loads, old.values()):
+                    load.replaces = replaced
+                    # Rows that the batch before replaced go now; their readers had an interval.
+                    warehouse.drop_replaced(load.table)
+                warehouse.commit(*loads, notes=batch.notes)
+
+    warehouse.create_table(table, source.schema, Layout(_KEY, segments=segments))
+    warehouse.create_table_like(deleted, table)
+    layout = warehouse.layout(table)
     keyed = subscribe(source, topics).where(F.col("msg_key").isNotNull())
     return run_batches(keyed, merge, schedule)
-
-
-def read_latest(warehouse: ParquetWarehouse, table: Table) -> DataFrame:
-    """The winning record of every key that has not been deleted."""
-    return _winners(warehouse.read(table)).where(F.col(PAYLOAD).isNotNull())
-
-
-def _winners(records: DataFrame) -> DataFrame:
-    return latest_per_key(records, _KEY, _RECENCY)

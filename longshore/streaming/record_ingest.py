@@ -7,17 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from longshore.frames import materialize
 from longshore.layout import Layout
 from longshore.loading.quarantine import create_screened_tables
 from longshore.names import Names, Table
 from longshore.operators.copy_lines import screen_lines
-from longshore.operators.offsets import offset_ranges, resume_offsets
+from longshore.operators.offsets import offset_ranges
 from longshore.operators.screening import Screened
-from longshore.operators.skew import lookup_join
-from longshore.records import TOPIC_PARTITION
-from longshore.sources.topics import subscribe
+from longshore.sources.topics import from_offsets, subscribe
 from longshore.streaming.batches import Batch, Schedule, commit_batch, run_batches
+from longshore.streaming.positions import stored_offsets
 from longshore.warehouses.base import Warehouse
 
 
@@ -63,8 +61,7 @@ def ingest_with_offset_ledger(
         return {table: records, ledger: ranges}
 
     def load(batch: Batch) -> None:
-        notes = {"batch_no": batch.number}
-        warehouse.load_together(frames(batch.rows, batch.number), batch.load_id, notes)
+        commit_batch(batch, warehouse, frames(batch.rows, batch.number))
 
     for name, rows in frames(source, 0).items():
         warehouse.create_table(name, rows.schema)
@@ -82,15 +79,8 @@ def ingest_from_offsets(
 ) -> StreamingQuery:
     """Take over from a reader: start each partition at its furthest commit, or else at the start.
 
-    From then on the schedule's checkpoint holds the position.
+    From then on the schedule's checkpoint holds the position. A folder's files are skipped by their
+    statistics; give a broker the same ``stored_offsets`` as its start.
     """
-    own = commits.where(F.col("group_name") == group_name)
-    positions = materialize(resume_offsets(own).drop("group_name"))
-    unread = F.col("resume_offset").isNull() | (F.col("msg_offset") >= F.col("resume_offset"))
-
-    def load(batch: Batch) -> None:
-        placed = lookup_join(batch.rows, positions, TOPIC_PARTITION)
-        commit_batch(batch, warehouse, {table: placed.where(unread).drop("resume_offset")})
-
-    warehouse.create_table(table, source.schema)
-    return run_batches(subscribe(source, topics), load, schedule)
+    unread = from_offsets(subscribe(source, topics), stored_offsets(commits, group_name))
+    return ingest_rows(unread, warehouse, table, schedule)

@@ -10,13 +10,15 @@ from pyspark.sql.types import StructType
 
 from longshore import DatabaseWarehouse, Layout, Range, Schedule, SchemaMismatchError
 from longshore.loading.quarantine import read_rejects
+from longshore.operators.offsets import audit_commits, reader_lag
 from longshore.sources import topics
 from longshore.sources.copy_files import read_segment_files, stream_lines
 from longshore.sources.replay import Replay
 from longshore.streaming import json_ingest, record_ingest
 from longshore.streaming.archive import archive_once
 from longshore.streaming.batches import run_batches
-from longshore.streaming.latest import ingest_latest, read_latest
+from longshore.streaming.latest import ingest_latest
+from longshore.streaming.positions import OFFSET_COMMITS
 from longshore.streaming.segment_export import export_segment_batches
 from tests.building import frame_of
 from tests.comparison import rows_of
@@ -34,9 +36,9 @@ class Feed:
         self.stream = topics.folder_stream(spark, str(folder / "inbox"))
         self.schedule = Schedule(str(folder / "checkpoint"), drain=True)
 
-    def send(self, *values, topic="t", key=None, offsets=None):
+    def send(self, *values, topic="t", key=None, offsets=None, hour=0):
         rows = [
-            (topic, 0, offset, datetime(2025, 6, 1) + timedelta(offset), key, value)
+            (topic, 0, offset, datetime(2025, 6, 1, hour) + timedelta(offset), key, value)
             for value, offset in zip(values, offsets or self._offsets)
         ]
         records = frame_of(self._spark, topics.RECORD_SCHEMA, *rows)
@@ -168,6 +170,37 @@ def test_a_takeover_starts_at_the_stored_offsets(spark, feed, warehouse, setting
     assert rows_of(warehouse.read("t").select("msg_value")) == [("c",), ("d",)]
 
 
+def test_published_offsets_let_audits_watch_and_another_loader_take_over(
+    spark, feed, warehouse, tmp_path, monkeypatch
+):
+    def ingest(schedule):
+        json_ingest.ingest_json(feed.stream, "t", ID, warehouse, "t", schedule, group_name="us")
+
+    feed.send('{"id":1}', "oops", offsets=[3, 4])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(warehouse.ledger, "record", lambda *_: 1 / 0)
+        ingest(feed.schedule)
+    ingest(feed.schedule)
+    feed.forget_last_position()
+    ingest(feed.schedule)
+    feed.send('{"id":2}', offsets=[9])
+    ingest(Schedule(str(tmp_path / "another"), drain=True))
+
+    commits = warehouse.read(OFFSET_COMMITS)
+    assert rows_of(commits.drop("committed_at")) == [("us", "t", 0, 3, 5), ("us", "t", 0, 5, 10)]
+    assert rows_of(warehouse.read("t")) == [("t", 0, 3, 1), ("t", 0, 9, 2)]
+    lag = reader_lag(spark.read.parquet(str(tmp_path / "inbox")), commits)
+    assert lag.first().pending_records == 0 and audit_commits(commits).isEmpty()
+
+
+def test_a_restamped_redelivery_is_counted_but_stored_once(feed, warehouse):
+    for hour, offsets in enumerate(([1, 2], [1, 2, 3])):
+        feed.send(*["same"] * len(offsets), offsets=offsets, hour=hour)
+        archive_once(feed.stream, warehouse, "t", feed.schedule)
+    history = warehouse.ledger.history().select("notes.record_count", "rows_loaded")
+    assert rows_of(history) == [("2", 2), ("3", 1)]
+
+
 def test_the_archive_keeps_each_position_once_in_any_order(feed, warehouse):
     for offsets in ([5, 5, 9], [20], [1, 5, 7]):
         feed.send(*["same"] * len(offsets), offsets=offsets)
@@ -184,14 +217,25 @@ def test_the_archive_recognises_redeliveries_from_many_different_days(feed, ware
 
 
 def test_an_older_record_undoes_neither_an_update_nor_a_deletion(feed, warehouse):
-    arrivals = [("a", None, 9), ("", "new", 8), (None, "x", 7), ("a", "old", 1), ("", "old", 2)]
-    for key, value, offset in arrivals:
+    arrivals = [
+        ("a", "first", 3, {"a": "first"}),
+        ("", "new", 8, {"": "new", "a": "first"}),
+        ("a", None, 9, {"": "new"}),
+        (None, "x", 7, {"": "new"}),
+        ("a", "old", 1, {"": "new"}),
+        ("", "old", 2, {"": "new"}),
+    ]
+    tokens = []
+    for key, value, offset, live in arrivals:
         feed.send(value, key=key, offsets=[offset])
         ingest_latest(feed.stream, "t", warehouse, "t", feed.schedule)
+        assert rows_of(warehouse.read("t").select("msg_key", "msg_value")) == list(live.items())
+        tokens.append({load.token for load in warehouse.live_loads("t")})
     feed.forget_last_position()
     ingest_latest(feed.stream, "t", warehouse, "t", feed.schedule)
-    assert rows_of(read_latest(warehouse, "t").select("msg_key", "msg_value")) == [("", "new")]
-    assert warehouse.ledger.commit_count() == 4 and len(warehouse.live_loads("t")) < 4
+    assert warehouse.ledger.commit_count() == 5
+    # The segment of a key that a batch lacks keeps its files.
+    assert tokens[0] < tokens[1] > tokens[2] == tokens[4] != tokens[5]
 
 
 def test_a_replayed_batch_exports_no_second_folder(spark, feed, tmp_path):
@@ -231,6 +275,9 @@ def test_kafka_options_and_columns(spark):
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": "5",
     }
+    resumed = topics.kafka_options("b:9092", "x", start={("x", 2): 7, ("x", 0): 5, ("z", 0): 1})
+    assert resumed["startingOffsets"] == '{"x": {"0": 5, "1": -2, "2": 7}}'
+    assert int(resumed["maxOffsetsPerTrigger"]) == topics.BATCH_RECORDS
     schema = """
         key binary, value binary, topic string, partition int, offset long, timestamp timestamp
     """
