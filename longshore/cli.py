@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from longshore.errors import LoadError
-from longshore.functions.file_masks import SEGMENT_PLACEHOLDER
-from longshore.layout import Layout
+from longshore.layout import Layout, Range
+from longshore.loading.fast_routes import SEGMENT_MASK, Route, load_by_route
 from longshore.loading.json_tables import NewKeys
 from longshore.names import DEFAULT_NAMESPACE, name_list
 from longshore.plans.registry import all_jobs
@@ -27,6 +27,7 @@ from longshore.sources.copy_files import read_copy_files
 from longshore.sources.topics import folder_stream, kafka_stream
 from longshore.streaming.batches import Schedule
 from longshore.streaming.json_ingest import ingest_inferred_json, ingest_json
+from longshore.streaming.positions import ReaderGroup
 from longshore.warehouses.base import Warehouse
 from longshore.warehouses.opening import open_warehouse
 
@@ -40,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("longshore").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (LoadError, ValueError) as error:
+    except (LoadError, OSError, ValueError) as error:
         print(f"longshore: {error}", file=sys.stderr)
         return 1
     return 0
@@ -50,11 +51,18 @@ def load(arguments: Arguments) -> None:
     """Load files into a table through staging and commit, creating the table if it is absent."""
     warehouse = _warehouse(arguments)
     rows = _read_source(warehouse.spark, arguments)
-    warehouse.create_table(arguments.table, rows.schema, _layout(arguments))
+    table, layout, load_id = arguments.table, _layout(arguments), arguments.load_id
+    if arguments.route and not arguments.export_folder:
+        raise ValueError("--route needs --export-folder")
+    warehouse.create_table(table, rows.schema, layout, dict(arguments.column_type))
     if arguments.direct:
-        print(warehouse.append(rows, arguments.table))
+        print(warehouse.append(rows, table))
+    elif arguments.route:
+        way = table, arguments.route, arguments.export_folder
+        options = {"location": arguments.location, "layout": layout, "load_id": load_id}
+        print(load_by_route(rows, warehouse, *way, **options).result)
     else:
-        print(warehouse.load(rows, arguments.table, arguments.load_id))
+        print(warehouse.load(rows, table, load_id))
 
 
 def export(arguments: Arguments) -> None:
@@ -73,18 +81,21 @@ def ingest(arguments: Arguments) -> None:
     warehouse = _warehouse(arguments)
     topics, table, layout = arguments.topics, arguments.table, _layout(arguments)
     if arguments.brokers:
-        source = kafka_stream(warehouse.spark, arguments.brokers, topics, dict(arguments.option))
+        start = ReaderGroup(warehouse, arguments.group).offsets if arguments.group else None
+        subscription = arguments.brokers, topics, dict(arguments.option), start
+        source = kafka_stream(warehouse.spark, *subscription)
     else:
         source = folder_stream(warehouse.spark, arguments.folder)
     schedule = Schedule(
         arguments.checkpoint, arguments.interval, arguments.drain, cache=bool(arguments.brokers)
     )
+    target = warehouse, table, schedule, layout
     if arguments.schema:
         schema = StructType.fromDDL(arguments.schema)
-        query = ingest_json(source, topics, schema, warehouse, table, schedule, layout)
+        query = ingest_json(source, topics, schema, *target, group_name=arguments.group)
     else:
         query = ingest_inferred_json(
-            source, topics, warehouse, table, schedule, layout, new_keys=arguments.new_keys
+            source, topics, *target, new_keys=arguments.new_keys, group_name=arguments.group
         )
     query.awaitTermination()
 
@@ -114,7 +125,13 @@ def _warehouse(arguments: Arguments) -> Warehouse:
 
 
 def _layout(arguments: Arguments) -> Layout:
-    return Layout(arguments.distributed_by, arguments.segments, append_only=arguments.append_only)
+    return Layout(
+        arguments.distributed_by,
+        arguments.segments,
+        append_only=arguments.append_only,
+        partition_by=arguments.partition_by,
+        ranges=[Range(*each) for each in arguments.range],
+    )
 
 
 def _read_source(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -139,14 +156,19 @@ def _parser() -> argparse.ArgumentParser:
             add_group(own)
         return own.add_argument
 
-    add = command(load, _add_files, _add_target, _add_routing, _add_parsing, _add_session)
+    add = command(
+        load, _add_files, _add_target, _add_types, _add_routing, _add_parsing, _add_session
+    )
     add("--load-id", help="a table takes each id once, so the command is safe to run again")
     add("--direct", action="store_true", help="append without staging")
+    add("--route", choices=get_args(Route), help="have the segments read exported files")
+    add("--export-folder", help="where --route puts the files")
+    add("--location", help="the URL or path under which the database sees those files")
 
     add = command(export, _add_files, _add_routing, _add_parsing, _add_session)
-    add("folder", help="gets a new numbered export each time")
+    add("folder", help="a rerun replaces the export in it")
     add("--order-by", type=name_list, default=(), metavar="COLUMNS")
-    add("--mask", default=f"segment_{SEGMENT_PLACEHOLDER}.txt", help="default: %(default)s")
+    add("--mask", default=SEGMENT_MASK, help="default: %(default)s")
     add("--null-segment", type=int, help="without it, a null key is an error")
 
     add = command(ingest, _add_topics, _add_target, _add_routing, _add_parsing, _add_session)
@@ -154,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--interval", type=_seconds, default=Schedule.interval, metavar="SECONDS")
     add("--drain", action="store_true", help="stop once the present records are loaded")
     add("--new-keys", choices=get_args(NewKeys), default="error", help="without --schema")
+    add("--group", help="publish offsets under this name, and start where they end")
 
     command(jobs)
 
@@ -188,6 +211,14 @@ def _add_target(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--timeout", type=_seconds, default=DEFAULT_TIMEOUT, metavar="SECONDS")
     parser.add_argument("--max-connections", type=int, help="to the database, at any one time")
     parser.add_argument("--append-only", action="store_true", help="store a new table by column")
+    parser.add_argument("--partition-by", metavar="COLUMN", help="store a new table by its ranges")
+    parser.add_argument(
+        "--range", nargs=3, action="append", default=[], metavar=("NAME", "START", "END")
+    )
+
+
+def _add_types(parser: argparse.ArgumentParser) -> None:
+    _add_pairs(parser, "--column-type", "another type for a column, such as amount=NUMERIC(18,4)")
 
 
 def _add_routing(parser: argparse.ArgumentParser) -> None:

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from longshore.files import work_folder
 from longshore.frames import materialize
-from longshore.operators.copy_lines import STATUS, decode_lines, encode_lines
+from longshore.operators.copy_lines import STATUS, decode_lines, decode_lines_strictly, encode_lines
 from longshore.operators.line_repair import rejoin_broken_lines
 from longshore.operators.profile import audit_unsafe_text
 from longshore.plans.common import DELIVERED_POSTING, labelled
 from longshore.sinks.copy_files import write_copy_files
 from longshore.sources.copy_files import read_lines, read_numbered_lines
-from longshore.sources.tables import read_spread, read_table
+from longshore.sources.tables import read_table
 
 _NESTED_COLUMNS = ["c_binary", "c_array", "c_tags", "c_map", "c_struct"]
 
@@ -44,15 +44,17 @@ def copy_encode_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copy_export_long_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export documents and web pages, each whole text on one line; return the lines read back."""
+    """Export documents and web pages, a whole text to a line, twice over; return the lines."""
     columns = {
         "documents": ["doc_id", "text", "lang", "source", "n_chars"],
         "pages": ["page_id", "url", "html"],
     }
     folder, lines = work_folder(spark, "export"), {}
     for name, wanted in columns.items():
-        rows = read_spread(spark, data_dir, name).select(wanted)
-        lines[name] = read_lines(spark, write_copy_files(rows, str(folder / name)).path)
+        rows = read_table(spark, data_dir, name).select(wanted)
+        for _ in ("run", "rerun"):
+            write_copy_files(rows, str(folder / name))
+        lines[name] = read_lines(spark, str(folder / name))
     return labelled(lines)
 
 
@@ -71,7 +73,7 @@ def ordered_export(spark: SparkSession, data_dir: str) -> DataFrame:
     order = [F.asc_nulls_last("posted_at"), "posting_id"]
     export = write_copy_files(postings, str(work_folder(spark, "export")), order_by=order)
     lines = read_numbered_lines(spark, export.path)
-    decoded = decode_lines(lines, postings.schema, keep=["line_rank"])
+    decoded = decode_lines_strictly(lines, postings.schema, keep=["line_rank"])
     return decoded.select("line_rank", "posting_id", "posted_at", "memo")
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import contextlib
 import threading
+from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
 
-from pyspark import TaskContext
+from pyspark import Accumulator, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,14 +46,15 @@ class PlannedFailure(LoadError):
 class BreakingConnection(LandingConnection):
     """On a first attempt, breaks off halfway through the write that carries the given row."""
 
-    def __init__(self, row_id: int, folder_uri: str):
+    def __init__(self, row_id: int, breaks: Accumulator, folder_uri: str):
         super().__init__(folder_uri)
-        self._row_id = row_id
+        self._row_id, self._breaks = row_id, breaks
         self._first_attempt = TaskContext.get().getLocalProperty(ATTEMPT_PROPERTY) == "1"
 
     def write(self, data: memoryview) -> None:
         if self._first_attempt and _carries(data, self._row_id):
             super().write(data[: len(data) // 2])
+            self._breaks.add(1)
             raise PlannedFailure("the connection broke off")
         super().write(data)
 
@@ -102,7 +104,7 @@ def staged_load_abort(spark: SparkSession, data_dir: str) -> DataFrame:
     abandoned = warehouse.stage(new, "postings")
     observe("staged")
     abandoned.abort()
-    with contextlib.suppress(NotStagedError):
+    with _must_fail(NotStagedError):
         abandoned.commit()
     observe("aborted")
     load = warehouse.stage(new, "postings")
@@ -133,7 +135,7 @@ def chain_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
 
     observe("staged")
     warehouse.failing_table = "postings"
-    with contextlib.suppress(PlannedFailure):
+    with _must_fail(PlannedFailure, has_rows=chain[-1].rows_sent > 0):
         warehouse.commit(*chain)
     observe("failed")
     warehouse.commit(*chain)
@@ -147,8 +149,11 @@ def retry_safe_load(spark: SparkSession, data_dir: str) -> DataFrame:
     postings = read_table(spark, data_dir, "postings")
     rows = _in_several_partitions(postings.select("posting_id", "account_id", "amount", "memo"))
     warehouse = warehouse_for("postings", rows)
-    receiver = partial(BreakingConnection, _first_posting_id(postings))
+    first_id, breaks = _first_posting_id(postings), spark.sparkContext.accumulator(0)
+    receiver = partial(BreakingConnection, first_id, breaks)
     stage_over_connections(rows, warehouse, "postings", receiver=receiver).commit()
+    if first_id is not None and not breaks.value:
+        raise LoadError("the drill proves nothing: no connection broke")
     return warehouse.read("postings")
 
 
@@ -219,13 +224,24 @@ def stream_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     with Replay(records) as replay:
         for delivery in replay:
             if delivery in stops:
-                with contextlib.suppress(PlannedFailure):
+                with _must_fail(PlannedFailure, has_rows=replay.has_rows(delivery)):
                     run_batches(replay.stream, stops[delivery], schedule)
             ingest_rows(replay.stream, ParquetWarehouse(spark, root), "records", schedule)
     loaded = ParquetWarehouse(spark, root).read("records")
     return loaded.select("topic", "partition_no", "msg_offset", "msg_value")
 
 
+@contextlib.contextmanager
+def _must_fail(expected: type[LoadError], has_rows: bool = True) -> Iterator[None]:
+    """Only a load without rows may get past the fault that a drill has set for it."""
+    try:
+        yield
+    except expected:
+        return
+    if has_rows:
+        raise LoadError(f"the drill proves nothing: there was no {expected.__name__}")
+
+
 def _in_several_partitions(rows: DataFrame) -> DataFrame:
     """Only an input so small that it is read in a piece or two is shuffled."""
     if rows.rdd.getNumPartitions() >= _LEAST_PARTITIONS:

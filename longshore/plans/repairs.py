@@ -21,7 +21,7 @@ from longshore.operators.screening import REASON
 from longshore.operators.segments import SEGMENT_ID
 from longshore.plans.common import STORED_SEGMENTS, new_warehouse, warehouse_for, warehouse_with
 from longshore.records import POSITION
-from longshore.sources.tables import read_spread, read_table
+from longshore.sources.tables import read_table
 from longshore.sources.topics import subscribe
 
 EXPANDED_SEGMENTS = 36
@@ -132,7 +132,7 @@ def reject_retry_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns every payment: the loaded ones with their values, the others with their ``reason``.
     """
-    payments = subscribe(read_spread(spark, data_dir, "topic_records"), "payments")
+    payments = subscribe(read_table(spark, data_dir, "topic_records"), "payments")
     warehouse, schema = new_warehouse(spark), StructType.fromDDL("id bigint, amount double")
     load_screened(screen_json(payments, schema), warehouse, "payments")
     maintenance.retry_rejects(warehouse, "payments", partial(screen_json_leniently, schema=schema))

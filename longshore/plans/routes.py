@@ -1,37 +1,41 @@
-"""The routes by which rows reach a warehouse, one job each, and a race between them."""
+"""The routes by which rows reach a warehouse or leave it, one job each."""
 
 from __future__ import annotations
 
 import logging
-import time
-from collections.abc import Callable
+from datetime import date
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from longshore.errors import LoadError
-from longshore.files import work_folder
-from longshore.frames import report_frame
-from longshore.loading.connections import stage_over_connections
+from longshore.files import is_single_process, work_folder
+from longshore.layout import PARTITION_NAME, Layout, Range
+from longshore.loading.bulk_read import copy_out_segments
 from longshore.loading.external_table import land_lines, load_external
-from longshore.operators.copy_lines import LINE, decode_lines_strictly
+from longshore.loading.fast_routes import load_by_route
+from longshore.operators.copy_lines import LINE
+from longshore.operators.segments import SEGMENT_ID
 from longshore.plans.common import (
     DELIVERED_POSTING,
     NULL_SEGMENT,
     PLANNED_SEGMENTS,
     STORED_SEGMENTS,
+    labelled,
     new_warehouse,
-    warehouse_for,
+    split_at_extract,
 )
 from longshore.sinks.copy_connection import copy_to_connections
 from longshore.sinks.copy_files import write_copy_files
-from longshore.sinks.exports import current_export
 from longshore.sinks.landing import LandingConnection, landed_lines
 from longshore.sinks.pipe import pipe_to_loader
 from longshore.sinks.segment_files import write_segment_files
 from longshore.sources.copy_files import read_copy_files, read_segment_files
-from longshore.sources.tables import read_spread, read_table
+from longshore.sources.tables import read_table
+from longshore.sources.unloads import UnloadConnection, store_unload
 from longshore.warehouses.base import bulk_append, new_load_id
 from longshore.warehouses.jdbc import JdbcWarehouse
 from longshore.warehouses.opening import open_warehouse
@@ -39,6 +43,10 @@ from longshore.warehouses.opening import open_warehouse
 JDBC_URL_SETTING = "spark.longshore.jdbc.url"
 
 _SENT_COLUMNS = ["posting_id", "account_id", "amount", "memo"]
+_NOTICE = """
+    notice_id bigint, account_id bigint, sent_at timestamp_ltz, amount decimal(12,2),
+    is_read boolean, seal binary, body string
+"""
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +66,7 @@ def copy_file_checkpoint_load(spark: SparkSession, data_dir: str) -> DataFrame:
     write_copy_files(rows, checkpoint)
 
     warehouse = new_warehouse(spark)
-    restored = read_copy_files(spark, current_export(spark, checkpoint), rows.schema)
+    restored = read_copy_files(spark, checkpoint, rows.schema)
     bulk_append(restored, warehouse, "typed_rows")
     return warehouse.read("typed_rows").withColumn("c_map", F.sort_array(F.map_entries("c_map")))
 
@@ -74,13 +82,14 @@ def external_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one file of postings per segment; return each line with its file's segment."""
+    """Write one file of postings per segment, twice over; return the folder's lines by segment."""
     postings = read_table(spark, data_dir, "postings").select(_SENT_COLUMNS)
     folder, mask = str(work_folder(spark, "export")), "postings_<SEGID>.txt"
-    export = write_segment_files(
-        postings, "account_id", PLANNED_SEGMENTS, folder, mask, null_segment=NULL_SEGMENT
-    )
-    return read_segment_files(spark, export.path, mask)
+    for _ in ("run", "rerun"):
+        write_segment_files(
+            postings, "account_id", PLANNED_SEGMENTS, folder, mask, null_segment=NULL_SEGMENT
+        )
+    return read_segment_files(spark, folder, mask)
 
 
 def jdbc_insert_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,80 +108,44 @@ def piped_loader_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipe_to_loader(ordered, "cat")
 
 
-def load_route_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the line items by every route and rank the routes by rows per second of wall time.
+def fast_route_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load early postings through an external table and the others straight on their segments.
 
-    All routes but JDBC end in a Parquet table, so their times include decoding the text, as a
-    database would have to. A route that is refused, say for want of a database or because that has
-    no NaN, is listed without figures and with its ``problem``.
+    The statements for a database are saved beside the table. Returns where each row is stored.
     """
-    lineitem = read_spread(spark, data_dir, "lineitem")
-    routes: dict[str, Callable[[DataFrame], int]] = {
-        "external_table": _by_external_table,
-        "segment_files": _by_segment_files,
-        "copy_connections": _by_connections,
-        "copy_files": _by_copy_files,
-        "jdbc_inserts": _by_jdbc,
-    }
-    measured, refused = [], []
-    for route, load in routes.items():
-        started = time.perf_counter()
-        try:
-            rows = load(lineitem)
-        except LoadError as error:
-            refused.append((route, None, None, None, None, str(error)))
-        else:
-            seconds = time.perf_counter() - started
-            measured.append((route, rows, seconds, rows / seconds))
-    fastest_first = sorted(measured, key=lambda figures: figures[2])
-    report = [(*figures, rank, None) for rank, figures in enumerate(fastest_first, start=1)]
-    schema = """
-        route string, rows_loaded long, seconds double, rows_per_second double, speed_rank int,
-        problem string
-    """
-    return report_frame(spark, report + refused, schema)
-
-
-def _by_external_table(rows: DataFrame) -> int:
-    warehouse = warehouse_for("target", rows)
-    with work_folder(rows.sparkSession, "export") as folder:
-        export = write_copy_files(rows, str(folder))
-        return load_external(export.path, warehouse, "target").loaded.rows_loaded
-
-
-def _by_segment_files(rows: DataFrame) -> int:
-    spark, mask = rows.sparkSession, "lineitem_<SEGID>.txt"
-    with work_folder(spark, "export") as folder:
-        export = write_segment_files(rows, "l_orderkey", STORED_SEGMENTS, str(folder), mask)
-        decoded = decode_lines_strictly(read_segment_files(spark, export.path, mask), rows.schema)
-        return warehouse_for("target", rows).load(decoded, "target").rows_loaded
-
-
-def _by_connections(rows: DataFrame) -> int:
-    load = stage_over_connections(rows, warehouse_for("target", rows), "target")
-    return load.commit().rows_loaded
-
-
-def _by_copy_files(rows: DataFrame) -> int:
-    spark = rows.sparkSession
-    with work_folder(spark, "export") as folder:
-        decoded = read_copy_files(spark, write_copy_files(rows, str(folder)).path, rows.schema)
-        return warehouse_for("target", rows).load(decoded, "target").rows_loaded
-
-
-def _by_jdbc(rows: DataFrame) -> int:
-    database, table = _jdbc_database(rows.sparkSession), f"lineitem_{new_load_id()}"
-    try:
-        return bulk_append(rows, database, table).rows_loaded
-    finally:
-        database.drop_table(table)
+    postings = read_table(spark, data_dir, "postings")
+    bounds = [date(2025, month, 1) for month in (1, 4, 7)]
+    quarters = [Range(f"p2025_q{n}", *span) for n, span in enumerate(pairwise(bounds), start=1)]
+    layout = Layout("account_id", STORED_SEGMENTS, partition_by="posted_at", ranges=quarters)
+    warehouse = new_warehouse(spark)
+    warehouse.create_table("postings", postings.schema, layout, {"amount": "NUMERIC(18,4)"})
+    stored = {}
+    for route, rows in zip(("external", "segment"), split_at_extract(postings, first_new=4)):
+        with work_folder(spark, "export") as folder:
+            report = load_by_route(rows, warehouse, "postings", route, str(folder), load_id=route)
+        log.info("loaded by the %s route: %s", route, report.result)
+        (warehouse.root / f"{route}.sql").write_text(";\n".join(report.statements))
+        own = [load for load in warehouse.live_loads("postings") if load.load_id == route]
+        placed = warehouse.read_placed("postings", own)
+        stored[route] = placed.select(PARTITION_NAME, SEGMENT_ID, *postings.columns)
+    return labelled(stored, "route")
+
+
+def database_bulk_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the notices out of a warehouse by COPY, one connection per segment, as typed rows."""
+    warehouse = new_warehouse(spark)
+    with work_folder(spark, "unload") as folder:
+        segments = store_unload(read_table(spark, data_dir, "unload_lines"), folder / "lines")
+        connect = partial(UnloadConnection, (folder / "lines").uri)
+        copy_out_segments("notices", StructType.fromDDL(_NOTICE), connect, segments, warehouse)
+    return warehouse.read("notices")
 
 
 def _jdbc_database(spark: SparkSession) -> JdbcWarehouse:
     """The database that the session names. A local one may do with a new one in its own process."""
     if url := spark.conf.get(JDBC_URL_SETTING, None):
         return open_warehouse(spark, url)
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_single_process(spark):
         raise LoadError(f"set {JDBC_URL_SETTING} to a database that executors can reach")
     folder = work_folder(spark, "derby").uri
     place = folder.removeprefix("file:") if folder.startswith("file:") else f"memory:{folder}"

@@ -18,6 +18,7 @@ from longshore.layout import PARTITION_NAME, calendar_ranges
 from longshore.loading.quarantine import read_rejects
 from longshore.operators.json_rows import describe_json_table
 from longshore.operators.json_schema import text_schema
+from longshore.operators.offsets import reader_lag
 from longshore.operators.screening import REASON
 from longshore.plans.common import (
     DELIVERED_POSTING,
@@ -35,7 +36,8 @@ from longshore.sources.topics import subscribe
 from longshore.streaming import json_ingest, record_ingest
 from longshore.streaming.archive import archive_once
 from longshore.streaming.batches import Schedule
-from longshore.streaming.latest import ingest_latest, read_latest
+from longshore.streaming.latest import ingest_latest
+from longshore.streaming.positions import OFFSET_COMMITS
 from longshore.streaming.segment_export import export_segment_batches
 from longshore.warehouses.parquet import ParquetWarehouse
 
@@ -89,6 +91,36 @@ def stream_from_stored_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("records").select(*POSITION, "msg_key", "msg_value")
 
 
+def stream_published_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand a JSON load over to a second loader that knows only the offsets the first published.
+
+    Returns, per topic partition, what the ranges cover, what was stored and what is still waiting.
+    """
+    topics, warehouse = "payments,refunds", new_warehouse(spark)
+    records = subscribe(read_table(spark, data_dir, "topic_records"), topics)
+    as_text = StructType.fromDDL("id string, amount string, name string")
+    with Replay(records, deliveries=4, by_offset=True) as replay:
+        for _, loader in zip(replay, ("first", "first", "second", "second")):
+            schedule = Schedule(f"{warehouse.root}/{loader}-checkpoint", drain=True)
+            load = replay.stream, topics, as_text, warehouse, "messages", schedule
+            json_ingest.ingest_json(*load, group_name="json_loader")
+    tables = OFFSET_COMMITS, "messages", warehouse.reject_table("messages")
+    commits, loaded, rejected = warehouse.snapshot(*tables)
+    length = F.col("until_offset").cast("decimal(20)") - F.col("from_offset")
+    shares = {
+        "covered_offsets": commits.withColumn("n", length),
+        "loaded_rows": loaded.select(*TOPIC_PARTITION, F.lit(1).alias("n")),
+        "rejected_rows": rejected.select(*TOPIC_PARTITION, F.lit(1).alias("n")),
+        "pending_records": reader_lag(records, commits).withColumn("n", F.col("pending_records")),
+    }
+    totals = (
+        F.sum(F.when(F.col("figure") == name, F.col("n")).otherwise(0)).try_cast("long").alias(name)
+        for name in shares
+    )
+    span = F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset")
+    return labelled(shares, "figure").groupBy(TOPIC_PARTITION).agg(*span, *totals)
+
+
 def stream_segment_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each batch as one COPY file per segment of its message keys; return all the lines."""
     folder, mask = work_folder(spark, "export"), "records_<SEGID>.txt"
@@ -107,8 +139,8 @@ def stream_segment_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_inferred_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load payments and refunds with no declared schema; describe the table that they made.
 
-    The first batch creates the table. Later ones bind by name, and add a column for each new key
-    and for each key whose type has changed, so that every message that is a JSON object loads.
+    The first batch creates the table. Later ones bind by name, and add a column for each new key. A
+    value of another type than its key's goes to a side column, so every JSON object loads.
     """
     topics = "payments,refunds"
     warehouse = _replay(
@@ -170,7 +202,7 @@ def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
             source, topics, warehouse, "latest", schedule
         ),
     )
-    return read_latest(warehouse, "latest").select("topic", "msg_key", "appended_at", "msg_value")
+    return warehouse.read("latest").select("topic", "msg_key", "appended_at", "msg_value")
 
 
 def stream_copy_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,6 +63,14 @@ LEFT JOIN (
 WHERE topic IN ('payments', 'refunds', 'devices') AND coalesce(msg_offset >= stored, true)
 """
 
+STREAM_PUBLISHED_OFFSETS = f"""
+SELECT topic, partition_no, min(msg_offset) AS from_offset, max(msg_offset) + 1 AS until_offset,
+       try_cast(until_offset::HUGEINT - from_offset AS BIGINT) AS covered_offsets,
+       count(doc) AS loaded_rows, count(*) - count(doc) AS rejected_rows,
+       0::BIGINT AS pending_records
+FROM {MESSAGES} WHERE topic IN ('payments', 'refunds') GROUP BY 1, 2
+"""
+
 STREAM_SEGMENT_EXPORT = f"""
 SELECT {segment("msg_key", 60)} AS segment_id,
        {line(escaped("msg_key"), escaped("msg_value"))} AS line

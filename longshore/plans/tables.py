@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from longshore.database_sql import create_table_sql, warehouse_type
+from longshore.errors import ConstraintError
 from longshore.frames import aggregate_to_rows, report_frame
 from longshore.layout import PARTITION_NAME, Layout, calendar_ranges
+from longshore.loading.ranges import crowded_months, reload_range, split_default
 from longshore.names import TableName
 from longshore.operators.conform import with_defaults
 from longshore.operators.segments import SEGMENT_ID
@@ -26,9 +28,15 @@ from longshore.plans.common import (
     warehouse_with,
 )
 from longshore.sources.tables import read_table
+from longshore.table_rules import TableRules
 from longshore.warehouses.base import bulk_append
 from longshore.warehouses.parquet import BUCKET_NO
 
+_BY_MONTH = Layout(
+    partition_by="posted_at",
+    ranges=calendar_ranges([date(2025, month, 1) for month in range(1, 8)], "p%Y_%m"),
+)
+
 
 def create_table_from_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a table of every type with two overrides, fill it, and create it again to no effect.
@@ -71,6 +79,36 @@ def create_table_like(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled({name: warehouse.read(name) for name in ("original", "clone")})
 
 
+def constrained_clone_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clone a table with its constraints, and offer the clone loads that break them, or none."""
+    accounts = read_table(spark, data_dir, "accounts")
+    schema = accounts.select("account_id", "account_name", "parent_id", "branch").schema
+    rules = TableRules("account_id", "account_name", ['"parent_id" <> "account_id"'], ["parent_id"])
+    warehouse = new_warehouse(spark)
+    defaulted = with_defaults(schema, branch="'unassigned'")
+    warehouse.create_table("original", defaulted, Layout(rules=rules))
+    warehouse.create_table_like("clone", "original")
+
+    offered = accounts.select("account_id", "account_name", "parent_id")
+    named = offered.where(F.col("account_name").isNotNull())
+    valid = named.where(~F.col("parent_id").eqNullSafe(F.col("account_id")))
+    nameless = offered.where(F.col("account_name").isNull())
+    loads = {"nameless": nameless, "named": named, "valid": valid, "again": valid}
+    report = []
+    for name, rows in loads.items():
+        try:
+            outcome = "loaded" if warehouse.load(rows, "clone").rows_loaded else "empty"
+        except ConstraintError as refusal:
+            outcome = refusal.kind
+        has_default = F.col("branch") == "unassigned"
+        totals = warehouse.read("clone").agg(row_count(), F.count_if(has_default))
+        report.append((name, rows.count(), outcome, *totals.first()))
+    columns = """
+        load_name string, rows_offered long, outcome string, clone_rows long, defaulted_rows long
+    """
+    return report_frame(spark, report, columns)
+
+
 def drop_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a table in full under a new schema, sparing its namesake in another namespace."""
     stored = read_table(spark, data_dir, "stored_postings")
@@ -130,13 +168,34 @@ def append_only_columnar_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def range_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store postings apart by month, with a default partition for nulls and stray times."""
     postings = read_table(spark, data_dir, "postings")
-    months = calendar_ranges([date(2025, month, 1) for month in range(1, 8)], "p%Y_%m")
-    layout = Layout(partition_by="posted_at", ranges=months)
-    warehouse = warehouse_with("postings", postings, layout)
+    warehouse = warehouse_with("postings", postings, _BY_MONTH)
     placed = warehouse.read_placed("postings")
     return placed.select(PARTITION_NAME, "posting_id", "posted_at", "amount")
 
 
+def range_partition_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace March in the stored postings by a corrected extract, leaving other months alone."""
+    columns = ["posting_id", "account_id", "branch", "posted_at", "amount", "memo"]
+    stored = read_table(spark, data_dir, "stored_postings").select(columns)
+    warehouse = warehouse_with("postings", stored.withColumn("reloaded", F.lit(False)), _BY_MONTH)
+    march = read_table(spark, data_dir, "postings").where(
+        "posted_at >= TIMESTAMP_NTZ '2025-03-01' AND posted_at < TIMESTAMP_NTZ '2025-04-01'"
+    )
+    extract = march.select(*columns, F.lit(True).alias("reloaded"))
+    reload_range(extract, warehouse, "postings", "p2025_03")
+    return warehouse.read_placed("postings").select(PARTITION_NAME, *extract.columns)
+
+
+def default_partition_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give a table that has only a default partition a range for each busy month, and load on."""
+    loaded, new = split_at_extract(read_table(spark, data_dir, "postings"), first_new=5)
+    warehouse = warehouse_with("postings", loaded, Layout(partition_by="posted_at"))
+    split_default(warehouse, "postings", crowded_months(warehouse, "postings", min_share=0.01))
+    warehouse.load(new, "postings")
+    placed = warehouse.read_placed("postings")
+    return placed.select(PARTITION_NAME, "posting_id", "posted_at", "amount", "extract_no")
+
+
 def range_segment_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store orders apart by year and by their customer's segment; report what each cell holds."""
     layout = Layout(

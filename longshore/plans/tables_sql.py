@@ -2,6 +2,9 @@
 
 from longshore.plans.common_sql import AMOUNT_TOTAL, segment
 
+_MONTH = """if(posted_at >= '2025-01-01' AND posted_at < '2025-07-01',
+    strftime(posted_at, 'p%Y_%m'), 'default') AS partition_name"""
+
 CREATE_TABLE_FROM_SCHEMA = """
 SELECT column_name, ordinal, ddl_type, filled_rows
 FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM typed_rows) ON COLUMNS(*)
@@ -23,6 +26,24 @@ UNION ALL
 SELECT 'clone', account_id, account_name, 'unassigned' FROM account_updates
 """
 
+CONSTRAINED_CLONE_LOAD = """
+WITH counts AS (
+    SELECT count(*) - count(account_name) AS nameless, count(account_name) AS named,
+           count(account_name) FILTER (parent_id IS DISTINCT FROM account_id) AS sound
+    FROM accounts
+), loads AS (
+    SELECT unnest(['nameless', 'named', 'valid', 'again']) AS load_name,
+           unnest([nameless, named, sound, sound]) AS rows_offered,
+           unnest(if(named = sound, ['not_null', 'loaded', 'duplicate_key', 'duplicate_key'],
+                     ['not_null', 'check', 'loaded', 'duplicate_key'])) AS verdict,
+           unnest([0, if(named = sound, named, 0), sound, sound]) AS clone_rows
+    FROM counts
+)
+SELECT load_name, rows_offered, if(rows_offered = 0, 'empty', verdict) AS outcome, clone_rows,
+       clone_rows AS defaulted_rows
+FROM loads
+"""
+
 DROP_AND_RELOAD = f"""
 SELECT phase, namespace_name, true AS table_exists, 8 AS column_count,
        (SELECT count(*) FROM stored_postings) AS row_count,
@@ -43,11 +64,26 @@ LEFT JOIN postings
 GROUP BY load_no
 """
 
-RANGE_PARTITIONED_TABLE = """
-SELECT if(posted_at >= '2025-01-01' AND posted_at < '2025-07-01',
-          strftime(posted_at, 'p%Y_%m'), 'default') AS partition_name,
-       posting_id, posted_at, amount
-FROM postings
+RANGE_PARTITIONED_TABLE = f"SELECT {_MONTH}, posting_id, posted_at, amount FROM postings"
+
+RANGE_PARTITION_RELOAD = f"""
+SELECT {_MONTH}, posting_id, account_id, branch, posted_at, amount, memo, reloaded
+FROM (SELECT *, false AS reloaded FROM stored_postings
+      UNION ALL BY NAME SELECT *, true AS reloaded FROM postings)
+WHERE reloaded = (partition_name = 'p2025_03')
+"""
+
+DEFAULT_PARTITION_SPLIT = """
+WITH counted AS (
+    SELECT *, strftime(posted_at, 'p%Y_%m') AS month,
+           count(*) FILTER (extract_no < 5) OVER (PARTITION BY month) AS month_rows,
+           count(*) FILTER (extract_no < 5) OVER () AS all_rows
+    FROM postings
+)
+SELECT coalesce(if(100 * month_rows >= greatest(all_rows, 1), month, NULL), 'default')
+           AS partition_name,
+       posting_id, posted_at, amount, extract_no
+FROM counted
 """
 
 RANGE_SEGMENT_LAYOUT = f"""

@@ -4,33 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from longshore.frames import estimated_bytes
 from longshore.sources.topics import folder_stream
 
-# A table up to this size is a row group or two, so only one or two tasks would get any rows.
-_UNSPLIT_BYTES = 16 << 20
-_LEAST_TASK_BYTES = 1 << 20
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The whole table."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The whole table, for costly work on each row. Only a small table is shuffled for that."""
-    table = read_table(spark, data_dir, name)
-    return _spread(table, estimated_bytes(table))
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table's files as a stream, read where they lie."""
-    table = read_table(spark, data_dir, name)
+    schema = read_table(spark, data_dir, name).schema
     # A file stream takes a folder or a pattern; the braces make a pattern of a single file's name.
-    stream = folder_stream(spark, f"{data_dir}/{{{name}.parquet}}", table.schema)
-    return _spread(stream, estimated_bytes(table))
-
-
-def _spread(rows: DataFrame, size: int) -> DataFrame:
-    tasks = min(size // _LEAST_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks > 1 and size <= _UNSPLIT_BYTES else rows
+    return folder_stream(spark, f"{data_dir}/{{{name}.parquet}}", schema)

@@ -22,6 +22,8 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """Doubles may differ by the order in which they were summed; all else must be equal."""
     actual, expected = frame.toArrow(), run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names, (actual.schema, expected.schema)
+    kinds, wanted_kinds = (list(map(_kind, table.schema.types)) for table in (actual, expected))
+    assert kinds == wanted_kinds, (kinds, wanted_kinds)
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same, got, wanted)), (got, wanted)
@@ -33,6 +35,15 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def _kind(data_type: pa.DataType) -> object:
+    """A type without what the two engines are free to choose: names, time zones, offset widths."""
+    if pa.types.is_nested(data_type):
+        return data_type.id, [_kind(data_type.field(at).type) for at in range(data_type.num_fields)]
+    if pa.types.is_timestamp(data_type):
+        return "instant" if data_type.tz else "wall time"
+    return str(data_type).removeprefix("large_")
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     rows = zip(*(column.to_pylist() for column in table.columns))
     return sorted(rows, key=lambda row: [_sort_text(value) for value in row])

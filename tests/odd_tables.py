@@ -39,6 +39,7 @@ GUARANTEES = {
         "load_id partition_no attempt_no",
         "target_table route started_at rows_sent rows_loaded task_seconds timed_out",
     ),
+    "unload_lines": Guarantees("line_id", "segment_no line_text", repeats=False),
     "customer": Guarantees("c_custkey", repeats=False),
     "orders": Guarantees("o_orderkey", repeats=False),
     "lineitem": Guarantees(filled="l_orderkey"),
@@ -59,6 +60,9 @@ _MESSAGES = [
 _LINES = [
     *("1;2;2025-01-01;1.00;a\nb", "007;-0;0001-01-01;-0.00;", "NULL;NULL;NULL;NULL;NULL", ";;;;"),
     *("1;99999999999999999999;2025-01-01;1.00;x", r"1;2;9999-12-31;9999999999.99;\\n\\\n", "1;-5"),
+    *(r"\1;\N;2025-03-09 02:30:00.5-15:59;1\.00;t;\\x;\\N\v", "\\N;" * 6 + "NULL\n" + "\\N;" * 6),
+    *(rf"1;2;2025-01-01{time};\N;f;\N;" for time in ("T00:00:00+03", " 00:00:00+16", " 00:00:00Z")),
+    *(rf"1;2;\N;\N;{rest};x" for rest in (r"T;\N", r"true;\N", r"\t;\N", r"f;\\xAB", r"f;\\xa")),
 ]
 _TIMES = [datetime(1, 1, 2), datetime(2025, 3, 9, 2, 30), datetime(9999, 12, 29, 0, 0, 0, 999000)]
 _BY_COLUMN = {

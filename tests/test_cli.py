@@ -21,8 +21,9 @@ def test_exported_text_loads_once_under_its_load_id(spark, data_dir, tmp_path):
     source = spark.read.parquet(f"{data_dir}/accounts.parquet")
     routing = ["--distributed-by", "account_id", "--segments", "3"]
     assert main(["export", f"{data_dir}/accounts.parquet", str(tmp_path / "out"), *routing]) == 0
-    export, root = tmp_path / "out" / "export-000001", str(tmp_path / "warehouse")
-    assert sorted(path.name for path in export.glob("s*")) == [f"segment_{n}.txt" for n in range(3)]
+    export, root = tmp_path / "out", str(tmp_path / "warehouse")
+    names = sorted(path.name for path in export.glob("current/s*"))
+    assert names == [f"segment_{n}.txt" for n in range(3)]
 
     text = ["--format", "copy", "--schema", source.schema.toDDL()]
     for _ in range(2):
@@ -30,6 +31,17 @@ def test_exported_text_loads_once_under_its_load_id(spark, data_dir, tmp_path):
     assert rows_of(ParquetWarehouse(spark, root).read("t")) == rows_of(source)
 
 
+def test_both_fast_routes_fill_a_table_with_ranges_and_type_overrides(spark, tmp_path):
+    spark.range(3).write.parquet(source := str(tmp_path / "in"))
+    options = "--distributed-by id --segments 1 --partition-by id --range low 0 2".split()
+    options += ["--column-type", "id=INTEGER", "--export-folder", str(tmp_path / "out")]
+    for route in ("external", "segment"):
+        assert main(["load", source, str(tmp_path), "t", "--route", route, *options]) == 0
+    placed = ParquetWarehouse(spark, str(tmp_path)).read_placed("t")
+    assert placed.dtypes[0] == ("id", "int")
+    assert rows_of(placed) == sorted([(0, "low", 0), (1, "low", 0), (2, "default", 0)] * 2)
+
+
 def test_a_jdbc_url_loads_a_database(spark, tmp_path):
     (tmp_path / "in.csv").write_text("name\na\nb\n")
     url = f"jdbc:derby:memory:{tmp_path};create=true"

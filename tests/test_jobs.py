@@ -9,8 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from longshore.plans import advice, load_log, routes, streams, tables
-from longshore.plans.common_sql import MESSAGES, segment
+from longshore.plans import advice, load_log, streams, tables
+from longshore.plans.common_sql import MESSAGES, json_kind, segment
 from longshore.plans.registry import all_jobs
 from tests.comparison import assert_matches_sql, rows_of, run_sql
 from tests.odd_tables import with_odd_rows
@@ -149,14 +149,14 @@ def test_an_inferred_stream_table_gains_every_key_and_value(spark, request, inpu
     )
 
 
-def test_every_route_loads_every_row(spark, data_dir):
-    [(rows,)] = records_of("SELECT count(*) FROM lineitem", data_dir)
-    ranked = routes.load_route_comparison(spark, data_dir).orderBy("speed_rank").collect()
-    assert [(route.speed_rank, route.rows_loaded) for route in ranked] == [
-        (rank, rows) for rank in range(1, 6)
-    ]
-    speeds = [route.rows_per_second for route in ranked]
-    assert speeds == sorted(speeds, reverse=True)
+def test_an_inferred_stream_table_keeps_the_numbers_of_a_key_in_one_column(spark, data_dir):
+    sql = f"""
+        SELECT count(*) FILTER ({json_kind("amount")} IN ('BIGINT', 'UBIGINT', 'DOUBLE'))
+        FROM {MESSAGES} WHERE topic IN ('payments', 'refunds')
+    """
+    fields = streams.stream_inferred_table_load(spark, data_dir)
+    numeric = fields.where("field_name = 'amount' AND data_type != 'string'")
+    assert rows_of(numeric.select("filled_rows")) == records_of(sql, data_dir)
 
 
 @pytest.mark.parametrize(
@@ -168,7 +168,6 @@ def test_every_route_loads_every_row(spark, data_dir):
         (advice.approx_hot_keys, 0),
         (load_log.load_time_model, 0),
         (streams.stream_inferred_table_load, 0),
-        (routes.load_route_comparison, 5),
     ],
 )
 def test_jobs_without_sql_accept_empty_tables(spark, empty_data_dir, job, rows):
