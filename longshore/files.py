@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -69,6 +70,16 @@ class SharedPath:
         """The bytes in a file."""
         return self._fs.getFileStatus(self._path).getLen()
 
+    def modified_at(self) -> int:
+        """When a file was last written, in milliseconds since 1970."""
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
+    def parquet_rows(self) -> int:
+        """The rows in a Parquet file, according to its footer."""
+        readers = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(readers.open(self.spark._jsc.hadoopConfiguration(), self._path)) as reader:
+            return reader.getRecordCount()
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path)

@@ -25,8 +25,12 @@ OK = "ok"
 Converters = Mapping[str, Callable[[Column], Column]]
 
 _FAULT = "_fault"
+_FIELDS = "_fields"
+_WELL_FORMED = "_well_formed"
 _NEVER_ESCAPED = (*PLAIN_TYPES, *TIME_TYPES)
 _SCALARS = tuple(each for each in _NEVER_ESCAPED if each is not NullType)
+
+# Java's matcher recurses into each field, so a wider line is checked field by field.
 _MOST_PATTERN_FIELDS = 100
 
 
@@ -86,43 +90,68 @@ def screen_lines(
 def decode_lines_strictly(
     lines: DataFrame, schema: StructType, dialect: Dialect = LOAD_DIALECT, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Decode lines that must all be readable: a bad one fails the job that meets it.
+    """Decode lines that must all be readable: a bad one fails the job that needs its values.
 
     Every year that the encoder writes is read.
     """
-    failure = F.raise_error(F.concat(F.lit("unreadable COPY line: "), _FAULT))
-    parsed = _parse_lines(lines, F.col(LINE), schema, dialect, any_year=True)
-    checked = parsed.withColumn(_FAULT, F.when(F.isnotnull(_FAULT), failure))
-    return checked.select(*map(column, keep), *_values_unless_faulty(schema))
-
+    line, well_formed = F.col(LINE), F.col(_WELL_FORMED)
+
+    def failure(fault: str) -> Column:
+        return F.raise_error(F.lit(f"unreadable COPY line: {fault}"))
+
+    def value(index: int, field: StructField) -> Column:
+        text = F.get(_FIELDS, index)
+        decoded = _decode(text, field.dataType, dialect, any_year=True)
+        checked = F.coalesce(decoded, failure(f"bad_{field.name}"))
+        own = F.when(text != dialect.null_marker, checked)
+        return (own if index else unfused(own)).alias(field.name)
+
+    fields = copy_text.split_fields(line)
+    checked_fields = (
+        F.when(well_formed, fields)
+        .when(copy_text.has_bad_escape(line), failure("bad_escape"))
+        .when(F.size(fields) != len(schema), failure("field_count"))
+        .otherwise(fields)
+    )
+    return (
+        lines.withColumn(_WELL_FORMED, _is_well_formed(line, schema, dialect, any_year=True))
+        .withColumn(_FIELDS, checked_fields)
+        .select(*map(column, keep), *(value(*numbered) for numbered in enumerate(schema)))
+    )
 
-def _parse_lines(
-    lines: DataFrame, line: Column, schema: StructType, dialect: Dialect, any_year: bool = False
-) -> DataFrame:
-    """Add ``_value_<index>`` for each field, and ``_fault``, which is null in a readable line.
 
-    One pattern vouches for all numbers and times of a line. Only where it fails is each of them
-    held against its own.
-    """
-    fields, well_formed = F.col("_fields"), F.col("_well_formed")
-    values, patterns = {"_field_count": unfused(F.size(fields))}, []
-    fault = F.when(~well_formed & copy_text.has_bad_escape(line), "bad_escape")
+def _parse_lines(lines: DataFrame, line: Column, schema: StructType, dialect: Dialect) -> DataFrame:
+    """Add ``_value_<index>`` for each field, and ``_fault``, which is null in a readable line."""
+    values = {"_field_count": unfused(F.size(_FIELDS))}
+    fault = F.when(~F.col(_WELL_FORMED) & copy_text.has_bad_escape(line), "bad_escape")
     fault = fault.when(F.col("_field_count") != len(schema), "field_count")
     for index, field in enumerate(schema):
-        name, text = f"_value_{index}", F.get(fields, index)
-        value = _decode(text, field.dataType, dialect, any_year)
-        if isinstance(field.dataType, _SCALARS) and field.dataType.typeName() not in dialect.forms:
-            own = scalar_pattern(field.dataType, any_year=any_year)
-            patterns.append(f"(?:{own}|{re.escape(dialect.null_marker)})")
-            value = F.when(well_formed, text.try_cast(field.dataType)).otherwise(value)
-        else:
-            patterns.append(copy_text.SOUND_FIELD)
-        values[name] = F.when(text != dialect.null_marker, value)
-        fault = fault.when(F.isnull(name) & (text != dialect.null_marker), f"bad_{field.name}")
-    # Java's matcher recurses into each field, so the pattern of a very wide line is not tried.
-    pattern = copy_text.DELIMITER.join(patterns) if len(schema) <= _MOST_PATTERN_FIELDS else "(?!)"
-    split = {"_fields": copy_text.split_fields(line), "_well_formed": matches(line, pattern)}
-    return lines.withColumns(split).withColumns(values).withColumn(_FAULT, fault)
+        name, text = f"_value_{index}", F.get(_FIELDS, index)
+        has_value = text != dialect.null_marker
+        values[name] = F.when(has_value, _decode(text, field.dataType, dialect))
+        fault = fault.when(F.isnull(name) & has_value, f"bad_{field.name}")
+    well_formed = _is_well_formed(line, schema, dialect)
+    split = lines.withColumns({_FIELDS: copy_text.split_fields(line), _WELL_FORMED: well_formed})
+    return split.withColumns(values).withColumn(_FAULT, fault)
+
+
+def _is_well_formed(
+    line: Column, schema: StructType, dialect: Dialect, any_year: bool = False
+) -> Column:
+    """One pattern that vouches for a line's escapes and fields, and all its numbers and times."""
+    if len(schema) > _MOST_PATTERN_FIELDS:
+        return F.lit(False)
+    patterns = (
+        f"(?>{scalar_pattern(field.dataType, any_year=any_year)}|{re.escape(dialect.null_marker)})"
+        if _is_vouched_for(field.dataType, dialect)
+        else copy_text.SOUND_FIELD
+        for field in schema
+    )
+    return matches(line, copy_text.DELIMITER.join(patterns))
+
+
+def _is_vouched_for(data_type: DataType, dialect: Dialect) -> bool:
+    return isinstance(data_type, _SCALARS) and data_type.typeName() not in dialect.forms
 
 
 def _values_unless_faulty(schema: StructType) -> list[Column]:
@@ -143,13 +172,20 @@ def _encode(field: StructField, converter: Callable[[Column], Column] | None) ->
     return copy_text.escape(text)
 
 
-def _decode(text: Column, data_type: DataType, dialect: Dialect, any_year: bool) -> Column:
+def _decode(text: Column, data_type: DataType, dialect: Dialect, any_year: bool = False) -> Column:
+    """A field's value. Only in a line that is not well formed is it held against its pattern."""
+
     def parse(unescaped: Column) -> Column:
         value = parse_value(unescaped, data_type, any_year=any_year)
         form = dialect.forms.get(data_type.typeName())
         return F.when(matches(unescaped, form), value) if form else value
 
+    if isinstance(data_type, TEXT_TYPES):
+        return copy_text.unescape(text, dialect)
     if isinstance(data_type, _NEVER_ESCAPED) and not dialect.forms:
-        return parse(text)
-    unescaped = copy_text.unescape(text, dialect)
-    return unescaped if isinstance(data_type, TEXT_TYPES) else let(unescaped, parse)
+        careful = parse(text)
+    else:
+        careful = let(copy_text.unescape(text, dialect), parse)
+    if _is_vouched_for(data_type, dialect):
+        return F.when(F.col(_WELL_FORMED), text.try_cast(data_type)).otherwise(careful)
+    return careful

@@ -48,6 +48,11 @@ class WriteMeter:
         """The rows given to the writer. Only to be asked after the write."""
         return self._metrics["rows"]
 
+    @property
+    def tasks(self) -> int:
+        """The tasks that wrote any row."""
+        return self._metrics["tasks"]
+
     @property
     def rows_set_aside(self) -> int:
         """The rows that were written but do not meet ``where``."""
@@ -58,7 +63,7 @@ class WriteMeter:
         tasks, loaded, finished = (
             sum(group[name] for group in groups) for name in ("tasks", "rows", "finished_at")
         )
-        started = tasks * self._metrics["start_total"] / self._metrics["tasks"] if tasks else 0
+        started = tasks * self._metrics["start_total"] / self.tasks if tasks else 0
         return LoadResult(self.rows_sent, loaded, max(round(finished - started), 0) / 1000)
 
 
@@ -80,7 +85,7 @@ class PartitionMeter(WriteMeter):
     @property
     def needs_each_task(self) -> bool:
         """Whether ``result`` must be given a group for every task."""
-        return self._metrics["tasks"] <= _TRACKED_TASKS
+        return self.tasks <= _TRACKED_TASKS
 
     def result(self, groups: Sequence[Row]) -> LoadResult:
         if not self.needs_each_task:

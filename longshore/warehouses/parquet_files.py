@@ -6,7 +6,7 @@ import json
 from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from longshore.layout import Layout
@@ -24,6 +24,8 @@ _SET_ASIDE = "rejected"
 
 # One task counts a load of up to this many rows sooner than a shuffle would.
 _FEW_ROWS = 1_000_000
+# The footers of up to this many files are read sooner than a job could start.
+_FEW_FILES = 16
 
 
 @dataclass(frozen=True)
@@ -78,12 +80,14 @@ def rejects_of(load: WrittenLoad) -> DataFrame:
 
 
 def audit_loads(loads: list[WrittenLoad]) -> list[Audit]:
-    """Count what the files of the loads really hold, all in one query.
+    """Count what the files of the loads really hold, in at most one query.
 
-    It returns one row for each load and each of its places, however many files there are.
+    That returns one row for each load and each of its places, however many files there are.
     """
-    query = " UNION ALL ".join(map(_audit_sql, loads))
-    totals = loads[0].table.spark.sql(query).collect() if loads else []
+    footers = [_from_footers(load) for load in loads]
+    totals = [row for rows in footers for row in rows or ()]
+    if queries := [_audit_sql(load) for load, rows in zip(loads, footers) if rows is None]:
+        totals += loads[0].table.spark.sql(" UNION ALL ".join(queries)).collect()
 
     def audit(load: WrittenLoad) -> Audit:
         own = [row for row in totals if row.token == load.token]
@@ -97,6 +101,23 @@ def audit_loads(loads: list[WrittenLoad]) -> list[Audit]:
     return [audit(load) for load in loads]
 
 
+def _from_footers(load: WrittenLoad) -> list[Row] | None:
+    """Rows like those of ``_audit_sql``, if a few tasks wrote a single file each."""
+    if load.table.part_column or load.meter.tasks > _FEW_FILES or load.meter.needs_each_task:
+        return None
+    folder = load.table.load_folder(load.token)
+    files = [folder / name for name in folder.names()]
+    if len(files) > load.meter.tasks:
+        return None
+    shared = {"token": load.token, "tasks": 1}
+    tasks = [
+        Row(**shared, place=None, rows=file.parquet_rows(), finished_at=file.modified_at())
+        for file in files
+    ]
+    rows = sum(task.rows for task in tasks)
+    return [*tasks, Row(**shared, place="{}", rows=rows)] if rows else []
+
+
 def _audit_sql(load: WrittenLoad) -> str:
     """Rows by place, and with a null place the rows and end times of the writing tasks.
 
