@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,11 +16,19 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every public function of ``(spark, data_dir)`` in this package, module by module."""
+    """Every job in this package, module by module."""
     jobs = {}
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, value in vars(importlib.import_module(found.name)).items():
-            is_public = inspect.isfunction(value) and not name.startswith("_")
-            if is_public and list(inspect.signature(value).parameters) == ["spark", "data_dir"]:
-                jobs[name] = value
+        jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The module's public functions of ``(spark, data_dir)``."""
+    return {
+        name: value
+        for name, value in vars(module).items()
+        if inspect.isfunction(value)
+        and not name.startswith("_")
+        and list(inspect.signature(value).parameters) == ["spark", "data_dir"]
+    }
