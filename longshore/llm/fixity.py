@@ -62,8 +62,9 @@ def build_trees(
     spark = files.sparkSession
     store = SharedPath(spark, folder)
     files = files.select("file", "uri").dropna().groupBy("file").agg(F.min("uri").alias("uri"))
+    # A short list of names stands for much work, so Spark must not size the tasks by its bytes.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    records = files.repartition(tasks, "file").mapInArrow(_hash_records, from_arrow_schema(_LEAF))
+    records = files.repartition(tasks).mapInArrow(_hash_records, from_arrow_schema(_LEAF))
     nodes = materialize(records, store / "records").withColumnRenamed("offset", "node")
     for below, bits in pairwise([0, *sorted(range_bits), _ROOT_BITS]):
         child = F.concat_ws(":", "node", F.hex("digest"))
