@@ -21,7 +21,8 @@ def reload_range(
 ) -> LoadResult:
     """Replace all rows of one range by the frame's in one commit; no rows empty the range.
 
-    A frame with a row that belongs elsewhere is refused, and changes nothing.
+    A frame with a row that belongs elsewhere is refused, and changes nothing. The old files stay
+    for those who are still reading them, until ``drop_replaced``.
     """
     names = [DEFAULT_PARTITION, *(each.name for each in warehouse.layout(table).ranges)]
     if not warehouse.layout(table).partition_by or range_name not in names:
