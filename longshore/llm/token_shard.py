@@ -2,12 +2,10 @@
 
 The whole file is little-endian 64-bit words, so a trainer can also map it into memory:
 
-| Part          | Words        | Holds                                                     |
-|---------------|--------------|-----------------------------------------------------------|
-| blocks        |              | the ids of all documents, one after another               |
-| block offsets | blocks + 1   | the word at which each block starts, and the last one ends |
-| documents     | 3 for each   | its id, whether it has one, and the ids up to its end     |
-| footer        | 4            | the numbers of blocks and documents, ids per block, MAGIC |
+1. the blocks, which hold the ids of all documents one after another;
+2. the word at which each block starts, and the one at which the last block ends;
+3. for each document its id, whether it has one, and the number of ids up to its end;
+4. a footer: the numbers of blocks and of documents, the ids per block, and ``MAGIC``.
 """
 
 from __future__ import annotations
@@ -21,7 +19,7 @@ MAGIC = int.from_bytes(b"S8BTOK01", "little")
 
 _WORD = 8
 _FOOTER_WORDS = 4
-_IDS_PER_WRITE = 1 << 19
+_IDS_PER_WRITE = 1024 * simple8b.BLOCK
 
 
 class ShardWriter:
@@ -43,8 +41,8 @@ class ShardWriter:
         self.n_tokens += len(ids)
         self.n_documents += len(ends)
         self._pending = np.concatenate([self._pending, ids])
-        if len(self._pending) >= _IDS_PER_WRITE:
-            self._write_blocks(len(self._pending) - len(self._pending) % simple8b.BLOCK)
+        while len(self._pending) >= _IDS_PER_WRITE:
+            self._write_blocks(_IDS_PER_WRITE)
 
     def finish(self) -> None:
         """Write the last block, the tables and the footer."""

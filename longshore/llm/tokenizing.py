@@ -22,6 +22,7 @@ _SLOT_BITS = 21
 _POOL_IDS = 1 << 23
 _MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_PIECES_PER_LOOKUP = 1 << 17
 _PIECES_PER_CALL = 256
 
 
@@ -48,9 +49,14 @@ class TextEncoder:
         data = b"".join(texts)
         text_ends = np.cumsum([len(text) for text in texts])
         bounds = self._boundaries(data, text_ends)
-        places, counts = self._look_up(data, bounds[:-1], np.diff(bounds))
-        ends = np.concatenate([[0], np.cumsum(counts)])
-        return self._pool[ranges(places, counts)], ends[np.searchsorted(bounds, text_ends)]
+        ids, counts = [np.empty(0, np.uint32)], [[0]]
+        for at in range(0, len(bounds) - 1, _PIECES_PER_LOOKUP):
+            own = bounds[at : at + _PIECES_PER_LOOKUP + 1]
+            places, sizes = self._look_up(data[own[0] : own[-1]], own[:-1] - own[0], np.diff(own))
+            ids.append(self._pool[ranges(places, sizes)])
+            counts.append(sizes)
+        ends = np.cumsum(np.concatenate(counts))
+        return np.concatenate(ids), ends[np.searchsorted(bounds, text_ends)]
 
     def _ask_library(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         ids = []
@@ -68,7 +74,7 @@ class TextEncoder:
         leads = np.flatnonzero((codes[:-1] & 0xE0 == 0xC0) & (codes[1:] & 0xC0 == 0x80))
         before[leads + 1] = codes[leads]
         is_bound = np.ones(len(codes) + 1, bool)
-        is_bound[1:-1] = self._cuts.take(before[:-1] << 8 | codes[1:])
+        is_bound[1:-1] = self._cuts[before[:-1] << 8 | codes[1:]]
         is_bound[text_ends] = True
         return np.flatnonzero(is_bound)
 
