@@ -7,6 +7,7 @@ mask of all languages that contain it, and counting the bits of those masks scor
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from longshore.files import work_folder
 from longshore.frames import materialize
-from longshore.llm.batches import gathered, text_chunks
+from longshore.llm.batches import CHUNK_BYTES, gathered, text_chunks
 from longshore.llm.documents import whole_text, with_fields
 
 UNDETERMINED = "und"
@@ -31,6 +32,8 @@ _ROLL = np.uint32(0x9E3779B1)
 _PROBES = (0x2C1B3C6D, 0x297A2D39, 0x7FEB352D)
 _BLANK = ord(" ")
 _COUNTS_IN_MEMORY = 1 << 20
+# A stretch of a long text, which ends with a word if it can, and always with a character.
+_STRETCH = re.compile(rb"(?s).{1,%d}\S{0,100}[\x80-\xbf]*" % CHUNK_BYTES)
 
 
 @dataclass(frozen=True)
@@ -117,7 +120,8 @@ def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     def best_language(texts: pa.Array) -> pa.Array:
         best, score = np.full(len(texts), len(rates)), np.zeros(len(texts))
         for rows, chunk in text_chunks(texts) if len(rates) else ():
-            shares, has_letter = _claimed_shares(chunk, slots.value, orders)
+            has_letter = [any(map(str.isalpha, text.decode(errors="replace"))) for text in chunk]
+            shares = _claimed_shares(chunk, slots.value, orders)
             corrected = (shares[:, : len(rates)] - rates) / np.maximum(1 - rates, 1e-9)
             best[rows] = np.where(has_letter, corrected.argmax(axis=1), len(rates))
             score[rows] = np.where(has_letter, corrected.max(axis=1).clip(0, 1), 0)
@@ -126,27 +130,34 @@ def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     return with_fields(docs, best_language(whole_text()))
 
 
-def _claimed_shares(
-    texts: list[bytes], slots: np.ndarray, orders: Sequence[int]
-) -> tuple[np.ndarray, np.ndarray]:
-    """By text and language, the share of n-grams in its filter; and which texts have a letter."""
-    letters, owner, has_letter = _letters(texts)
+def _claimed_shares(texts: list[bytes], slots: np.ndarray, orders: Sequence[int]) -> np.ndarray:
+    """By text and language, the share of the text's n-grams that the language's filter has."""
     mask_bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
     masks_seen = np.zeros((len(slots), len(texts) * 256))
-    for order in orders:
-        grams, owners = _grams(letters, owner, order)
-        shift = 33 - slots.shape[1].bit_length()
+    shift = 33 - slots.shape[1].bit_length()
+    for grams, owners in _all_grams(texts, orders):
         places = [grams * np.uint32(probe) >> shift for probe in _PROBES]
         for plane, seen in zip(slots, masks_seen):
             masks = np.bitwise_and.reduce([plane.take(place) for place in places])
             seen += np.bincount(owners << 8 | masks, minlength=len(seen))
     masks_seen = masks_seen.reshape(len(slots), len(texts), 256)
     n_grams = masks_seen[0].sum(axis=1, keepdims=True)
-    return np.hstack(masks_seen @ mask_bits) / np.maximum(n_grams, 1), has_letter
+    return np.hstack(masks_seen @ mask_bits) / np.maximum(n_grams, 1)
 
 
-def _letters(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lower-case code points with one blank around each word, their texts, and texts with any."""
+def _all_grams(
+    texts: list[bytes], orders: Sequence[int]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The n-grams of a chunk with their texts. Only its last can be long, and goes by stretches."""
+    *others, last = texts
+    for stretch in _STRETCH.findall(last) or [last]:
+        letters, owner = _letters([*others, stretch])
+        yield from (_grams(letters, owner, order) for order in orders)
+        others = [b""] * len(others)
+
+
+def _letters(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Lower-case code points with one blank around each word, and the text of each."""
     decoded = [f" {text.decode(errors='replace').lower()} " for text in texts]
     codes = np.frombuffer("".join(decoded).encode("utf-32-le"), "<u4")
     blanked = np.full(codes.max() + 1, _BLANK, np.uint32)
@@ -157,7 +168,7 @@ def _letters(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     owner = np.repeat(np.arange(len(texts), dtype=np.int32), [len(text) for text in decoded])
     wanted = np.ones(len(codes), bool)
     wanted[1:] = (codes[1:] != _BLANK) | (codes[:-1] != _BLANK) | (owner[1:] != owner[:-1])
-    return codes[wanted], owner[wanted], np.array([any(map(str.isalpha, text)) for text in decoded])
+    return codes[wanted], owner[wanted]
 
 
 def _grams(letters: np.ndarray, owner: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -178,8 +189,7 @@ def _count_grams(
         for batch in batches:
             for lang in pc.unique(batch["lang"]):
                 for _, texts in text_chunks(batch["text"].filter(pc.equal(batch["lang"], lang))):
-                    letters, owner, _ = _letters(texts)
-                    grams = np.concatenate([_grams(letters, owner, order)[0] for order in orders])
+                    grams = np.concatenate([grams for grams, _ in _all_grams(texts, orders)])
                     grams, counts = np.unique(grams, return_counts=True)
                     columns = [pa.repeat(lang, len(grams)), grams.astype(np.int64), counts]
                     yield pa.record_batch(columns, ["lang", "gram", "n"])
