@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
 from dataclasses import dataclass
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -170,16 +171,17 @@ def _occurrences(text: bytes, characters: bytes) -> int:
 
 
 def _repeated_words(words: list[bytes]) -> int:
-    def windows():
-        return zip(*(words[offset:] for offset in range(REPEAT_WINDOW)))
-
-    # Distinct hashes prove that no window repeats, which spares most texts the exact count.
-    if len(set(map(hash, windows()))) > len(words) - REPEAT_WINDOW:
+    """Only the windows that share a hash with another are compared word by word."""
+    windows = zip(*(islice(words, offset, None) for offset in range(REPEAT_WINDOW)))
+    hashes = np.fromiter(map(hash, windows), np.int64)
+    in_order = np.sort(hashes)
+    shared = in_order[1:][in_order[1:] == in_order[:-1]]
+    if not len(shared):
         return 0
-    times = Counter(windows())
-    covered = reach = 0
-    for start, window in enumerate(windows()):
-        if times[window] > 1:
-            covered += start + REPEAT_WINDOW - max(start, reach)
-            reach = start + REPEAT_WINDOW
-    return covered
+    is_repeat, firsts = np.zeros(len(words), bool), {}
+    for start in np.flatnonzero(np.isin(hashes, shared)).tolist():
+        first = firsts.setdefault(tuple(words[start : start + REPEAT_WINDOW]), start)
+        if first != start:
+            is_repeat[first : first + REPEAT_WINDOW] = True
+            is_repeat[start : start + REPEAT_WINDOW] = True
+    return int(is_repeat.sum())
