@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ MIN_PAGES = 3
 def site_boilerplate(
     pages: DataFrame, ratio: float = RATIO, min_pages: int = MIN_PAGES
 ) -> DataFrame:
-    """Per ``host`` that has any, the hashes of its ``boilerplate`` lines.
+    """Per ``host`` that has any, the sorted hashes of its ``boilerplate`` lines.
 
     A line is boilerplate if over ``ratio`` of the host's pages have it, and at least ``min_pages``
     do. A host has fewer such lines than its mean lines per page divided by ``ratio``, however many
@@ -36,7 +38,8 @@ def site_boilerplate(
         repeated = materialize(counts.where(F.col("count") >= min_pages), scratch / "repeated")
         shares = lookup_join(repeated, totals, ["host"], "inner")
         frequent = shares.where(F.col("count") / F.col("pages") > ratio)
-        return materialize(frequent.groupBy("host").agg(F.array_agg("line").alias("boilerplate")))
+        in_order = F.sort_array(F.array_agg("line"))
+        return materialize(frequent.groupBy("host").agg(in_order.alias("boilerplate")))
 
 
 def strip_site_boilerplate(
@@ -56,7 +59,7 @@ def strip_site_boilerplate(
     boilerplate = site_boilerplate(pages, ratio, min_pages).withColumnRenamed("host", "key")
 
     def stays(line: Column) -> Column:
-        return ~F.array_contains("boilerplate", _line_hash(line)).eqNullSafe(True)
+        return ~let(_line_hash(line), partial(_is_among, F.col("boilerplate"))).eqNullSafe(True)
 
     def outcome(lines: Column, left: Column) -> Column:
         return F.struct(
@@ -79,3 +82,14 @@ def _host() -> Column:
 def _line_hash(line: Column) -> Column:
     trimmed = F.btrim(line, F.lit(" \t\r"))
     return F.when(trimmed != "", F.xxhash64(trimmed))
+
+
+def _is_among(in_order: Column, value: Column) -> Column:
+    """Search by halving, since a site of very long pages has as much boilerplate."""
+
+    def advance(at: Column, power: Column) -> Column:
+        further = at + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get(in_order, further) <= value, further).otherwise(at)
+
+    powers = F.sequence(F.log2(F.size(in_order)).cast("int"), F.lit(0))
+    return F.get(in_order, F.aggregate(powers, F.lit(0), advance)) == value
