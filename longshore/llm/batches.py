@@ -7,10 +7,23 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 CHUNK_BYTES = 1 << 19
 CHUNK_TEXTS = 512
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python a few MiB at a time, unless it has its own setting.
+
+    Both sides keep several buffers of the largest batch, outside the memory that Spark manages.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
 
 def text_chunks(texts: pa.Array) -> Iterator[tuple[slice, list[bytes]]]:
     """Consecutive whole texts as UTF-8, with the rows that they come from. None may be null.

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from longshore.files import work_folder
 from longshore.frames import materialize
-from longshore.llm.batches import CHUNK_BYTES, gathered, text_chunks
+from longshore.llm.batches import CHUNK_BYTES, gathered, limit_batches, text_chunks
 from longshore.llm.documents import whole_text, with_fields
 
 UNDETERMINED = "und"
@@ -66,6 +66,7 @@ def fit_language_filter(
     Tasks count n-grams before the shuffle, and only the finished filter is collected: ``2 **
     slot_bits`` bytes for each 8 languages, which may not exceed ``MOST_FILTER_BYTES``.
     """
+    limit_batches(labelled.sparkSession)
     rows = labelled.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
     counts = (
         rows.where(F.col("lang").isNotNull())
@@ -112,6 +113,7 @@ def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     text under a model without languages get ``und`` and 0. Only ``text`` is read, so repeated rows
     agree, and nothing is shuffled. Input columns with these names are replaced.
     """
+    limit_batches(docs.sparkSession)
     slots = docs.sparkSession.sparkContext.broadcast(model.slots)
     names = pa.array([*model.languages, UNDETERMINED])
     orders, rates = model.orders, model.false_positive_rates

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from longshore.llm.batches import each_text
+from longshore.llm.batches import each_text, limit_batches
 from longshore.llm.documents import whole_text, with_fields
 
 REPEAT_WINDOW = 8
@@ -129,6 +129,7 @@ def clean_lines(
     A null or empty text counts zero of everything and is not kept. Rows are judged one by one, so
     repeated rows agree. Input columns with these names are replaced.
     """
+    limit_batches(docs.sparkSession)
 
     @F.arrow_udf(from_arrow_type(_MEASURES))
     def measure_lines(texts: pa.Array) -> pa.Array:

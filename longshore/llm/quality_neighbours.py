@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from longshore.llm.batches import each_text, text_chunks
+from longshore.llm.batches import each_text, limit_batches, text_chunks
 from longshore.llm.documents import document_key, whole_text, with_fields
 
 # Terms are hashed into this many columns: words, shapes of words, and two kinds of repetition.
@@ -48,6 +48,7 @@ def fit_neighbour_model(
     leading singular vectors. Null ids and labels are left out, several labels of one id are
     averaged, and a repeated document counts once.
     """
+    limit_batches(docs.sparkSession)
     labels = labels.where(F.col("label").isNotNull())
     labels = labels.groupBy("doc_id").agg(F.avg(F.col("label").cast("double")).alias("label"))
     chosen = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -86,6 +87,7 @@ def score_by_neighbours(docs: DataFrame, model: NeighbourModel, neighbours: int
     """
     if neighbours < 1:
         raise ValueError("at least one neighbour must vote")
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("struct<score: double>")

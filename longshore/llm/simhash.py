@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from longshore.files import work_folder
 from longshore.frames import materialize
-from longshore.llm.batches import each_text
+from longshore.llm.batches import each_text, limit_batches
 from longshore.llm.components import component_roots
 from longshore.llm.documents import document_key, keyed, unkeyed, whole_text
 from longshore.llm.popcount_grid import near_links
@@ -68,6 +68,7 @@ def near_duplicate_groups(
     A null id comes after all others, so only a group without any id has a null ``component_id``.
     Other input columns are ignored.
     """
+    limit_batches(docs.sparkSession)
     prints = materialize(
         docs.select(
             document_key().alias("key"), simhash(whole_text(), shingle_words).alias("fingerprint")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from longshore.files import SharedPath, work_folder
 from longshore.frames import materialize
-from longshore.llm.batches import text_chunks
+from longshore.llm.batches import limit_batches, text_chunks
 from longshore.llm.documents import whole_text
 from longshore.llm.token_shard import ShardReader, ShardWriter
 from longshore.llm.tokenizing import TextEncoder
@@ -57,6 +57,7 @@ def write_token_files(
     if (target / MANIFEST).exists():
         raise FileExistsError(f"{folder} holds token files already")
     target.make_folder()
+    limit_batches(spark)
     order = {f"order_{at}": F.col(name) for at, name in enumerate(order_by)}
     order["tie_break"] = F.xxhash64(whole_text())
     rows = docs.select(

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from longshore.frames import materialize
-from longshore.llm.batches import text_chunks
+from longshore.llm.batches import limit_batches, text_chunks
 from longshore.llm.documents import document_key, keyed, unkeyed, whole_text
 
 # Lower-cases A to Z, and blanks all ASCII but letters and digits.
@@ -98,6 +98,7 @@ def _search(
     """``n_words`` of every row, and ``hit`` and ``item_ids`` of every key with an overlap."""
     if min(window_words, gram_words) < 1:
         raise ValueError("windows and k-grams need at least one word")
+    limit_batches(docs.sparkSession)
     is_print = F.col("fingerprint").isNotNull()
     items = _winnowed(benchmark, F.col("item_id"), range(1, window_words + 1), gram_words)
     items = items.where(is_print).drop("n_words", "position").distinct()
