@@ -6,7 +6,7 @@ It resembles CSV but has no quoting, so Spark's CSV reader and writer cannot han
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -47,7 +47,7 @@ CANONICAL_UNLOAD_DIALECT = UNLOAD_DIALECT._replace(
 )
 
 # A field without a raw line break, in which every backslash escapes something.
-SOUND_FIELD = rf"(?:[^{DELIMITER}\\\n\r]++|\\[^\n\r])*+"
+SOUND_FIELD = rf"[^{DELIMITER}\\\n\r]*+(?:\\[^\n\r][^{DELIMITER}\\\n\r]*+)*+"
 
 _ESCAPES = {"\\": r"\\", DELIMITER: "\\" + DELIMITER, "\n": r"\n", "\r": r"\r"}
 _NEXT_FIELD = rf"(?s)\G((?:[^{DELIMITER}\\]+|\\.)*+){DELIMITER}"
@@ -84,6 +84,13 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains("\\" + DELIMITER), by_pattern).otherwise(F.split(line, DELIMITER))
 
 
+def count_matching_fields(line: Column, patterns: Sequence[str]) -> Column:
+    """How many of a line's fields match their patterns before the first that does not."""
+    nested = "".join(f"(?:{pattern}{DELIMITER}" for pattern in patterns) + ")?" * len(patterns)
+    matched = F.regexp_extract(F.concat(line, F.lit(DELIMITER)), rf"\A{nested}", 0)
+    return F.regexp_count(matched, F.lit(_NEXT_FIELD))
+
+
 def unescape(field: Column, dialect: Dialect = LOAD_DIALECT) -> Column:
     r"""The text of a field, read from left to right, so ``\\n`` is a backslash and an n."""
 

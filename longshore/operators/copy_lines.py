@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NullType, StructField, StructType
+from pyspark.sql.types import DataType, NullType, StructField, StructType, TimestampType
 
 from longshore.errors import SchemaMismatchError
 from longshore.functions import copy_text
@@ -15,7 +15,7 @@ from longshore.functions.copy_text import LOAD_DIALECT, Dialect
 from longshore.functions.evaluation import let, unfused
 from longshore.functions.value_parsing import matches, parse_value, scalar_pattern
 from longshore.functions.value_text import PLAIN_TYPES, TEXT_TYPES, TIME_TYPES, value_text
-from longshore.names import column
+from longshore.names import column, string_literal
 from longshore.operators.screening import Screened
 
 LINE = "line"
@@ -27,6 +27,7 @@ Converters = Mapping[str, Callable[[Column], Column]]
 _FAULT = "_fault"
 _FIELDS = "_fields"
 _WELL_FORMED = "_well_formed"
+_UNREADABLE = "unreadable COPY line: "
 _NEVER_ESCAPED = (*PLAIN_TYPES, *TIME_TYPES)
 _SCALARS = tuple(each for each in _NEVER_ESCAPED if each is not NullType)
 
@@ -92,61 +93,82 @@ def decode_lines_strictly(
 ) -> DataFrame:
     """Decode lines that must all be readable: a bad one fails the job that needs its values.
 
-    Every year that the encoder writes is read.
+    Every year that the encoder writes is read. One pattern checks a whole line, so the fields of a
+    sound line only have to be cast, and a fault is looked for only to name it in the error.
     """
-    line, well_formed = F.col(LINE), F.col(_WELL_FORMED)
-
-    def failure(fault: str) -> Column:
-        return F.raise_error(F.lit(f"unreadable COPY line: {fault}"))
+    line, patterns = F.col(LINE), _field_patterns(schema, dialect, any_year=True)
 
     def value(index: int, field: StructField) -> Column:
-        text = F.get(_FIELDS, index)
-        decoded = _decode(text, field.dataType, dialect, any_year=True)
-        checked = F.coalesce(decoded, failure(f"bad_{field.name}"))
-        own = F.when(text != dialect.null_marker, checked)
+        error = f"{_UNREADABLE}bad_{field.name}"
+        if patterns and _is_vouched_for(field.dataType, dialect):
+            own = _cast_field(index, field.dataType, dialect, error)
+        else:
+            text = F.get(_FIELDS, index)
+            decoded = _decode(text, field.dataType, dialect, any_year=True)
+            own = F.when(text != dialect.null_marker, F.coalesce(decoded, F.raise_error(error)))
         return (own if index else unfused(own)).alias(field.name)
 
     fields = copy_text.split_fields(line)
-    checked_fields = (
-        F.when(well_formed, fields)
-        .when(copy_text.has_bad_escape(line), failure("bad_escape"))
-        .when(F.size(fields) != len(schema), failure("field_count"))
-        .otherwise(fields)
-    )
+    fault = F.when(copy_text.has_bad_escape(line), "bad_escape")
+    fault = fault.when(F.size(fields) != len(schema), "field_count")
+    if patterns:
+        misfit = F.get(F.lit(schema.names), copy_text.count_matching_fields(line, patterns))
+        fault = fault.otherwise(F.concat(F.lit("bad_"), misfit))
+        fault = F.when(~_is_well_formed(line, patterns), fault)
+    failure = F.raise_error(F.concat(F.lit(_UNREADABLE), _FAULT))
     return (
-        lines.withColumn(_WELL_FORMED, _is_well_formed(line, schema, dialect, any_year=True))
-        .withColumn(_FIELDS, checked_fields)
+        lines.withColumn(_FAULT, fault)
+        .withColumn(_FIELDS, F.when(F.isnull(_FAULT), fields).otherwise(failure))
         .select(*map(column, keep), *(value(*numbered) for numbered in enumerate(schema)))
     )
 
 
+def _cast_field(index: int, data_type: DataType, dialect: Dialect, error: str) -> Column:
+    """Written as SQL, which takes one call to the JVM where columns would take dozens."""
+    text, null = f"{_FIELDS}[{index}]", string_literal(dialect.null_marker)
+    name = "timestamp_ltz" if data_type == TimestampType() else data_type.simpleString()
+    checked = f"coalesce(try_cast({text} AS {name}), raise_error({string_literal(error)}))"
+    return F.expr(f"if({text} != {null}, {checked}, NULL)")
+
+
 def _parse_lines(lines: DataFrame, line: Column, schema: StructType, dialect: Dialect) -> DataFrame:
-    """Add ``_value_<index>`` for each field, and ``_fault``, which is null in a readable line."""
+    """Add ``_value_<index>`` for each field, and ``_fault``, which is null in a readable line.
+
+    Only in a line that is not well formed is each field held against its own pattern.
+    """
     values = {"_field_count": unfused(F.size(_FIELDS))}
     fault = F.when(~F.col(_WELL_FORMED) & copy_text.has_bad_escape(line), "bad_escape")
     fault = fault.when(F.col("_field_count") != len(schema), "field_count")
     for index, field in enumerate(schema):
         name, text = f"_value_{index}", F.get(_FIELDS, index)
-        has_value = text != dialect.null_marker
-        values[name] = F.when(has_value, _decode(text, field.dataType, dialect))
+        has_value, value = text != dialect.null_marker, _decode(text, field.dataType, dialect)
+        if _is_vouched_for(field.dataType, dialect):
+            value = F.when(F.col(_WELL_FORMED), text.try_cast(field.dataType)).otherwise(value)
+        values[name] = F.when(has_value, value)
         fault = fault.when(F.isnull(name) & has_value, f"bad_{field.name}")
-    well_formed = _is_well_formed(line, schema, dialect)
+    patterns = _field_patterns(schema, dialect)
+    well_formed = _is_well_formed(line, patterns) if patterns else F.lit(False)
     split = lines.withColumns({_FIELDS: copy_text.split_fields(line), _WELL_FORMED: well_formed})
     return split.withColumns(values).withColumn(_FAULT, fault)
 
 
-def _is_well_formed(
-    line: Column, schema: StructType, dialect: Dialect, any_year: bool = False
-) -> Column:
-    """One pattern that vouches for a line's escapes and fields, and all its numbers and times."""
+def _field_patterns(schema: StructType, dialect: Dialect, any_year: bool = False) -> list[str]:
+    """What each field of a line must look like; nothing if the line is too wide for one pattern.
+
+    No text matches one of them in two ways, so a bad line fails without long backtracking.
+    """
     if len(schema) > _MOST_PATTERN_FIELDS:
-        return F.lit(False)
-    patterns = (
-        f"(?>{scalar_pattern(field.dataType, any_year=any_year)}|{re.escape(dialect.null_marker)})"
+        return []
+    return [
+        f"(?:{scalar_pattern(field.dataType, any_year=any_year)}|{re.escape(dialect.null_marker)})"
         if _is_vouched_for(field.dataType, dialect)
         else copy_text.SOUND_FIELD
         for field in schema
-    )
+    ]
+
+
+def _is_well_formed(line: Column, patterns: Sequence[str]) -> Column:
+    """One pattern that vouches for a line's escapes and fields, and all its numbers and times."""
     return matches(line, copy_text.DELIMITER.join(patterns))
 
 
@@ -173,7 +195,7 @@ def _encode(field: StructField, converter: Callable[[Column], Column] | None) ->
 
 
 def _decode(text: Column, data_type: DataType, dialect: Dialect, any_year: bool = False) -> Column:
-    """A field's value. Only in a line that is not well formed is it held against its pattern."""
+    """A field's value, or null if its text spells none."""
 
     def parse(unescaped: Column) -> Column:
         value = parse_value(unescaped, data_type, any_year=any_year)
@@ -183,9 +205,5 @@ def _decode(text: Column, data_type: DataType, dialect: Dialect, any_year: bool
     if isinstance(data_type, TEXT_TYPES):
         return copy_text.unescape(text, dialect)
     if isinstance(data_type, _NEVER_ESCAPED) and not dialect.forms:
-        careful = parse(text)
-    else:
-        careful = let(copy_text.unescape(text, dialect), parse)
-    if _is_vouched_for(data_type, dialect):
-        return F.when(F.col(_WELL_FORMED), text.try_cast(data_type)).otherwise(careful)
-    return careful
+        return parse(text)
+    return let(copy_text.unescape(text, dialect), parse)

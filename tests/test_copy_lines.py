@@ -1,6 +1,8 @@
 """COPY text: golden lines, round trips and damaged input."""
 
+import itertools
 import random
+import re
 import struct
 from datetime import UTC, date, datetime
 from decimal import Decimal
@@ -179,3 +181,36 @@ def test_broken_records_are_rejoined_across_blocks_but_not_across_files(spark):
         ("a", 900_001, 1, "NULL;next"),
         ("b", 1, 2, r"stray\nmore"),
     ]
+
+
+@pytest.mark.parametrize("padding", [0, 96, 120])
+@pytest.mark.parametrize(
+    ("ending", "fault"),
+    [
+        (r"a\;b; 1;2025-01-31", "bad_n"),
+        (r"a\;b;99999999999;2025-01-31", "bad_n"),
+        (r"a\;;1;2025", "bad_day"),
+        (";NULL;2025-02-30", "bad_day"),
+        ("a;1", "field_count"),
+        ("a;1;2025-01-31\\", "bad_escape"),
+    ],
+)
+def test_a_strict_read_names_the_fault_in_a_line_of_any_width(spark, padding, ending, fault):
+    numbers = "".join(f"x{at} double, " for at in range(padding))
+    schema = StructType.fromDDL(numbers + "memo string, n int, day date")
+    lines = spark.range(1, numPartitions=1).select(
+        F.concat(F.repeat(F.concat("id", F.lit(".5;")), padding), F.lit(ending)).alias("line")
+    )
+    with pytest.raises(Exception, match=f"unreadable COPY line: {fault}"):
+        decode_lines_strictly(lines, schema).collect()
+
+
+def test_every_short_mix_of_escapes_reads_from_left_to_right(spark):
+    pieces = [r"\\", r"\n", r"\~", r"\0", r"\1", "~", "0", "1", "n"]
+    fields = ["".join(each) for each in itertools.product(pieces, repeat=4)]
+    lines = frame_of(spark, "line string", *fields)
+    decoded = decode_lines_strictly(lines, StructType.fromDDL("s string"), keep=["line"])
+    assert dict(decoded.collect()) == {
+        field: re.sub(r"\\(.)", lambda match: match[1].replace("n", "\n"), field)
+        for field in fields
+    }
