@@ -5,20 +5,43 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from longshore.files import work_folder
 from longshore.names import Table, column
 from longshore.warehouses.base import StagedLoad, Warehouse
 
+_PILE = "extract__hash"
+
 
 def stage_extracts(
-    source: DataFrame, warehouse: Warehouse, table: Table, by: str
+    source: DataFrame, warehouse: Warehouse, table: Table, by: str, *, partitioned: bool = False
 ) -> Iterator[StagedLoad]:
     """Stage one load per value of a column, in ascending order, for the caller to commit in turn.
 
     The value is the load's id. Extracts that the table has are skipped, and staging that a stopped
     run left behind is replaced.
+
+    The source's rows are read once, however many extracts there are: those still to be loaded are
+    first dealt into a work folder for each. Say ``partitioned`` to spare that copy where the source
+    is stored by the column already, so that a filter reads only the extract's own files.
     """
-    for (extract,) in source.select(column(by)).distinct().orderBy(column(by)).toLocalIterator():
-        load_id = f"{by}={extract}"
-        if not warehouse.finish_if_committed(load_id, table):
-            yield warehouse.stage(source.where(column(by).eqNullSafe(extract)), table, load_id)
+    spark, extract, pile = source.sparkSession, column(by), F.xxhash64(column(by))
+    pending = [
+        (value, pile_no)
+        for value, pile_no in source.select(extract, pile).distinct().orderBy(extract).collect()
+        if not warehouse.finish_if_committed(f"{by}={value}", table)
+    ]
+
+    def stage(rows: DataFrame, value: object) -> StagedLoad:
+        return warehouse.stage(rows.where(extract.eqNullSafe(value)), table, f"{by}={value}")
+
+    if partitioned or len(pending) < 2:
+        yield from (stage(source, value) for value, _ in pending)
+        return
+    with work_folder(spark, "extracts") as scratch:
+        wanted = source.withColumn(_PILE, pile).where(pile.isin([no for _, no in pending]))
+        wanted.write.partitionBy(_PILE).parquet(str(scratch), "append")
+        for value, pile_no in pending:
+            own = str(scratch / f"{_PILE}={pile_no}")
+            yield stage(spark.read.schema(source.schema).parquet(own), value)

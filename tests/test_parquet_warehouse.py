@@ -329,6 +329,33 @@ def test_a_backfill_skips_the_extracts_that_it_has_loaded(spark, warehouse):
     assert (ids(warehouse.read("t")), warehouse.staging_tables()) == ([1, 2, 3, 4], [])
 
 
+def test_a_backfill_reads_its_source_as_often_for_many_extracts_as_for_two(spark, warehouse):
+    def scans(extracts):
+        passes = spark.sparkContext.accumulator(0)
+
+        def watched(batches):
+            passes.add(1)
+            yield from batches
+
+        rows = spark.range(extracts, numPartitions=1).mapInArrow(watched, "id long")
+        table = f"t{extracts}"
+        warehouse.create_table(table, rows.schema)
+        for load in stage_extracts(rows, warehouse, table, "id"):
+            load.commit()
+        assert ids(warehouse.read(table)) == list(range(extracts))
+        return passes.value
+
+    assert scans(6) == scans(2)
+
+
+def test_a_partitioned_source_is_backfilled_without_a_copy(spark, warehouse, monkeypatch):
+    monkeypatch.delattr("longshore.loading.backfill.work_folder")
+    warehouse.create_table("t", spark.range(0).schema)
+    for load in stage_extracts(spark.range(3), warehouse, "t", "id", partitioned=True):
+        load.commit()
+    assert ids(warehouse.read("t")) == [0, 1, 2]
+
+
 def test_an_upsert_applies_the_latest_change_per_key_once(spark, warehouse):
     current = frame_of(spark, "id int, name string, owner int", (1, "a", 7), (2, "b", 8))
     changes = frame_of(
