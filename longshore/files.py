@@ -135,6 +135,10 @@ class ScratchFolder(SharedPath):
         """Remove the folder with everything in it."""
         self._fs.delete(self._path, True)
 
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application's JVM ends."""
+        self._fs.deleteOnExit(self._path)
+
     def publish_as(self, destination: SharedPath) -> bool:
         """Give the finished, non-empty folder its final name in one rename.
 

@@ -17,10 +17,14 @@ from longshore.files import SharedPath, work_folder
 def materialize(frame: DataFrame, path: SharedPath | None = None) -> DataFrame:
     """Cut a frame's lineage by writing it to the shared work folder and reading it back.
 
-    The rows then outlive any executor, and Spark knows their size when it plans a join.
+    The rows then outlive any executor, and Spark knows their size when it plans a join. Without a
+    ``path`` they go to a folder of their own, which is removed when the application ends.
     """
     spark = frame.sparkSession
-    path = path or work_folder(spark, "frame") / "rows"
+    if path is None:
+        folder = work_folder(spark, "frame")
+        folder.remove_at_exit()
+        path = folder / "rows"
     frame.write.parquet(str(path))
     return spark.read.schema(frame.schema).parquet(str(path))
 

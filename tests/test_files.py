@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from longshore import CountMismatchError, Layout, LoadError
 from longshore.files import CHECKPOINT_SETTING, SharedPath, work_folder
+from longshore.frames import materialize
 from longshore.loading.external_table import land_lines, load_external
 from longshore.loading.fast_routes import SEGMENT_MASK, load_export
 from longshore.loading.quarantine import read_rejects
@@ -187,3 +188,15 @@ def test_a_loader_gets_every_line_once_however_often_its_output_is_read(spark, t
 def test_a_loader_that_fails_fails_the_load(spark):
     with pytest.raises(Exception, match="exited with status 3"):
         pipe_to_loader(spark.range(0, 200_000, 1, 1), [sys.executable, "-c", "raise SystemExit(3)"])
+
+
+def test_only_unnamed_intermediate_tables_go_with_the_application(spark, tmp_path, monkeypatch):
+    # Hadoop closes its file systems when the JVM ends, so the test closes one of its own.
+    file_systems = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem")
+    file_system = file_systems.newInstanceLocal(spark._jsc.hadoopConfiguration())
+    monkeypatch.setattr(SharedPath, "_fs", file_system)
+    monkeypatch.setattr("longshore.files._work_root", lambda _: str(tmp_path))
+    materialize(spark.range(3), SharedPath(spark, tmp_path / "named"))
+    assert materialize(spark.range(3)).count() == 3 and len(list(tmp_path.iterdir())) == 2
+    file_system.close()
+    assert [path.name for path in tmp_path.iterdir()] == ["named"]
