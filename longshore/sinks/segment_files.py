@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Observation
@@ -18,7 +19,7 @@ from longshore.operators.copy_lines import LINE, Converters, copy_line
 from longshore.operators.segments import SEGMENT_ID, key_hash, segment_of_hash
 from longshore.sinks.exports import Export, new_draft, publish_export
 from longshore.sources.copy_files import read_lines
-from longshore.task_io import open_file_system
+from longshore.task_io import Storage
 
 _COPY_BUFFER_BYTES = 8 << 20
 
@@ -106,14 +107,15 @@ def _join_parts(files: dict[SharedPath, list[SharedPath]], draft: SharedPath) ->
         else:
             to_copy.append((file.uri, [part.uri for part in parts]))
     if to_copy:
-        draft.spark.sparkContext.parallelize(to_copy, len(to_copy)).foreachPartition(_copy_parts)
+        copy = partial(_copy_parts, storage=Storage.of(draft.spark))
+        draft.spark.sparkContext.parallelize(to_copy, len(to_copy)).foreachPartition(copy)
 
 
-def _copy_parts(jobs: Iterable[tuple[str, list[str]]]) -> None:
+def _copy_parts(jobs: Iterable[tuple[str, list[str]]], storage: Storage) -> None:
     """Each attempt builds its own copy among the parts, so a lost or doubled task does no harm."""
     for file_uri, part_uris in jobs:
-        file_system, file = open_file_system(file_uri)
-        parts = [open_file_system(uri)[1] for uri in part_uris]
+        file_system, file = storage.open(file_uri)
+        parts = [storage.open(uri)[1] for uri in part_uris]
         joined = f"{parts[0]}.joined-{TaskContext.get().taskAttemptId()}"
         with file_system.open_output_stream(joined) as output:
             for part in parts:

@@ -3,18 +3,35 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass, field
 from typing import Any
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from longshore.session import settings_under
 
 BATCH_BYTES = 1 << 20
 
 # Opens a DB-API connection whose cursors have ``copy(statement)``, as those of psycopg 3 do.
 Connect = Callable[[], Any]
 
+# Hadoop's settings under fs.s3a, and Arrow's options for the same things.
+_S3A_OPTIONS = {
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+    "connection.ssl.enabled": "scheme",
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+}
+_S3A_SETTING = rf"^fs\.s3a\.(bucket\..+\.)?({'|'.join(map(re.escape, _S3A_OPTIONS))})$"
+_HADOOP_URI = re.compile(r"(?s)([^:/]+):(?://([^/]*))?(.*)")
+
 
 def line_bytes(lines: pa.Array, ending: str) -> memoryview:
     """The UTF-8 bytes of a batch of lines, each followed by ``ending``, with no per-row Python."""
@@ -42,8 +59,44 @@ def line_batches(chunks: Iterable[bytes], name: str) -> Iterator[pa.RecordBatch]
         yield batch(pending.removesuffix(b"\n"))
 
 
+@dataclass(frozen=True)
+class Storage:
+    """Opens shared files in a task, with the Hadoop settings that Spark's own readers use.
+
+    Whatever they leave open, Arrow takes from the executor's environment.
+    """
+
+    settings: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> Storage:
+        """The session's S3A settings, and all that it was given as ``spark.hadoop.*``."""
+        s3a = spark._jsc.hadoopConfiguration().getValByRegex(_S3A_SETTING)
+        return cls(dict(s3a) | settings_under(spark, "spark.hadoop."))
+
+    def open(self, uri: str) -> tuple[fs.FileSystem, str]:
+        """Arrow's file system and path for a Hadoop URI, whose path is not percent-encoded."""
+        scheme, authority, path = _HADOOP_URI.fullmatch(uri).groups("")
+        if scheme == "file":
+            return fs.LocalFileSystem(), path
+        if scheme in ("s3", "s3a", "s3n"):
+            return fs.S3FileSystem(**self._s3_options(authority)), authority + path
+        if scheme in ("hdfs", "viewfs"):
+            host = f"{scheme}://{authority}" if authority else "default"
+            return fs.HadoopFileSystem(host, 0, extra_conf=dict(self.settings)), path
+        return fs.FileSystem.from_uri(f"{scheme}://{authority}{quote(path)}")
+
+    def _s3_options(self, bucket: str) -> dict[str, str]:
+        options = {
+            option: value
+            for prefix in ("fs.s3a.", f"fs.s3a.bucket.{bucket}.")
+            for name, option in _S3A_OPTIONS.items()
+            if (value := self.settings.get(prefix + name))
+        }
+        is_plain = options.get("scheme", "").lower() == "false"
+        return options | {"scheme": "http" if is_plain else "https"}
+
+
 def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a Hadoop URI."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), re.sub(r"^file:/*", "/", uri)
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    """As ``Storage.open``, for code that has no session to take settings from."""
+    return Storage().open(uri)
