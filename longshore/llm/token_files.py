@@ -22,7 +22,7 @@ from longshore.llm.documents import whole_text
 from longshore.llm.token_shard import ShardReader, ShardWriter
 from longshore.llm.tokenizing import TextEncoder
 from longshore.operators.skew import sum_of, with_preceding
-from longshore.task_io import open_file_system
+from longshore.task_io import Storage
 
 MANIFEST = "manifest"
 
@@ -31,6 +31,9 @@ _TASK_BITS = 20
 _MOST_SHARD_DOCUMENTS = 1 << 20
 _IDS_PER_READ = 1 << 19
 
+# Some documents, all their ids, and where each one's ids end.
+_Chunk = tuple[pa.RecordBatch, np.ndarray, np.ndarray]
+
 
 def write_token_files(
     docs: DataFrame,
@@ -68,14 +71,13 @@ def write_token_files(
         F.spark_partition_id().alias("origin"),
     )
     tokenizer = spark.sparkContext.broadcast({"json": Path(tokenizer_file).read_text("utf-8")})
-    write = partial(
-        _write_shards, uri=target.uri, tokenizer=tokenizer, end_id=end_id, most=shard_tokens
-    )
+    encode = partial(_encoded, tokenizer=tokenizer, end_id=end_id)
+    write = partial(_write_shards, storage=Storage.of(spark), uri=target.uri, most=shard_tokens)
     shards = (
         rows.repartitionByRange(*order, "origin")
         .sortWithinPartitions(*order)
         .select("doc_id", "text", F.spark_partition_id().alias("task"))
-        .mapInArrow(write, _SHARDS)
+        .mapInArrow(lambda batches: write(encode(batches)), _SHARDS)
     )
     with work_folder(spark, "token-shards") as scratch:
         shards = materialize(shards.withColumn("stream", F.lit(0)), scratch / "shards")
@@ -94,14 +96,14 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
     manifest = spark.read.parquet(str(source / MANIFEST))
     ids = "binary" if as_bytes else "array<int>"
     return manifest.repartition(max(manifest.count(), 1)).mapInArrow(
-        partial(_read_shards, uri=source.uri, as_bytes=as_bytes),
+        partial(_read_shards, storage=Storage.of(spark), uri=source.uri, as_bytes=as_bytes),
         f"doc_id long, start long, n_tokens long, ids {ids}",
     )
 
 
 def _encoded(
     batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, end_id: int
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+) -> Iterator[_Chunk]:
     for batch in batches:
         # A worker keeps a broadcast value from task to task, and with it the encoder's cache.
         if "encoder" not in tokenizer.value:
@@ -113,10 +115,9 @@ def _encoded(
 
 
 def _write_shards(
-    batches: Iterator[pa.RecordBatch], uri: str, tokenizer: Broadcast, end_id: int, most: int
+    chunks: Iterator[_Chunk], storage: Storage, uri: str, most: int
 ) -> Iterator[pa.RecordBatch]:
-    file_system, folder = open_file_system(uri)
-    chunks = _encoded(batches, tokenizer, end_id)
+    file_system, folder = storage.open(uri)
     for number, first in enumerate(chunks):
         task = first[0]["task"][0].as_py()
         name = f"tokens-{task:06d}-{number:04d}-{uuid.uuid4().hex[:12]}.s8b"
@@ -132,9 +133,9 @@ def _write_shards(
 
 
 def _read_shards(
-    batches: Iterator[pa.RecordBatch], uri: str, as_bytes: bool
+    batches: Iterator[pa.RecordBatch], storage: Storage, uri: str, as_bytes: bool
 ) -> Iterator[pa.RecordBatch]:
-    file_system, folder = open_file_system(uri)
+    file_system, folder = storage.open(uri)
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
         with file_system.open_input_file(f"{folder}/{entry['file']}") as file:
             shard = ShardReader(file)

@@ -10,9 +10,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
-from longshore.llm import simple8b, tokenizing
+from longshore.llm import simple8b, token_files, tokenizing
 from longshore.llm.jobs import TOKENIZER_FILE, token_file_export
 from longshore.llm.token_files import read_token_files, write_token_files
 from longshore.llm.token_shard import ShardReader
@@ -123,6 +124,25 @@ def test_many_tasks_and_files_make_one_stream(spark, tmp_path, setting):
         write_token_files(docs, str(tmp_path), tokenizer_path())
 
 
+def test_writers_that_fail_midway_lose_and_double_nothing(spark, tmp_path, setting, monkeypatch):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    write = token_files._write_shards
+
+    def fail_once(*arguments, **options):
+        for shard in write(*arguments, **options):
+            yield shard
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("the executor is gone")
+
+    monkeypatch.setattr(token_files, "_write_shards", fail_once)
+    texts = [prose(seed) for seed in range(40)]
+    write_token_files(numbered(spark, texts), str(tmp_path), tokenizer_path(), shard_tokens=500)
+    listed = spark.read.parquet(str(tmp_path / token_files.MANIFEST)).count()
+    assert len(list(tmp_path.glob("*.s8b"))) > listed
+    rows = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    assert [row.ids for row in rows] == [[*plain_ids(text), 0] for text in texts]
+
+
 def test_no_rows_give_no_files(spark, tmp_path):
     write_token_files(numbered(spark, []), str(tmp_path), tokenizer_path())
     assert read_token_files(spark, str(tmp_path)).count() == 0
