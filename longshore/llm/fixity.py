@@ -7,25 +7,30 @@ apart from each other, where they lie; comparing them needs only their trees.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, islice, pairwise
+from functools import partial
+from itertools import chain, count, islice, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from longshore.files import SharedPath
-from longshore.frames import materialize
+from longshore.files import SharedPath, work_folder
+from longshore.frames import counted, materialize
 from longshore.llm import warc
-from longshore.task_io import open_file_system
+from longshore.task_io import Storage
 
 # The widths of the offset ranges below the root, as powers of two: 16 MiB and 128 KiB.
 RANGE_BITS = (24, 17)
+SPLIT_BYTES = 128 << 20
 
 _ROOT_BITS = 63
-_LEAF = warc.RECORD.insert(0, pa.field("file", pa.string()))
+_SPLIT = ["file", "split"]
+_PLACE = [("file", pa.string()), ("split", pa.int64()), ("uri", pa.string())]
+_PLANNED = pa.schema([*_PLACE, ("begin", pa.int64())])
+_HASHED = pa.schema([*_PLACE, *warc.RECORD])
 _LEAVES_PER_BATCH = 10_000
 
 
@@ -51,21 +56,24 @@ def list_warc_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_trees(
-    files: DataFrame, folder: str, range_bits: Sequence[int] = RANGE_BITS
+    files: DataFrame,
+    folder: str,
+    range_bits: Sequence[int] = RANGE_BITS,
+    split_bytes: int = SPLIT_BYTES,
 ) -> MerkleTrees:
-    """Read a replica once, a file to a task, and store its trees in a new folder.
+    """Read a replica, ``split_bytes`` at a time, and store its trees in a new folder.
 
-    ``files`` is like the result of ``list_warc_files``. Rows with a null in either column are left
-    out, a name that is listed twice is read once, and other columns are ignored. An empty file has
-    no tree, like one that does not exist. A node has at most as many children as fit in its range.
+    The splits of a large file go to many tasks, and their size never changes a tree. ``files`` is
+    like the result of ``list_warc_files``. Rows with a null in either column are left out, a name
+    that is listed twice is read once, and other columns are ignored. An empty file has no tree,
+    like one that does not exist. A node has at most as many children as fit in its range.
     """
     spark = files.sparkSession
     store = SharedPath(spark, folder)
     files = files.select("file", "uri").dropna().groupBy("file").agg(F.min("uri").alias("uri"))
-    # A short list of names stands for much work, so Spark must not size the tasks by its bytes.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    records = files.repartition(tasks).mapInArrow(_hash_records, from_arrow_schema(_LEAF))
-    nodes = materialize(records, store / "records").withColumnRenamed("offset", "node")
+    with work_folder(spark, "warc-splits") as scratch:
+        records = materialize(_all_records(files, split_bytes, scratch), store / "records")
+    nodes = records.withColumnRenamed("offset", "node")
     for below, bits in pairwise([0, *sorted(range_bits), _ROOT_BITS]):
         child = F.concat_ws(":", "node", F.hex("digest"))
         children = F.sort_array(F.collect_list(F.struct("node", child.alias("text"))))["text"]
@@ -124,13 +132,74 @@ def audit_replica(original: MerkleTrees, replica: MerkleTrees) -> DataFrame:
     return damage.unionByName(intact, allowMissingColumns=True)
 
 
-def _hash_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-        file_system, path = open_file_system(entry["uri"])
-        with file_system.open_input_file(path) as file:
-            records = (record | {"file": entry["file"]} for record in warc.read_records(file))
-            while some := list(islice(records, _LEAVES_PER_BATCH)):
-                yield pa.RecordBatch.from_pylist(some, _LEAF)
+def _all_records(files: DataFrame, split_bytes: int, scratch: SharedPath) -> DataFrame:
+    """The same records as reading each file from its start would give, read from ``scratch``.
+
+    A task guesses where the first record of its split begins. The guess holds if the split before
+    ended just there. If not, as after debris or within a nested archive, the split is read again
+    from that end. Each pass settles at least the first doubtful split of every file.
+    """
+    spark = files.sparkSession
+    # A short list of names stands for much work, so Spark must not size the tasks by its bytes.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def spread(rows: DataFrame, work: Callable, result: pa.Schema) -> DataFrame:
+        task = partial(work, storage=Storage.of(spark), split_bytes=split_bytes)
+        return rows.repartition(tasks).mapInArrow(task, from_arrow_schema(result))
+
+    splits = spread(files, _plan_splits, _PLANNED)
+    is_extent = F.col("digest").isNull()
+    in_order = Window.partitionBy("file").orderBy("split")
+    last_end = F.lag(F.col("offset") + F.col("length")).over(in_order)
+    found = None
+    for number in count():
+        hashed = materialize(spread(splits, _hash_splits, _HASHED), scratch / f"hashed-{number}")
+        found = found.join(splits, _SPLIT, "left_anti").unionByName(hashed) if number else hashed
+        extents = found.where(is_extent).select(*_SPLIT, "uri", last_end.alias("begin"), "offset")
+        splits, doubtful = counted(extents.where(F.col("begin") != F.col("offset")).drop("offset"))
+        splits = materialize(splits, scratch / f"doubtful-{number}")
+        if not doubtful.get["rows"]:
+            return found.where(~is_extent).drop("split", "uri")
+
+
+def _plan_splits(
+    batches: Iterator[pa.RecordBatch], storage: Storage, split_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """A split is named by its first byte. Only in the first is a record known to ``begin``."""
+    for entry in _entries(batches):
+        with _opened(entry, storage) as file:
+            starts = range(0, file.size(), split_bytes)
+        splits = [entry | {"split": start, "begin": None if start else 0} for start in starts]
+        yield pa.RecordBatch.from_pylist(splits, _PLANNED)
+
+
+def _hash_splits(
+    batches: Iterator[pa.RecordBatch], storage: Storage, split_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """The records of each split, and then its extent: a row without a digest that spans them."""
+
+    def rows(entry: dict) -> Iterator[dict]:
+        split = {name: entry[name] for name in _SPLIT}
+        with _opened(entry, storage) as file:
+            known = entry["begin"]
+            begin, length = warc.first_record(file, entry["split"]) if known is None else known, 0
+            for record in warc.read_records(file, begin, entry["split"] + split_bytes):
+                length += record["length"]
+                yield split | record
+        yield split | {"uri": entry["uri"], "offset": begin, "length": length}
+
+    hashed = chain.from_iterable(map(rows, _entries(batches)))
+    while some := list(islice(hashed, _LEAVES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, _HASHED)
+
+
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return chain.from_iterable(batch.to_pylist() for batch in batches)
+
+
+def _opened(entry: dict, storage: Storage) -> pa.NativeFile:
+    file_system, path = storage.open(entry["uri"])
+    return file_system.open_input_file(path)
 
 
 def _differing(ours: DataFrame, theirs: DataFrame) -> DataFrame:
@@ -148,7 +217,7 @@ def _damage(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     record = F.struct("length", "digest", "readable", "record_id", "target_uri")
     ours = ours.select("file", "offset", "digest", record.alias("ours"))
     theirs = theirs.select("file", "offset", "digest", record.alias("theirs"))
-    both = ours.unionByName(theirs, allowMissingColumns=True).repartition("file")
+    both = ours.unionByName(theirs, allowMissingColumns=True).repartition("file", "digest")
     unmatched = both.withColumn(
         "sides", F.count("*").over(Window.partitionBy("file", "digest", "offset"))
     ).where(F.col("sides") == 1)

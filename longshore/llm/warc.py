@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 import zlib
 from collections.abc import Iterator
@@ -30,15 +31,22 @@ _RECORD_START = re.compile(re.escape(_GZIP) + b"|" + re.escape(_VERSION))
 _FIELD = re.compile(rb"(?im)^(content-length|warc-record-id|warc-target-uri):[ \t]*(.*?)[ \t]*\r$")
 
 
-def read_records(file: pa.NativeFile) -> Iterator[dict]:
-    """The records in order, each with the SHA-256 of its bytes as they are stored.
+def first_record(file: pa.NativeFile, offset: int) -> int:
+    """The first place from an offset on where a whole record lies, or else the end of the file.
+
+    This is only a guess at a boundary, since a record may hold another as its content.
+    """
+    return _next_record(_Bytes(file), offset)
+
+
+def read_records(file: pa.NativeFile, offset: int = 0, stop: float = math.inf) -> Iterator[dict]:
+    """The records that begin from a boundary up to ``stop``, with the SHA-256 of their bytes.
 
     Bytes that are no record, up to where the next one begins, count as a record that is not
     ``readable``. Every byte of the file thus lies in exactly one. Records of any size are streamed.
     """
     source = _Bytes(file)
-    offset = 0
-    while offset < source.size:
+    while offset < min(stop, source.size):
         end, fields = _parse(source, offset) or (_next_record(source, offset + 1), {})
         digest = hashlib.sha256()
         for at in range(offset, end, _BUFFER_BYTES):

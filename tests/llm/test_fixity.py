@@ -55,6 +55,25 @@ def test_records_and_debris_cover_every_byte(pack):
     ]
 
 
+@pytest.mark.parametrize("split_bytes", [1000, 4099])
+def test_splits_give_the_records_of_reading_a_file_whole(spark, tmp_path, split_bytes):
+    nested = record(50, b"".join(record(number) for number in range(51, 54)))
+    parts = [b"debris", *map(record, range(4)), nested, b"x" * 2500, *map(record, range(4, 20))]
+    files = {
+        "plain.warc": b"".join(parts)[:-9],
+        "packed.warc.gz": flipped(b"".join(map(zipped, parts[1:])), 4100),
+    }
+    for name, data in files.items():
+        (tmp_path / name).write_bytes(data)
+    listing = list_warc_files(spark, str(tmp_path))
+    trees = build_trees(listing, str(tmp_path / "trees"), split_bytes=split_bytes)
+    assert sorted(map(tuple, trees.records.collect())) == sorted(
+        (name, *each.values())
+        for name, data in files.items()
+        for each in read_records(pa.BufferReader(data))
+    )
+
+
 def test_every_kind_of_damage_is_located(spark, tmp_path):
     plain = [record(number) for number in range(100)]
     packed, size = [zipped(each) for each in plain], len(plain[0])
