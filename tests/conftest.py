@@ -59,7 +59,10 @@ def setting(spark):
     with ExitStack() as restore:
 
         def change(name, value):
-            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            if (before := spark.conf.get(name)) is None:
+                restore.callback(spark.conf.unset, name)
+            else:
+                restore.callback(spark.conf.set, name, before)
             spark.conf.set(name, value)
 
         yield change
