@@ -6,13 +6,15 @@ import os
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import chain, pairwise
+from itertools import chain, groupby, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from longshore.files import SharedPath, work_folder
@@ -26,8 +28,7 @@ from longshore.task_io import Storage
 
 MANIFEST = "manifest"
 
-_SHARDS = "place long, file string, n_documents long, n_tokens long"
-_TASK_BITS = 20
+_SHARDS = "run string, number long, file string, n_documents long, n_tokens long"
 _MOST_SHARD_DOCUMENTS = 1 << 20
 _IDS_PER_READ = 1 << 19
 
@@ -46,10 +47,13 @@ def write_token_files(
     """Tokenize every whole text, end it with ``end_id``, and write all ids in the given order.
 
     ``tokenizer_file`` is a ``tokenizers`` JSON file; no special tokens are added. Texts are
-    shuffled once, into ranges of the order. Each task streams its range into files of about
-    ``shard_tokens`` ids (see ``token_shard``), under names of its own attempt. The Parquet table
-    ``manifest`` is written last, and lists each file with its ``start`` in the stream. Files of
-    lost attempts are never listed, and a folder that has a manifest already is refused.
+    shuffled once, into ranges of the order. With an empty ``order_by`` nothing is shuffled, and the
+    rows keep the order that they have: that of their files by name, or else of their partitions.
+
+    Each task streams its rows into files of up to about ``shard_tokens`` ids (see ``token_shard``),
+    under names of its own attempt. The Parquet table ``manifest`` is written last, and lists each
+    file with its ``start`` in the stream. Files of lost attempts are never listed, and a folder
+    that has a manifest already is refused.
 
     A null or empty text is the end id alone. Null ids are kept and come first. Repeated rows are
     written as often as they occur, and ties in the order go by a hash of the text. An empty table
@@ -61,28 +65,15 @@ def write_token_files(
         raise FileExistsError(f"{folder} holds token files already")
     target.make_folder()
     limit_batches(spark)
-    order = {f"order_{at}": F.col(name) for at, name in enumerate(order_by)}
-    order["tie_break"] = F.xxhash64(whole_text())
-    rows = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        whole_text().alias("text"),
-        *(value.alias(name) for name, value in order.items()),
-        # Parts a mass of equal rows, whose order among themselves cannot matter.
-        F.spark_partition_id().alias("origin"),
-    )
+    rows = _sorted_runs(docs, order_by) if order_by else _stored_runs(docs)
     tokenizer = spark.sparkContext.broadcast({"json": Path(tokenizer_file).read_text("utf-8")})
     encode = partial(_encoded, tokenizer=tokenizer, end_id=end_id)
     write = partial(_write_shards, storage=Storage.of(spark), uri=target.uri, most=shard_tokens)
-    shards = (
-        rows.repartitionByRange(*order, "origin")
-        .sortWithinPartitions(*order)
-        .select("doc_id", "text", F.spark_partition_id().alias("task"))
-        .mapInArrow(lambda batches: write(encode(batches)), _SHARDS)
-    )
+    shards = rows.mapInArrow(lambda batches: write(encode(batches)), _SHARDS)
     with work_folder(spark, "token-shards") as scratch:
-        shards = materialize(shards.withColumn("stream", F.lit(0)), scratch / "shards")
-        block = F.shiftright("place", _TASK_BITS + 10)
-        placed = with_preceding(shards, ["stream"], "place", block, start=sum_of(F.col("n_tokens")))
+        shards = shards.withColumns({"stream": F.lit(0), "place": F.struct("run", "number")})
+        shards, tokens = materialize(shards, scratch / "shards"), sum_of(F.col("n_tokens"))
+        placed = with_preceding(shards, ["stream"], "place", F.col("run"), start=tokens)
         manifest = placed.select("file", "start", "n_tokens", "n_documents")
         manifest.write.parquet(str(target / MANIFEST))
 
@@ -101,35 +92,74 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
     )
 
 
+def _sorted_runs(docs: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    order = {f"order_{at}": F.col(name) for at, name in enumerate(order_by)}
+    order["tie_break"] = F.xxhash64(whole_text())
+    rows = docs.select(
+        "doc_id",
+        "text",
+        *(value.alias(name) for name, value in order.items()),
+        # Parts a mass of equal rows, whose order among themselves cannot matter.
+        F.spark_partition_id().alias("origin"),
+    )
+    return _runs(rows.repartitionByRange(*order, "origin").sortWithinPartitions(*order), F.lit(""))
+
+
+def _stored_runs(docs: DataFrame) -> DataFrame:
+    """Spark deals the splits of files to tasks by size, so each split is a run of its own."""
+    split = F.concat_ws(" ", F.input_file_name(), _sortable(F.input_file_block_start()))
+    try:
+        return _runs(docs, split)
+    except AnalysisException as error:
+        if error.getCondition() != "MULTI_SOURCES_UNSUPPORTED_FOR_EXPRESSION":
+            raise
+        return _runs(docs, F.lit(""))
+
+
+def _runs(docs: DataFrame, split: Column) -> DataFrame:
+    """Name each ``run`` of rows that one task gets in order, so that names sort as the runs do."""
+    run = F.concat(split, _sortable(F.spark_partition_id())).alias("run")
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return docs.select(doc_id, whole_text().alias("text"), run)
+
+
+def _sortable(number: Column) -> Column:
+    return F.lpad(number.cast("string"), 19, "0")
+
+
 def _encoded(
     batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, end_id: int
 ) -> Iterator[_Chunk]:
+    """No chunk has documents of two runs."""
     for batch in batches:
         # A worker keeps a broadcast value from task to task, and with it the encoder's cache.
         if "encoder" not in tokenizer.value:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             tokenizer.value["encoder"] = TextEncoder(tokenizer.value["json"])
-        for rows, texts in text_chunks(batch["text"]):
-            ids, ends = tokenizer.value["encoder"].encode(texts)
-            yield batch[rows], np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1)
+        for first, last in pairwise([0, *pc.run_end_encode(batch["run"]).run_ends.to_pylist()]):
+            run = batch[first:last]
+            for rows, texts in text_chunks(run["text"]):
+                ids, ends = tokenizer.value["encoder"].encode(texts)
+                yield run[rows], np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1)
 
 
 def _write_shards(
     chunks: Iterator[_Chunk], storage: Storage, uri: str, most: int
 ) -> Iterator[pa.RecordBatch]:
     file_system, folder = storage.open(uri)
-    for number, first in enumerate(chunks):
-        task = first[0]["task"][0].as_py()
-        name = f"tokens-{task:06d}-{number:04d}-{uuid.uuid4().hex[:12]}.s8b"
-        with file_system.open_output_stream(f"{folder}/{name}") as stream:
-            shard = ShardWriter(stream)
-            for rows, ids, ends in chain([first], chunks):
-                shard.append(rows["doc_id"], ids, ends)
-                if shard.n_tokens >= most or shard.n_documents >= _MOST_SHARD_DOCUMENTS:
-                    break
-            shard.finish()
-        sizes = {"n_documents": [shard.n_documents], "n_tokens": [shard.n_tokens]}
-        yield pa.record_batch({"place": [task << _TASK_BITS | number], "file": [name], **sizes})
+    task = TaskContext.get().partitionId()
+    for run, own in groupby(chunks, lambda chunk: chunk[0]["run"][0].as_py()):
+        for number, first in enumerate(own):
+            name = f"tokens-{task:06d}-{number:04d}-{uuid.uuid4().hex[:12]}.s8b"
+            with file_system.open_output_stream(f"{folder}/{name}") as stream:
+                shard = ShardWriter(stream)
+                for rows, ids, ends in chain([first], own):
+                    shard.append(rows["doc_id"], ids, ends)
+                    if shard.n_tokens >= most or shard.n_documents >= _MOST_SHARD_DOCUMENTS:
+                        break
+                shard.finish()
+            sizes = {"n_documents": [shard.n_documents], "n_tokens": [shard.n_tokens]}
+            yield pa.record_batch({"run": [run], "number": [number], "file": [name], **sizes})
 
 
 def _read_shards(

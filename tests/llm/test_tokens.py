@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -124,6 +125,30 @@ def test_many_tasks_and_files_make_one_stream(spark, tmp_path, setting):
         write_token_files(docs, str(tmp_path), tokenizer_path())
 
 
+def test_stored_rows_keep_their_order_however_their_files_are_split(spark, tmp_path, setting):
+    setting("spark.sql.files.openCostInBytes", "1")
+    setting("spark.sql.files.minPartitionNum", "1")
+    doc_ids = [number * 37 % 200 for number in range(200)]
+    (tmp_path / "docs").mkdir()
+    for part, (first, last) in enumerate([(0, 3), (3, 150), (150, 151), (151, 200)]):
+        own = {"doc_id": doc_ids[first:last], "text": list(map(prose, doc_ids[first:last]))}
+        pq.write_table(pa.table(own), tmp_path / "docs" / f"part-{part}.parquet", row_group_size=9)
+    for split_bytes in ("8k", "1m"):
+        setting("spark.sql.files.maxPartitionBytes", split_bytes)
+        docs, folder = spark.read.parquet(str(tmp_path / "docs")), str(tmp_path / split_bytes)
+        write_token_files(docs, folder, tokenizer_path(), order_by=())
+        rows = read_token_files(spark, folder).orderBy("start").select("doc_id", "ids").collect()
+        assert rows == [(doc_id, [*plain_ids(prose(doc_id)), 0]) for doc_id in doc_ids]
+
+
+def test_joined_rows_keep_the_order_of_their_partitions(spark, data_dir, tmp_path):
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    joined = docs.join(labels, "doc_id").orderBy(docs["doc_id"].desc())
+    write_token_files(joined, str(tmp_path), tokenizer_path(), order_by=())
+    written = read_token_files(spark, str(tmp_path)).orderBy("start")
+    assert written.select("doc_id").collect() == joined.select("doc_id").collect()
+
+
 def test_writers_that_fail_midway_lose_and_double_nothing(spark, tmp_path, setting, monkeypatch):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
     write = token_files._write_shards
