@@ -19,7 +19,7 @@ from longshore.frames import materialize
 from longshore.llm.documents import unkeyed
 from longshore.llm.jobs import SOURCE_WEIGHTS, export_tokens
 from longshore.llm.line_rules import clean_lines
-from longshore.llm.mixing import mix_sources, with_shuffle_keys
+from longshore.llm.mixing import mix_sources
 from longshore.llm.simhash import drop_near_duplicates
 from longshore.llm.winnowing import drop_contaminated
 from longshore.session import build_session
@@ -67,12 +67,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row's token ids in the mix's shuffled order, and list the files' content.
 
-    Parquet keeps no order between files, so the order is derived again from the rows. The files go
-    to the folder in ``spark.longshore.tokens.dir``, or else to a new work folder. A null or empty
-    text is written as its end id alone.
+    The mix lies in its files in that order, so no text is shuffled again. The token files go to the
+    folder in ``spark.longshore.tokens.dir``, or else to a new work folder. A null or empty text is
+    written as its end id alone.
     """
-    rows = with_shuffle_keys(docs.select("doc_id", "text"))
-    return export_tokens(rows, ["shuffle_key"], spark.conf.get(TOKEN_FOLDER_SETTING, None))
+    return export_tokens(docs, order_by=(), folder=spark.conf.get(TOKEN_FOLDER_SETTING, None))
 
 
 STAGES = [
