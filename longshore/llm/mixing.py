@@ -9,11 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longshore.frames import materialize
-from longshore.llm.documents import document_key, keyed, looked_up, unkeyed, whole_text
+from longshore.llm.documents import document_key, looked_up, unkeyed, whole_text
 
 # A source's weight from its name and its size. Only the proportions between weights matter.
 Weights = Callable[[Column, Column], Column]
 
+# Above this rate, the few tasks that read a source would write too many of its copies.
+_HIGH_RATE = 16
+
 
 def fixed_weights(weights: Mapping[str | None, float]) -> Weights:
     """The given weight for each source, and 0 for sources that are not named."""
@@ -55,9 +58,11 @@ def mix_sources(docs: DataFrame, weights: Weights, epochs: float = 1.0, seed: in
     every run and retry, however the rows are partitioned. Each copy is a row that also has
     ``rate``, ``n_copies``, ``copy_no`` from 0 and ``shuffle_key``, by which all rows are sorted.
 
-    Texts are shuffled once, by that key, so a hot source spreads evenly. A null source is a source
-    of its own, and a null text an empty one. Repeated rows each draw the same number of copies,
-    which tie in the order. Input columns with the added names are replaced.
+    Texts are shuffled once, by that key, so a hot source spreads evenly. A small source that is
+    repeated very often is first dealt out to all tasks, which then share the copying.
+
+    A null source is a source of its own, and a null text an empty one. Repeated rows each draw the
+    same number of copies, which tie in the order. Input columns with the added names are replaced.
     """
     rates = repetition_rates(docs, weights, epochs).select(F.struct("source").alias("key"), "rate")
     rows = looked_up(docs, F.struct(_source()), rates).select("*", "row.doc_id", "row.text")
@@ -66,31 +71,24 @@ def mix_sources(docs: DataFrame, weights: Weights, epochs: float = 1.0, seed: in
     drawn = rows.withColumn("uniform", uniform).withColumn(
         "n_copies", poisson_quantile(F.col("uniform"), F.col("rate"))
     )
-    copies = _numbered_copies(drawn, seed)
-    # The keys are uniform, so equal ranges balance the tasks and no pass has to sample them.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stripes = drawn.withColumns({"step": F.lit(1), "first": F.lit(0)})
+    is_high = F.col("rate") > _HIGH_RATE
+    if not rates.where(is_high).isEmpty():
+        stripes = stripes.where(~is_high).unionByName(_dealt_out(drawn.where(is_high), tasks))
+    copies = _numbered_copies(stripes, seed)
+    # The keys are uniform, so equal ranges balance the tasks and no pass has to sample them.
     task = F.shiftright(F.shiftright("shuffle_key", 32) * tasks, 31).cast("int")
     shuffled = copies.repartitionById(tasks, task).sortWithinPartitions("shuffle_key")
     added = ("rate", "n_copies", "copy_no", "shuffle_key")
     return unkeyed(shuffled, **{name: F.col(name) for name in added})
 
 
-def with_shuffle_keys(mixed: DataFrame, seed: int = 0) -> DataFrame:
-    """Restore ``copy_no`` and ``shuffle_key`` to a mix that was stored without them.
-
-    Rows with the same id and text count as copies of one document.
-    """
-    documents = keyed(mixed, document_key()).groupBy("key")
-    counts = documents.agg(F.first("row").alias("row"), F.count("*").cast("int").alias("n_copies"))
-    copies = _numbered_copies(counts, seed)
-    return unkeyed(copies, copy_no=F.col("copy_no"), shuffle_key=F.col("shuffle_key"))
-
-
 def poisson_quantile(uniform: Column, mean: Column) -> Column:
     """The least count whose cumulative Poisson probability exceeds ``uniform``.
 
-    Terms are carried as logarithms, since the first ones underflow for a large mean. Beyond the
-    last term lies less probability than a double can tell from 0 beside 1.
+    Only counts within about nine standard deviations are summed, so the work grows with the root of
+    the mean. Beyond them lies less probability than a double can tell from 0 beside 1.
     """
 
     def state(log_term: Column, total: Column, count: Column) -> Column:
@@ -101,16 +99,33 @@ def poisson_quantile(uniform: Column, mean: Column) -> Column:
         count = before["count"] + (total <= uniform).cast("int")
         return state(before["log_term"] + F.log(mean / (k + 1)), total, count)
 
-    terms = F.sequence(F.lit(0), F.ceil(mean + 9 * F.sqrt(mean) + 12))
-    search = F.aggregate(terms, state(-mean, F.lit(0.0), F.lit(0)), step)
+    reach = 9 * F.sqrt(mean) + 12
+    least = F.when(mean - reach >= 100, F.floor(mean - reach)).otherwise(0)
+    log_term = F.when(least > 0, _log_probability(least, mean)).otherwise(-mean)
+    terms = F.sequence(least, F.ceil(mean + reach))
+    search = F.aggregate(terms, state(log_term, F.lit(0.0), least.cast("int")), step)
     return F.when(mean > 0, search["count"]).otherwise(0)
 
 
+def _log_probability(count: Column, mean: Column) -> Column:
+    """By Stirling's series, which from a count of 100 is about as exact as a double."""
+    series = F.log(2 * math.pi * count) / 2 + 1 / (12.0 * count) - 1 / (360 * F.pow(count, 3))
+    return count * F.log1p((mean - count) / count) - (mean - count) - series
+
+
 def _source() -> Column:
     return F.col("source").cast("string").alias("source")
 
 
-def _numbered_copies(rows: DataFrame, seed: int) -> DataFrame:
-    numbers = F.when(F.col("n_copies") > 0, F.sequence(F.lit(0), F.col("n_copies") - 1))
+def _dealt_out(drawn: DataFrame, tasks: int) -> DataFrame:
+    """Part a document's copies into stripes: every ``step``-th copy from a ``first`` one."""
+    step = F.ceil(F.sqrt("n_copies")).cast("int")
+    firsts = F.when(F.col("step") > 0, F.sequence(F.lit(0), F.col("step") - 1))
+    stripes = drawn.withColumn("step", step).withColumn("first", F.explode(firsts))
+    return stripes.repartition(tasks, "key", "first")
+
+
+def _numbered_copies(stripes: DataFrame, seed: int) -> DataFrame:
+    numbers = F.when(F.col("n_copies") > 0, F.sequence("first", F.col("n_copies") - 1, "step"))
     shuffle_key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key", "copy_no"), 1)
-    return rows.withColumn("copy_no", F.explode(numbers)).withColumn("shuffle_key", shuffle_key)
+    return stripes.withColumn("copy_no", F.explode(numbers)).withColumn("shuffle_key", shuffle_key)

@@ -1,6 +1,7 @@
 """Poisson replication: the distribution, the resulting shares and the shuffle."""
 
 import math
+from statistics import NormalDist
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,6 @@ from longshore.llm.mixing import (
     poisson_quantile,
     repetition_rates,
     tempered_weights,
-    with_shuffle_keys,
 )
 from tests.building import plan_of
 from tests.comparison import rows_of
@@ -44,6 +44,18 @@ def test_the_quantile_inverts_the_distribution(spark):
     assert rows_of(found) == sorted((u, m, plain_quantile(u, m)) for u, m in cases)
 
 
+@pytest.mark.parametrize("mean", [250.0, 260.0, 30_000.5])
+def test_skipping_the_lower_tail_changes_no_count(spark, mean):
+    frame = spark.range(1, 40).select((F.col("id") / 40).alias("uniform"))
+    found = frame.select("*", poisson_quantile(F.col("uniform"), F.lit(mean))).collect()
+    assert [count for _, count in found] == [plain_quantile(uniform, mean) for uniform, _ in found]
+
+
+def test_a_huge_mean_is_inverted_without_summing_from_zero(spark):
+    [count] = spark.range(1).select(poisson_quantile(F.lit(0.9), F.lit(1e9))).first()
+    assert count == pytest.approx(NormalDist(1e9, math.sqrt(1e9)).inv_cdf(0.9), abs=2)
+
+
 def test_sources_reach_their_weights_by_poisson_counts(corpus):
     weights = fixed_weights({"a": 2, "b": 3, None: 5, "absent": 90})
     rates = dict(repetition_rates(corpus, weights, epochs=2).select("source", "rate").collect())
@@ -69,9 +81,15 @@ def test_the_order_is_global_and_depends_only_on_the_seed(corpus, setting):
     assert order(corpus.repartition(5)) == first
 
 
-def test_a_stored_mix_gets_its_order_back(corpus):
-    mixed = mix_sources(corpus, tempered_weights(0)).drop("rate", "n_copies")
-    assert rows_of(with_shuffle_keys(mixed.select(corpus.columns))) == rows_of(mixed)
+def test_tasks_share_the_copies_of_a_much_repeated_source(corpus, monkeypatch):
+    docs, weights = corpus.where("doc_id <= 8000"), fixed_weights({"a": 1, "b": 1})
+    shared = mix_sources(docs, weights)
+    assert plan_of(shared).count(" Exchange ") == 2
+    copies = shared.where("source = 'b'").collect()
+    assert sorted(row.copy_no for row in copies) == list(range(copies[0].n_copies))
+    assert len(copies) == pytest.approx(4000, rel=0.05)
+    monkeypatch.setattr("longshore.llm.mixing._HIGH_RATE", math.inf)
+    assert shared.collect() == mix_sources(docs, weights).collect()
 
 
 def test_weights_must_make_sense(corpus):
