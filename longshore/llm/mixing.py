@@ -16,6 +16,8 @@ Weights = Callable[[Column, Column], Column]
 
 # Above this rate, the few tasks that read a source would write too many of its copies.
 _HIGH_RATE = 16
+# The most text that a task is meant to sort, however few shuffle partitions the session asks for.
+_TASK_BYTES = 1 << 30
 
 
 def fixed_weights(weights: Mapping[str | None, float]) -> Weights:
@@ -64,7 +66,9 @@ def mix_sources(docs: DataFrame, weights: Weights, epochs: float = 1.0, seed: in
     A null source is a source of its own, and a null text an empty one. Repeated rows each draw the
     same number of copies, which tie in the order. Input columns with the added names are replaced.
     """
-    rates = repetition_rates(docs, weights, epochs).select(F.struct("source").alias("key"), "rate")
+    sources = repetition_rates(docs, weights, epochs)
+    top_rate, mixed_bytes = sources.agg(F.max("rate"), F.sum(F.col("rate") * F.col("size"))).first()
+    rates = sources.select(F.struct("source").alias("key"), "rate")
     rows = looked_up(docs, F.struct(_source()), rates).select("*", "row.doc_id", "row.text")
     rows = rows.select("row", "rate", document_key().alias("key"))
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 12) / 2.0**52
@@ -72,9 +76,10 @@ def mix_sources(docs: DataFrame, weights: Weights, epochs: float = 1.0, seed: in
         "n_copies", poisson_quantile(F.col("uniform"), F.col("rate"))
     )
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(tasks, math.ceil((mixed_bytes or 0) / _TASK_BYTES))
     stripes = drawn.withColumns({"step": F.lit(1), "first": F.lit(0)})
-    is_high = F.col("rate") > _HIGH_RATE
-    if not rates.where(is_high).isEmpty():
+    if (top_rate or 0) > _HIGH_RATE:
+        is_high = F.col("rate") > _HIGH_RATE
         stripes = stripes.where(~is_high).unionByName(_dealt_out(drawn.where(is_high), tasks))
     copies = _numbered_copies(stripes, seed)
     # The keys are uniform, so equal ranges balance the tasks and no pass has to sample them.

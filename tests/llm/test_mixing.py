@@ -92,6 +92,11 @@ def test_tasks_share_the_copies_of_a_much_repeated_source(corpus, monkeypatch):
     assert shared.collect() == mix_sources(docs, weights).collect()
 
 
+def test_a_larger_mix_gets_more_tasks(corpus, monkeypatch):
+    monkeypatch.setattr("longshore.llm.mixing._TASK_BYTES", 9_000)
+    assert mix_sources(corpus, tempered_weights(1), epochs=2).rdd.getNumPartitions() == 12
+
+
 def test_weights_must_make_sense(corpus):
     assert mix_sources(corpus, fixed_weights({})).count() == 0
     with pytest.raises(ValueError):
