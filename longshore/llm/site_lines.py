@@ -14,7 +14,8 @@ from longshore.llm.documents import looked_up, unkeyed, whole_text
 from longshore.operators.skew import lookup_join
 
 # A site has many templates and rotates its adverts, so each reaches only a small part of its pages.
-RATIO = 0.02
+# The ratio must lie well below that part: one of 60 adverts in rotation is on 1.7% of them.
+RATIO = 0.005
 MIN_PAGES = 3
 
 

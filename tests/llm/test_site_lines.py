@@ -36,6 +36,13 @@ def test_a_line_is_judged_by_its_share_of_its_own_site(spark):
     ]
 
 
+def test_a_large_site_loses_its_rotating_templates_and_keeps_its_articles(spark):
+    articles = [f"article {n // 4}" for n in range(3000)]
+    rows = [("a", f"menu {n % 120}\nadvert {n % 60}\n{text}") for n, text in enumerate(articles)]
+    stripped = strip_site_boilerplate(pages(spark, rows)).collect()
+    assert Counter(row.text for row in stripped) == Counter(articles)
+
+
 def test_a_hot_host_is_spread_when_nothing_is_broadcast(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
