@@ -171,6 +171,20 @@ def as_text(node: Column) -> Column:
     )
 
 
+def object_text(entries: Column) -> Column:
+    """``(key, node)`` pairs as one compact JSON object, with its numbers as written."""
+
+    def quoted(text: Column) -> Column:
+        return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+    def member_text(entry: Column) -> Column:
+        node = entry["node"]
+        value = F.when(is_string(node), quoted(_unmark(node))).otherwise(as_text(node))
+        return F.concat(quoted(entry["key"]), F.lit(":"), F.coalesce(value, F.lit("null")))
+
+    return F.concat(F.lit("{"), F.array_join(F.transform(entries, member_text), ","), F.lit("}"))
+
+
 def may_be_reprinted(text: Column) -> Column:
     """Whether a string from ``parse_typed`` might be a value that the parser printed anew."""
     return text.rlike(r'^(?:[\[{"]|-?\d++\.|0$)')

@@ -6,15 +6,24 @@ from collections.abc import Callable, Iterator
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from longshore.errors import SchemaMismatchError
+from longshore.functions.json_kinds import NUMBERS, Kind
 from longshore.layout import Layout
 from longshore.loading.quarantine import ScreenedResult, load_screened
 from longshore.names import Table
 from longshore.operators import json_schema
-from longshore.operators.json_rows import ALL_MEMBERS, json_field, json_key, screen_json
-from longshore.operators.json_schema import KINDS, MOSTLY_NUMBERS, Inferred, Kind, infer_schema
+from longshore.operators.json_rows import (
+    ALL_MEMBERS,
+    OVERFLOW,
+    json_field,
+    json_key,
+    screen_json,
+    screen_json_with_overflow,
+)
+from longshore.operators.json_schema import KINDS, MOSTLY_NUMBERS, Inferred, infer_schema
 from longshore.operators.screening import Screened
 from longshore.warehouses.base import Warehouse
 
@@ -28,7 +37,7 @@ _NO_KEYS_YET = T.StructType().add("no_keys__", "string")
 _HELD_KINDS = {
     T.LongType(): Kind.BIGINT,
     T.DecimalType(38, 0): Kind.BIGINT | Kind.DECIMAL,
-    T.DoubleType(): json_schema.NUMBERS,
+    T.DoubleType(): NUMBERS,
     T.BooleanType(): Kind.BOOLEAN,
 }
 
@@ -73,7 +82,9 @@ def screen_inferred(
       column, such as ``fee__double`` or ``fee__string``, and all others stay where they belong.
       Under the other policies, such a value has its record rejected.
 
-    A record with keys for which a table has no room is rejected, unless they are to be dropped.
+    The last column that a table can have is reserved for ``OVERFLOW``. It is added when first
+    needed, and takes the keys and side values that get no column, unless they are to be dropped.
+    ``error`` never alters a table, and so rejects a record that needs an overflow the table lacks.
     """
     if new_keys not in get_args(NewKeys):
         raise ValueError(f"new_keys must be one of {', '.join(get_args(NewKeys))}")
@@ -81,23 +92,45 @@ def screen_inferred(
     target = warehouse.schema(table) if warehouse.table_exists(table) else T.StructType()
     if new_keys == "widen":
         found = T.StructType([own for field in found for own in _with_side_columns(field, target)])
-    if not target or new_keys in ("add", "widen"):
-        added = [field for field in found if field.name not in target.names]
-        room = max(json_schema.MAX_COLUMNS - len(target), 0)
-        has_all_keys &= len(added) <= room
-        found = T.StructType([field for field in found if field not in added[room:]])
+    may_grow = not target or new_keys in ("add", "widen")
+    names = set(target.names)
+    room = max(json_schema.MAX_COLUMNS - len(names | {OVERFLOW}), 0)
+    added = [field for field in found if field.name not in names]
+    if may_grow or OVERFLOW in names:
+        without_room = {field.name for field in added[room:]}
+        has_all_keys &= not without_room
+        found = T.StructType([field for field in found if field.name not in without_room])
+    if may_grow:
+        columns = T.StructType(added[:room])
+        if not has_all_keys and OVERFLOW not in names and new_keys != "drop":
+            columns.add(OVERFLOW, "string")
         if not target:
-            warehouse.create_table(table, found or _NO_KEYS_YET, layout)
-        elif added[:room]:
-            warehouse.add_columns(table, T.StructType(added[:room]))
+            warehouse.create_table(table, columns or _NO_KEYS_YET, layout)
+        elif columns:
+            warehouse.add_columns(table, columns)
         target = warehouse.schema(table)
+    has_overflow = OVERFLOW in target.names
+    target = T.StructType([field for field in target if field.name != OVERFLOW])
     if new_keys == "drop":
-        return screen_json(records, _with_found_keys(target, found))
+        screened = screen_json(records, _with_found_keys(target, found))
+        return _with_null_overflow(screened, has_overflow)
     if new_keys != "widen" and (unknown := list(_unknown_keys(found, target))):
         raise SchemaMismatchError(f"{table} has no column for the keys {', '.join(unknown)}")
-    for field in found:
-        field.metadata[ALL_MEMBERS] = not _holds(target[field.name].dataType, field.dataType)
-    return screen_json(records, _with_found_keys(target, found), closed=not has_all_keys)
+    holds = {field.name: _holds(target[field.name].dataType, field.dataType) for field in found}
+    schema = T.StructType()
+    for field in _with_found_keys(target, found):
+        # A key that was too rare to be inferred may have values of any shape.
+        checks = {ALL_MEMBERS: not holds.get(field.name, has_all_keys)}
+        schema.add(field.name, field.dataType, metadata=field.metadata | checks)
+    if has_overflow and not has_all_keys:
+        return screen_json_with_overflow(records, schema, misfits=new_keys == "widen")
+    return _with_null_overflow(screen_json(records, schema, closed=not has_all_keys), has_overflow)
+
+
+def _with_null_overflow(screened: Screened, has_overflow: bool) -> Screened:
+    if not has_overflow:
+        return screened
+    return Screened(screened.rows.withColumn(OVERFLOW, F.lit(None).cast("string")))
 
 
 def _with_side_columns(found: T.StructField, target: T.StructType) -> Iterator[T.StructField]:

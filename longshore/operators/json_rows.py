@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from longshore.frames import aggregate_to_rows
+from longshore.frames import aggregate_to_rows, report_frame
 from longshore.functions import json_nodes
 from longshore.functions.evaluation import let
+from longshore.functions.json_kinds import covering_type, kind_of
 from longshore.functions.value_parsing import parse_value
 from longshore.functions.value_text import TEXT_TYPES
 from longshore.names import column
@@ -25,6 +26,11 @@ from longshore.records import PAYLOAD
 # In a column's metadata: an object with a member that its struct lacks does not fit the column.
 ALL_MEMBERS = "all_members"
 
+# The column for the members that have no other: a JSON object as text, which every warehouse can
+# store and which keeps each value's type. No key gets a column of this name.
+OVERFLOW = "overflow__"
+
+_NUMERIC_KINDS = ("bigint", "decimal", "double")
 _PLAIN_NAME = re.compile(r"(?!.*__)[a-z][a-z0-9_]{0,62}")
 _STRICTLY_PARSED = (T.StringType(), T.BooleanType(), T.IntegerType(), T.LongType(), T.DoubleType())
 _KEY_COMMENT = re.compile(r'JSON (\w+) (".*")')
@@ -77,6 +83,33 @@ def screen_json(
     return Screened.of(parsed, reason, load, list(map(column, records.columns)))
 
 
+def screen_json_with_overflow(
+    records: DataFrame, schema: T.StructType, *, misfits: bool = False
+) -> Screened:
+    """Like ``screen_json``, but other keys go to the column ``OVERFLOW``, null if there are none.
+
+    With ``misfits``, so do values that fit no column of their key, and every JSON object loads.
+    """
+    parsed = records.withColumn("_parsed", _parse(F.col(PAYLOAD), schema))
+    *values, reason = (json_nodes.member(F.col("_parsed"), i) for i in range(len(schema) + 1))
+    placed = keys = _key_array(schema)
+    if misfits:
+        filled = (F.when(value.isNotNull(), json_key(f)) for value, f in zip(values, schema))
+        placed = F.when(reason.isNull(), keys).otherwise(F.array_compact(F.array(*filled)))
+        reason = F.when(~reason.startswith("bad_"), reason)
+
+    def left_over(placed: Column) -> Column:
+        def is_left(entry: Column) -> Column:
+            settled = F.when(entry["node"].isNull(), keys).otherwise(placed)
+            return ~F.array_contains(settled, entry["key"])
+
+        return F.filter(json_nodes.parse_entries(F.col(PAYLOAD)), is_left)
+
+    overflow = let(json_nodes.object_text(let(placed, left_over)), lambda o: F.when(o != "{}", o))
+    load = [*(value.alias(f.name) for value, f in zip(values, schema)), overflow.alias(OVERFLOW)]
+    return Screened.of(parsed, reason, load, list(map(column, records.columns)))
+
+
 def screen_json_leniently(records: DataFrame, schema: T.StructType) -> Screened:
     """Like ``screen_json`` for a flat schema, but a quoted value may fill a column of any type."""
     as_text = [T.StructField(f.name, T.StringType(), metadata=f.metadata) for f in schema]
@@ -91,11 +124,15 @@ def screen_json_leniently(records: DataFrame, schema: T.StructType) -> Screened:
 
 
 def describe_json_table(table: DataFrame) -> DataFrame:
-    """Control totals for each column that a JSON key gave rise to, under the key as it was sent."""
+    """Control totals for each column that a JSON key gave rise to, under the key as it was sent.
+
+    The values that a key has in ``OVERFLOW`` count towards its column of their type, or else its
+    text column. If it has neither, they get a row of their own with the ordinal of ``OVERFLOW``.
+    """
 
     def measures(ordinal: int, field: T.StructField) -> Column:
         value, kind = column(field.name), json_kind(field)
-        number = value if kind in ("bigint", "decimal", "double") else F.lit(None)
+        number = value if kind in _NUMERIC_KINDS else F.lit(None)
         return F.struct(
             F.lit(json_key(field)).alias("field_name"),
             F.lit(ordinal).alias("ordinal"),
@@ -106,7 +143,50 @@ def describe_json_table(table: DataFrame) -> DataFrame:
         )
 
     fields = (measures(ordinal, field) for ordinal, field in enumerate(table.schema, start=1))
-    return aggregate_to_rows(table, fields).where(F.col("data_type").isNotNull())
+    columns = aggregate_to_rows(table, fields).where(F.col("data_type").isNotNull())
+    if OVERFLOW not in table.columns:
+        return columns
+    return (
+        columns.drop("null_rows")
+        .unionByName(_describe_overflow(table))
+        .groupBy("field_name", "ordinal", "data_type")
+        .agg(*(F.sum(name).alias(name) for name in ("filled_rows", "number_total")))
+        .crossJoin(table.agg(F.count("*").alias("all_rows")))
+        .withColumn("null_rows", F.col("all_rows") - F.col("filled_rows"))
+        .select(columns.columns)
+    )
+
+
+def _describe_overflow(table: DataFrame) -> DataFrame:
+    """The totals of each key in ``OVERFLOW``, with the column that they count towards."""
+    node, data_type = F.col("node"), F.col("data_type")
+    totals = (
+        table.select(F.inline(json_nodes.parse_entries(F.col(OVERFLOW))))
+        .groupBy(F.col("key").alias("field_name"))
+        .agg(
+            covering_type(F.bit_or(kind_of(node))).alias("data_type"),
+            F.count(node).alias("filled_rows"),
+            F.sum(json_nodes.as_number(node, "double")).alias("total"),
+        )
+    )
+    declared = ((json_key(f), at, json_kind(f)) for at, f in enumerate(table.schema, start=1))
+    homes = (
+        report_frame(table.sparkSession, declared, "field_name string, ordinal int, kind string")
+        .groupBy("field_name")
+        .agg(F.array_agg(F.struct("ordinal", F.col("kind").alias("data_type"))).alias("homes"))
+    )
+
+    def home_of(kind: Column | str) -> Column:
+        return F.array_min(F.filter("homes", lambda home: home["data_type"] == kind))
+
+    own = F.struct(F.lit(table.columns.index(OVERFLOW) + 1).alias("ordinal"), data_type)
+    home = F.coalesce(home_of(data_type), home_of("string"), own)
+    return (
+        totals.join(F.broadcast(homes), "field_name", "left")
+        .select("field_name", "filled_rows", "total", F.inline(F.array(home)))
+        .withColumn("number_total", F.when(data_type.isin(*_NUMERIC_KINDS), F.col("total")))
+        .drop("total")
+    )
 
 
 def _parse(message: Column, schema: T.StructType) -> Column:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import enum
 from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -14,13 +13,13 @@ from pyspark.sql import types as T
 from longshore.files import work_folder
 from longshore.frames import materialize
 from longshore.functions import json_nodes
-from longshore.functions.evaluation import let
+from longshore.functions.json_kinds import Kind, covering_type, kind_of
 from longshore.functions.wall_time import epoch_minute
 from longshore.operators.json_rows import json_field
 from longshore.operators.skew import lookup_join, sum_of, with_preceding
 from longshore.records import PAYLOAD
 
-# The columns that a table of a PostgreSQL-style warehouse can have.
+# The columns that a table of a PostgreSQL-style warehouse can have, its overflow among them.
 MAX_COLUMNS = 1600
 
 # A value with more paths or levels than this uses data as keys or is a tree. It stays JSON text.
@@ -39,31 +38,6 @@ class Inferred(NamedTuple):
     has_all_keys: bool = True
 
 
-class Kind(enum.IntFlag):
-    """What a single value is. A path's kinds are the bitwise or of those of its values."""
-
-    BIGINT = enum.auto()
-    DECIMAL = enum.auto()
-    BEYOND_DECIMAL = enum.auto()
-    DOUBLE = enum.auto()
-    BOOLEAN = enum.auto()
-    STRUCT = enum.auto()
-    ARRAY = enum.auto()
-    STRING = enum.auto()
-
-
-_INTEGERS = Kind.BIGINT | Kind.DECIMAL | Kind.BEYOND_DECIMAL
-NUMBERS = _INTEGERS | Kind.DOUBLE
-
-# A path has the first type that covers all of its values, or else is a string.
-_COVERED_KINDS = {
-    "bigint": Kind.BIGINT,
-    "decimal": _INTEGERS,
-    "double": NUMBERS,
-    "boolean": Kind.BOOLEAN,
-    "struct": Kind.STRUCT,
-    "array": Kind.ARRAY,
-}
 _VALUE = "struct<field_path: string, key: string, cuts: array<int>, node: string>"
 _SCALAR_TYPES = {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType()}
 
@@ -93,10 +67,11 @@ def infer_fields(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def infer_schema(records: DataFrame) -> Inferred:
     """The schema that holds the payloads that are JSON objects, keys in code point order.
 
-    No message can make this fail. One with more keys than a table has columns is left out, and if
-    the others have more between them, the most frequent keys get the columns.
+    No message can make this fail. One with more keys than a table has columns counts for the types
+    but claims no column, and if the others have too many between them, the most frequent keys get
+    the columns.
     """
-    entries = _unless_too_wide(json_nodes.parse_entries(F.col("outline")))
+    entries = json_nodes.parse_entries(F.col("outline"))
     root = F.coalesce(F.left("field_path", F.get("cuts", 0)), "field_path").alias("root")
     depth = F.size("cuts")
     with work_folder(records.sparkSession, "json-fields") as folder:
@@ -137,8 +112,14 @@ def infer_schema(records: DataFrame) -> Inferred:
 
 def text_schema(records: DataFrame) -> Inferred:
     """As ``infer_schema``, but all columns are text, which no later change of type can break."""
-    keys = F.explode(_unless_too_wide(json_nodes.parse_keys(F.col(PAYLOAD)))).alias("key")
-    uses = records.select(keys).groupBy("key").agg(F.count("*").alias("uses"))
+    uses = (
+        records.select(json_nodes.parse_keys(F.col(PAYLOAD)).alias("keys"))
+        .select("keys", _claims_columns(F.col("keys")).alias("claims"))
+        .select(F.explode_outer("keys").alias("key"), "claims")
+        .where(F.col("key").isNotNull())
+        .groupBy("key")
+        .agg(F.count_if("claims").alias("uses"))
+    )
     columns, has_all_keys = _most_frequent(uses)
     fields = [json_field(key, "string", T.StringType()) for key, _ in sorted(columns)]
     return Inferred(T.StructType(fields), has_all_keys)
@@ -175,38 +156,36 @@ def shape_history(records: DataFrame) -> DataFrame:
     )
 
 
-def _unless_too_wide(members: Column) -> Column:
-    """A message's members, or a single null if they are more than a table can hold."""
-    marker = F.array(F.lit(None))
-    return let(members, lambda own: F.when(F.size(own) > MAX_COLUMNS, marker).otherwise(own))
+def _claims_columns(members: Column) -> Column:
+    """A message with more members than a table can hold uses data as keys."""
+    return F.size(members) < MAX_COLUMNS
 
 
 def _most_frequent(keys: DataFrame) -> tuple[list[Row], bool]:
-    """The rows of as many keys as a table holds, by ``uses``, and whether those are all."""
-    rows = keys.orderBy(F.desc("uses"), "key").take(MAX_COLUMNS + 1)
-    chosen = [row for row in rows if row.key is not None][:MAX_COLUMNS]
+    """The rows of as many keys as a table has columns for, by ``uses``, and if those are all."""
+    rows = keys.orderBy(F.desc("uses"), "key").take(MAX_COLUMNS)
+    chosen = [row for row in rows if row.uses][: MAX_COLUMNS - 1]
     return chosen, len(chosen) == len(rows)
 
 
 def _paths(records: DataFrame, by: Sequence[str], entries: Column) -> DataFrame:
     """Every path in the ``entries`` of each distinct ``outline``, with its type and counts."""
-    node, copies, kinds = F.col("node"), F.col("copies"), F.col("kinds")
-    data_type = F.when(kinds == 0, "string")
-    for name, covered in _COVERED_KINDS.items():
-        data_type = data_type.when(kinds.bitwiseOR(covered.value) == covered.value, name)
+    node, copies = F.col("node"), F.col("copies")
     most_levels = F.regexp_count("outline", F.lit(r"[\[{]"))
     return (
         records.groupBy(*by, json_nodes.outline(F.col(PAYLOAD)).alias("outline"))
         .agg(F.count("*").alias("copies"))
-        .select(*by, "copies", F.inline(_all_values(entries, most_levels)))
+        .withColumn("entries", entries)
+        .withColumn("claims", _claims_columns(F.col("entries")))
+        .select(*by, "copies", "claims", F.inline(_all_values(F.col("entries"), most_levels)))
         .groupBy(*by, "field_path", "key", "cuts")
         .agg(
-            F.bit_or(_kind(node)).alias("kinds"),
-            F.sum(copies).alias("uses"),
+            F.bit_or(kind_of(node)).alias("kinds"),
+            F.sum(F.when(F.col("claims"), copies).otherwise(0)).alias("uses"),
             F.sum(F.when(node.isNotNull(), copies).otherwise(0)).alias("value_count"),
             F.sum(F.when(json_nodes.is_number(node), copies).otherwise(0)).alias("number_count"),
         )
-        .withColumn("data_type", data_type.otherwise("string"))
+        .withColumn("data_type", covering_type(F.col("kinds")))
     )
 
 
@@ -242,20 +221,6 @@ def _all_values(entries: Column, most_levels: Column) -> Column:
     return F.flatten(F.aggregate(F.sequence(F.lit(1), most_levels), levels, descend))
 
 
-def _kind(node: Column) -> Column:
-    return (
-        F.when(node.isNull(), 0)
-        .when(json_nodes.is_string(node), Kind.STRING.value)
-        .when(json_nodes.is_object(node), Kind.STRUCT.value)
-        .when(json_nodes.is_array(node), Kind.ARRAY.value)
-        .when(json_nodes.is_boolean(node), Kind.BOOLEAN.value)
-        .when(~json_nodes.is_integer(node), Kind.DOUBLE.value)
-        .when(json_nodes.as_number(node, "bigint").isNotNull(), Kind.BIGINT.value)
-        .when(json_nodes.as_number(node, "decimal(38,0)").isNotNull(), Kind.DECIMAL.value)
-        .otherwise(Kind.BEYOND_DECIMAL.value)
-    )
-
-
 def _escaped(key: Column) -> Column:
     for character in "\\.[":
         key = F.replace(key, F.lit(character), F.lit("\\" + character))

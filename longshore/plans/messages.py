@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from longshore.frames import materialize
 from longshore.loading.json_tables import load_json
 from longshore.loading.quarantine import load_screened
 from longshore.operators import offsets
-from longshore.operators.json_rows import describe_json_table, screen_json
+from longshore.operators.json_rows import OVERFLOW, describe_json_table, screen_json
 from longshore.operators.json_schema import infer_fields, shape_history
 from longshore.operators.screening import Screened
+from longshore.operators.skew import sum_of, with_preceding
 from longshore.plans.common import new_warehouse
 from longshore.sources.tables import read_table
 from longshore.sources.topics import subscribe
@@ -33,7 +35,18 @@ def json_inferred_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     refunds = subscribe(read_table(spark, data_dir, "topic_records"), "refunds")
     load_json(refunds, warehouse, "refunds")
-    return describe_json_table(warehouse.read("refunds")).drop("null_rows")
+    stored = warehouse.read("refunds")
+    fields = describe_json_table(stored).drop("null_rows")
+    return _numbered_by_name(fields) if OVERFLOW in stored.columns else fields
+
+
+def _numbered_by_name(fields: DataFrame) -> DataFrame:
+    """Keys in the overflow share a column, so its position does not give their order."""
+    ranges = fields.repartitionByRange("field_name").withColumn("range", F.spark_partition_id())
+    ordered = with_preceding(
+        materialize(ranges), [], "field_name", F.col("range"), earlier=sum_of(F.lit(1))
+    )
+    return ordered.withColumn("ordinal", (F.col("earlier") + 1).cast("int")).select(fields.columns)
 
 
 def json_nested_load(spark: SparkSession, data_dir: str) -> DataFrame:

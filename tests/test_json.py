@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
@@ -16,6 +17,8 @@ from longshore.loading.quarantine import read_rejects
 from longshore.operators import json_rows, json_schema
 from longshore.operators.json_rows import describe_json_table, json_key, screen_json
 from longshore.operators.json_schema import infer_fields, shape_history
+from longshore.plans.messages import json_inferred_batch_load
+from longshore.plans.streams import stream_schema_evolution
 from longshore.records import RECORD_SCHEMA
 from tests.building import AWKWARD_TEXT, frame_of, plan_of
 from tests.comparison import rows_of
@@ -247,16 +250,55 @@ def test_data_used_as_keys_costs_no_other_record(spark, warehouse):
     deep = '{"a":' * 100 + "1" + "}" * 100
     records = messages(spark, '{"id":1}', f'{{"id":2,"wide":{wide},"deep":{deep}}}', wide)
     load_json(records, warehouse, "t")
-    assert rows_of(warehouse.read("t")) == [(None, 1, None), (deep, 2, wide)]
-    assert rows_of(read_rejects(warehouse, "t")) == [(wide, "too_many_keys")]
+    stored = [(None, 1, None, None), (deep, 2, wide, None), (None, None, None, wide)]
+    assert Counter(rows_of(warehouse.read("t"))) == Counter(stored)
+    assert read_rejects(warehouse, "t").isEmpty()
 
 
-def test_a_full_table_rejects_only_records_that_need_more_columns(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(json_schema, "MAX_COLUMNS", 2)
-    for batch in (['{"b":1,"c":2}', '{"b":3}', '{"c":4}', '{"a":5}'], ['{"d":6}', '{"b":7}']):
+def test_a_full_table_loads_further_keys_into_its_overflow(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(json_schema, "MAX_COLUMNS", 3)
+    odd = '{"[d\\"]":"[6]\\n","overflow__":[1.10,{"x":"#1"}],"e":null}'
+    for batch in (['{"b":1,"c":2}', '{"b":3}', '{"c":4}', '{"a":5}'], [odd, '{"b":7,"a":8}', "x"]):
         load_json(messages(spark, *batch), warehouse, "t", new_keys="add")
-    assert rows_of(warehouse.read("t")) == [(None, 4), (1, 2), (3, None), (7, None)]
-    assert rows_of(read_rejects(warehouse, "t").drop("reason")) == [('{"a":5}',), ('{"d":6}',)]
+    load_json(messages(spark, '{"b":9,"overflow__":1}'), warehouse, "t", new_keys="drop")
+    stored = [(1, 2, None), (3, None, None), (None, 4, None), (None, None, '{"a":5}')]
+    stored += [(None, None, odd), (7, None, '{"a":8}'), (9, None, None)]
+    assert Counter(rows_of(warehouse.read("t"))) == Counter(stored)
+    assert rows_of(read_rejects(warehouse, "t")) == [("x", "malformed")]
+    assert ("a", 3, "bigint", 2, 5, 13.0) in describe_json_table(warehouse.read("t")).collect()
+
+
+def test_a_misfit_without_room_for_a_side_column_overflows(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(json_schema, "MAX_COLUMNS", 2)
+    for batch in (['{"fee":1}'], ['{"fee":"free"}', '{"fee":2}', '{"fee":null}']):
+        load_json(messages(spark, *batch), warehouse, "t", new_keys="widen")
+    assert sorted(describe_json_table(warehouse.read("t")).collect()) == [
+        ("fee", 1, "bigint", 2, 2, 3.0),
+        ("fee", 2, "string", 1, 3, None),
+    ]
+
+
+def test_an_early_message_as_wide_as_a_table_leaves_room_for_later_keys(spark, warehouse):
+    wide = json.dumps({f"k{n}": n for n in range(json_schema.MAX_COLUMNS)})
+    for payload in (wide, '{"fee":2,"k5":1}'):
+        load_json(messages(spark, payload), warehouse, "t", new_keys="add")
+    fields = describe_json_table(warehouse.read("t")).drop("ordinal").collect()
+    assert len(fields) == json_schema.MAX_COLUMNS + 1
+    assert {("fee", "bigint", 1, 1, 2.0), ("k5", "bigint", 2, 0, 6.0)} <= set(fields)
+
+
+def test_the_jobs_report_keys_beyond_the_last_column(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(json_schema, "MAX_COLUMNS", 3)
+    records = [
+        (topic, 0, n, datetime(2025, 6, 1 + n), None, f'{{"z":1,"k{n}":{n}}}')
+        for topic in ("payments", "refunds")
+        for n in range(4)
+    ]
+    frame_of(spark, RECORD_SCHEMA, *records).write.parquet(str(tmp_path / "topic_records.parquet"))
+    described = [(f"k{n}", n + 1, "bigint", 1, n) for n in range(4)] + [("z", 5, "bigint", 4, 4)]
+    assert sorted(json_inferred_batch_load(spark, str(tmp_path)).collect()) == described
+    counted = [(f"k{n}", 1, 3) for n in range(4)] + [("z", 4, 0)]
+    assert sorted(stream_schema_evolution(spark, str(tmp_path)).collect()) == counted
 
 
 def test_a_deep_message_takes_no_more_jobs_than_a_flat_one(spark):
