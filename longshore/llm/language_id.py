@@ -7,6 +7,8 @@ mask of all languages that contain it, and counting the bits of those masks scor
 
 from __future__ import annotations
 
+import logging
+import math
 import re
 import unicodedata
 from collections.abc import Iterator, Sequence
@@ -24,8 +26,14 @@ from longshore.frames import materialize
 from longshore.llm.batches import CHUNK_BYTES, gathered, limit_batches, text_chunks
 from longshore.llm.documents import whole_text, with_fields
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 MOST_FILTER_BYTES = 1 << 27
+LEAST_SLOT_BITS = 22
+# The false-positive rate that a filter is sized for, and the one beyond which it is refused.
+AIMED_FALSE_POSITIVES = 0.01
+MOST_FALSE_POSITIVES = 0.5
 
 # Odd multipliers: one that rolls characters into a 32-bit hash, and one for each slot of a hash.
 _ROLL = np.uint32(0x9E3779B1)
@@ -55,7 +63,7 @@ def fit_language_filter(
     labelled: DataFrame,
     orders: Sequence[int] = (2, 4),
     min_share: float = 0.25,
-    slot_bits: int = 22,
+    slot_bits: int | None = None,
 ) -> LanguageFilter:
     """Learn from the ``text`` and ``lang`` of all rows; those with a null in either are left out.
 
@@ -65,6 +73,10 @@ def fit_language_filter(
 
     Tasks count n-grams before the shuffle, and only the finished filter is collected: ``2 **
     slot_bits`` bytes for each 8 languages, which may not exceed ``MOST_FILTER_BYTES``.
+
+    Unless it is given, ``slot_bits`` follows the language with the most distinct n-grams. If even
+    the largest filter misses ``AIMED_FALSE_POSITIVES``, a warning is logged, and beyond
+    ``MOST_FALSE_POSITIVES`` a ``ValueError`` is raised.
     """
     limit_batches(labelled.sparkSession)
     rows = labelled.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
@@ -76,16 +88,39 @@ def fit_language_filter(
     )
     with work_folder(labelled.sparkSession, "language-grams") as scratch:
         counts = materialize(counts, scratch / "counts")
-        most = 8 * (MOST_FILTER_BYTES >> slot_bits)
-        sizes = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-        totals = dict(sizes.orderBy(F.desc("total"), "lang").take(most + 1))
-        if len(totals) > most:
-            raise ValueError(f"over {most} languages need a smaller slot_bits than {slot_bits}")
-        slots = np.zeros((-(-len(totals) // 8), 1 << slot_bits), np.uint8)
+        least_bits = slot_bits or LEAST_SLOT_BITS
+        most = 8 * (MOST_FILTER_BYTES >> least_bits)
+        sizes = counts.groupBy("lang").agg(F.sum("n").alias("total"), F.count("*").alias("grams"))
+        sizes = sizes.orderBy(F.desc("total"), "lang").take(most + 1)
+        if len(sizes) > most:
+            raise ValueError(f"over {most} languages need a smaller slot_bits than {least_bits}")
+        totals, planes = {row.lang: row.total for row in sizes}, -(-len(sizes) // 8)
+        chosen_bits = slot_bits or _slot_bits_for([row.grams for row in sizes], planes)
+        slots = np.zeros((planes, 1 << chosen_bits), np.uint8)
         if totals:
-            index, bits = _filter_words(counts, totals, min_share, slot_bits).toArrow().columns
+            index, bits = _filter_words(counts, totals, min_share, chosen_bits).toArrow().columns
             slots.reshape(-1).view("<i8")[index.to_numpy()] = bits.to_numpy()
-    return LanguageFilter(tuple(totals), tuple(orders), slots)
+    model = LanguageFilter(tuple(totals), tuple(orders), slots)
+    if slot_bits is None:
+        _require_room(model)
+    return model
+
+
+def _slot_bits_for(gram_counts: Sequence[int], planes: int) -> int:
+    """By the Bloom formula, enough for the aimed rate, as far as ``MOST_FILTER_BYTES`` allows."""
+    fill = AIMED_FALSE_POSITIVES ** (1 / len(_PROBES))
+    needed = len(_PROBES) * max(gram_counts, default=1) / -math.log1p(-fill)
+    allowed = (MOST_FILTER_BYTES // max(planes, 1)).bit_length() - 1
+    return min(max(math.ceil(math.log2(needed)), LEAST_SLOT_BITS), allowed)
+
+
+def _require_room(model: LanguageFilter) -> None:
+    for language, rate in zip(model.languages, model.false_positive_rates):
+        crowded = f"the filter of {language} claims {rate:.1%} of the n-grams that it never saw"
+        if rate > MOST_FALSE_POSITIVES:
+            raise ValueError(f"{crowded}; use shorter n-grams or fewer languages")
+        if rate > AIMED_FALSE_POSITIVES:
+            log.warning(crowded)
 
 
 def _filter_words(

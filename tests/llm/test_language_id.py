@@ -3,8 +3,10 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from longshore.llm import language_id
 from longshore.llm.jobs import language_prediction
 from longshore.llm.language_id import fit_language_filter, identify_languages
 from longshore.sources.tables import read_table
@@ -49,6 +51,23 @@ def test_a_crowded_filter_does_not_win_by_false_positives(spark):
     assert found.lang_pred == "sparse" and found.score < 0.9
 
 
+def test_the_filter_grows_with_a_large_script(spark):
+    rows = [(n, speech(0, n, 20_000, letters=100), "large") for n in range(10)]
+    model = fit_language_filter(documents(spark, [*rows, (10, speech(1, 1), "small")]))
+    assert model.false_positive_rates.max() < 0.01
+    found = identify_languages(numbered(spark, [speech(0, 11, letters=100), speech(1, 2)]), model)
+    assert rows_of(found.select("doc_id", "lang_pred")) == [(0, "large"), (1, "small")]
+
+
+def test_a_filter_that_cannot_grow_enough_says_so(spark, monkeypatch, caplog):
+    monkeypatch.setattr(language_id, "LEAST_SLOT_BITS", 10)
+    monkeypatch.setattr(language_id, "MOST_FILTER_BYTES", 1 << 13)
+    fit_language_filter(documents(spark, [(0, speech(0, 1, 200, letters=60), "tight")]))
+    assert "the filter of tight claims" in caplog.text
+    with pytest.raises(ValueError, match="the filter of crowded claims"):
+        fit_language_filter(documents(spark, [(0, speech(0, 1, 2500, letters=60), "crowded")]))
+
+
 def test_a_tie_goes_to_the_language_with_more_text(spark):
     model = fit_language_filter(documents(spark, [(1, "ab", "x"), (2, "ab", "y"), (3, "ab", "y")]))
     assert identify_languages(numbered(spark, ["AB!"]), model).first().lang_pred == "y"
