@@ -151,19 +151,24 @@ def _matches(text: Column, generator: Generator) -> Column:
     """Spark reports no offsets of matches, so they are summed up from matches and gaps."""
 
     def located(values: Column, gaps: Column) -> Column:
-        def match(end: Column, at: Column) -> Column:
+        def match(end: Column, at: Column, contexts: Column) -> Column:
             return F.struct(
                 (end - F.length(values[at])).alias("start"),
                 F.lit(KINDS.index(generator.kind)).alias("kind"),
                 end.alias("end"),
                 generator.proves(values[at]).alias("certain"),
                 values[at].alias("value"),
-                F.right(gaps[at], F.lit(CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[at + 1], F.lit(CONTEXT_CHARS)).alias("after"),
+                *(contexts[at][side].alias(side) for side in ("before", "after")),
+                F.right(gaps[at], F.lit(2)).alias("gap_before"),
+                F.left(gaps[at + 1], F.lit(2)).alias("gap_after"),
             )
 
         lengths = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
-        return F.transform(running(lengths, lambda a, b: a + b), match)
+        ends = running(lengths, lambda a, b: a + b)
+        return let(
+            _contexts(values, gaps),
+            lambda contexts: F.transform(ends, lambda end, at: match(end, at, contexts)),
+        )
 
     def unless_none(values: Column) -> Column:
         found = let(F.split(text, generator.pattern), lambda gaps: located(values, gaps))
@@ -172,6 +177,31 @@ def _matches(text: Column, generator: Generator) -> Column:
     return let(F.regexp_extract_all(text, F.lit(generator.pattern), 0), unless_none)
 
 
+def _contexts(values: Column, gaps: Column) -> Column:
+    """The ``CONTEXT_CHARS`` of text ``before`` and ``after`` each match, other matches included.
+
+    A substring of the text would be sought from its start for every match. The edges of the
+    neighbours are joined instead; no match is empty, so ``CONTEXT_CHARS`` of them always suffice.
+    """
+    width = F.lit(CONTEXT_CHARS)
+
+    def joined(tails: Column, heads: Column) -> Column:
+        def around(_: Column, at: Column) -> Column:
+            reach = F.least(at, width)
+            earlier = F.array_join(F.slice(tails, at - reach + 1, reach), "")
+            later = F.array_join(F.slice(heads, at + 2, width), "")
+            return F.struct(
+                F.right(F.concat(earlier, gaps[at]), width).alias("before"),
+                F.left(F.concat(gaps[at + 1], later), width).alias("after"),
+            )
+
+        return F.transform(values, around)
+
+    tails = F.transform(values, lambda value, at: F.right(F.concat(gaps[at], value), width))
+    heads = F.transform(values, lambda value, at: F.left(F.concat(value, gaps[at + 1]), width))
+    return let(tails, lambda own_tails: let(heads, lambda own_heads: joined(own_tails, own_heads)))
+
+
 def _features(match: Column) -> Column:
     kind, value, before, after = (match[name] for name in ("kind", "value", "before", "after"))
 
@@ -201,8 +231,9 @@ def _features(match: Column) -> Column:
         own_cue,
         announced(HARMLESS_CUES),
         before.rlike(r"""[:=] ?["']?\z"""),
-        before.rlike(r"(?:[$€£#/]|\w[.,-]?)\z"),
-        after.rlike(r"^[.,/-]?\w"),
+        # Whether the value is part of a longer token. Beside another match it is a list item.
+        match["gap_before"].rlike(r"(?:[$€£#/]|\w[.,-]?)\z"),
+        match["gap_after"].rlike(r"^[.,/-]?\w"),
         after.rlike(rf"(?i)^ ?(?:{UNITS})\b"),
     ]
     return F.array(*(feature.cast("int") for feature in shape + context))

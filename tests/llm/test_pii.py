@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from longshore.llm import pii_candidates
 from longshore.llm.boosting import fit_boosted_trees
 from longshore.llm.jobs import personal_data_report
 from longshore.llm.pii import find_personal_data, fit_span_model, redact
@@ -86,6 +87,32 @@ def test_format_and_context_decide_what_is_redacted(spark, model):
     assert [row.text for row in found] == [*changed.values(), *harmless]
 
 
+def test_a_cue_reaches_later_items_of_a_list(spark, model):
+    changed = {
+        "call 555-0142 or 555-0143": "call <PHONE> or <PHONE>",
+        "Fax 555-0142, 555-0143, 555-0144.": "Fax <PHONE>, <PHONE>, <PHONE>.",
+        "202-555-0142,202-555-0143,202-555-0144": "<PHONE>,<PHONE>,<PHONE>",
+        "call 555-0142,555-0143": "call <PHONE>,<PHONE>",
+        "078-05-1120,078-05-1121": "<SSN>,<SSN>",
+        "4111111111111112,4111111111111113": "<CARD>,<CARD>",
+    }
+    found = redact(numbered(spark, list(changed)), model).orderBy("doc_id").collect()
+    assert [row.text for row in found] == list(changed.values())
+
+
+def test_every_candidate_sees_the_text_around_it(spark, monkeypatch):
+    monkeypatch.setattr(pii_candidates, "_features", lambda match: match)
+    draw, width = random.Random(5), pii_candidates.CONTEXT_CHARS
+    pieces = ["555-0142", "a@b.c", "1.2.3.4", " ", ",", "😀", " or ", "é" * 45]
+    texts = ["".join(draw.choices(pieces, k=40)) for _ in range(50)] + ["a@b.c " * 100]
+    proposed = F.inline(pii_candidates.candidates(F.col("text")))
+    rows = numbered(spark, texts).select("text", proposed).collect()
+    assert len(rows) > 300
+    for row in rows:
+        assert row.features.before == row.text[: row.start][-width:]
+        assert row.features.after == row.text[row.end :][:width]
+
+
 def test_examples_that_the_model_never_saw(spark, model):
     unseen = made_up_examples(spark, 7500).offset(6000).withColumnRenamed("spans", "truth")
     rows = find_personal_data(unseen, model).collect()
