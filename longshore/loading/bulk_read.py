@@ -1,8 +1,8 @@
-"""Copying a table out of a parallel database, each segment over a connection of its own."""
+"""Copying a table out of a parallel database, each segment over connections of its own."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,17 +22,30 @@ SEGMENT_NO = "segment_no"
 
 
 def copy_out_segments(
-    table: Table, schema: StructType, connect: Connect, segments: Sequence[int], into: Warehouse
+    table: Table,
+    schema: StructType,
+    connect: Connect,
+    segments: Sequence[int],
+    into: Warehouse,
+    slices: Mapping[int, Sequence[str]] | None = None,
 ) -> None:
     """Read a database table once, and store it under the same name in another warehouse.
 
     Each row also has the ``segment_no`` that sent it. A line that Spark's types cannot hold, such
     as one with a time of ``infinity``, goes to the reject table unchanged. Nothing is published
     unless every connection ended well and rows and rejects add up to the lines received.
+
+    ``slices`` spreads a large segment over several tasks and connections. It gives the segment SQL
+    conditions that between them match each of its rows once, such as key ranges.
     """
-    predicates = [f"{SEGMENT_COLUMN} = {segment:d}" for segment in segments]
+    senders, predicates = [], []
+    for number in segments:
+        whole = f"{SEGMENT_COLUMN} = {number:d}"
+        own = [f"{whole} AND ({each})" for each in (slices or {}).get(number, ())] or [whole]
+        senders += [number] * len(own)
+        predicates += own
     lines, received = counted(receive_lines(into.spark, table, schema.names, connect, predicates))
-    segment = F.get(int_array(segments).cast("array<int>"), F.col(SLICE_NO).cast("int"))
+    segment = F.get(int_array(senders).cast("array<int>"), F.col(SLICE_NO).cast("int"))
     lines = lines.withColumn(SEGMENT_NO, segment)
     screened = screen_lines(lines, schema, keep=[SEGMENT_NO], dialect=CANONICAL_UNLOAD_DIALECT)
     create_screened_tables(screened, into, table)

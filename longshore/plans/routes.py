@@ -132,12 +132,13 @@ def fast_route_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def database_bulk_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the notices out of a warehouse by COPY, one connection per segment, as typed rows."""
+    """Read the notices out of a warehouse by COPY, large segments in slices, as typed rows."""
     warehouse = new_warehouse(spark)
     with work_folder(spark, "unload") as folder:
-        segments = store_unload(read_table(spark, data_dir, "unload_lines"), folder / "lines")
+        slices = store_unload(read_table(spark, data_dir, "unload_lines"), folder / "lines")
         connect = partial(UnloadConnection, (folder / "lines").uri)
-        copy_out_segments("notices", StructType.fromDDL(_NOTICE), connect, segments, warehouse)
+        schema = StructType.fromDDL(_NOTICE)
+        copy_out_segments("notices", schema, connect, sorted(slices), warehouse, slices)
     return warehouse.read("notices")
 
 

@@ -9,22 +9,39 @@ from contextlib import closing
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from longshore.database_sql import SEGMENT_COLUMN
 from longshore.files import SharedPath
 from longshore.task_io import open_file_system
 
+SLICE_BYTES = 8 << 20
+
 _LINES_PER_READ = 1024
+_PLACE = ("segment_no", "bucket")
+_SLICE = re.compile(rf"{SEGMENT_COLUMN} = (-?\d+) AND \(bucket = (\d+)\)")
+
 
+def store_unload(lines: DataFrame, folder: SharedPath) -> dict[int, list[str]]:
+    """Lay out rows of ``line_id``, ``segment_no`` and ``line_text`` for playback.
 
-def store_unload(lines: DataFrame, folder: SharedPath) -> list[int]:
-    """Lay out rows of ``segment_no`` and ``line_text`` for playback, and return the segments."""
-    lines.select("segment_no", "line_text").write.partitionBy("segment_no").parquet(str(folder))
-    return sorted(int(name.partition("=")[2]) for name in folder.names())
+    A segment is dealt by ``line_id`` into buckets of about ``SLICE_BYTES`` at most. Returns each
+    segment with the conditions that select its buckets.
+    """
+    size = F.sum(F.coalesce(F.octet_length("line_text"), F.lit(0)) + 1)
+    counts = lines.groupBy("segment_no").agg(F.ceil(size / SLICE_BYTES).alias("buckets"))
+    bucket = F.pmod(F.xxhash64("line_id"), "buckets").alias("bucket")
+    dealt = lines.join(F.broadcast(counts), "segment_no", "left")
+    dealt = dealt.select("segment_no", bucket, "line_text").hint("rebalance", *_PLACE)
+    dealt.write.partitionBy(*_PLACE).parquet(str(folder))
+    return {
+        int(name.partition("=")[2]): [each.replace("=", " = ") for each in (folder / name).names()]
+        for name in folder.names()
+    }
 
 
 class UnloadConnection:
-    """The connection and cursor that answer COPY of one segment with its stored lines."""
+    """The connection and cursor that answer COPY of a segment's bucket with its stored lines."""
 
     def __init__(self, folder_uri: str):
         self._file_system, self._folder = open_file_system(folder_uri)
@@ -34,14 +51,14 @@ class UnloadConnection:
         return self
 
     def copy(self, statement: str) -> closing[Iterator[bytes]]:
-        """The messages of the segment that the statement asks for."""
-        return closing(self._messages(re.search(rf"{SEGMENT_COLUMN} = (-?\d+)", statement)[1]))
+        """The messages of the bucket that the statement asks for."""
+        return closing(self._messages(*_SLICE.search(statement).groups()))
 
     def close(self) -> None:
         """Nothing is left to do: each file was closed when its COPY ended."""
 
-    def _messages(self, segment: str) -> Iterator[bytes]:
-        selector = fs.FileSelector(f"{self._folder}/segment_no={segment}")
+    def _messages(self, segment: str, bucket: str) -> Iterator[bytes]:
+        selector = fs.FileSelector(f"{self._folder}/segment_no={segment}/bucket={bucket}")
         for info in self._file_system.get_file_info(selector):
             if info.extension == "parquet":
                 with pq.ParquetFile(info.path, filesystem=self._file_system) as file:

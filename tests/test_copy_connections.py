@@ -11,6 +11,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from longshore import (
     CountMismatchError,
@@ -26,6 +27,7 @@ from longshore.files import SharedPath
 from longshore.loading.bulk_read import copy_out_segments
 from longshore.loading.connections import stage_over_connections
 from longshore.loading.fast_routes import load_by_route
+from longshore.plans import routes
 from longshore.sinks.copy_attempt import ATTEMPT_PROPERTY
 from longshore.sinks.copy_connection import copy_to_connections
 from longshore.sinks.copy_files import write_copy_files
@@ -190,6 +192,26 @@ def test_a_broken_read_closes_its_connection_and_stores_nothing(spark, warehouse
     assert warehouse.read("t").isEmpty()
 
 
+def test_a_large_segment_is_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    play_back = routes.UnloadConnection
+
+    def connect(uri):
+        (tmp_path / f"task-{TaskContext.get().partitionId()}").touch()
+        return play_back(uri)
+
+    monkeypatch.setattr(routes, "UnloadConnection", connect)
+    rest = F.lit(";\\N" * 5 + ";" + "x" * 1000)
+    lines = spark.range(20_000).select(
+        F.col("id").alias("line_id"),
+        F.expr("if(id < 10, 3, 7)").alias("segment_no"),
+        F.concat(F.col("id").cast("string"), rest).alias("line_text"),
+    )
+    lines.write.parquet(str(tmp_path / "unload_lines.parquet"))
+    read = routes.database_bulk_read(spark, str(tmp_path)).select("notice_id", "segment_no")
+    assert sorted(read.collect()) == [(n, 3 if n < 10 else 7) for n in range(20_000)]
+    assert len(list(tmp_path.glob("task-*"))) == 1 + 3
+
+
 def test_a_database_url_connects_with_the_options_in_the_session(spark, database_file, monkeypatch):
     def connect(url, user):
         assert (url, user) == ("postgresql://db.invalid/dw", "loader")
