@@ -14,6 +14,10 @@ from longshore.records import TOPIC_PARTITION
 
 _DELIVERY = "delivery__no"
 
+# A delivery is a run of the table, so few tasks write it, and a row group is read by a single task.
+# Small row groups let all cores share its batch, without a shuffle.
+_ROW_GROUP_BYTES = 2 << 20
+
 
 class Replay:
     """A table whose rows reach ``stream`` unchanged, in several deliveries of one batch each.
@@ -35,7 +39,8 @@ class Replay:
         self._waiting, self._inbox = self._folder / "waiting", self._folder / "inbox"
         self._inbox.make_folder()
         numbered = self._numbered(self._table, self._deliveries)
-        numbered.write.partitionBy(_DELIVERY).parquet(str(self._waiting))
+        writer = numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.partitionBy(_DELIVERY).parquet(str(self._waiting))
         reader = spark.readStream.schema(self._table.schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(str(self._inbox))
         return self

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import heapq
 import json
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from longshore.frames import report_frame
 from longshore.functions.wall_time import utc_wall_time
 from longshore.names import Names, name_list, string_literal
-from longshore.records import PAYLOAD, RECORD_SCHEMA
+from longshore.records import PAYLOAD, RECORD_SCHEMA, TOPIC_PARTITION
 
 # A backlog of files is worked off in batches of this many bytes for each core of the cluster.
 BATCH_BYTES_PER_CORE = 64 << 20
@@ -19,6 +22,10 @@ BATCH_BYTES_PER_CORE = 64 << 20
 # A broker's backlog is worked off in batches of this many records. The rest waits; none is dropped.
 BATCH_RECORDS = 5_000_000
 
+# A filter by which files are skipped has at most this many terms. Spark also tests each row against
+# every term, in one Java method, and the JVM interprets methods of over 8,000 bytes.
+FILTER_TERMS = 16
+
 # The next offset to read, by topic and partition number.
 Offsets = Mapping[tuple[str, int], int]
 
@@ -92,11 +99,37 @@ def subscribe(records: DataFrame, topics: Names) -> DataFrame:
 
 
 def from_offsets(records: DataFrame, start: Offsets) -> DataFrame:
-    """The records from each partition's start on, as a filter that reaches a folder's files."""
-    read = (f"{in_partition(*own)} AND msg_offset < {offset}L" for own, offset in start.items())
-    return records.where(f"NOT ({' OR '.join(read)})") if start else records
+    """The records from each partition's start on, and all those of a partition without one.
 
+    A short filter reaches a folder's files. Where that cannot name each partition, the records that
+    pass it look up their own start, so a record costs the same however many partitions there are.
+    """
+    if start:
+        records = records.where(f"NOT ({_surely_read(start)})")
+    if len(start) <= FILTER_TERMS:
+        return records
+    rows = ((*partition, offset) for partition, offset in start.items())
+    starts = report_frame(records.sparkSession, rows, "topic string, partition_no int, start long")
+    own = [records[name] == starts[name] for name in TOPIC_PARTITION]
+    is_read = records["msg_offset"] < starts["start"]
+    return records.join(F.broadcast(starts), [*own, is_read], "anti")
+
+
+def around_partitions(partitions: Iterable[tuple[str, int]]) -> str:
+    """An SQL condition that covers the partitions, exactly so for consecutive ones of a topic."""
+    topics, numbers = zip(*partitions)
+    return (
+        f"topic IN ({', '.join(map(string_literal, sorted(set(topics))))}) "
+        f"AND partition_no >= {min(numbers):d} AND partition_no <= {max(numbers):d}"
+    )
 
-def in_partition(topic: str, partition_no: int) -> str:
-    """The SQL condition for the records of one topic partition."""
-    return f"topic = {string_literal(topic)} AND partition_no = {partition_no:d}"
+
+def _surely_read(start: Offsets) -> str:
+    """An SQL condition: below the least start, in the longest runs of consecutive partitions."""
+    runs = defaultdict(list)
+    for index, (topic, number) in enumerate(sorted(start)):
+        runs[topic, number - index, index * FILTER_TERMS // len(start)].append((topic, number))
+    return " OR ".join(
+        f"{around_partitions(run)} AND msg_offset < {min(map(start.get, run))}L"
+        for run in heapq.nlargest(FILTER_TERMS, runs.values(), key=len)
+    )

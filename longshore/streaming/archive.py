@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from longshore.frames import report_frame
 from longshore.layout import Layout
 from longshore.names import Table
 from longshore.records import POSITION, TOPIC_PARTITION
-from longshore.sources.topics import in_partition
+from longshore.sources.topics import FILTER_TERMS, around_partitions
 from longshore.streaming.batches import Batch, Schedule, commit_batch, run_batches
 from longshore.warehouses.parquet import ParquetWarehouse
 
+_SPAN_SCHEMA = "topic string, partition_no int, first long, last long"
+
 
 def archive_once(
     source: DataFrame, warehouse: ParquetWarehouse, table: Table, schedule: Schedule
@@ -24,7 +30,7 @@ def archive_once(
     """
 
     def load(batch: Batch) -> None:
-        seen = warehouse.read(table).where(_spanned_by(batch.rows)).select(POSITION)
+        seen = _spanned_by(batch.rows, warehouse.read(table).select(POSITION))
         unseen = batch.rows.dropDuplicates(POSITION).join(seen, POSITION, "anti")
         commit_batch(batch, warehouse, {table: unseen.sortWithinPartitions(POSITION)})
 
@@ -32,10 +38,25 @@ def archive_once(
     return run_batches(source, load, schedule)
 
 
-def _spanned_by(records: DataFrame) -> str:
-    """An SQL condition with one range of offsets for each topic partition of the records."""
-    spans = records.groupBy(TOPIC_PARTITION).agg(F.min("msg_offset"), F.max("msg_offset"))
-    return " OR ".join(
-        f"{in_partition(*partition)} AND msg_offset >= {first}L AND msg_offset <= {last}L"
-        for *partition, first, last in spans.collect()
-    )
+def _spanned_by(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored positions within the range of offsets that the records have in their partition.
+
+    A short filter reaches the files. Where that cannot name each partition, a lookup does the rest.
+    """
+    ends = records.groupBy(TOPIC_PARTITION).agg(F.min("msg_offset"), F.max("msg_offset"))
+    spans = sorted(ends.collect())
+    per_term = math.ceil(len(spans) / FILTER_TERMS)
+    terms = (_around(spans[at : at + per_term]) for at in range(0, len(spans), per_term))
+    nearby = stored.where(" OR ".join(terms))
+    if per_term == 1:
+        return nearby
+    ranges = report_frame(stored.sparkSession, spans, _SPAN_SCHEMA)
+    own = [nearby[name] == ranges[name] for name in TOPIC_PARTITION]
+    is_within = nearby["msg_offset"].between(ranges["first"], ranges["last"])
+    return nearby.join(F.broadcast(ranges), [*own, is_within], "semi")
+
+
+def _around(spans: Sequence[Row]) -> str:
+    topics, numbers, firsts, lasts = zip(*spans)
+    partitions = around_partitions(zip(topics, numbers))
+    return f"{partitions} AND msg_offset >= {min(firsts)}L AND msg_offset <= {max(lasts)}L"

@@ -6,11 +6,13 @@ from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from longshore import DatabaseWarehouse, Layout, Range, Schedule, SchemaMismatchError
 from longshore.loading.quarantine import read_rejects
 from longshore.operators.offsets import audit_commits, reader_lag
+from longshore.records import POSITION
 from longshore.sources import topics
 from longshore.sources.copy_files import read_segment_files, stream_lines
 from longshore.sources.replay import Replay
@@ -41,6 +43,12 @@ class Feed:
             (topic, 0, offset, datetime(2025, 6, 1, hour) + timedelta(offset), key, value)
             for value, offset in zip(values, offsets or self._offsets)
         ]
+        self._write(rows)
+
+    def send_at(self, positions):
+        self._write([(*position, datetime(2025, 6, 1), None, '{"id":1}') for position in positions])
+
+    def _write(self, rows):
         records = frame_of(self._spark, topics.RECORD_SCHEMA, *rows)
         records.coalesce(1).write.mode("append").parquet(str(self._folder / "inbox"))
 
@@ -193,6 +201,34 @@ def test_published_offsets_let_audits_watch_and_another_loader_take_over(
     assert lag.first().pending_records == 0 and audit_commits(commits).isEmpty()
 
 
+def test_the_filter_for_stored_offsets_stays_short_and_reaches_the_files(spark, feed, tmp_path):
+    partitions = list(itertools.product(("t", "it's"), range(150)))
+    start = {(topic, number): 1 + number % 4 for topic, number in partitions if number % 7}
+    positions = [(*partition, offset) for partition in partitions for offset in range(4)]
+    feed.send_at(positions)
+    records = spark.read.parquet(str(tmp_path / "inbox"))
+    unread = topics.from_offsets(records, start)
+
+    expected = [position for position in positions if position[2] >= start.get(position[:2], 0)]
+    assert Counter(unread.select(POSITION).collect()) == Counter(expected)
+    assert unread.schema == records.schema
+    scan = unread._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    assert 0 < scan.dataFilters().toString().count("msg_offset") < len(start) / 10
+
+
+def test_a_loader_takes_over_thousands_of_partitions(feed, warehouse, tmp_path):
+    positions = []
+    for batch, numbers in enumerate((range(0, 6000, 2), range(6000))):
+        arrived = [("t", number, (number << 32) + batch) for number in numbers]
+        feed.send_at(arrived)
+        positions += arrived
+        schedule = Schedule(str(tmp_path / f"loader-{batch}"), drain=True)
+        json_ingest.ingest_json(feed.stream, "t", ID, warehouse, "t", schedule, group_name="us")
+    assert Counter(warehouse.read("t").select(POSITION).collect()) == Counter(positions)
+    ranges = warehouse.read(OFFSET_COMMITS).drop("group_name", "committed_at")
+    assert Counter(ranges.collect()) == Counter((*each, each[2] + 1) for each in positions)
+
+
 def test_a_restamped_redelivery_is_counted_but_stored_once(feed, warehouse):
     for hour, offsets in enumerate(([1, 2], [1, 2, 3])):
         feed.send(*["same"] * len(offsets), offsets=offsets, hour=hour)
@@ -216,6 +252,15 @@ def test_the_archive_recognises_redeliveries_from_many_different_days(feed, ware
     assert rows_of(warehouse.read("t").select("msg_offset")) == [(n,) for n in squares]
 
 
+def test_the_archive_recognises_redeliveries_in_thousands_of_partitions(feed, warehouse):
+    partitions = list(itertools.product("tu", range(1501)))
+    for steps in ([0, 2], [0, 1, 2]):
+        positions = [(topic, n, (n << 32) + step) for topic, n in partitions for step in steps]
+        feed.send_at(positions)
+        archive_once(feed.stream, warehouse, "t", feed.schedule)
+    assert Counter(warehouse.read("t").select(POSITION).collect()) == Counter(positions)
+
+
 def test_an_older_record_undoes_neither_an_update_nor_a_deletion(feed, warehouse):
     arrivals = [
         ("a", "first", 3, {"a": "first"}),
@@ -268,6 +313,20 @@ def test_a_replay_delivers_every_row_in_order_in_three_batches(spark, tmp_path,
     assert len(batches) == 3 and sum(batches, []) == [(n,) for n in range(rows)]
 
 
+def test_a_delivery_that_one_task_wrote_is_read_by_several(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "2m")
+    table = spark.range(0, 120_000, 1, 1).select(F.sha2(F.col("id").cast("string"), 256).alias("x"))
+    tasks = []
+
+    def count_by_task(batch):
+        tasks.extend(n for _, n in batch.rows.groupBy(F.spark_partition_id()).count().collect())
+
+    with Replay(table, deliveries=1) as replay:
+        for _ in replay:
+            run_batches(replay.stream, count_by_task, Schedule(str(tmp_path), drain=True))
+    assert sum(tasks) == 120_000 and max(tasks) < 80_000
+
+
 def test_kafka_options_and_columns(spark):
     assert topics.kafka_options("b:9092", "x, y", {"maxOffsetsPerTrigger": "5"}) == {
         "kafka.bootstrap.servers": "b:9092",
